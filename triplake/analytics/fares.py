@@ -7,8 +7,9 @@ from triplake.functions.geo import ROUTE, distance_km, route_cells
 from triplake.functions.times import month_start
 from triplake.functions.values import is_finite, is_positive
 from triplake.operators.filters import city_trips, priced_city_trips
-from triplake.operators.lookups import join_lookup, join_periods
+from triplake.operators.lookups import join_lookup
 from triplake.operators.ordering import exact_percentiles, with_next_time
+from triplake.operators.range_joins import join_periods
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
@@ -79,7 +80,7 @@ def find_fare_outliers(trips: DataFrame, least_trips: int = 5) -> DataFrame:
     fare, median = F.col("fare_amount"), F.col("route_median")
     paid = (
         city_trips(trips)
-        .where(is_positive(fare))
+        .where(is_positive("fare_amount"))
         .select("key", "pickup_datetime", "fare_amount", *route_cells(50))
     )
     routes = (

@@ -9,7 +9,8 @@ from triplake.functions.geo import CITY, DROPOFF, PICKUP, Box
 from triplake.functions.times import interval
 from triplake.functions.values import is_positive, total
 from triplake.operators.filters import city_pickups
-from triplake.operators.lookups import join_boxes, join_lookup, join_periods
+from triplake.operators.lookups import join_lookup
+from triplake.operators.range_joins import join_boxes, join_periods
 from triplake.operators.summaries import dated, passenger_stats, trip_count
 from triplake.operators.zones import join_outlines, stands_of, with_nearest_stand, with_zone
 from triplake.sources.parquet import overwrite_table

@@ -1 +1,5 @@
-"""Column expressions. None depends on the session time zone, and none fails on dirty values."""
+"""Column expressions. None depends on the session time zone, and none fails on dirty values.
+
+Long formulas are written as Spark SQL, which reaches the JVM in one call instead of one per
+operator. A function whose name ends in `_sql` takes and returns such text.
+"""

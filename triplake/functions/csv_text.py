@@ -1,13 +1,10 @@
 """Strict reading of the lines of a trip CSV file."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from triplake.functions.values import is_finite, let, whole_number
+from triplake.functions.values import is_finite_sql, whole_number_sql
 from triplake.schema import TRIP, TRIP_COLUMNS
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -28,20 +25,28 @@ _CELLS = ",".join(_TEXT_CELL if field.dataType == StringType() else _NUMBER_CELL
 
 _DOUBLES = [field.name for field in TRIP if field.dataType == DoubleType()]
 # The count is read as text, because a file with a gap in that column spells it `2.0`.
-_CELL_TYPES = ", ".join(f"{name} {'DOUBLE' if name in _DOUBLES else 'STRING'}" for name in TRIP.names)
+_CELL_TYPES = ", ".join(
+    f"{name} {'DOUBLE' if name in _DOUBLES else 'STRING'}" for name in TRIP_COLUMNS
+)
 
 
-def parse_trip_line(line: Column) -> Column:
-    """The trip in a CSV line as a struct, empty cells null; null if the line is no data line.
+def split_line(line: str) -> Column:
+    """The cells of a line as a struct, empty ones null.
 
-    A data line has exactly eight cells. Its numeric cells are empty or decimal numbers, and the
-    passenger count is whole.
+    The struct is null unless there are exactly eight cells and the numeric ones are empty or
+    decimal numbers.
     """
-
-    def typed(cells: Column) -> Column:
-        count = whole_number(cells["passenger_count"])
-        checks = [cells[name].isNull() | is_finite(cells[name]) for name in _DOUBLES]
-        checks.append(cells["passenger_count"].isNull() | count.isNotNull())
-        return F.when(reduce(and_, checks), cells.withField("passenger_count", count))
-
-    return F.when(line.rlike(rf"\A{_CELLS}\z"), let(F.from_csv(line, _CELL_TYPES, DIALECT), typed))
+    return F.when(F.col(line).rlike(rf"\A{_CELLS}\z"), F.from_csv(line, _CELL_TYPES, DIALECT))
+
+
+def trip_of_cells(cells: str) -> Column:
+    """The result of `split_line` as a trip; null if a number overflows or the count is not whole."""
+    count = whole_number_sql(f"{cells}.passenger_count")
+    fields = {name: f"{cells}.{name}" for name in TRIP_COLUMNS} | {"passenger_count": count}
+    checks = [
+        f"{cells} IS NOT NULL",
+        f"({cells}.passenger_count IS NULL OR {count} IS NOT NULL)",
+        *(f"{is_finite_sql(fields[name])} IS NOT FALSE" for name in _DOUBLES),
+    ]
+    trip = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return F.expr(f"IF({' AND '.join(checks)}, struct({trip}), NULL)")

@@ -11,10 +11,14 @@ EARTH_RADIUS_KM = 6371.0
 
 
 class Point(NamedTuple):
-    """The two columns that hold a place, in degrees."""
+    """The names of the two columns that hold a place, in degrees."""
 
-    longitude: ColumnOrName
-    latitude: ColumnOrName
+    longitude: str
+    latitude: str
+
+    def of(self, struct: str) -> "Point":
+        """The fields of these names in the column `struct`."""
+        return Point(*(f"{struct}.{name}" for name in self))
 
 
 PICKUP = Point("pickup_longitude", "pickup_latitude")
@@ -22,30 +26,33 @@ DROPOFF = Point("dropoff_longitude", "dropoff_latitude")
 
 
 class Box(NamedTuple):
-    """A longitude-latitude box that includes its edges. The bounds are numbers or columns."""
+    """A longitude-latitude box that includes its edges. The bounds are numbers or column names."""
 
-    longitude_min: float | Column
-    longitude_max: float | Column
-    latitude_min: float | Column
-    latitude_max: float | Column
+    longitude_min: float | str
+    longitude_max: float | str
+    latitude_min: float | str
+    latitude_max: float | str
 
     @classmethod
-    def from_columns(cls, struct: Column | None = None) -> "Box":
+    def from_columns(cls, struct: str | None = None) -> "Box":
         """The box in the columns named like its bounds, or in such fields of `struct`."""
-        return cls(*(F.col(name) if struct is None else struct[name] for name in cls._fields))
+        return cls(*(name if struct is None else f"{struct}.{name}" for name in cls._fields))
 
-    def is_proper(self) -> Column:
-        """True unless a bound is null, NaN or reversed. Such a box holds nothing."""
-        west, east, south, north = map(F.lit, self)
-        return (west <= east) & (south <= north) & ~F.isnan(east) & ~F.isnan(north)
+    def contains_sql(self, point: Point) -> str:
+        """True where `point` lies in the box.
 
-    def contains(self, point: Point) -> Column:
-        """True where `point` lies in the box. Null and NaN coordinates lie in no box."""
-        return (
-            as_column(point.longitude).between(self.longitude_min, self.longitude_max)
-            & as_column(point.latitude).between(self.latitude_min, self.latitude_max)
-            & self.is_proper()
+        Null and NaN coordinates lie in no box, and a null, NaN or reversed bound holds nothing.
+        """
+        west, east, south, north = (
+            bound if isinstance(bound, str) else f"double('{float(bound)}')" for bound in self
         )
+        x, y = point
+        return f"""({x} >= {west} AND {x} <= {east} AND NOT isnan({east})
+            AND {y} >= {south} AND {y} <= {north} AND NOT isnan({north}))"""
+
+    def contains(self, point: Point) -> Column:
+        """`contains_sql` as a column."""
+        return F.expr(self.contains_sql(point))
 
 
 # The area and the local time zone of the taxi service.
@@ -60,8 +67,8 @@ ROUTE = ("from_x", "from_y", "to_x", "to_y")
 
 def grid_cell(point: Point, per_degree: int, prefix: str = "cell") -> tuple[Column, Column]:
     """The columns `<prefix>_x` and `<prefix>_y` of a grid with `per_degree` cells per degree."""
-    x, y = (F.floor(as_column(degrees) * per_degree).try_cast("int") for degrees in point)
-    return x.alias(f"{prefix}_x"), y.alias(f"{prefix}_y")
+    x, y = (f"try_cast(floor({degrees} * {per_degree}) AS INT)" for degrees in point)
+    return F.expr(f"{x} AS {prefix}_x"), F.expr(f"{y} AS {prefix}_y")
 
 
 def route_cells(per_degree: int) -> tuple[Column, ...]:
@@ -80,13 +87,18 @@ def cell_of_number(number: ColumnOrName, prefix: str = "cell") -> tuple[Column,
     return x.cast("int").alias(f"{prefix}_x"), y.cast("int").alias(f"{prefix}_y")
 
 
-def distance_km(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
+def distance_sql(start: Point, end: Point) -> str:
     """Great-circle kilometres by the haversine formula; exactly 0 between equal points."""
-    lon_a, lat_a, lon_b, lat_b = map(as_column, (*start, *end))
-    along = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    across = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    haversine = along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
+    (lon_a, lat_a), (lon_b, lat_b) = start, end
+    return f"""({2 * EARTH_RADIUS_KM}D * asin(sqrt(
+        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
+    )))"""
+
+
+def distance_km(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
+    """`distance_sql` as a column."""
+    return F.expr(distance_sql(start, end))
 
 
 def local_time(time: ColumnOrName, zone: str = CITY_TIME_ZONE) -> Column:

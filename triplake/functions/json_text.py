@@ -1,23 +1,14 @@
-"""Strict reading of JSON payloads with `from_json`."""
+"""Strict reading of JSON payloads with `from_json`.
 
-from collections.abc import Callable
+`from_json` ignores whatever follows the first value of a text. So a payload is parsed inside an
+envelope, where trailing text either breaks the parse or keeps the closing field from being reached.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from triplake.functions.values import finite, let, whole_number
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
+
+from triplake.functions.values import finite_sql, whole_number_sql
 from triplake.schema import record
 
 _STRICT = {
@@ -27,112 +18,63 @@ _STRICT = {
 }
 
 
-def _read_object(payload: Column, shape: DataType, then: Callable[[Column], Column]) -> Column:
-    """`then(object)` if the payload is exactly one JSON object that fits `shape`, otherwise null.
+def parse_in_envelope(payload: str, shape: DataType) -> Column:
+    """The text in the column `payload`, parsed as `shape`. `object_sql` takes the value out."""
+    text = F.concat(F.lit('{"content":['), payload, F.lit('],"closed":true}'))
+    schema = record(content=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
+    return F.from_json(text, schema, _STRICT)
 
-    `from_json` ignores whatever follows the first value. Inside an envelope, trailing text either
-    breaks the parse or keeps the closing field from being reached.
-    """
-    envelope = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
-    schema = record(values=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
 
-    def unwrap(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        value = F.get(parsed["values"], 0)
-        return F.when(intact & value.isNotNull(), then(value))
+def object_sql(envelope: str) -> str:
+    """The parsed value if the payload is exactly one JSON object of that shape, otherwise null."""
+    intact = f"{envelope}.closed AND {envelope}.corrupt IS NULL AND size({envelope}.content) = 1"
+    return f"IF({intact}, {envelope}.content[0], NULL)"
+
 
-    return let(F.from_json(envelope, schema, _STRICT), unwrap)
+def typed_sql(value: str, wanted: DataType) -> str:
+    """A field that was parsed as STRING or DOUBLE, in the `wanted` type."""
+    if wanted == DoubleType():
+        return finite_sql(value)
+    return whole_number_sql(value) if wanted == LongType() else value
 
 
-def _convert(value: Column, read_as: DataType, wanted: DataType) -> Column:
-    if read_as == wanted:
-        return finite(value) if wanted == DoubleType() else value
+def typed_variant_sql(value: str, wanted: DataType) -> str:
+    """A field that was parsed as VARIANT, in the `wanted` type; null if it is something else."""
     # The JSON text of a string keeps its quotes, so a quoted number is not taken for a number.
     if wanted == DoubleType():
-        return let(F.to_json(value).try_cast("double"), finite)
+        return finite_sql(f"try_cast(to_json({value}) AS DOUBLE)")
     if wanted == LongType():
-        return let(F.to_json(value), whole_number)
-    return value.try_cast(wanted)
-
-
-def _decode(payload: Column, schema: StructType, direct: tuple[DataType, ...]) -> Column:
-    """Decode with fields of the `direct` types read as such, and all others through VARIANT."""
-    shape = StructType(
-        [
-            StructField(field.name, field.dataType if field.dataType in direct else VariantType())
-            for field in schema
-        ]
-    )
-
-    def fields(value: Column) -> Column:
-        return F.struct(
-            *(
-                _convert(value[wanted.name], read.dataType, wanted.dataType).alias(wanted.name)
-                for read, wanted in zip(shape, schema)
-            )
+        return whole_number_sql(f"to_json({value})")
+    return f"try_cast({value} AS {wanted.simpleString()})"
+
+
+def last_entries_sql(fields: str) -> str:
+    """The `(key, value)` entries of an object that was parsed as a map; of equal names, the last."""
+    names = f"map_keys({fields})"
+    return f"""IF(
+        size(array_distinct({names})) = size({fields}),
+        map_entries({fields}),
+        filter(
+            map_entries({fields}),
+            (entry, at) -> NOT array_contains(slice({names}, at + 2, size({fields})), entry.key)
         )
+    )"""
 
-    return _read_object(payload, shape, fields)
-
-
-def decode_object(payload: Column, schema: StructType) -> Column:
-    """The fields of `schema` in a JSON object, as a struct; null if the payload is no object.
-
-    A DOUBLE field takes only a finite JSON number and a BIGINT field only a whole one, `2.0`
-    included. Anything else makes that field null and leaves the others alone. In a STRING field,
-    a value that is no string gives its JSON text.
-
-    Nearly all payloads fit their types and are parsed once. Only the others are parsed again, in
-    a slower way that tells a misfit field from broken JSON.
-    """
-    return F.coalesce(
-        _decode(payload, schema, direct=(StringType(), DoubleType())),
-        _decode(payload, schema, direct=(StringType(),)),
-    )
-
-
-def object_entries(payload: Column, value_type: DataType = VariantType()) -> Column:
-    """All top-level `(key, value)` entries of a JSON object; null if the payload is no object.
-
-    Of a repeated name, the last entry is kept.
-    """
-
-    def last_of_each_name(fields: Column) -> Column:
-        names, entries = F.map_keys(fields), F.map_entries(fields)
-
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-
-        unique = F.size(F.array_distinct(names)) == F.size(names)
-        return F.when(unique, entries).otherwise(F.filter(entries, is_last))
-
-    return _read_object(payload, MapType(StringType(), value_type), last_of_each_name)
 
-
-def field_types(payload: Column) -> Column:
-    """The top-level `(field, json_type)` pairs of a JSON object; null if the payload is no object.
+def json_type_sql(value: str, stored_as: str, text: str) -> str:
+    """The JSON type of a VARIANT `value` whose `schema_of_variant` is `stored_as`.
 
     A number is an `integer` if it is written without fraction and exponent, so `1.0` is a `float`.
+    VARIANT does not record how a number beyond BIGINT was written; only then is its `text` needed.
     """
-
-    def json_type(value: Column, stored: Column, index: Column) -> Column:
-        # VARIANT does not record how a number beyond BIGINT was written, so its text is looked up.
-        text = F.get(object_entries(payload, StringType()), index)["value"]
-        huge_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & text.rlike(r"\A-?\d+\z")
-        return (
-            F.when(stored.isNull() | (stored == "VOID"), "null")
-            .when(stored == "STRING", "string")
-            .when(stored == "BIGINT", "integer")
-            .when(stored == "BOOLEAN", "boolean")
-            .when(stored.startswith("ARRAY"), "array")
-            .when(stored.startswith("OBJECT"), "object")
-            .when(huge_integer, "integer")
-            .otherwise("float")
-        )
-
-    def described(entry: Column, index: Column) -> Column:
-        value = entry["value"]
-        kind = let(F.schema_of_variant(value), lambda stored: json_type(value, stored, index))
-        return F.struct(entry["key"].alias("field"), kind.alias("json_type"))
-
-    return F.transform(object_entries(payload), described)
+    return f"""CASE
+        WHEN {stored_as} IS NULL OR {stored_as} = 'VOID' THEN 'null'
+        WHEN {stored_as} = 'STRING' THEN 'string'
+        WHEN {stored_as} = 'BIGINT' THEN 'integer'
+        WHEN {stored_as} = 'BOOLEAN' THEN 'boolean'
+        WHEN {stored_as} LIKE 'ARRAY%' THEN 'array'
+        WHEN {stored_as} LIKE 'OBJECT%' THEN 'object'
+        WHEN abs(try_cast({value} AS DOUBLE)) >= pow(2, 63) AND {text} RLIKE '^-?[0-9]+$'
+            THEN 'integer'
+        ELSE 'float'
+    END"""

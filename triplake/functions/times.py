@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from triplake.functions.values import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 # A readable time: date, clock and optional fraction (group 1), then an optional zone.
 _READABLE_TIME = (
@@ -22,23 +21,24 @@ _READABLE_TIME = (
 )
 _LENGTH_WITH_MILLIS = len("2014-03-08 19:04:27.050")
 
+_EPOCH = date(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def midnight(day: date) -> Column:
     """The start of `day` as a zone-less literal."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
-def interval(length: timedelta) -> Column:
-    """`length` as a day-time interval literal."""
-    return _microseconds(F.lit(length // timedelta(microseconds=1)))
 
+def micros_in(length: timedelta) -> int:
+    """`length` in microseconds."""
+    return length // _MICROSECOND
 
-def _microseconds(count: Column) -> Column:
-    return count * F.expr("INTERVAL '0.000001' SECOND")
 
-
-def _epoch() -> Column:
-    return midnight(date(1970, 1, 1))
+def interval(length: timedelta) -> Column:
+    """`length` as a day-time interval literal."""
+    seconds = f"{length.seconds}.{length.microseconds:06d}"
+    return F.expr(f"make_dt_interval({length.days}, 0, 0, {seconds})")
 
 
 def clock_text(text: ColumnOrName) -> Column:
@@ -51,23 +51,26 @@ def wall_clock(text: ColumnOrName) -> Column:
     return clock_text(text).try_cast("timestamp_ntz")
 
 
-def offset_minutes(text: ColumnOrName) -> Column:
+def offset_minutes(text: str) -> Column:
     """The offset of a readable time, negative west of UTC and 0 where none is written."""
-    tail = F.substring(F.rtrim(text), -len("+00:00"), len("+00:00"))
-    minutes = F.substring(tail, 2, 2).try_cast("int") * 60 + F.substring(tail, 5, 2).try_cast("int")
-    return F.when(tail.startswith("+"), minutes).when(tail.startswith("-"), -minutes).otherwise(0)
+    hours, minutes = (f"try_cast(substr(rtrim({text}), {at}, 2) AS INT)" for at in (-5, -2))
+    return F.expr(f"""CASE substr(rtrim({text}), -6, 1)
+        WHEN '+' THEN 60 * {hours} + {minutes}
+        WHEN '-' THEN -60 * {hours} - {minutes}
+        ELSE 0
+    END""")
 
 
-def _apply_offset(clock: Column, text: ColumnOrName) -> Column:
+def _apply_offset(clock: Column, text: str) -> Column:
     return clock.try_cast("timestamp_ntz") - offset_minutes(text) * F.expr("INTERVAL '1' MINUTE")
 
 
-def utc_time(text: ColumnOrName) -> Column:
+def utc_time(text: str) -> Column:
     """A readable time with its offset applied, to the microsecond; null if unreadable."""
     return _apply_offset(clock_text(text), text)
 
 
-def stored_time(text: ColumnOrName, clock: ColumnOrName | None = None) -> Column:
+def stored_time(text: str, clock: ColumnOrName | None = None) -> Column:
     """The UTC time cut to milliseconds, as the lake stores it; null if unreadable.
 
     Pass `clock` where the `clock_text` of `text` is at hand already.
@@ -76,23 +79,24 @@ def stored_time(text: ColumnOrName, clock: ColumnOrName | None = None) -> Column
     return _apply_offset(F.substring(clock, 1, _LENGTH_WITH_MILLIS), text)
 
 
-def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from `start` to `end`."""
+    return F.call_function("div", as_column(end) - as_column(start), interval(_MICROSECOND))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, fraction included."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01."""
-    return (_exact_seconds(_epoch(), time) * MICROS_PER_SECOND).cast("long")
+    return micros_between(midnight(_EPOCH), time)
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The inverse of `epoch_micros`."""
-    return _epoch() + _microseconds(as_column(micros))
+    return midnight(_EPOCH) + as_column(micros) * interval(_MICROSECOND)
 
 
 def floor_div(number: ColumnOrName, divisor: int) -> Column:

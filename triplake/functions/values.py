@@ -1,13 +1,12 @@
 """Tests and aggregates for values that may be missing, NaN or zero-filled."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_EXACT_DOUBLE_LIMIT = 2.0**53
+# Below this size a DOUBLE holds every whole number exactly.
+EXACT_DOUBLE_LIMIT = 2**53
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -15,9 +14,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def name_sql(name: str) -> str:
+    """A column or field name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def is_missing(number: ColumnOrName) -> Column:
@@ -25,36 +24,44 @@ def is_missing(number: ColumnOrName) -> Column:
     return F.isnull(number) | F.isnan(number)
 
 
-def is_finite(number: ColumnOrName) -> Column:
+def is_finite_sql(number: str) -> str:
     """True for a number that is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
-    number = as_column(number)
-    return (number > float("-inf")) & (number < float("inf"))
+    return f"({number} > double('-inf') AND {number} < double('inf'))"
+
+
+def is_finite(number: str) -> Column:
+    """`is_finite_sql` as a column."""
+    return F.expr(is_finite_sql(number))
 
 
-def is_positive(number: ColumnOrName) -> Column:
+def is_positive(number: str) -> Column:
     """True for a finite number above 0, which rules out zero-filled gaps."""
-    number = as_column(number)
-    return (number > 0) & (number < float("inf"))
+    return F.expr(f"{number} > 0 AND {number} < double('inf')")
 
 
-def finite(number: ColumnOrName) -> Column:
+def finite_sql(number: str) -> str:
     """The number if it is finite, otherwise null."""
-    return F.when(is_finite(number), as_column(number))
+    return f"IF({is_finite_sql(number)}, {number}, NULL)"
+
+
+def finite(number: str) -> Column:
+    """`finite_sql` as a column."""
+    return F.expr(finite_sql(number))
 
 
-def whole_number(text: Column) -> Column:
-    """The BIGINT that numeric text such as `2` or `2.0` spells; null if it is not whole."""
-    value = text.try_cast("double")
-    exact = F.when(F.abs(value) < _EXACT_DOUBLE_LIMIT, value.cast("long")).otherwise(
-        text.try_cast("decimal(38,0)").try_cast("long")
-    )
-    return F.when(value == F.rint(value), exact)
+def whole_number_sql(value: str) -> str:
+    """A DOUBLE, or text such as `2` or `2.0`, as a BIGINT; null if it is not whole or too large."""
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"""CASE
+        WHEN {number} <> rint({number}) THEN NULL
+        WHEN abs({number}) < {EXACT_DOUBLE_LIMIT} THEN bigint({number})
+        ELSE try_cast(try_cast({value} AS DECIMAL(38, 0)) AS BIGINT)
+    END"""
 
 
-def is_real_key(key: ColumnOrName = "key") -> Column:
+def is_real_key(key: str = "key") -> Column:
     """Whether a key identifies a trip: it is not null, empty or the `0` that fills a gap."""
-    key = as_column(key)
-    return key.isNotNull() & ~key.isin("", "0")
+    return F.expr(f"{key} IS NOT NULL AND {key} NOT IN ('', '0')")
 
 
 def total(number: ColumnOrName) -> Column:

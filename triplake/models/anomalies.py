@@ -30,10 +30,10 @@ from triplake.workspace import materialize
 _UNKNOWN_BIN = -(2**62)
 
 
-def _size_bin(number: Column) -> Column:
+def _size_bin(number: str) -> Column:
     """Three bins per doubling, on either side of 0, up to a million."""
-    size = F.least(F.ceil(3 * F.log2(1 + F.abs(number))), F.lit(60))
-    return F.when(is_finite(number), F.when(number < 0, -size).otherwise(size))
+    size = f"sign({number}) * least(ceil(3 * log2(1 + abs(double({number})))), 60)"
+    return F.when(is_finite(number), F.expr(size))
 
 
 def _area_bin(point: Point) -> Column:
@@ -43,15 +43,15 @@ def _area_bin(point: Point) -> Column:
 def _with_bins(trips: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add a `(context, bin)` column per aspect. Each has a bounded number of values."""
     local, anywhere = local_time("pickup_datetime"), F.lit(0)
-    distance, origin = _size_bin(distance_km()), _area_bin(PICKUP)
+    distance, origin = _size_bin("km"), _area_bin(PICKUP)
     aspects = {
-        "fare": (distance, _size_bin(F.col("fare_amount"))),
+        "fare": (distance, _size_bin("fare_amount")),
         "distance": (origin, distance),
         "pickup": (anywhere, origin),
         "dropoff": (origin, _area_bin(DROPOFF)),
         "month": (anywhere, F.unix_date(month_start("pickup_datetime"))),
         "hour": (F.weekday(F.to_date(local)), F.hour(local)),
-        "party": (anywhere, _size_bin(F.col("passenger_count").cast("double"))),
+        "party": (anywhere, _size_bin("passenger_count")),
     }
 
     def known(value: Column, name: str) -> Column:
@@ -61,7 +61,7 @@ def _with_bins(trips: DataFrame) -> tuple[DataFrame, list[str]]:
         name: F.struct(F.lit(name).alias("aspect"), known(context, "context"), known(value, "bin"))
         for name, (context, value) in aspects.items()
     }
-    return trips.withColumns(bins), list(aspects)
+    return trips.withColumn("km", distance_km()).withColumns(bins), list(aspects)
 
 
 def learn_surprises(trips: DataFrame) -> Lookup:

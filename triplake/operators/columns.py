@@ -11,4 +11,4 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     of its conditions, which would parse a payload once per tested field. A filter on the output
     of a generator stays where it is.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

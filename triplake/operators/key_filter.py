@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.lookups import fits_broadcast
+from triplake.operators.lookups import join_hint
 from triplake.sources import files
 
 _WORDS = tuple(f"word_{number}" for number in range(8))
@@ -27,8 +27,7 @@ def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
 
 
 def _bit(word: str) -> Column:
-    position = F.shiftright("bits", 6 * _WORDS.index(word)).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * _WORDS.index(word)}) & 63))")
 
 
 def write_key_filter(rows: DataFrame, key: str, path: str) -> None:
@@ -45,7 +44,7 @@ def screen_keys(rows: DataFrame, key: str, path: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     table = spark.read.parquet(path)
     blocks = files.read_note(spark, f"{path}/_filter.json")["blocks"]
-    hint = "broadcast" if fits_broadcast(spark, blocks * _BLOCK_BYTES) else "merge"
+    hint = join_hint(spark, blocks * _BLOCK_BYTES)
     all_set = reduce(and_, (F.zeroifnull(word).bitwiseAND(_bit(word)) != 0 for word in _WORDS))
     probed = _hashed(rows, key, blocks).join(table.hint(hint), "block", "left")
     return probed.select(*rows.columns, all_set.alias(name))

@@ -1,50 +1,36 @@
-"""Joins of a large table or stream with a lookup: by key, by place and by time.
+"""Joining a large table or stream with a lookup whose size is measured, not assumed."""
 
-A condition such as "the point lies in the box" would make Spark compare every row with every
-lookup entry. The joins here list each entry under the grid cells or days that it touches, join
-on that slot, and test the exact condition on the few entries that share a row's slot.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from triplake.functions.geo import Box, Point
-from triplake.functions.times import day_number
-from triplake.functions.values import ColumnOrName, total
+from triplake.functions.values import name_sql
 from triplake.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_STREAM_SALTS = 32
-
-# Slots wrap around, so that even an endless box or period is listed under a bounded number.
-_CELLS_PER_DEGREE = 100
-_CELLS_PER_AXIS = 128
-_DAY_SLOTS = 1024
+_SALTS = 32
 
 
-def _size_in_bytes(value: Column, data_type: DataType) -> Column:
+def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+        return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return sum(_size_in_bytes(value[field.name], field.dataType) for field in data_type) + 16
+        parts = (_bytes_sql(f"{value}.{name_sql(part.name)}", part.dataType) for part in data_type)
+        return " + ".join(["16", *parts])
     if isinstance(data_type, ArrayType):
-        elements = F.aggregate(
-            value,
-            F.lit(0).cast("long"),
-            lambda size, element: size + _size_in_bytes(element, data_type.elementType),
-        )
-        return 16 + F.coalesce(elements, F.lit(0))
-    return F.lit(8)
+        each = _bytes_sql("element", data_type.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (bytes, element) -> bytes + {each}), 0)"
+    return "8"
 
 
 def table_size(frame: DataFrame) -> Column:
     """An aggregate that gives the approximate bytes which the rows of `frame` take in memory."""
-    return total(_size_in_bytes(F.struct(*frame.columns), frame.schema))
+    row = " + ".join(_bytes_sql(name_sql(field.name), field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum(16L + {row}), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -52,12 +38,17 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def join_hint(spark: SparkSession, size: int) -> str:
+    """The join strategy for a side whose `table_size` was measured."""
+    return "broadcast" if fits_broadcast(spark, size) else "merge"
+
+
 class Lookup:
     """A table that is usually, but not certainly, small. It is computed once and measured.
 
     Within the broadcast limit it is sent to every task, and the other side of a join is not
     shuffled at all. Beyond it both sides are shuffled, and a hot key is split by adaptive
-    execution, or by salting on a stream, where adaptive execution is not available.
+    execution, or by salting where that cannot step in.
     """
 
     def __init__(self, frame: DataFrame):
@@ -67,14 +58,38 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, with this table."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), list(on), how)
-        if not rows.isStreaming:
-            return rows.join(self.table.hint("merge"), list(on), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SALTS)))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))
-        copies = self.table.withColumn("_salt", salts).hint("merge")
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        rows, table, keys = self._sides(rows, on, salted=rows.isStreaming)
+        return rows.join(table, keys, how).drop("_salt")
+
+    def join_best(
+        self, rows: DataFrame, on: Sequence[str], rank_sql: Callable[[str], str], name: str
+    ) -> DataFrame:
+        """Add, as the struct `name`, the entry with a row's key that has the least rank for it.
+
+        `rank_sql(entry)` may use the row's columns. It is null for an entry that does not fit and
+        differs between those that do. An anti-join removes every entry that has a better rival,
+        which needs neither a row id nor an aggregation.
+        """
+        rows, table, keys = self._sides(rows, on, salted=True)
+
+        def join(left: DataFrame, alias: str, condition: str, how: str) -> DataFrame:
+            same_key = " AND ".join(f"{key} = {alias}.{key}" for key in keys)
+            entries = table.select(F.struct("*").alias(alias))
+            return left.join(entries, F.expr(f"{same_key} AND {condition}"), how)
+
+        offered = join(rows, name, f"{rank_sql(name)} IS NOT NULL", "left")
+        best = join(offered, "_rival", f"{rank_sql('_rival')} < {rank_sql(name)}", "left_anti")
+        return best.drop("_salt")
+
+    def _sides(
+        self, rows: DataFrame, on: Sequence[str], salted: bool
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        if self.is_small or not salted:
+            return rows, self.table.hint("broadcast" if self.is_small else "merge"), list(on)
+        # Equal rows of different tasks get different salts, and a task that is run again the same.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
+        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}))"))
+        return rows.withColumn("_salt", salt), copies.hint("merge"), [*on, "_salt"]
 
 
 def join_lookup(
@@ -82,62 +97,3 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` with a `Lookup` that is needed only once."""
     return Lookup(lookup).join_to(rows, on, how)
-
-
-def _wrapped_span(first: Column, last: Column, slots: int) -> Column:
-    """The slots from `first` to `last`, each at most once; none if the ends are reversed."""
-    span = F.sequence(first, F.least(last, first + (slots - 1)))
-    return F.when(first <= last, F.transform(span, lambda slot: F.pmod(slot, F.lit(slots))))
-
-
-def _grid_line(degrees: ColumnOrName) -> Column:
-    bounded = F.greatest(F.least(degrees, F.lit(360.0)), F.lit(-360.0))
-    return F.floor(bounded * _CELLS_PER_DEGREE).cast("int")
-
-
-def point_slot(point: Point) -> Column:
-    """The slot of a point: one of the `box_slots` of every box that holds it."""
-    x, y = (F.pmod(_grid_line(degrees), F.lit(_CELLS_PER_AXIS)) for degrees in point)
-    return x * _CELLS_PER_AXIS + y
-
-
-def box_slots(box: Box) -> Column:
-    """The slots that a box of columns touches; null for a box that holds nothing."""
-    west, east, south, north = map(_grid_line, box)
-    xs = _wrapped_span(west, east, _CELLS_PER_AXIS)
-    ys = _wrapped_span(south, north, _CELLS_PER_AXIS)
-    slots = F.transform(xs, lambda x: F.transform(ys, lambda y: x * _CELLS_PER_AXIS + y))
-    return F.when(box.is_proper(), F.flatten(slots))
-
-
-def time_slot(time: ColumnOrName) -> Column:
-    """The slot of a time: one of the `period_slots` of every period that holds it."""
-    return F.pmod(day_number(time), F.lit(_DAY_SLOTS))
-
-
-def period_slots(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The slots that a period touches. A null `end` never comes."""
-    first = day_number(start)
-    return _wrapped_span(first, F.coalesce(day_number(end), first + _DAY_SLOTS), _DAY_SLOTS)
-
-
-def join_boxes(rows: DataFrame, point: Point, boxes: DataFrame) -> DataFrame:
-    """Pair each row with every one of `boxes` that holds its `point`. The bounds are dropped."""
-    box = Box.from_columns()
-    listed = boxes.withColumn("_slot", F.explode(box_slots(box)))
-    paired = join_lookup(rows.withColumn("_slot", point_slot(point)), listed, ["_slot"])
-    return paired.where(box.contains(point)).drop("_slot", *Box._fields)
-
-
-def join_periods(
-    rows: DataFrame, time: str, periods: DataFrame, on: Sequence[str] = ()
-) -> DataFrame:
-    """Pair each row with every one of `periods` that holds its `time` and agrees in `on`.
-
-    A period includes `starts_at` and excludes `ends_at`. It is open-ended if that is null.
-    """
-    listed = periods.withColumn("_slot", F.explode(period_slots("starts_at", "ends_at")))
-    paired = join_lookup(rows.withColumn("_slot", time_slot(time)), listed, [*on, "_slot"])
-    started = F.col("starts_at") <= F.col(time)
-    not_ended = F.isnull("ends_at") | (F.col(time) < F.col("ends_at"))
-    return paired.where(started & not_ended).drop("_slot")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.functions.geo import PICKUP
-from triplake.functions.json_text import decode_object, object_entries
-from triplake.operators.columns import with_column_once
+from triplake.operators.json_fields import with_entries, with_fields
 from triplake.operators.trips import parse_pickup_time
 from triplake.schema import TRIP
 
@@ -25,7 +24,7 @@ def encode(rows: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame, schema: StructType = TRIP) -> DataFrame:
     """Add the fields of `schema` from each `payload`, and whether the payload `is_object`."""
-    decoded = with_column_once(messages, "_fields", decode_object(F.col("payload"), schema))
+    decoded = with_fields(messages, schema, "_fields")
     is_object = F.col("_fields").isNotNull().alias("is_object")
     return decoded.select(*messages.columns, is_object, "_fields.*")
 
@@ -40,20 +39,19 @@ def validate(messages: DataFrame, schema: StructType = TRIP) -> DataFrame:
     if absent:
         raise ValueError(f"The message schema lacks the required fields {absent}")
     decoded = decode(messages, schema).withColumn("has_time", F.isnotnull("pickup_datetime"))
-    reason = (
-        F.when(F.isnull("payload") | (F.col("payload") == ""), "empty")
-        .when(~F.col("is_object"), "not_object")
-        .when(~F.col("has_time"), "missing_time")
-        .when(F.isnull("pickup_datetime"), "bad_time")
-        .when(~is_valid(), "missing_place")
-    )
+    reason = F.expr("""CASE
+        WHEN payload IS NULL OR payload = '' THEN 'empty'
+        WHEN NOT is_object THEN 'not_object'
+        WHEN NOT has_time THEN 'missing_time'
+        WHEN pickup_datetime IS NULL THEN 'bad_time'
+        WHEN pickup_longitude IS NULL OR pickup_latitude IS NULL THEN 'missing_place'
+    END""")
     return parse_pickup_time(decoded).withColumn("reason", reason).drop("is_object", "has_time")
 
 
 def is_valid() -> Column:
     """Whether a message that went through `validate` is valid."""
-    time, longitude, latitude = map(F.isnotnull, REQUIRED_FIELDS)
-    return time & longitude & latitude
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
 
 
 def valid_trips(messages: DataFrame, schema: StructType = TRIP) -> DataFrame:
@@ -73,10 +71,9 @@ def with_unknown_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     `other_names` joins their sorted names with commas, and `other_fields` holds them as a JSON
     object.
     """
-    unknown = F.filter(
-        object_entries(F.col("payload")), lambda entry: ~entry["key"].isin(schema.names)
-    )
-    return with_column_once(messages, "_unknown", unknown).select(
+    unknown = F.filter("_entries", lambda entry: ~entry["key"].isin(schema.names))
+    sifted = with_entries(messages, "_entries").withColumn("_unknown", unknown)
+    return sifted.select(
         *messages.columns,
         F.array_join(F.sort_array("_unknown.key"), ",").alias("other_names"),
         F.to_json(F.map_from_entries("_unknown")).alias("other_fields"),

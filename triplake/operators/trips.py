@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from triplake.functions.csv_text import HEADER, parse_trip_line
+from triplake.functions.csv_text import HEADER, split_line, trip_of_cells
 from triplake.functions.times import clock_text, stored_time
 from triplake.functions.values import ColumnOrName, finite
 from triplake.operators.columns import with_column_once
@@ -28,7 +28,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(line == "", "blank")
         .otherwise("malformed")
     )
-    parsed = with_column_once(lines, "trip", parse_trip_line(line))
+    split = lines.withColumn("_cells", split_line("line_text"))
+    parsed = with_column_once(split, "trip", trip_of_cells("_cells"))
     return parsed.select(*lines.columns, kind.alias("kind"), "trip.*")
 
 

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import EARTH_RADIUS_KM, WORLD, Box, Point, distance_km
-from triplake.functions.values import as_column, is_finite
-from triplake.operators.columns import with_column_once
-from triplake.operators.lookups import Lookup, box_slots, join_boxes, join_lookup, point_slot
+from triplake.functions.geo import EARTH_RADIUS_KM, WORLD, Box, Point, distance_km, distance_sql
+from triplake.functions.values import is_finite_sql
+from triplake.operators.lookups import Lookup, join_lookup
+from triplake.operators.range_joins import box_slots, join_boxes, point_slot
 
 STAND = Point("stand_longitude", "stand_latitude")
 
@@ -19,22 +19,20 @@ _TILE_SPLITS = (8, 4, 4)
 
 def with_zone(rows: DataFrame, zones: DataFrame, **points: Point) -> DataFrame:
     """For each named point, add the smallest `zone_id` whose box holds it, or null if none does."""
-    listed = zones.select(
-        F.explode(box_slots(Box.from_columns())).alias("_slot"),
-        F.struct("zone_id", *Box._fields).alias("zone"),
-    )
-    nearby = Lookup(listed.groupBy("_slot").agg(F.collect_list("zone").alias("_zones")))
-    for name, point in points.items():
-        offered = nearby.join_to(rows.withColumn("_slot", point_slot(point)), ["_slot"], "left")
-        rows = with_column_once(offered, name, _smallest_holder(point)).drop("_slot", "_zones")
-    return rows
+    slots = F.explode(box_slots(Box.from_columns())).alias("_slot")
+    listed = Lookup(zones.select(slots, "zone_id", *Box._fields))
 
+    def locate(rows: DataFrame, name: str, point: Point) -> DataFrame:
+        def id_if_holding(zone: str) -> str:
+            return f"IF({Box.from_columns(zone).contains_sql(point)}, {zone}.zone_id, NULL)"
 
-def _smallest_holder(point: Point) -> Column:
-    def id_if_holding(zone: Column) -> Column:
-        return F.when(Box.from_columns(zone).contains(point), zone["zone_id"])
+        slotted = rows.withColumn("_slot", point_slot(point))
+        found = listed.join_best(slotted, ["_slot"], id_if_holding, "_zone")
+        return found.withColumn(name, F.col("_zone.zone_id")).drop("_slot", "_zone")
 
-    return F.array_min(F.transform("_zones", id_if_holding))
+    for name, point in points.items():
+        rows = locate(rows, name, point)
+    return rows
 
 
 def join_outlines(rows: DataFrame, point: Point, zones: DataFrame) -> DataFrame:
@@ -43,49 +41,55 @@ def join_outlines(rows: DataFrame, point: Point, zones: DataFrame) -> DataFrame:
     An outline is cut into latitude strips, about one per corner. A point within its bounding box
     is tested against the few edges that reach into its own strip, however long the ring is.
     """
-    outline = F.col("outline")
-    usable = F.forall(outline, lambda at: is_finite(at["longitude"]) & is_finite(at["latitude"]))
-    rings = zones.where((F.size(outline) >= 3) & usable).select(
+    rings = _rings(zones)
+    edges = rings.selectExpr(
         "zone_id",
-        "outline",
-        F.array_min("outline.longitude").alias("longitude_min"),
-        F.array_max("outline.longitude").alias("longitude_max"),
-        F.array_min("outline.latitude").alias("latitude_min"),
-        F.array_max("outline.latitude").alias("latitude_max"),
+        "_strip_height",
+        """inline(transform(outline, (corner, at) -> struct(
+            corner.longitude AS x1,
+            corner.latitude AS y1,
+            outline[(at + 1) % size(outline)].longitude AS x2,
+            outline[(at + 1) % size(outline)].latitude AS y2
+        )))""",
     )
-    strips = F.least(F.size(outline), F.lit(_MAX_STRIPS))
-    height = F.col("latitude_max") / strips - F.col("latitude_min") / strips
-    rings = rings.withColumn("_strip_height", height).where(F.col("_strip_height") > 0)
-
-    def strip(latitude: Column) -> Column:
-        return F.floor(F.try_divide(latitude, "_strip_height"))
-
-    def edge(corner: Column, index: Column) -> Column:
-        following = F.get(outline, (index + 1) % F.size(outline))
-        return F.struct(corner.alias("a"), following.alias("b"))
-
-    reach = F.sequence(strip(F.col("edge.a.latitude")), strip(F.col("edge.b.latitude")))
     edges_by_strip = (
-        rings.select("zone_id", "_strip_height", F.explode(F.transform(outline, edge)).alias("edge"))
-        .withColumn("_strip", F.explode(reach))
+        edges.withColumn("_strip", F.explode(F.sequence(_strip("y1"), _strip("y2"))))
         .groupBy("zone_id", "_strip")
-        .agg(F.collect_list("edge").alias("_edges"))
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("_edges"))
     )
 
-    x, y = map(as_column, point)
-
-    def passes_east_of_point(edge: Column) -> Column:
-        (x1, y1), (x2, y2) = ((edge[end]["longitude"], edge[end]["latitude"]) for end in "ab")
-        return ((y1 > y) != (y2 > y)) & (x < x1 + F.try_divide((x2 - x1) * (y - y1), y2 - y1))
-
-    candidates = join_boxes(rows, point, rings.drop("outline")).withColumn("_strip", strip(y))
+    x, y = point
+    passes_east = f"""(edge.y1 > {y}) <> (edge.y2 > {y})
+        AND {x} < edge.x1 + try_divide((edge.x2 - edge.x1) * ({y} - edge.y1), edge.y2 - edge.y1)"""
+    candidates = join_boxes(rows, point, rings.drop("outline")).withColumn("_strip", _strip(y))
     return (
         join_lookup(candidates, edges_by_strip, ["zone_id", "_strip"])
-        .where(F.size(F.filter("_edges", passes_east_of_point)) % 2 == 1)
+        .where(f"size(filter(_edges, edge -> {passes_east})) % 2 = 1")
         .select(*rows.columns, "zone_id")
     )
 
 
+def _rings(zones: DataFrame) -> DataFrame:
+    """The outlines that enclose something, with their bounding box and the height of a strip."""
+    placed = " AND ".join(is_finite_sql(f"corner.{axis}") for axis in Point._fields)
+    usable = zones.where(f"size(outline) >= 3 AND forall(outline, corner -> {placed})")
+    boxed = usable.select(
+        "zone_id",
+        "outline",
+        F.array_min("outline.longitude").alias("longitude_min"),
+        F.array_max("outline.longitude").alias("longitude_max"),
+        F.array_min("outline.latitude").alias("latitude_min"),
+        F.array_max("outline.latitude").alias("latitude_max"),
+    )
+    strips = f"least(size(outline), {_MAX_STRIPS})"
+    height = F.expr(f"try_divide(latitude_max, {strips}) - try_divide(latitude_min, {strips})")
+    return boxed.withColumn("_strip_height", height).where("_strip_height > 0")
+
+
+def _strip(latitude: str) -> Column:
+    return F.floor(F.try_divide(latitude, "_strip_height"))
+
+
 def stands_of(zones: DataFrame) -> DataFrame:
     """`zone_id` and position of the taxi stands that lie somewhere on Earth."""
     return zones.where(WORLD.contains(STAND)).select("zone_id", *STAND)
@@ -99,19 +103,21 @@ def with_nearest_stand(rows: DataFrame, point: Point, stands: DataFrame, area: B
     """
     tiles = math.prod(_TILE_SPLITS)
 
-    def tile(degrees: Column, low: float, high: float) -> Column:
-        return F.least(F.floor((degrees - low) / (high - low) * tiles), F.lit(tiles - 1))
+    def tile(degrees: str, low: float, high: float) -> Column:
+        return F.least(F.floor((F.col(degrees) - low) / (high - low) * tiles), F.lit(tiles - 1))
 
-    x, y = map(as_column, point)
-    tiled = rows.withColumns({"_x": tile(x, *area[:2]), "_y": tile(y, *area[2:])})
+    def distance_and_id(stand: str) -> str:
+        return f"struct({distance_sql(point, STAND.of(stand))} AS km, {stand}.zone_id AS zone_id)"
 
-    def measured(stand: Column) -> Column:
-        km = distance_km(point, Point(*(stand[name] for name in STAND)))
-        return F.struct(km.alias("km"), stand["zone_id"].alias("zone_id"))
-
-    offered = join_lookup(tiled, _stands_by_tile(stands, area), ["_x", "_y"])
-    nearest = with_column_once(offered, "_nearest", F.array_min(F.transform("_stands", measured)))
-    return nearest.select(*rows.columns, "_nearest.zone_id", "_nearest.km")
+    x, y = tile(point.longitude, *area[:2]), tile(point.latitude, *area[2:])
+    contenders = _stands_by_tile(stands, area).selectExpr(
+        f"bigint(_x * {tiles} + _y) AS _tile", "zone_id", *STAND
+    )
+    found = Lookup(contenders).join_best(
+        rows.withColumn("_tile", x * tiles + y), ["_tile"], distance_and_id, "_stand"
+    )
+    km = distance_km(point, STAND.of("_stand")).alias("km")
+    return found.select(*rows.columns, "_stand.zone_id", km)
 
 
 def _stands_by_tile(stands: DataFrame, area: Box) -> DataFrame:
@@ -126,18 +132,17 @@ def _stands_by_tile(stands: DataFrame, area: Box) -> DataFrame:
     for split in _TILE_SPLITS:
         width, height = width / split, height / split
         for axis in ("_x", "_y"):
-            first = F.col(axis) * split
-            candidates = candidates.withColumn(axis, F.explode(F.sequence(first, first + split - 1)))
-        centre = Point(
-            area.longitude_min + (F.col("_x") + 0.5) * width,
-            area.latitude_min + (F.col("_y") + 0.5) * height,
-        )
+            parts = F.expr(f"explode(sequence({axis} * {split}, ({axis} + 1) * {split} - 1))")
+            candidates = candidates.withColumn(axis, parts)
+        centre = {
+            "centre_x": area.longitude_min + (F.col("_x") + 0.5) * width,
+            "centre_y": area.latitude_min + (F.col("_y") + 0.5) * height,
+        }
         diagonal_km = EARTH_RADIUS_KM * math.radians(math.hypot(width, height))
         candidates = (
-            candidates.withColumn("km", distance_km(centre, STAND))
+            candidates.withColumns(centre)
+            .withColumn("km", distance_km(Point(*centre), STAND))
             .withColumn("least_km", F.min("km").over(Window.partitionBy("_x", "_y")))
             .where(F.col("km") <= F.col("least_km") + diagonal_km)
         )
-    return candidates.groupBy("_x", "_y").agg(
-        F.collect_list(F.struct("zone_id", *STAND)).alias("_stands")
-    )
+    return candidates

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.json_text import field_types
 from triplake.functions.times import month_start
 from triplake.functions.values import is_real_key
+from triplake.operators.json_fields import list_fields
 from triplake.operators.messages import valid_trips
 from triplake.schema import STORED_COLUMNS
 from triplake.sources.tables import read_table
@@ -13,9 +13,7 @@ from triplake.sources.tables import read_table
 
 def count_fields(messages: DataFrame) -> DataFrame:
     """How many messages of each month have each top-level field with each JSON type."""
-    fields = messages.select(
-        month_start("sent_at").alias("month_start"), "topic_offset", "payload"
-    ).select("month_start", "topic_offset", F.inline(field_types(F.col("payload"))))
+    fields = list_fields(messages.withColumn("month_start", month_start("sent_at")))
     return fields.groupBy("month_start", "field", "json_type").agg(
         F.count("*").alias("messages"), F.min("topic_offset").alias("first_offset")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import PICKUP, Box
-from triplake.operators.lookups import box_slots, join_lookup, period_slots, point_slot, time_slot
+from triplake.operators.lookups import join_lookup
+from triplake.operators.range_joins import box_slots, period_slots, point_slot, time_slot
 from triplake.operators.trips import to_lake_rows
 from triplake.sources.tables import read_table
 from triplake.sources.topics import Topic, recorded_topic
