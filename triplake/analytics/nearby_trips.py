@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from triplake.functions.geo import CELL, PICKUP, ROUTE, grid_cell, route_cells
-from triplake.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div, from_epoch_micros
+from triplake.functions.times import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    floor_div,
+    from_epoch_micros,
+    micros_in,
+)
 from triplake.functions.values import is_real_key, total
 from triplake.operators.filters import city_pickups, city_trips
 from triplake.operators.lookups import Lookup
@@ -37,7 +43,7 @@ def add_recent_demand(trips: DataFrame, span: timedelta = timedelta(hours=1)) ->
 
     `idle_seconds` is the time since the cell's previous pickup, however long ago that was.
     """
-    reach = span // timedelta(microseconds=1)
+    reach = micros_in(span)
     block_length = 4 * reach
     timed = drop_null_pickup(city_pickups(trips)).select(
         "*", *grid_cell(PICKUP, 100), epoch_micros("pickup_datetime").alias("micros")
@@ -98,7 +104,7 @@ def count_shareable(
     )
     one_key = F.when(F.min("key") == F.max("key"), F.min("key")).otherwise(_SEVERAL_KEYS)
     instants = candidates.groupBy(*instant).agg(trip_count(), one_key.alias("key"))
-    offered = _with_partner_key(instants, seats, patience // timedelta(microseconds=1))
+    offered = _with_partner_key(instants, seats, micros_in(patience))
 
     # Where all partners have one key, the trips of that key are left without one. An instant of
     # several keys does not say how many trips these are, so they are counted among the candidates.

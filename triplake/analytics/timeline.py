@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import CITY_TIME_ZONE, local_time
-from triplake.functions.times import month_start, period_name
+from triplake.functions.geo import CITY_TIME_ZONE
+from triplake.functions.times import local_hour_of_week, month_start, period_name
 from triplake.functions.values import finite, is_real_key, total
 from triplake.operators.filters import STANDARD_PERIOD, DateRange
 from triplake.operators.summaries import dated, trip_count
@@ -23,59 +23,64 @@ _BASELINE_WEEKS = 8
 def roll_up_calendar(trips: DataFrame) -> DataFrame:
     """Trips, exact distinct keys, passengers and fares by day, month, year and overall.
 
-    Distinct counts do not add up from days to months. Marking the first date of each key within
-    its month, its year and overall gives counts that do, so the keys are not shuffled per grain.
+    The trips are reduced to one row per date, from which every grain is added up.
     """
-    key_days = (
-        dated(trips)
-        .groupBy("date", F.when(is_real_key(), F.col("key")).alias("key"))
-        .agg(
-            trip_count(),
-            F.count("passenger_count").alias("known"),
-            F.sum("passenger_count").alias("passengers"),
-            F.max("passenger_count").alias("max_value"),
-            F.min("passenger_count").alias("min_value"),
-            F.sum(finite("fare_amount")).alias("fare_total"),
-        )
-        .withColumn("seen_before", F.lag("date").over(Window.partitionBy("key").orderBy("date")))
-    )
-
-    def first_since(start: Column) -> Column:
-        unseen = F.isnull("seen_before") | (F.col("seen_before") < start)
-        return F.count_if(F.isnotnull("key") & unseen)
-
-    starts = {"day": F.col("date"), "month": month_start("date"), "year": F.trunc("date", "year")}
-    starts["all"] = F.lit(None)
-    sums = ("trips", "known", "passengers", "fare_total")
-    extremes = (F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"))
-    days = key_days.groupBy("date").agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *extremes,
-        *(first_since(start).alias(f"new_in_{grain}") for grain, start in starts.items()),
+    daily = dated(trips).groupBy("date").agg(
+        trip_count(),
+        F.count("passenger_count").alias("known"),
+        F.sum("passenger_count").alias("passengers"),
+        F.max("passenger_count").alias("max_value"),
+        F.min("passenger_count").alias("min_value"),
+        F.sum(finite("fare_amount")).alias("fare_total"),
     )
+    days = materialize(daily.unionByName(_count_new_keys(trips), allowMissingColumns=True))
 
     def periods(grain: str) -> DataFrame:
-        groups = [] if grain == "all" else [period_name("date", grain).alias("period")]
-        totals = days.groupBy(*groups).agg(
+        totals = (
             total("trips").alias("trips"),
             total(f"new_in_{grain}").alias("distinct_keys"),
             F.try_divide(F.sum("passengers"), F.sum("known")).alias("average_value"),
-            *extremes,
+            F.max("max_value").alias("max_value"),
+            F.min("min_value").alias("min_value"),
             total("fare_total").alias("fare_total"),
         )
-        labels = ["grain"] if groups else ["grain", "period"]
-        return totals.select(*(F.lit(grain).alias(label) for label in labels), "*")
+        label = F.lit(grain).alias("grain")
+        if grain == "all":
+            return days.agg(label, F.lit("all").alias("period"), *totals)
+        return days.groupBy(label, period_name("date", grain).alias("period")).agg(*totals)
+
+    return reduce(DataFrame.union, map(periods, ("day", "month", "year", "all")))
+
 
-    days = materialize(days)
-    return reduce(DataFrame.union, map(periods, starts))
+def _count_new_keys(trips: DataFrame) -> DataFrame:
+    """Per date, the real keys that are seen for the first time that day, month, year and at all.
+
+    Unlike distinct counts, these add up from days to longer periods, so the keys need not be
+    shuffled once per grain. However often a key repeats, its window has one row per date.
+    """
+    sightings = dated(trips).where(is_real_key()).select("key", "date").distinct()
+    last_seen = F.lag("date").over(Window.partitionBy("key").orderBy("date"))
+
+    def unseen_since(start: Column) -> Column:
+        return F.count_if(F.isnull("last_seen") | (F.col("last_seen") < start))
+
+    return (
+        sightings.withColumn("last_seen", last_seen)
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("new_in_day"),
+            unseen_since(F.trunc("date", "month")).alias("new_in_month"),
+            unseen_since(F.trunc("date", "year")).alias("new_in_year"),
+            F.count_if(F.isnull("last_seen")).alias("new_in_all"),
+        )
+    )
 
 
 def profile_week(trips: DataFrame, zone: str = CITY_TIME_ZONE) -> DataFrame:
     """Demand, party size and fare in each of the 168 hours of the local week; Monday is 1."""
-    local = local_time("pickup_datetime", zone)
     busy_hours = (
         drop_null_pickup(trips)
-        .groupBy((F.weekday(F.to_date(local)) * 24 + F.hour(local)).alias("id"))
+        .groupBy(local_hour_of_week("pickup_datetime", zone).alias("id"))
         .agg(
             trip_count(),
             F.avg("passenger_count").alias("average_passengers"),
@@ -140,7 +145,8 @@ def find_odd_days(trips: DataFrame, period: DateRange = STANDARD_PERIOD) -> Data
 
     Far means by more than half, and by more than three standard deviations of a Poisson count.
     """
-    earlier = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-_BASELINE_WEEKS, -1)
+    same_weekday = Window.partitionBy(F.weekday("date")).orderBy("date")
+    earlier = same_weekday.rowsBetween(-_BASELINE_WEEKS, -1)
     baseline = F.col("baseline")
     excess = F.col("trips") - baseline
     direction = F.when(excess > 0, "high").otherwise("low")

@@ -90,17 +90,12 @@ def cell_of_number(number: ColumnOrName, prefix: str = "cell") -> tuple[Column,
 def distance_sql(start: Point, end: Point) -> str:
     """Great-circle kilometres by the haversine formula; exactly 0 between equal points."""
     (lon_a, lat_a), (lon_b, lat_b) = start, end
-    return f"""({2 * EARTH_RADIUS_KM}D * asin(sqrt(
-        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
-    )))"""
+    north = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+    east = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    narrowing = f"cos(radians({lat_a})) * cos(radians({lat_b}))"
+    return f"({2 * EARTH_RADIUS_KM}D * asin(sqrt({north} + {narrowing} * {east})))"
 
 
 def distance_km(start: Point = PICKUP, end: Point = DROPOFF) -> Column:
     """`distance_sql` as a column."""
     return F.expr(distance_sql(start, end))
-
-
-def local_time(time: ColumnOrName, zone: str = CITY_TIME_ZONE) -> Column:
-    """What the clocks in `zone` show at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)

@@ -19,16 +19,21 @@ _STRICT = {
 
 
 def parse_in_envelope(payload: str, shape: DataType) -> Column:
-    """The text in the column `payload`, parsed as `shape`. `object_sql` takes the value out."""
+    """The text in the column `payload`, parsed as `shape`. `content_sql` takes the value out."""
     text = F.concat(F.lit('{"content":['), payload, F.lit('],"closed":true}'))
     schema = record(content=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
     return F.from_json(text, schema, _STRICT)
 
 
-def object_sql(envelope: str) -> str:
-    """The parsed value if the payload is exactly one JSON object of that shape, otherwise null."""
-    intact = f"{envelope}.closed AND {envelope}.corrupt IS NULL AND size({envelope}.content) = 1"
-    return f"IF({intact}, {envelope}.content[0], NULL)"
+def content_sql(envelope: str) -> str:
+    """The parsed value. It means something only where `is_intact_sql` holds."""
+    return f"get({envelope}.content, 0)"
+
+
+def is_intact_sql(envelope: str) -> str:
+    """Whether the payload is exactly one JSON object of the shape that it was parsed as."""
+    return f"""({envelope}.closed AND {envelope}.corrupt IS NULL
+        AND size({envelope}.content) = 1 AND {content_sql(envelope)} IS NOT NULL) IS TRUE"""
 
 
 def typed_sql(value: str, wanted: DataType) -> str:
@@ -49,7 +54,7 @@ def typed_variant_sql(value: str, wanted: DataType) -> str:
 
 
 def last_entries_sql(fields: str) -> str:
-    """The `(key, value)` entries of an object that was parsed as a map; of equal names, the last."""
+    """The `(key, value)` entries of an object parsed as a map; of equal names, the last."""
     names = f"map_keys({fields})"
     return f"""IF(
         size(array_distinct({names})) = size({fields}),

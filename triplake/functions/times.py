@@ -125,6 +125,15 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def local_hour_of_week(time: ColumnOrName, zone: str) -> Column:
+    """The hour that the clocks in `zone` show at a UTC time, from 0 on Monday to 167 on Sunday."""
+    # `convert_timezone` would be shorter, but looks up the zone anew for every row.
+    local = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(time)), zone))
+    since_a_monday = local + micros_in(timedelta(days=_EPOCH.weekday()))
+    in_week = F.pmod(since_a_monday, F.lit(micros_in(timedelta(weeks=1))))
+    return F.floor(in_week / micros_in(timedelta(hours=1))).cast("int")
+
+
 def period_name(day: ColumnOrName, grain: str) -> Column:
     """The `day`, `month` or `year` of a date as text: `2014-03-08`, `2014-03` or `2014`."""
     parts = {"year": 1, "month": 2, "day": 3}[grain]

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from triplake.functions.geo import (
     CITY,
+    CITY_TIME_ZONE,
     DROPOFF,
     PICKUP,
     Point,
     cell_number,
     distance_km,
     grid_cell,
-    local_time,
 )
-from triplake.functions.times import month_start
+from triplake.functions.times import local_hour_of_week, month_start
 from triplake.functions.values import is_finite
 from triplake.operators.lookups import Lookup, join_lookup
 from triplake.operators.ordering import with_position
@@ -27,7 +27,19 @@ from triplake.schema import STORED_COLUMNS
 from triplake.sources.tables import read_table
 from triplake.workspace import materialize
 
+# Each aspect, and the aspect in whose light it is judged, if any.
+ASPECTS = {
+    "fare": "distance",
+    "distance": "pickup",
+    "pickup": None,
+    "dropoff": "pickup",
+    "month": None,
+    "hour": None,
+    "party": None,
+}
+
 _UNKNOWN_BIN = -(2**62)
+_BIN_KEY = ("aspect", "context", "bin")
 
 
 def _size_bin(number: str) -> Column:
@@ -40,36 +52,48 @@ def _area_bin(point: Point) -> Column:
     return F.when(CITY.contains(point), cell_number(*grid_cell(point, 10)))
 
 
-def _with_bins(trips: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add a `(context, bin)` column per aspect. Each has a bounded number of values."""
-    local, anywhere = local_time("pickup_datetime"), F.lit(0)
-    distance, origin = _size_bin("km"), _area_bin(PICKUP)
-    aspects = {
-        "fare": (distance, _size_bin("fare_amount")),
-        "distance": (origin, distance),
-        "pickup": (anywhere, origin),
-        "dropoff": (origin, _area_bin(DROPOFF)),
-        "month": (anywhere, F.unix_date(month_start("pickup_datetime"))),
-        "hour": (F.weekday(F.to_date(local)), F.hour(local)),
-        "party": (anywhere, _size_bin("passenger_count")),
+def _with_bins(trips: DataFrame) -> DataFrame:
+    """Add a column for each aspect. The number of its values does not grow with the trips."""
+    bins = {
+        "fare": _size_bin("fare_amount"),
+        "distance": _size_bin("km"),
+        "pickup": _area_bin(PICKUP),
+        "dropoff": _area_bin(DROPOFF),
+        "month": F.unix_date(month_start("pickup_datetime")),
+        "hour": local_hour_of_week("pickup_datetime", CITY_TIME_ZONE),
+        "party": _size_bin("passenger_count"),
     }
+    unknown = F.lit(_UNKNOWN_BIN)
+    return trips.withColumn("km", distance_km()).withColumns(
+        {aspect: F.coalesce(bins[aspect].cast("long"), unknown) for aspect in ASPECTS}
+    )
 
-    def known(value: Column, name: str) -> Column:
-        return F.coalesce(value.cast("long"), F.lit(_UNKNOWN_BIN)).alias(name)
 
-    bins = {
-        name: F.struct(F.lit(name).alias("aspect"), known(context, "context"), known(value, "bin"))
-        for name, (context, value) in aspects.items()
-    }
-    return trips.withColumn("km", distance_km()).withColumns(bins), list(aspects)
+def _bin_key(aspect: str) -> list[Column]:
+    context = F.col(ASPECTS[aspect]) if ASPECTS[aspect] else F.lit(_UNKNOWN_BIN)
+    values = (F.lit(aspect), context, F.col(aspect))
+    return [value.alias(name) for name, value in zip(_BIN_KEY, values)]
 
 
 def learn_surprises(trips: DataFrame) -> Lookup:
-    """For each `aspect`, `context` and `bin`, the `bits` by which it is rarer than the commonest."""
-    binned, aspects = _with_bins(trips)
-    counts = binned.select(F.inline(F.array(*aspects))).groupBy("aspect", "context", "bin").count()
+    """For each `aspect`, `context` and `bin`, by how many `bits` it is rarer than the commonest."""
+    keys = F.array(*(F.struct(*_bin_key(aspect)) for aspect in ASPECTS))
+    counts = _with_bins(trips).select(F.inline(keys)).groupBy(*_BIN_KEY).count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "context"))
-    return Lookup(counts.withColumn("bits", F.log2(commonest / F.col("count"))).drop("count"))
+    return Lookup(counts.select(*_BIN_KEY, F.log2(commonest / F.col("count")).alias("bits")))
+
+
+def _with_scores(trips: DataFrame, surprises: Lookup) -> DataFrame:
+    rows = _with_bins(trips)
+    for aspect in ASPECTS:
+        found = surprises.join_to(rows.select("*", *_bin_key(aspect)), _BIN_KEY, "left")
+        rows = found.withColumnRenamed("bits", f"{aspect}_bits").drop(*_BIN_KEY)
+
+    bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
+    most = F.greatest(*bits.values())
+    reason = F.coalesce(*(F.when(own == most, aspect) for aspect, own in bits.items()))
+    score = F.rint(100 * sum(bits.values())) / 100
+    return rows.select(*trips.columns, score.alias("score"), reason.alias("reason"))
 
 
 def rank_anomalies(trips: DataFrame) -> DataFrame:
@@ -79,18 +103,7 @@ def rank_anomalies(trips: DataFrame) -> DataFrame:
     of the scores, so the trips are not sorted.
     """
     trips = trips.select(*STORED_COLUMNS)
-    surprises = learn_surprises(trips)
-    rows, aspects = _with_bins(trips)
-    bin_key = ["aspect", "context", "bin"]
-    for name in aspects:
-        found = surprises.join_to(rows.select("*", f"{name}.*"), bin_key, "left")
-        rows = found.withColumn(name, F.col("bits")).drop(*bin_key, "bits")
-
-    worst = F.greatest(*aspects)
-    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in aspects))
-    score = F.rint(100 * sum(map(F.col, aspects))) / 100
-    scored = rows.select(*STORED_COLUMNS, score.alias("score"), reason.alias("reason"))
-
+    scored = _with_scores(trips, learn_surprises(trips))
     counts = materialize(scored.groupBy("score").count())
     placed = with_position(counts, [], -F.floor("score"), [F.desc("score")], F.col("count"))
     ranks = placed.select("score", (F.col("position") + 1).alias("rank"))

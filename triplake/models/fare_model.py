@@ -7,16 +7,32 @@ linear regression, which is solved in one pass over the trips.
 
 import logging
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, Interaction, OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import (
+    Bucketizer,
+    Interaction,
+    OneHotEncoder,
+    SQLTransformer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import CITY, DROPOFF, PICKUP, Point, distance_km, grid_cell, local_time
-from triplake.models.holdout import NoTrainingDataError, split_by_day
+from triplake.functions.geo import (
+    CITY,
+    CITY_TIME_ZONE,
+    DROPOFF,
+    PICKUP,
+    Point,
+    distance_km,
+    grid_cell,
+)
+from triplake.functions.times import local_hour_of_week
+from triplake.models.holdout import split_by_day
 from triplake.operators.filters import PLAUSIBLE_FARE, priced_city_trips
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
@@ -49,13 +65,13 @@ def _area(point: Point) -> Column:
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    day, local = F.to_date("pickup_datetime"), local_time("pickup_datetime")
-    is_weekend = (F.weekday(F.to_date(local)) >= 5).cast("int")
+    day, hour = F.to_date("pickup_datetime"), local_hour_of_week("pickup_datetime", CITY_TIME_ZONE)
+    is_weekend = (hour >= 5 * 24).cast("int")
     return trips.withColumns(
         {
             "km": distance_km(),
             "quarter": F.year(day) * 4 + F.quarter(day),
-            "hour": F.hour(local) + 24 * is_weekend,
+            "hour": hour % 24 + 24 * is_weekend,
             "pickup_area": _area(PICKUP),
             "dropoff_area": _area(DROPOFF),
         }
@@ -67,12 +83,20 @@ def train_fare_model(trips: DataFrame, path: str) -> PipelineModel:
 
     Trips after the last quarter of the training data are priced like that quarter.
     """
-    # The scatter of fares grows with distance, so long trips are given less weight.
     rows = _with_features(drop_null_pickup(priced_city_trips(trips)))
-    rows = rows.withColumn("weight", 5 / (5 + F.col("km")))
-    quarters = dict(rows.groupBy("quarter").count().collect())
-    if not quarters:
-        raise NoTrainingDataError("No city trips with a time and a plausible fare")
+    if quarters := dict(rows.groupBy("quarter").count().collect()):
+        stages = _meter_stages(quarters)
+    else:
+        log.warning("There are no trips to learn from; the model predicts the lowest fare for all")
+        stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
+    # The scatter of fares grows with distance, so long trips are given less weight.
+    model = Pipeline(stages=stages).fit(rows.withColumn("weight", 5 / (5 + F.col("km"))))
+    model.write().overwrite().save(path)
+    return model
+
+
+def _meter_stages(quarters: Mapping[int, int]) -> list[Estimator | Transformer]:
+    """The encoding and the regression, given the number of training trips in each quarter."""
     least = _LEAST_QUARTER_SHARE * max(quarters.values())
     first, *later = sorted(quarter for quarter, count in quarters.items() if count >= least)
 
@@ -84,7 +108,7 @@ def train_fare_model(trips: DataFrame, path: str) -> PipelineModel:
     }
     levels, flags = ([f"{name}_{suffix}" for name in borders] for suffix in ("level", "flags"))
     splits = [[-math.inf, *map(float, inner), math.inf] for inner in borders.values()]
-    stages = [
+    return [
         Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=levels),
         OneHotEncoder(inputCols=levels, outputCols=flags, dropLast=False),
         VectorAssembler(inputCols=flags, outputCol="base_shifts"),
@@ -98,9 +122,6 @@ def train_fare_model(trips: DataFrame, path: str) -> PipelineModel:
             regParam=_PRIOR_TRIPS / sum(quarters.values()),
         ),
     ]
-    model = Pipeline(stages=stages).fit(rows)
-    model.write().overwrite().save(path)
-    return model
 
 
 def predict_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 HELD_OUT_DAYS = (7, 14, 21, 28)
 
 
-class NoTrainingDataError(ValueError):
-    """There are no trips to learn from."""
-
-
 def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training trips and the held-out trips. Trips without a time are in neither."""
     held_out = F.dayofmonth(F.to_date("pickup_datetime")).isin(*HELD_OUT_DAYS)

@@ -1,7 +1,11 @@
-"""Adding columns that are expensive to compute."""
+"""Adding columns that are expensive to compute, and giving columns the types they should have."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+
+from triplake.functions.times import from_epoch_micros, stored_time
+from triplake.functions.values import whole_number_sql
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -12,3 +16,25 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     of a generator stays where it is.
     """
     return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, from `rows` whose types were guessed by some other writer.
+
+    An absent column is null, and so is a value that the wanted type cannot hold. A time with a
+    zone, or one that is still text, becomes UTC.
+    """
+    found_types = dict(rows.dtypes)
+
+    def converted(wanted: StructField) -> Column:
+        name, found = wanted.name, found_types.get(wanted.name)
+        value = F.lit(None) if found is None else F.col(name)
+        if wanted.dataType == TimestampNTZType() and found == "timestamp":
+            value = from_epoch_micros(F.unix_micros(name))
+        elif wanted.dataType == TimestampNTZType() and found == "string":
+            value = stored_time(name)
+        elif wanted.dataType == LongType() and found in ("double", "float", "string"):
+            value = F.expr(whole_number_sql(name))
+        return value.try_cast(wanted.dataType).alias(name)
+
+    return rows.select(*map(converted, schema))

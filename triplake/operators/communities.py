@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.values import total
-from triplake.operators.lookups import fits_broadcast, table_size
+from triplake.operators.lookups import join_hint, table_size
 from triplake.workspace import materialize, materialize_measured
 
 
 class _Grouping(NamedTuple):
+    """`labels` has each `node`, its `degree`, its `community` and that community's `volume`."""
+
     labels: DataFrame
     modularity: float
 
@@ -28,84 +30,84 @@ def find_communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     """
     forth = edges.select("source", "target", "weight")
     graph = forth.union(edges.select("target", "source", "weight"))
-    nodes = _each_on_its_own(graph)
-    nodes, measured = materialize_measured(nodes, ends=total("degree"), size=table_size(nodes))
-    hint = "broadcast" if fits_broadcast(edges.sparkSession, measured["size"]) else "merge"
+    labels = _each_on_its_own(graph)
+    labels, measured = materialize_measured(labels, ends=total("degree"), size=table_size(labels))
+    hint = join_hint(edges.sparkSession, measured["size"])
 
-    membership, modularity = nodes.select("node", "community"), -1.0
+    membership, modularity = labels.select("node", "community"), -1.0
     while measured["ends"]:
-        level = _move_nodes(graph, nodes, measured["ends"], hint, least_gain)
-        membership = _relabel(membership, "community", level.labels, hint)
+        level = _move_nodes(graph, labels, measured["ends"], hint, least_gain)
+        membership = _relabel(membership, "community", level.labels.hint(hint))
         if level.modularity - modularity < least_gain:
             break
         modularity = level.modularity
         for end in ("source", "target"):
-            graph = _relabel(graph, end, level.labels, hint)
+            graph = _relabel(graph, end, level.labels.hint(hint))
         graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        nodes = _each_on_its_own(graph)
+        labels = materialize(_each_on_its_own(graph))
     return membership
 
 
 def _each_on_its_own(graph: DataFrame) -> DataFrame:
-    nodes = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    return nodes.withColumn("community", F.col("node"))
+    nodes = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
+    return nodes.selectExpr("source AS node", "degree", "source AS community", "degree AS volume")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hint: str) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` by its community."""
-    names = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return rows.join(names.hint(hint), column).withColumn(column, F.col("_label")).select(*rows.columns)
+    names = labels.selectExpr(f"node AS {column}", "community AS _label")
+    return rows.join(names, column).drop(column).withColumnRenamed("_label", column)
 
 
 def _move_nodes(
     graph: DataFrame, labels: DataFrame, ends: int, hint: str, least_gain: float
 ) -> _Grouping:
     """Let all nodes move at once until two steps gain too little; return the best grouping seen."""
+    # A weightless loop makes staying an option even for a node with no neighbour in its community.
+    graph = graph.union(labels.selectExpr("node AS source", "node AS target", "0L AS weight"))
+    terms = {
+        "inside": F.sum("inside"),
+        "expected": F.expr("sum(cast(degree AS DECIMAL(18, 0)) * old_volume)"),
+    }
     seen = []
     for step in count():
-        moved, measured = materialize_measured(
-            _best_moves(graph, labels, ends, hint, upwards=step % 2 == 0),
-            inside=F.sum("inside"),
-            expected=F.sum("expected"),
-        )
-        modularity = measured["inside"] / ends - float(measured["expected"]) / ends**2
+        moved = _best_moves(graph, labels.hint(hint), ends, upwards=step % 2 == 0)
+        moved, before = materialize_measured(moved, **terms)
+        modularity = before["inside"] / ends - float(before["expected"]) / ends**2
         seen.append(_Grouping(labels, modularity))
         if step >= 2 and modularity - seen[-3].modularity < least_gain:
             break
-        labels = moved.select("node", "degree", "community")
+        labels = moved.drop("inside", "old_volume")
     return max(seen, key=lambda grouping: grouping.modularity)
 
 
-def _best_moves(
-    graph: DataFrame, labels: DataFrame, ends: int, hint: str, upwards: bool
-) -> DataFrame:
-    """Each node's best `community`, and its terms of the modularity before the move.
+def _best_moves(graph: DataFrame, labels: DataFrame, ends: int, upwards: bool) -> DataFrame:
+    """New labels, with each node's weight `inside` its old community and that one's `old_volume`.
 
     Moves go only up or only down a fixed order of the communities, so no two nodes swap places.
     """
-    volumes = labels.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
-    own = labels.select(F.col("node").alias("source"), "degree", F.col("community").alias("own"))
-    loop = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    stay = own.select("source", "own", F.lit(0), F.lit(0))
+    movers = labels.toDF("source", "degree", "own", "own_volume")
+    neighbours = labels.toDF("target", "target_degree", "option", "volume")
     options = (
-        _relabel(graph.withColumn("loop", loop), "target", labels, hint)
-        .union(stay)
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"), F.sum("loop").alias("loop"))
-        .join(own.hint(hint), "source")
-        .join(volumes.hint(hint), "target")
-    )
-
-    degree, is_own = F.col("degree"), F.col("target") == F.col("own")
-    others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - F.col("loop") - degree / ends * others
-    allowed = is_own | ((F.xxhash64("target") > F.xxhash64("own")) == upwards)
-    return (
-        options.where(allowed)
-        .groupBy(F.col("source").alias("node"), "degree")
+        graph.join(movers, "source")
+        .join(neighbours, "target")
+        .where(f"option = own OR (xxhash64(option) > xxhash64(own)) = {upwards}")
+        .groupBy("source", "degree", "own", "own_volume", "option", "volume")
         .agg(
-            F.max_by("target", F.struct(gain, is_own, "target")).alias("community"),
-            F.max(F.when(is_own, F.col("weight"))).alias("inside"),
-            F.max(F.when(is_own, degree.cast("decimal(18,0)") * F.col("volume"))).alias("expected"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(IF(source = target, 0, weight)) AS pull"),
         )
     )
+    gain = f"pull - degree / {ends} * (volume - IF(option = own, degree, 0))"
+    moves = options.groupBy("source", "degree", "own_volume").agg(
+        F.expr(f"max_by(option, struct({gain}, option = own, option)) AS community"),
+        F.expr("max(IF(option = own, weight, 0)) AS inside"),
+    )
+    return moves.selectExpr(
+        "source AS node",
+        "degree",
+        "community",
+        "sum(degree) OVER (PARTITION BY community) AS volume",
+        "inside",
+        "own_volume AS old_volume",
+    )

@@ -14,9 +14,10 @@ from pyspark.sql.types import (
 )
 
 from triplake.functions.json_text import (
+    content_sql,
+    is_intact_sql,
     json_type_sql,
     last_entries_sql,
-    object_sql,
     parse_in_envelope,
     typed_sql,
     typed_variant_sql,
@@ -35,11 +36,12 @@ def _shape(schema: StructType, parse_as: dict[DataType, DataType]) -> StructType
     )
 
 
-def _fields_sql(parsed: str, schema: StructType, parse_as: dict[DataType, DataType]) -> str:
+def _fields_sql(envelope: str, schema: StructType, parse_as: dict[DataType, DataType]) -> str:
     def typed(field: StructField) -> str:
         convert = typed_sql if field.dataType in parse_as else typed_variant_sql
         name = name_sql(field.name)
-        return f"{convert(f'{parsed}.{name}', field.dataType)} AS {name}"
+        value = convert(f"{content_sql(envelope)}.{name}", field.dataType)
+        return f"{value} AS {name}"
 
     return f"struct({', '.join(map(typed, schema))})"
 
@@ -54,23 +56,22 @@ def with_fields(messages: DataFrame, schema: StructType, name: str) -> DataFrame
     Nearly all payloads fit their types and are parsed once. Only the others are parsed again, in
     a slower way that tells a misfit field from broken JSON.
     """
-    exact = (
-        f"(abs(_quick.{name_sql(field.name)}) < {EXACT_DOUBLE_LIMIT}) IS NOT FALSE"
-        for field in schema
-        if field.dataType == LongType()
-    )
-    fits = " AND ".join(["_quick IS NOT NULL", *exact])
-    again = F.when(F.expr(f"NOT ({fits})"), parse_in_envelope("payload", _shape(schema, _LENIENT)))
-    parsed = (
-        messages.withColumn("_quick", parse_in_envelope("payload", _shape(schema, _QUICK)))
-        .withColumn("_quick", F.expr(object_sql("_quick")))
-        .withColumn("_lenient", again)
-        .withColumn("_lenient", F.expr(object_sql("_lenient")))
-    )
-    fields = F.expr(f"""CASE
-        WHEN {fits} THEN {_fields_sql("_quick", schema, _QUICK)}
-        WHEN _lenient IS NOT NULL THEN {_fields_sql("_lenient", schema, _LENIENT)}
-    END""")
+    counts = (name_sql(field.name) for field in schema if field.dataType == LongType())
+    sizes = (f"abs({content_sql('_quick')}.{count})" for count in counts)
+    exact = (f"({size} < {EXACT_DOUBLE_LIMIT}) IS NOT FALSE" for size in sizes)
+    fits = " AND ".join([is_intact_sql("_quick"), *exact])
+
+    quick = parse_in_envelope("payload", _shape(schema, _QUICK))
+    lenient = F.when(~F.expr(fits), parse_in_envelope("payload", _shape(schema, _LENIENT)))
+    parsed = messages.withColumn("_quick", quick).withColumn("_lenient", lenient)
+    # The lambda keeps the rare branch out of the generated code, which would otherwise be too long
+    # for the JVM to compile, and so halve the speed of the common one.
+    fields = F.expr(f"""IF(
+        {fits},
+        {_fields_sql("_quick", schema, _QUICK)},
+        transform(array(_lenient), again ->
+            IF({is_intact_sql("again")}, {_fields_sql("again", schema, _LENIENT)}, NULL))[0]
+    )""")
     return with_column_once(parsed, name, fields).drop("_quick", "_lenient")
 
 
@@ -78,8 +79,8 @@ def with_entries(messages: DataFrame, name: str) -> DataFrame:
     """Add all top-level `(key, value)` entries of each `payload`; null if it is no object."""
     any_object = MapType(StringType(), VariantType())
     parsed = messages.withColumn(name, parse_in_envelope("payload", any_object))
-    fields = parsed.withColumn(name, F.expr(object_sql(name)))
-    return with_column_once(fields, name, F.expr(last_entries_sql(name)))
+    entries = f"IF({is_intact_sql(name)}, {last_entries_sql(content_sql(name))}, NULL)"
+    return with_column_once(parsed, name, F.expr(entries))
 
 
 def list_fields(messages: DataFrame) -> DataFrame:

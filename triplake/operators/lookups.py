@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from triplake.functions.values import name_sql
+from triplake.operators.salting import every_salt, own_salt
 from triplake.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_SALTS = 32
-
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
@@ -86,10 +85,8 @@ class Lookup:
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         if self.is_small or not salted:
             return rows, self.table.hint("broadcast" if self.is_small else "merge"), list(on)
-        # Equal rows of different tasks get different salts, and a task that is run again the same.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}))"))
-        return rows.withColumn("_salt", salt), copies.hint("merge"), [*on, "_salt"]
+        copies = self.table.withColumn("_salt", every_salt(F.lit(True)))
+        return rows.withColumn("_salt", own_salt(rows)), copies.hint("merge"), [*on, "_salt"]
 
 
 def join_lookup(

@@ -11,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from triplake.functions.times import month_start
 from triplake.functions.values import ColumnOrName
@@ -18,6 +19,8 @@ from triplake.operators.lookups import join_lookup
 from triplake.workspace import materialize
 
 _BANDS_PER_DOUBLING = 256
+# A band holds at most two million serial numbers, and a group of bands as many bands.
+_SERIAL_BAND_BITS = 21
 
 
 def magnitude_band(positive: ColumnOrName) -> Column:
@@ -113,3 +116,26 @@ def with_next_time(rows: DataFrame, time: str, name: str) -> DataFrame:
     within = F.lead(time).over(Window.partitionBy("_band").orderBy(time))
     linked = banded.join(links, "_band").withColumn(name, F.coalesce(within, "_next"))
     return linked.drop("_band", "_next")
+
+
+def with_running_max(rows: DataFrame, serial: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` up to each row in the order of `serial`, a unique BIGINT."""
+    bands = materialize(
+        rows.groupBy(F.shiftright(serial, _SERIAL_BAND_BITS).alias("_band"))
+        .agg(F.max(value).alias("_top"))
+        .withColumn("_group", F.shiftright("_band", _SERIAL_BAND_BITS))
+    )
+
+    def top_before(window: WindowSpec) -> Column:
+        return F.max("_top").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    groups = bands.groupBy("_group").agg(F.max("_top").alias("_top"))
+    groups = groups.select("_group", top_before(Window.orderBy("_group")).alias("_before"))
+    in_group = top_before(Window.partitionBy("_group").orderBy("_band"))
+    carried = bands.join(groups, "_group").select(
+        "_band", F.greatest("_before", in_group).alias("_before")
+    )
+    banded = rows.withColumn("_band", F.shiftright(serial, _SERIAL_BAND_BITS))
+    in_band = F.max(value).over(Window.partitionBy("_band").orderBy(serial))
+    running = F.greatest("_before", in_band).alias(name)
+    return join_lookup(banded, carried, ["_band"]).select(*rows.columns, running)

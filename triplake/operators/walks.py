@@ -1,35 +1,22 @@
-"""Random walks and cheapest paths on a directed graph of `source` and `target` columns."""
+"""Random walks and cheapest paths on a directed graph of `source` and `target` columns.
 
-from collections.abc import Callable
+The state of a walk is a table with one row per `node`. A step joins it to the edges and aggregates
+by target, which leaves it partitioned for the next step: one shuffle per step, and no broadcast.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.lookups import fits_broadcast, table_size
 from triplake.workspace import materialize, materialize_measured
 
 # Steps that run as one query before the state is written and tested for convergence.
 _STEPS_PER_PASS = 8
 
 
-def _along_edges(edges: DataFrame, state_size: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives every edge the state of its source `node`.
-
-    A state within the broadcast limit goes to the edges, which are then never shuffled.
-    """
-    hint = "broadcast" if fits_broadcast(edges.sparkSession, state_size) else "merge"
-    return lambda state: edges.join(state.withColumnRenamed("node", "source").hint(hint), "source")
-
-
-def _self_loops(nodes: DataFrame, **values: float) -> DataFrame:
-    """Edges that carry each node's own state into the next step, which saves a join."""
-    return nodes.select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        *(F.lit(value).alias(name) for name, value in values.items()),
-    )
-
-
 def node_weights(edges: DataFrame) -> DataFrame:
     """Every `node` with the total `weight` of its `outgoing` and its `incoming` edges."""
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
@@ -39,40 +26,80 @@ def node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def _with_self_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add edges on which each node's own state `stays` for the next step, which saves a join."""
+    loops = nodes.selectExpr("node AS source", "node AS target", "true AS stays")
+    moves = edges.withColumn("stays", F.lit(False))
+    return materialize(moves.unionByName(loops, allowMissingColumns=True).na.fill(0))
+
+
+def _step(moves: DataFrame, state: DataFrame, *aggregates: Column) -> DataFrame:
+    """Send the state of each node along its `moves`, and aggregate what arrives."""
+    sent = moves.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
+    return sent.groupBy(F.col("target").alias("node")).agg(*aggregates)
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """`node_weights` with each node's `score`, its long-run share of the visits of a random walk.
 
     With probability `damping` the walk follows an edge, chosen by `weight`. Otherwise, and from a
-    node without edges, it jumps to any node. Each score is within about `tolerance` of its limit,
-    relative to its size.
+    node without edges, it jumps to any node.
+
+    Jumps add the same amount to every node, so the scores are proportional to the solution of
+    `visits = 1 + damping * arriving visits`. The largest change in a step bounds the relative
+    error of every node, and the iteration ends when that is below `tolerance`.
     """
-    weights = node_weights(edges)
-    nodes, measured = materialize_measured(weights, count=F.count("*"), size=table_size(weights))
-    if not measured["count"]:
-        return nodes.withColumn("score", F.lit(1.0))
-    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    moves = _along_edges(edges, measured["size"])(nodes).select("source", "target", chance)
-    spread = _along_edges(materialize(moves.union(_self_loops(nodes, chance=0.0))), measured["size"])
-
-    state = nodes.withColumn("score", F.lit(1 / measured["count"]))
-    jump = (1 - damping) / measured["count"]
+    nodes = materialize(node_weights(edges))
+    chances = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    )
+    moves = _with_self_loops(chances, nodes)
+
+    # A node's trail holds its latest values. Each step drops the oldest and adds a new one.
+    steps = [f"visits_{step}" for step in range(_STEPS_PER_PASS + 1)]
+    advance = [F.expr(f"max(IF(stays, {new}, NULL)) AS {old}") for old, new in pairwise(steps)]
+    advance.append(F.expr(f"1 + sum(chance * {steps[-1]}) AS {steps[-1]}"))
+    changes = [f"({new} - {old})" for old, new in pairwise(steps)]
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+
+    trail, guess, change = nodes, F.lit(1.0), math.inf
     while True:
-        visits = state.select("node", F.col("score").alias("visits"))
+        trail = trail.withColumn("guess", guess).select("node", *["guess"] * len(steps))
+        trail = trail.toDF("node", *steps)
         for _ in range(_STEPS_PER_PASS):
-            arriving = F.sum(F.col("visits") * F.col("chance")) + jump
-            visits = spread(visits).groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
-        stored, sums = materialize_measured(
-            state.join(visits, "node"),
-            all=F.sum("visits"),
-            moving=F.sum(F.when(F.col("outgoing") > 0, F.col("visits"))),
-            change=F.max(F.abs(F.col("score") / F.col("visits") - 1)),
+            trail = _step(moves, trail, *advance)
+        trail, measured = materialize_measured(
+            trail,
+            visits=F.sum(steps[-1]),
+            change=F.expr(f"coalesce(max(abs{changes[-1]}), 0)"),
+            products=F.expr(f"array({products})"),
         )
-        state = stored.withColumn("score", F.col("visits") / sums["all"]).drop("visits")
-        if sums["change"] < tolerance:
-            return state
-        # The jumps add the same amount to every node, so that amount only sets the scale of the
-        # scores and needs no update within a pass.
-        jump = (1 - damping * sums["moving"] / sums["all"]) / measured["count"]
+        if measured["change"] < tolerance:
+            score = F.col(steps[-1]) / F.lit(measured["visits"])
+            return nodes.join(trail.select("node", score.alias("score")), "node")
+        # Plain steps always converge. Extrapolation is much faster, and is used while it pays.
+        guess = F.col(steps[-1])
+        if measured["change"] < change / 2:
+            change = measured["change"]
+            weights = _extrapolation_weights(measured["products"])
+            guess = sum(weight * F.col(step) for weight, step in zip(weights, steps[1:]))
+
+
+def _extrapolation_weights(products: list[float]) -> list[float]:
+    """The blend of the steps of a pass that has the least change (reduced rank extrapolation).
+
+    `products` is the upper triangle of the inner products of their changes. See Sidi, "Vector
+    extrapolation methods with applications to solution of large systems of equations and to
+    PageRank computations" (2008).
+    """
+    gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    gram[np.triu_indices_from(gram)] = products
+    gram += np.triu(gram, 1).T
+    lengths = np.sqrt(np.diag(gram))
+    # The changes are nearly parallel, so the system needs a little regularisation.
+    cosines = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(_STEPS_PER_PASS)
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
 
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -81,26 +108,23 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Each edge has a `cost` that is not negative. The two minima may belong to different paths.
     """
     ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    start = {"least_cost": F.lit(0.0), "fewest_legs": F.lit(0), "improved": F.lit(True)}
-    all_reached = ends.withColumns(start)
-    nodes, measured = materialize_measured(all_reached, size=table_size(all_reached))
-    legs = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
-    spread = _along_edges(legs.union(_self_loops(nodes, cost=0.0, legs=0)), measured["size"])
-
-    stays = F.col("legs") == 0
-    cost, count = F.col("least_cost") + F.col("cost"), F.col("fewest_legs") + F.col("legs")
-    unchanged = F.min(cost).eqNullSafe(F.min(F.when(stays, cost))) & (
-        F.min(count) == F.min(F.when(stays, count))
+    moves = _with_self_loops(edges.select("source", "target", "cost"), ends)
+
+    stays = F.col("stays")
+    cost, legs = F.col("least_cost") + F.col("cost"), F.col("fewest_legs") + (~stays).cast("int")
+
+    def improves(measure: Column) -> Column:
+        return ~F.min(measure).eqNullSafe(F.min(F.when(stays, measure)))
+
+    best_offers = (
+        F.min(cost).alias("least_cost"),
+        F.min(legs).alias("fewest_legs"),
+        (improves(cost) | improves(legs)).alias("improved"),
     )
-    state = origins.select("node").withColumns(start)
+    state = origins.selectExpr("node", "0D AS least_cost", "0 AS fewest_legs")
     while True:
         for _ in range(_STEPS_PER_PASS):
-            offers = spread(state).where(stays | F.col("improved"))
-            state = offers.groupBy(F.col("target").alias("node")).agg(
-                F.min(cost).alias("least_cost"),
-                F.min(count).alias("fewest_legs"),
-                (~unchanged).alias("improved"),
-            )
+            state = _step(moves, state, *best_offers)
         state, progress = materialize_measured(state, improved=F.count_if("improved"))
         if not progress["improved"]:
             return state.drop("improved")

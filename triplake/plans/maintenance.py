@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from triplake.functions.times import month_start
 from triplake.functions.values import is_real_key, total
 from triplake.operators.filters import STANDARD_PERIOD, DateRange
-from triplake.operators.lookups import join_lookup
+from triplake.operators.lookups import join_hint, join_lookup, table_size
 from triplake.operators.messages import valid_trips
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import fill_missing, parse_pickup_time, to_lake_rows
@@ -27,7 +27,7 @@ from triplake.sources.lake import (
 )
 from triplake.sources.partitioned import PartitionedTable
 from triplake.sources.tables import read_table
-from triplake.workspace import materialize, observe, scratch_folder
+from triplake.workspace import materialize, materialize_measured, observe, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,20 +54,19 @@ def upsert_trips(changes: DataFrame, root: str) -> DataFrame:
     """
     lake = day_lake(changes.sparkSession, root)
     lake.recover()
-    changes = materialize(to_lake_rows(changes))
-    places = lake.read().select("key", *DAY_PARTS)
-    outdated = materialize(join_lookup(places, changes.select("key"), ["key"], "left_semi"))
-    mentions = outdated.withColumn("stored", F.lit(True)).union(
+    key_bytes = table_size(changes.select("key"))
+    changes, measured = materialize_measured(to_lake_rows(changes), key_bytes=key_bytes)
+    keys = changes.select("key").hint(join_hint(changes.sparkSession, measured["key_bytes"]))
+
+    outdated = lake.read().select("key", *DAY_PARTS).join(keys, "key", "left_semi")
+    places = materialize(outdated.withColumn("stored", F.lit(True))).union(
         changes.select("key", *DAY_PARTS, F.lit(False))
     )
-    action = F.when(F.max("stored"), "updated").otherwise("inserted")
-    actions = materialize(mentions.groupBy("key").agg(action.alias("action")))
+    days = lake.partitions_of(places)
+    lake.replace(lake.read(days).join(keys, "key", "left_anti").unionByName(changes), days)
 
-    days = lake.partitions_of(mentions)
-    updated = actions.where(F.col("action") == "updated").select("key")
-    kept = join_lookup(lake.read(days), updated, ["key"], "left_anti")
-    lake.replace(kept.unionByName(changes), days)
-    return actions
+    action = F.when(F.max("stored"), "updated").otherwise("inserted")
+    return places.groupBy("key").agg(action.alias("action"))
 
 
 def backfill(records: DataFrame, root: str, period: DateRange) -> BackfillReport:

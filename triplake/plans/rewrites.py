@@ -1,18 +1,20 @@
 """Jobs that write a better copy of stored trips and leave the original as it is."""
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from triplake.functions.times import nanos_to_millis, stored_time
+from triplake.functions.geo import PICKUP, cell_number, grid_cell
+from triplake.functions.times import nanos_to_millis
 from triplake.functions.values import is_real_key, total
+from triplake.operators.columns import conform
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup, to_lake_rows, with_pickup_date
-from triplake.schema import DAY_PARTS, STORED_COLUMNS, STORED_TRIP
-from triplake.sources.footers import NANOSECONDS, group_files_by_types, read_with_types
+from triplake.schema import DAY_PARTS, STORED_COLUMNS, STORED_TRIP, nanosecond_trip
+from triplake.sources.footers import read_by_file_schema
 from triplake.sources.lake import (
     partition_date,
     read_lake,
@@ -20,12 +22,11 @@ from triplake.sources.lake import (
     require_outside_lake,
 )
 from triplake.sources.parquet import empty_table, overwrite_table, require_apart
-from triplake.sources.partitioned import PARALLEL_WRITERS
-from triplake.sources.tables import nanosecond_trip, table_path
-from triplake.workspace import materialize, scratch_folder, session_defaults
+from triplake.sources.tables import table_path
+from triplake.workspace import materialize, materialize_measured, scratch_folder
 
-# Hashing fills the files of a large day unevenly, so they are planned with room to spare.
-_PLANNED_FILL = 0.8
+# The files of a large day fill a little unevenly, so they are planned with room to spare.
+_PLANNED_FILL = 0.9
 
 
 def describe_day_files(spark: SparkSession, lake: str) -> DataFrame:
@@ -48,26 +49,32 @@ def compact_lake(
 ) -> DataFrame:
     """Copy a lake into few large files, with every trip under its own date.
 
-    Rows without a time go to the table `timeless`. Neither output may exist yet. Returns
-    `describe_day_files` of the new lake with the number of `source_files` behind each day, and
-    raises if any day's row count has changed.
+    Within a file the trips are sorted by pickup area, so that a scan for a box can skip pages.
+    Rows without a time go to the table `timeless`. Neither output may exist yet.
+
+    Returns `describe_day_files` of the new lake with the number of `source_files` behind each day,
+    and raises if any day's row count has changed.
     """
     for output in (target, timeless):
         require_outside_lake(spark, source, output)
     rows = with_pickup_date(read_lake_with_origin(spark, source))
-    before = materialize(
-        rows.groupBy("date").agg(
-            trip_count(), F.countDistinct("folder", "file_name").alias("source_files")
-        )
+    source_files = F.countDistinct("folder", "file_name").alias("source_files")
+    before, lake = materialize_measured(
+        rows.groupBy("date").agg(trip_count(), source_files), trips=total("trips")
     )
 
-    planned_files = F.ceil(F.col("trips") / (rows_per_file * _PLANNED_FILL)).alias("planned_files")
-    planned = join_lookup(drop_null_pickup(rows), before.select("date", planned_files), ["date"])
-    file_number = F.pmod(F.xxhash64("file_name", *STORED_COLUMNS), "planned_files")
-    by_file = to_lake_rows(planned, file_number.alias("file")).repartition(*DAY_PARTS, "file")
-    writer = by_file.drop("file").write.option("maxRecordsPerFile", rows_per_file)
-    with session_defaults(spark, PARALLEL_WRITERS):
-        writer.partitionBy(*DAY_PARTS).parquet(target)
+    # A day is dealt out to its files by row position, which also splits a flood of equal rows.
+    files = F.ceil(F.col("trips") / (rows_per_file * _PLANNED_FILL)).alias("files")
+    planned = join_lookup(drop_null_pickup(rows), before.select("date", files), ["date"])
+    file_number = F.pmod(F.hash("folder", "file_name") + F.col("row_index"), "files")
+    tasks = max(math.ceil(lake["trips"] / rows_per_file), spark.sparkContext.defaultParallelism)
+    by_file = (
+        to_lake_rows(planned, file_number.alias("file"))
+        .repartition(tasks, *DAY_PARTS, "file")
+        .drop("file")
+        .sortWithinPartitions(*DAY_PARTS, cell_number(*grid_cell(PICKUP, 10)))
+    )
+    by_file.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY_PARTS).parquet(target)
     rows.where(F.isnull("pickup_datetime")).select(*STORED_COLUMNS).write.parquet(timeless)
 
     after = materialize(describe_day_files(spark, target))
@@ -130,29 +137,11 @@ def repair_mixed_types(spark: SparkSession, source: str, target: str) -> DataFra
     """
     require_apart(spark, source, target)
     require_apart(spark, target, source)
-    parts = [
-        read_with_types(spark, paths, types).select(
-            *(_repaired(field, types.get(field.name)).alias(field.name) for field in STORED_TRIP)
-        )
-        for types, paths in group_files_by_types(spark, source, STORED_COLUMNS)
-    ]
+    groups = read_by_file_schema(spark, source, STORED_COLUMNS)
+    parts = (conform(group, STORED_TRIP) for group in groups)
     return overwrite_table(reduce(DataFrame.union, parts, empty_table(spark, STORED_TRIP)), target)
 
 
-def _repaired(wanted: StructField, found: str | None) -> Column:
-    value = F.col(wanted.name)
-    if found is None:
-        value = F.lit(None)
-    elif found == NANOSECONDS:
-        value = nanos_to_millis(value)
-    elif wanted.name == "pickup_datetime" and found == "string":
-        value = stored_time(value)
-    elif wanted.name == "passenger_count" and found in ("double", "float", "string"):
-        number = value.try_cast("double")
-        value = F.when(number == F.rint(number), number)
-    return value.try_cast(wanted.dataType)
-
-
 def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day partitions of a compacted copy of the lake."""
     work = scratch_folder(spark, "compaction")

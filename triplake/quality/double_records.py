@@ -1,26 +1,24 @@
 """Finding rides that were recorded under several keys, seconds and metres apart.
 
 A record is a point in five dimensions: time, pickup and drop-off. Comparing all records that lie
-close together would be quadratic when one ride is recorded very often. As in grid-based DBSCAN,
-the points are instead put in cells so small that any two points of a cell are linked, and only
-nearby cells are compared:
+close together would be quadratic when one ride is recorded very often. As in grid-based DBSCAN
+(Gan and Tao, 2015), the points are instead put in cells so small that any two points of a cell
+are linked, and only nearby cells are compared:
 
 1. Points that are alone in their neighbourhood are set aside.
-2. Each cell links its keys to one representative, and representatives of nearby cells are tested.
+2. Nearby cells are linked if their representatives are. This settles nearly all of them.
 3. Nearby cells that are still in different groups are tested point by point.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import CITY, DROPOFF, EARTH_RADIUS_KM, PICKUP, Point, distance_km
-from triplake.functions.times import epoch_micros
+from triplake.functions.geo import CITY, DROPOFF, EARTH_RADIUS_KM, PICKUP, distance_km
+from triplake.functions.times import epoch_micros, micros_in
 from triplake.functions.values import is_real_key
 from triplake.operators.components import connected_components
 from triplake.operators.filters import city_trips
@@ -42,18 +40,16 @@ _POINTS_PER_TASK = 2_000
 class SameRide:
     """Two records are linked if their times and both of their ends are at most this far apart."""
 
-    time: timedelta = timedelta(seconds=5)
-    km: float = 0.025
+    time: timedelta
+    km: float
 
-    def links(self, a: Column, b: Column) -> Column:
-        """Whether the points `a` and `b` are linked."""
-
-        def close(end: Point) -> Column:
-            places = (Point(point[end.longitude], point[end.latitude]) for point in (a, b))
-            return distance_km(*places) <= self.km
-
-        micros = self.time // timedelta(microseconds=1)
-        return (F.abs(a["micros"] - b["micros"]) <= micros) & close(PICKUP) & close(DROPOFF)
+    def links(self, a: str, b: str) -> Column:
+        """Whether the points in the struct columns `a` and `b` are linked."""
+        return (
+            (F.expr(f"abs({a}.micros - {b}.micros)") <= micros_in(self.time))
+            & (distance_km(PICKUP.of(a), PICKUP.of(b)) <= self.km)
+            & (distance_km(DROPOFF.of(a), DROPOFF.of(b)) <= self.km)
+        )
 
     def reach(self) -> dict[str, float]:
         """Per axis, a little more than linked points can differ by anywhere in the city."""
@@ -66,56 +62,57 @@ class SameRide:
     def _extents(self, time_share: float, km_share: float, latitude: float) -> dict[str, float]:
         north = math.degrees(km_share * self.km / EARTH_RADIUS_KM)
         east = north / math.cos(math.radians(latitude))
-        micros = time_share * (self.time / timedelta(microseconds=1))
-        return dict(zip(_AXES, (micros, east, north, east, north)))
+        return dict(zip(_AXES, (time_share * micros_in(self.time), east, north, east, north)))
 
 
-def group_double_records(trips: DataFrame, same_ride: SameRide = SameRide()) -> DataFrame:
+METER_ECHO = SameRide(timedelta(seconds=5), km=0.025)
+
+
+def group_double_records(trips: DataFrame, same_ride: SameRide = METER_ECHO) -> DataFrame:
     """Every `key` linked to another, with its group's smallest key and its number of keys."""
     points = materialize(_points_with_company(trips, same_ride))
-    cells = materialize(
-        points.groupBy("cell").agg(
-            F.min(F.struct("key", "point")).alias("first"),
-            F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-            F.count("*").alias("points"),
-        )
-    )
+    cells = materialize(_describe_cells(points))
     pairs = materialize(_nearby_cells(cells, same_ride))
 
-    shared_cells = cells.where(F.col("points") > 1).select("cell", "first")
-    within = join_lookup(points, shared_cells, ["cell"]).select("key", F.col("first.key").alias("to"))
-    between = pairs.where("linked").select("a.first.key", "b.first.key")
-    groups = connected_components(within.union(between).where(F.col("key") != F.col("to")))
+    shared_cells = cells.where("points > 1").selectExpr("cell", "leader.key AS leader")
+    within = join_lookup(points, shared_cells, ["cell"]).select("key", "leader")
+    between = pairs.where("linked").select("a.leader.key", "b.leader.key")
+    groups = connected_components(within.union(between).where("key <> leader"))
 
-    undecided = Lookup(_in_different_groups(pairs.where(~F.col("linked")), groups))
+    undecided = Lookup(_in_different_groups(pairs.where("NOT linked"), groups))
     if not undecided.is_empty:
-        groups = connected_components(groups.union(_test_all_points(undecided, points, same_ride)))
+        found = _test_all_points(undecided.table, points, same_ride)
+        groups = connected_components(groups.union(found))
 
     names = groups.groupBy("component").agg(
         F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
     named = join_lookup(groups, names, ["component"])
-    return named.select(F.col("node").alias("key"), "group_key", "group_size")
+    return named.selectExpr("node AS key", "group_key", "group_size")
+
+
+def _block_sql(position: str, reach: float, margin: float, side: int) -> str:
+    return f"floor(({position} / {reach!r}D + {margin}D) / {side})"
 
 
 def _with_block(rows: DataFrame, low: str, high: str, side: int, same_ride: SameRide) -> DataFrame:
     """List each box from `low` to `high` under every `block` within half a link of it."""
     for axis, reach in same_ride.reach().items():
-        first = F.floor((F.col(low)[axis] / reach - 0.5) / side)
-        last = F.floor((F.col(high)[axis] / reach + 0.5) / side)
-        rows = rows.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
+        first = _block_sql(f"{low}.{axis}", reach, -0.5, side)
+        last = _block_sql(f"{high}.{axis}", reach, 0.5, side)
+        rows = rows.withColumn(f"block_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     indexes = [f"block_{axis}" for axis in _AXES]
     return rows.withColumn("block", F.xxhash64(*indexes)).drop(*indexes)
 
 
-def _within_reach(low: Column, high: Column, cell: Column, same_ride: SameRide) -> Column:
+def _within_reach(low: str, high: str, cell: str, same_ride: SameRide) -> Column:
     """Whether the box from `low` to `high` may hold a point that is linked to one of `cell`."""
     near = (
-        F.greatest(low[axis] - cell["high"][axis], cell["low"][axis] - high[axis]) <= reach
+        f"greatest({low}.{axis} - {cell}.high.{axis}, {cell}.low.{axis} - {high}.{axis})"
+        f" <= {reach!r}D"
         for axis, reach in same_ride.reach().items()
     )
-    return reduce(and_, near)
+    return F.expr(" AND ".join(near))
 
 
 def _points_with_company(trips: DataFrame, same_ride: SameRide) -> DataFrame:
@@ -125,11 +122,21 @@ def _points_with_company(trips: DataFrame, same_ride: SameRide) -> DataFrame:
         "key", F.struct(*_AXES).alias("point")
     )
     listed = _with_block(points, "point", "point", _SCREENING_BLOCK, same_ride)
-    crowded = listed.groupBy("block").count().where(F.col("count") > 1).select("block")
+    crowded = listed.groupBy("block").count().where("count > 1").select("block")
     sides = same_ride.cell_sides()
-    cell = F.struct(*(F.floor(F.col("point")[axis] / sides[axis]).alias(axis) for axis in _AXES))
+    cell = (F.floor(F.col(f"point.{axis}") / sides[axis]).alias(axis) for axis in _AXES)
     kept = join_lookup(listed, crowded, ["block"], "left_semi").drop("block").distinct()
-    return kept.withColumn("cell", cell)
+    return kept.withColumn("cell", F.struct(*cell))
+
+
+def _describe_cells(points: DataFrame) -> DataFrame:
+    """Each cell's representative (`leader`), the box around its points, and their number."""
+    return points.groupBy("cell").agg(
+        F.min(F.struct("key", "point")).alias("leader"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+        F.count("*").alias("points"),
+    )
 
 
 def _nearby_cells(cells: DataFrame, same_ride: SameRide) -> DataFrame:
@@ -139,58 +146,61 @@ def _nearby_cells(cells: DataFrame, same_ride: SameRide) -> DataFrame:
     """
     listed = _with_block(cells, "low", "high", _PAIRING_BLOCK, same_ride)
     left, right = (listed.select("block", F.struct(*cells.columns).alias(side)) for side in "ab")
-    a, b = F.col("a"), F.col("b")
     # Two cells can share several blocks; they are paired in the one where their margins first meet.
-    meeting = (
-        F.floor((F.greatest(a["low"][axis], b["low"][axis]) / reach - 0.5) / _PAIRING_BLOCK)
+    meeting = ", ".join(
+        _block_sql(f"greatest(a.low.{axis}, b.low.{axis})", reach, -0.5, _PAIRING_BLOCK)
         for axis, reach in same_ride.reach().items()
     )
-    has_more_points = (a["low"] != a["high"]) | (b["low"] != b["high"])
     return (
         left.join(right, "block")
-        .where(_within_reach(a["low"], a["high"], b, same_ride) & (a["cell"] < b["cell"]))
-        .where(F.col("block") == F.xxhash64(*meeting))
-        .select("a", "b", same_ride.links(a["first"]["point"], b["first"]["point"]).alias("linked"))
-        .where(F.col("linked") | has_more_points)
+        .where(_within_reach("a.low", "a.high", "b", same_ride))
+        .where(f"a.cell < b.cell AND block = xxhash64({meeting})")
+        .select("a", "b", same_ride.links("a.leader.point", "b.leader.point").alias("linked"))
+        .where("linked OR a.low <> a.high OR b.low <> b.high")
     )
 
 
 def _in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    known = Lookup(groups)
-    for side in "ab":
-        found = known.join_to(pairs.withColumn("node", F.col(f"{side}.first.key")), ["node"], "left")
-        pairs = found.select(*pairs.columns, F.coalesce("component", "node").alias(f"group_{side}"))
-    return pairs.where(F.col("group_a") != F.col("group_b")).select("a", "b")
+    """The `pairs` of cells that `groups` do not connect yet."""
+    ends = pairs.selectExpr("a", "b", "explode(array(a.leader.key, b.leader.key)) AS node")
+    group = F.coalesce("component", "node")
+    return (
+        ends.join(groups.hint("merge"), "node", "left")
+        .groupBy("a", "b")
+        .agg((F.min(group) != F.max(group)).alias("apart"))
+        .where("apart")
+        .select("a", "b")
+    )
 
 
-def _test_all_points(pairs: Lookup, points: DataFrame, same_ride: SameRide) -> DataFrame:
+def _test_all_points(pairs: DataFrame, points: DataFrame, same_ride: SameRide) -> DataFrame:
     """The representative keys of those `pairs` of cells that have any two linked points.
 
-    Only distinct points near the other cell take part, and a large cell is shared out among tasks.
+    Only distinct points near the other cell take part, a large cell is shared out among tasks, and
+    the search for a point ends at its first partner.
     """
-    shares = F.ceil(F.col("a.points") / _POINTS_PER_TASK)
-    point = F.col("point")
 
     def facing(side: str, other: str) -> DataFrame:
-        wanted = pairs.table.withColumn("cell", F.col(f"{side}.cell"))
+        wanted = pairs.withColumn("cell", F.col(f"{side}.cell"))
         return (
             join_lookup(points.select("cell", "point"), wanted, ["cell"])
-            .where(_within_reach(point, point, F.col(other), same_ride))
-            .select(
-                F.array("a.cell", "b.cell").alias("cells"),
-                F.array("a.first.key", "b.first.key").alias("keys"),
-                shares.alias("shares"),
-                point.alias(side),
+            .where(_within_reach("point", "point", other, same_ride))
+            .selectExpr(
+                "array(a.cell, b.cell) AS cells",
+                "array(a.leader.key, b.leader.key) AS leaders",
+                f"ceil(a.points / {_POINTS_PER_TASK}) AS shares",
+                f"point AS {side}",
             )
             .distinct()
         )
 
     left = facing("a", "b").withColumn("share", F.pmod(F.xxhash64("a"), "shares"))
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    right = facing("b", "a").select("cells", every_share, "b").toDF("b_cells", "b_share", "b")
-    same_task = (F.col("cells") == F.col("b_cells")) & (F.col("share") == F.col("b_share"))
-    linked = left.join(right, same_task & same_ride.links(F.col("a"), F.col("b")), "left_semi")
-    return linked.select(F.col("keys")[0], F.col("keys")[1]).distinct()
+    right = facing("b", "a").selectExpr(
+        "cells AS b_cells", "explode(sequence(0, shares - 1)) AS b_share", "b"
+    )
+    same_task = F.expr("cells = b_cells AND share = b_share")
+    linked = left.join(right, same_task & same_ride.links("a", "b"), "left_semi")
+    return linked.selectExpr("leaders[0]", "leaders[1]").distinct()
 
 
 def double_recorded_trips(spark: SparkSession, data_dir: str) -> DataFrame:

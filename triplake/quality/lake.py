@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
 from triplake.functions.geo import DROPOFF, PICKUP, WORLD, Point
-from triplake.functions.times import epoch_micros, floor_div, interval, seconds_between
-from triplake.functions.values import finite, total
+from triplake.functions.times import epoch_micros, floor_div, interval, micros_in, seconds_between
+from triplake.functions.values import finite, is_real_key, total
 from triplake.operators.filters import PLAUSIBLE_FARE
 from triplake.operators.ordering import with_next_time
 from triplake.operators.summaries import trip_count
@@ -124,7 +124,7 @@ def find_outages(trips: DataFrame, shortest: timedelta = timedelta(hours=2)) ->
     No such gap fits inside a time slot of that length, so the first and last pickup of each slot
     are all that is needed and the trips themselves are never sorted.
     """
-    slot = floor_div(epoch_micros("pickup_datetime"), shortest // timedelta(microseconds=1))
+    slot = floor_div(epoch_micros("pickup_datetime"), micros_in(shortest))
     slots = (
         drop_null_pickup(trips)
         .groupBy(slot.alias("slot"))
@@ -143,6 +143,35 @@ def find_outages(trips: DataFrame, shortest: timedelta = timedelta(hours=2)) ->
     )
 
 
+def measure_repeats(trips: DataFrame) -> DataFrame:
+    """Per date the stored rows and their mean party size, and both with copies counted once.
+
+    Copies have a real key and agree in all trip columns.
+    """
+    versions = drop_null_pickup(trips).groupBy(*STORED_COLUMNS).agg(F.count("*").alias("rows"))
+    counted = versions.withColumn("once", F.when(is_real_key(), 1).otherwise(F.col("rows")))
+
+    def mean_party(weight: str) -> Column:
+        known = F.sum(F.when(F.isnotnull("passenger_count"), F.col(weight)))
+        return F.sum(F.col("passenger_count").cast("double") * F.col(weight)) / known
+
+    return (
+        with_pickup_date(counted)
+        .groupBy("date")
+        .agg(
+            F.sum("rows").alias("stored_rows"),
+            F.sum("once").alias("trips"),
+            mean_party("rows").alias("average_stored"),
+            mean_party("once").alias("average_once"),
+        )
+    )
+
+
+def repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the copies that repeated publishing leaves change each day's passenger summary."""
+    return measure_repeats(read_table(spark, data_dir, "lake_trips"))
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every trip column of the lake."""
     return profile_columns(read_table(spark, data_dir, "lake_trips"))

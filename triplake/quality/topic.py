@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.times import month_start
+from triplake.functions.geo import CITY, PICKUP, Box
+from triplake.functions.times import month_start, seconds_between
 from triplake.functions.values import is_real_key
+from triplake.operators.filters import STANDARD_PERIOD, DateRange
 from triplake.operators.json_fields import list_fields
-from triplake.operators.messages import valid_trips
+from triplake.operators.messages import trip_fields, valid_trips
+from triplake.operators.ordering import with_running_max
+from triplake.operators.summaries import trip_count
 from triplake.schema import STORED_COLUMNS
 from triplake.sources.tables import read_table
 
@@ -48,6 +52,55 @@ def reconcile(messages: DataFrame, lake: DataFrame) -> DataFrame:
     return keys.select("key", "messages", "lake_rows", status.alias("status"))
 
 
+def measure_disorder(messages: DataFrame) -> DataFrame:
+    """Per month, how many messages were sent before one at an earlier offset, and by how much.
+
+    The greatest figure is the least `disorder` with which the topic can be given a watermark.
+    """
+    sent = messages.select("topic_offset", "sent_at")
+    behind = seconds_between("sent_at", "latest")
+    return (
+        with_running_max(sent, "topic_offset", "sent_at", "latest")
+        .groupBy(month_start("sent_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(behind > 0).alias("out_of_order"),
+            F.max(behind).alias("max_disorder_seconds"),
+        )
+    )
+
+
+def compare_filter_rules(messages: DataFrame, period: DateRange, box: Box) -> DataFrame:
+    """Per pickup month, the valid trips by which of the two ingest filters they would pass.
+
+    With both filters set the dates alone decide, so `dates_only` trips are stored although they lie
+    outside the box. `cut_on_end_date` counts those refused because the period ends at midnight.
+    """
+    in_dates, in_box = period.contains("wall_clock"), box.contains(PICKUP)
+    return (
+        valid_trips(messages, trip_fields())
+        .groupBy(month_start("pickup_datetime").alias("month_start"))
+        .agg(
+            trip_count(),
+            F.count_if(in_dates & in_box).alias("dates_and_box"),
+            F.count_if(in_dates & ~in_box).alias("dates_only"),
+            F.count_if(~in_dates & in_box).alias("box_only"),
+            F.count_if(~in_dates & ~in_box).alias("neither"),
+            F.count_if(~in_dates & period.covers_day_of("wall_clock")).alias("cut_on_end_date"),
+        )
+    )
+
+
+def topic_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out of order the topic's send times are, which tells what watermark is safe."""
+    return measure_disorder(read_table(spark, data_dir, "trip_messages"))
+
+
+def filter_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the standard dates and the city box would each let into the lake, month by month."""
+    return compare_filter_rules(read_table(spark, data_dir, "trip_messages"), STANDARD_PERIOD, CITY)
+
+
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the topic month by month, which shows schema drift."""
     return count_fields(read_table(spark, data_dir, "trip_messages"))

@@ -1,11 +1,13 @@
-"""The shapes that a trip takes on its way from a CSV line to the lake.
+"""The shapes that a trip takes on its way from a CSV line to the lake, and those of the lookups.
 
 Schemas are always given and never inferred: a trip key looks like a timestamp, and inference
 would collapse distinct keys into one value.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -47,6 +49,9 @@ LAKE_ROW = record(
     pickup_datetime=TimestampNTZType(),
 )
 
+# A lake row with the place where it was found.
+FILED_LAKE_ROW = record(LAKE_ROW, folder=StringType(), file_name=StringType())
+
 MESSAGE = record(topic_offset=LongType(), sent_at=TimestampNTZType(), payload=StringType())
 
 CSV_LINE = record(file_name=StringType(), line_no=LongType(), line_text=StringType())
@@ -55,3 +60,39 @@ TRIP_COLUMNS = tuple(TRIP.names)
 STORED_COLUMNS = tuple(STORED_TRIP.names)
 LAKE_COLUMNS = tuple(LAKE_ROW.names)
 DAY_PARTS = ("year", "month", "day")
+
+_BOX_BOUNDS = dict.fromkeys(
+    ("longitude_min", "longitude_max", "latitude_min", "latitude_max"), DoubleType()
+)
+
+INGEST_FILTER = record(
+    filter_id=LongType(), start_date=DateType(), end_date=DateType(), **_BOX_BOUNDS
+)
+
+SERVICE_ZONE = record(
+    zone_id=LongType(),
+    zone_name=StringType(),
+    district=StringType(),
+    **_BOX_BOUNDS,
+    stand_longitude=DoubleType(),
+    stand_latitude=DoubleType(),
+    outline=ArrayType(record(longitude=DoubleType(), latitude=DoubleType())),
+)
+
+CITY_EVENT = record(
+    event_id=LongType(),
+    event_name=StringType(),
+    zone_id=LongType(),
+    starts_at=TimestampNTZType(),
+    ends_at=TimestampNTZType(),
+)
+
+FARE_TARIFF = record(
+    tariff_id=LongType(), valid_from=TimestampNTZType(), base_fare=DoubleType(), per_km=DoubleType()
+)
+
+
+def nanosecond_trip(time_column: str) -> StructType:
+    """The trip schema with its time in `time_column`, as nanoseconds since 1970-01-01 UTC."""
+    nanos = StructField(time_column, LongType())
+    return StructType([nanos if field.name == "pickup_datetime" else field for field in TRIP])

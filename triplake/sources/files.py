@@ -2,29 +2,31 @@
 
 import json
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the files and folders that match `pattern`."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
@@ -32,14 +34,14 @@ def relative_to(spark: SparkSession, path: str, folder: str) -> str | None:
     """`path` as seen from `folder`: empty if they are the same, None if it lies elsewhere."""
     inner, outer = (
         system.makeQualified(location).toString().rstrip("/") + "/"
-        for system, location in (_locate(spark, path), _locate(spark, folder))
+        for system, location in (locate(spark, path), locate(spark, folder))
     )
     return inner.removeprefix(outer).rstrip("/") if inner.startswith(outer) else None
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store `note` as a JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(note).encode())
@@ -49,7 +51,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict:
     """The note at `path`. It is empty if there is none, or if writing it was interrupted."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return {}
     stream = system.open(location)

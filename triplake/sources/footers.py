@@ -12,18 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from triplake.functions.times import nanos_to_millis
+from triplake.functions.values import name_sql
+
 # Stands for a nanosecond timestamp, for which Spark has no type. It is read as BIGINT.
-NANOSECONDS = "nanoseconds"
+_NANOSECONDS = "nanoseconds"
 
 
-def group_files_by_types(
-    spark: SparkSession, root: str, columns: Sequence[str]
-) -> list[tuple[dict[str, str], list[str]]]:
-    """The Parquet files anywhere under `root`, grouped by the SQL types of those `columns` they have.
+def read_by_file_schema(spark: SparkSession, root: str, columns: Sequence[str]) -> list[DataFrame]:
+    """The Parquet files anywhere under `root`, as one table for each way they store `columns`.
 
-    Files with none of the columns belong to some other table and are left out. The footers are
-    read in parallel by the executors; only the file names come back, as in any Spark file listing.
+    Files with none of the columns belong to some other table and are left out. Nanosecond times
+    are cut to milliseconds.
     """
+    groups = _group_files_by_types(spark, root, columns)
+    groups.pop("{}", None)
+    return [_read_as(spark, paths, json.loads(types)) for types, paths in sorted(groups.items())]
+
+
+def _group_files_by_types(
+    spark: SparkSession, root: str, columns: Sequence[str]
+) -> dict[str, list[str]]:
+    """The executors read the footers. Only file names come back, as in any Spark file listing."""
 
     def column_types(uri: str) -> str:
         scheme, _, rest = uri.partition(":")
@@ -36,7 +46,7 @@ def group_files_by_types(
         types = {}
         for field in fields:
             if pa.types.is_timestamp(field.type):
-                types[field.name] = NANOSECONDS if field.type.unit == "ns" else "timestamp_ntz"
+                types[field.name] = _NANOSECONDS if field.type.unit == "ns" else "timestamp_ntz"
             elif not pa.types.is_null(field.type):
                 types[field.name] = from_arrow_type(field.type).simpleString()
         return json.dumps(types, sort_keys=True)
@@ -51,12 +61,12 @@ def group_files_by_types(
     groups = defaultdict(list)
     for path, types in listing.select("path", footer_types("path")).collect():
         groups[types].append(path)
-    return [(json.loads(types), paths) for types, paths in sorted(groups.items()) if types != "{}"]
+    return groups
 
 
-def read_with_types(
-    spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]
-) -> DataFrame:
-    """The files of one group from `group_files_by_types`."""
-    columns = (f"`{name}` {'bigint' if kind == NANOSECONDS else kind}" for name, kind in types.items())
-    return spark.read.schema(", ".join(columns)).parquet(*paths)
+def _read_as(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    in_nanos = [name for name, kind in types.items() if kind == _NANOSECONDS]
+    readable = {**types, **dict.fromkeys(in_nanos, "bigint")}
+    schema = ", ".join(f"{name_sql(name)} {kind}" for name, kind in readable.items())
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.withColumns({name: nanos_to_millis(name) for name in in_nanos})

@@ -15,13 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators.columns import conform
 from triplake.operators.filters import DateRange
 from triplake.operators.trips import drop_null_pickup, to_lake_rows
-from triplake.schema import DAY_PARTS, LAKE_COLUMNS, LAKE_ROW
+from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_COLUMNS, LAKE_ROW
 from triplake.sources import files
 from triplake.sources.parquet import require_apart
 from triplake.sources.partitioned import PartitionedTable
-from triplake.sources.tables import TABLES
 
 _BARE_NUMBER_DAYS = "[0-9]*/[0-9]*/[0-9]*"
 
@@ -54,29 +54,29 @@ def read_lake(spark: SparkSession, root: str, period: DateRange | None = None) -
 def read_lake_with_origin(
     spark: SparkSession, root: str, period: DateRange | None = None
 ) -> DataFrame:
-    """Like `read_lake`, with the `folder` (such as `2014/9/20`) and `file_name` of each row.
+    """Like `read_lake`, with each row's `folder` (like `2014/9/20`), `file_name` and `row_index`.
 
-    A flat copy of a lake may carry the origin of its rows in columns of those names.
+    A flat copy of a lake may carry the folder and file of its rows in columns of those names.
     """
     path = F.split("_metadata.file_path", "/")
-    folder = F.regexp_replace(F.array_join(F.slice(path, -4, 3), "/"), "[a-z]+=", "")
-    file_name = F.element_at(path, -1)
-    origin = (folder.alias("folder"), file_name.alias("file_name"))
+    origin = {
+        "folder": F.regexp_replace(F.array_join(F.slice(path, -4, 3), "/"), "[a-z]+=", ""),
+        "file_name": F.col("_metadata.file_name"),
+        "row_index": F.col("_metadata.row_index"),
+    }
 
     parts = []
     partitioned = day_lake(spark, root)
     if partitioned.has_partitions():
-        rows = partitioned.read(None, *origin)
+        rows = partitioned.read().withColumns(origin)
         parts.append(rows.where(partition_date().between(*period)) if period else rows)
     if files.glob(spark, f"{root}/[0-9]*/[0-9]*"):
         # The types come from the files, as such a lake may hold its counts as DOUBLE.
         rows = spark.read.parquet(f"{root}/{_BARE_NUMBER_DAYS}")
-        typed = [F.col(field.name).try_cast(field.dataType) for field in LAKE_ROW]
-        parts.append(rows.select(*typed, *origin))
+        parts.append(conform(rows, LAKE_ROW).withColumns(origin))
     if not parts:
-        rows = spark.read.schema(TABLES["lake_trips"]).parquet(root)
-        known = {"folder": folder, "file_name": file_name}
-        parts.append(rows.withColumns({name: F.coalesce(name, own) for name, own in known.items()}))
+        carried = {name: F.coalesce(name, origin[name]) for name in ("folder", "file_name")}
+        parts.append(spark.read.schema(FILED_LAKE_ROW).parquet(root).withColumns(origin | carried))
 
     lake = reduce(DataFrame.unionByName, parts)
     return lake.where(period.covers_day_of("pickup_datetime")) if period else lake
@@ -91,7 +91,7 @@ def require_outside_lake(spark: SparkSession, root: str, target: str) -> None:
 
 
 def require_stream_target(spark: SparkSession, root: str) -> None:
-    """Refuse to stream into day partitions that a batch job wrote; the commit log would hide them."""
+    """Refuse to stream into partitions that a batch job wrote; the commit log would hide them."""
     lake = day_lake(spark, root)
     if lake.has_partitions() and not lake.is_streamed():
         raise ValueError(f"{root} was written by a batch job. Stream into a lake of its own.")

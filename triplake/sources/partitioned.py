@@ -1,6 +1,5 @@
 """Partitioned Parquet tables whose partitions can be replaced safely."""
 
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -12,12 +11,14 @@ from triplake.functions.times import month_start
 from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.parquet import empty_table
-from triplake.workspace import materialize, scratch_folder, session_defaults
+from triplake.workspace import session_defaults, staged
 
 # A few rows spread over many days cost files rather than bytes. Left alone, adaptive execution
 # would see only the bytes and have a single task write all those files.
 PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+RETIRED_MARKER = "_RETIRED"
+
 
 def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that it gets few and large files.
@@ -28,7 +29,8 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
-def _write(rows: DataFrame, root: str, partition_by: Sequence[str], mode: str) -> None:
+def write_partitions(rows: DataFrame, root: str, partition_by: Sequence[str], mode: str) -> None:
+    """`append` to or `overwrite` the partitions that `rows` belong to, and no others."""
     writer = cluster_for_write(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
     with session_defaults(rows.sparkSession, PARALLEL_WRITERS):
         writer.mode(mode).partitionBy(*partition_by).parquet(root)
@@ -38,15 +40,15 @@ def _write(rows: DataFrame, root: str, partition_by: Sequence[str], mode: str) -
 class PartitionedTable:
     """A Parquet table in `column=value` folders, changed by one job at a time.
 
-    A partition is named by its folder, such as `year=2014/month=9/day=20`.
+    A partition is named by its folder, such as `year=2014/month=9/day=20`. Tables are partitioned
+    by the calendar, which bounds the lists of names used here however many rows there are.
 
     Partitions are replaced with Spark's dynamic partition overwrite. That is not atomic, so the
     new rows are first staged and noted in `_pending.json`, from which `recover` completes an
     interrupted change.
 
-    A partition that loses all its rows has nothing to be overwritten with, and nothing is ever
-    deleted here. Its files are listed under `_retired` instead: `read` skips them, and the owner
-    of the storage may remove the `retired_files` at any time.
+    A partition that loses all its rows has nothing to be overwritten with. It is not deleted but
+    gets a `_RETIRED` marker: `read` skips it, and the owner of the storage may remove its folder.
     """
 
     spark: SparkSession
@@ -62,98 +64,91 @@ class PartitionedTable:
         """Whether any rows were ever written."""
         return bool(files.glob(self.spark, self._top_folders))
 
-    def read(self, partitions: Collection[str] | None = None, *extra: Column) -> DataFrame:
-        """The rows of all or the named `partitions`. `extra` columns may use `_metadata`."""
-        reader = self.spark.read.schema(self.schema)
+    def retired_partitions(self) -> set[str]:
+        """The partitions whose files are no longer part of the table."""
+        depth = len(self.partition_by)
+        markers = files.glob(self.spark, f"{self.root}{'/*=*' * depth}/{RETIRED_MARKER}")
+        return {"/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` belong to."""
+        names = rows.select(*self.partition_by).distinct().select(self._partition_name)
+        return {name for (name,) in names.collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or the named `partitions`."""
         if not self.has_partitions():
-            nothing = F.struct(F.lit("").alias("file_path"))
-            rows = empty_table(self.spark, self.schema).withColumn("_metadata", nothing)
-        elif self.is_streamed():
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if self.is_streamed():
             rows = reader.parquet(self.root)
         else:
             rows = reader.option("basePath", self.root).parquet(self._top_folders)
-        if retired := self.retired_files():
-            depth = len(self.partition_by) + 1
-            rows = rows.where(~F.substring_index("_metadata.file_path", "/", -depth).isin(retired))
+            if retired := self.retired_partitions():
+                rows = rows.where(~self._lies_in(retired))
         if partitions is not None:
-            wanted = F.split(F.lit(",".join(partitions)), ",")
-            rows = rows.where(F.array_contains(wanted, self._partition))
-        return rows.select(*self.schema.names, *extra)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to."""
-        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+            rows = rows.where(self._lies_in(partitions))
+        return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` to their partitions."""
-        self._require_batch_table()
-        _write(rows.select(*self.schema.names), self.root, self.partition_by, "append")
+        """Add `rows` to their partitions. A retired partition starts afresh with them."""
+        self.recover()
+        if retired := self.retired_partitions():
+            self.replace(rows.where(self._lies_in(retired)))
+            rows = rows.where(~self._lies_in(retired))
+        write_partitions(rows.select(*self.schema.names), self.root, self.partition_by, "append")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make `rows` the whole content of their partitions and of the named `partitions`."""
-        self._require_batch_table()
         self.recover()
-        staged = self._stage(rows)
-        refilled = self.partitions_of(self.spark.read.parquet(staged)) if partitions else set()
-        self._commit(staged, self, retire=set(partitions) - refilled)
+        with staged(rows.select(*self.schema.names)) as path:
+            emptied = set(partitions)
+            if emptied:
+                emptied -= self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
+            self._commit(path, self, retire=emptied)
 
     def hand_over(
         self, partitions: Collection[str], rows: DataFrame, target: "PartitionedTable"
     ) -> None:
         """Write `rows` as partitions of `target`, and only then give up own `partitions`."""
-        self._require_batch_table()
         self.recover()
-        self._commit(target._stage(rows), target, retire=partitions)
+        with staged(rows.select(*target.schema.names)) as path:
+            self._commit(path, target, retire=partitions)
 
     def recover(self) -> None:
         """Complete the pending change, if any. Call this before deriving a change from `read`."""
+        if self.is_streamed():
+            raise ValueError(
+                f"{self.root} is written by a stream, whose commit log would hide batch changes. "
+                "Compact it into a new table and change that one."
+            )
         change = files.read_note(self.spark, self._pending)
         if not change:
             return
-        staged = self.spark.read.parquet(change["staged"])
-        _write(staged, change["target"], change["partition_by"], "overwrite")
-        if change["retire"]:
-            listing = f"{self.root}/_retired/{change['id']}.json"
-            files.write_note(self.spark, listing, {"files": change["retire"]})
+        rows = self.spark.read.parquet(change["staged"])
+        write_partitions(rows, change["target"], change["partition_by"], "overwrite")
+        for partition in change["retire"]:
+            if files.exists(self.spark, f"{self.root}/{partition}"):
+                files.write_note(self.spark, f"{self.root}/{partition}/{RETIRED_MARKER}", {})
         files.write_note(self.spark, self._pending, {})
 
-    def retired_files(self) -> list[str]:
-        """The data files, relative to the root, that are no longer part of the table."""
-        listings = files.glob(self.spark, f"{self.root}/_retired/*.json")
-        notes = (files.read_note(self.spark, listing) for listing in listings)
-        return sorted({name for note in notes for name in note.get("files", ())})
-
-    def _stage(self, rows: DataFrame) -> str:
-        path = scratch_folder(self.spark, "staged")
-        rows.select(*self.schema.names).write.parquet(path)
-        return path
-
-    def _commit(self, staged: str, target: "PartitionedTable", retire: Collection[str]) -> None:
+    def _commit(self, path: str, target: "PartitionedTable", retire: Collection[str]) -> None:
         change = {
-            "id": uuid.uuid4().hex,
-            "staged": staged,
+            "staged": path,
             "target": target.root,
             "partition_by": target.partition_by,
-            "retire": [
-                f"{partition}/{path.rpartition('/')[2]}"
-                for partition in retire
-                for path in files.glob(self.spark, f"{self.root}/{partition}/*")
-            ],
+            "retire": sorted(retire),
         }
         files.write_note(self.spark, self._pending, change)
         self.recover()
 
-    def _require_batch_table(self) -> None:
-        if self.is_streamed():
-            raise ValueError(
-                f"{self.root} is written by a stream, whose commit log would hide batch changes. "
-                "Compact it into a new table and change that one."
-            )
+    def _lies_in(self, partitions: Collection[str]) -> Column:
+        return F.array_contains(F.split(F.lit(",".join(partitions)), ","), self._partition_name)
 
     @property
-    def _partition(self) -> Column:
-        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
-        return F.concat_ws("/", *levels)
+    def _partition_name(self) -> Column:
+        levels = (f"concat('{name}=', string({name}))" for name in self.partition_by)
+        return F.concat_ws("/", *map(F.expr, levels))
 
     @property
     def _top_folders(self) -> str:
@@ -189,7 +184,8 @@ class KeyedTable:
         if not self._table.has_partitions():
             self._table.append(changes)
             return
-        changes = materialize(changes)
-        if months := self._table.partitions_of(changes):
-            kept = self._table.read(months).join(changes, self.keys, "left_anti")
-            self._table.replace(kept.unionByName(changes))
+        with staged(changes) as path:
+            changes = self._table.spark.read.schema(changes.schema).parquet(path)
+            if months := self._table.partitions_of(changes):
+                kept = self._table.read(months).join(changes, self.keys, "left_anti")
+                self._table.replace(kept.unionByName(changes))

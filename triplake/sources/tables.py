@@ -1,60 +1,20 @@
 """The named tables of a data folder, each stored there as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from triplake.functions.geo import Box
-from triplake.schema import CSV_LINE, LAKE_ROW, MESSAGE, TRIP, record
-
-_BOUNDS = dict.fromkeys(Box._fields, DoubleType())
-
-
-def nanosecond_trip(time_column: str) -> StructType:
-    """The trip schema with its time in `time_column`, as nanoseconds since 1970-01-01 UTC."""
-    nanos = StructField(time_column, LongType())
-    return StructType([nanos if field.name == "pickup_datetime" else field for field in TRIP])
 
+from triplake import schema
+from triplake.sources.lake import read_lake_with_origin
 
 TABLES = {
-    "trip_csv_lines": CSV_LINE,
-    "trip_records": TRIP,
-    "trip_messages": MESSAGE,
-    "lake_trips": record(LAKE_ROW, folder=StringType(), file_name=StringType()),
-    "archive_trips": nanosecond_trip("pickup_nanos"),
-    "ingest_filters": record(
-        filter_id=LongType(), start_date=DateType(), end_date=DateType(), **_BOUNDS
-    ),
-    "service_zones": record(
-        zone_id=LongType(),
-        zone_name=StringType(),
-        district=StringType(),
-        **_BOUNDS,
-        stand_longitude=DoubleType(),
-        stand_latitude=DoubleType(),
-        outline=ArrayType(record(longitude=DoubleType(), latitude=DoubleType())),
-    ),
-    "city_events": record(
-        event_id=LongType(),
-        event_name=StringType(),
-        zone_id=LongType(),
-        starts_at=TimestampNTZType(),
-        ends_at=TimestampNTZType(),
-    ),
-    "fare_tariffs": record(
-        tariff_id=LongType(),
-        valid_from=TimestampNTZType(),
-        base_fare=DoubleType(),
-        per_km=DoubleType(),
-    ),
+    "trip_csv_lines": schema.CSV_LINE,
+    "trip_records": schema.TRIP,
+    "trip_messages": schema.MESSAGE,
+    "lake_trips": schema.FILED_LAKE_ROW,
+    "archive_trips": schema.nanosecond_trip("pickup_nanos"),
+    "ingest_filters": schema.INGEST_FILTER,
+    "service_zones": schema.SERVICE_ZONE,
+    "city_events": schema.CITY_EVENT,
+    "fare_tariffs": schema.FARE_TARIFF,
 }
 
 
@@ -64,5 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of `data_dir`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """The table `name` of `data_dir`, with its declared schema. The lake may have any layout."""
+    path = table_path(data_dir, name)
+    if name == "lake_trips":
+        return read_lake_with_origin(spark, path).drop("row_index")
+    return spark.read.schema(TABLES[name]).parquet(path)

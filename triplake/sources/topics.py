@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import ClassVar
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ class Topic(ABC):
         """Append the `payload` of each row. Returns once all are delivered, and raises if not."""
         raise TypeError(f"{type(self).__name__} is read-only")
 
+    def require_offsets(self) -> None:
+        """Raise unless the messages can be told apart, and put in order, by their offsets."""
+        if not self.has_offsets:
+            raise ValueError(f"This job needs message offsets, and {self} has none")
+
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
@@ -143,6 +149,21 @@ class LogTopic(Topic):
         return stream_parquet(spark, self.path, MESSAGE, batch_size)
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://SERVERS/NAME`, at `log:PATH`, or in the folder at any other address.
+
+    A Kafka address may end in `?partitions=8&OPTION=VALUE`, with options for the connector.
+    """
+    if address.startswith("kafka://"):
+        parts = urlsplit(address)
+        options = dict(parse_qsl(parts.query))
+        partitions = int(options.pop("partitions", 1))
+        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), partitions, options)
+    if address.startswith("log:"):
+        return LogTopic(address.removeprefix("log:"))
+    return FolderTopic(address)
+
+
 def recorded_topic(data_dir: str) -> LogTopic:
     """The topic of a data folder. Its messages come in no promised order."""
     return LogTopic(table_path(data_dir, "trip_messages"))

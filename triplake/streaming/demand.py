@@ -5,38 +5,29 @@ topic promises an order, a watermark also lets them forget the windows that can
 """
 
 from dataclasses import replace
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import PICKUP, grid_cell
+from triplake.functions.geo import CELL, PICKUP, grid_cell
+from triplake.functions.times import interval
 from triplake.functions.values import total
 from triplake.operators.filters import STANDARD_HISTORY, DateRange, city_pickups
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import trip_count
 from triplake.operators.zones import with_zone
-from triplake.sources import files
 from triplake.sources.tables import read_table
 from triplake.sources.topics import Topic, recorded_topic
 from triplake.streaming.event_time import from_event_time, live_trips
-from triplake.streaming.runner import (
-    DRAIN,
-    Pace,
-    Sink,
-    StreamResult,
-    append_stream,
-    overwrite_stream,
-    upsert_stream,
-)
+from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, upsert_stream
 
 # An hour is a surge if it has at least this many pickups and more than this multiple of the usual.
 SURGE_MIN_TRIPS = 3
 SURGE_FACTOR = 4
 
-# Each task merges its own pickups into spells first, so a busy cell shuffles only a few rows.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+# The longest wait for the next pickup that does not end a busy spell.
+SPELL_GAP = timedelta(minutes=15)
 
 
 def _hour_start() -> Column:
@@ -56,7 +47,7 @@ def track_sliding_demand(
     )
     bounds = (from_event_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
     rows = demand.select(*bounds, "*").drop("window")
-    return upsert_stream(rows, sink, ["window_start", "cell_x", "cell_y"], pace)
+    return upsert_stream(rows, sink, ["window_start", *CELL], pace)
 
 
 def track_zone_hours(
@@ -103,52 +94,59 @@ def alert_on_surges(
         .groupBy(F.window("event_time", "1 hour"), *grid_cell(PICKUP, 100))
         .agg(trip_count())
         .where(F.col("trips") >= SURGE_MIN_TRIPS)
-        .select(_hour_start(), "cell_x", "cell_y", "trips")
+        .select(_hour_start(), *CELL, "trips")
         .withColumn("hour", F.hour("hour_start"))
     )
     alerts = (
-        join_lookup(hours, baseline, ["cell_x", "cell_y", "hour"], "left")
+        join_lookup(hours, baseline, [*CELL, "hour"], "left")
         .na.fill({"baseline": 0.0})
         .where(F.col("trips") > SURGE_FACTOR * F.col("baseline"))
-        .select("hour_start", "cell_x", "cell_y", "trips", "baseline")
+        .select("hour_start", *CELL, "trips", "baseline")
     )
-    return upsert_stream(alerts, sink, ["hour_start", "cell_x", "cell_y"], pace)
+    return upsert_stream(alerts, sink, ["hour_start", *CELL], pace)
 
 
 def track_busy_spells(
     spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN
 ) -> StreamResult:
-    """Find the spells in which a 0.01° cell never waits more than 15 minutes for a pickup.
+    """Find the spells in which a 0.01° cell never waits longer than `SPELL_GAP` for a pickup.
 
-    A late trip can join two spells, so a spell is final only once the watermark has passed it. It
-    is then appended to the table, and the result reads the open ones from the job's state. Without
-    a watermark no spell is ever final, and each batch replaces the table.
+    No spell can end inside a time slot of that length. So the stream keeps only the totals of each
+    slot, and the result joins neighbouring slots. A session window would instead send all of a
+    busy cell's pickups to one task, and hold a spell back for as long as it lasts.
     """
-    spells = (
+    slot = F.window("event_time", f"{SPELL_GAP.seconds} seconds")
+    slots = (
         city_pickups(live_trips(spark, topic, pace, "passenger_count"))
-        .select(*grid_cell(PICKUP, 100), "event_time", "pickup_datetime", "passenger_count")
-        .groupBy("cell_x", "cell_y", F.session_window("event_time", "15 minutes"))
+        .groupBy(slot, *grid_cell(PICKUP, 100))
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
             trip_count(),
             total("passenger_count").alias("passengers"),
         )
-        .drop("session_window")
     )
-    if topic.disorder is None:
-        return overwrite_stream(spells, sink, pace, _MERGE_BEFORE_SHUFFLE)
+    rows = slots.withColumn("slot_start", from_event_time("window.start")).drop("window")
+    stored = upsert_stream(rows, sink, ["slot_start", *CELL], pace)
+    return replace(stored, read=lambda: join_slots(stored.read()))
 
-    final = append_stream(spells, sink, pace, settings=_MERGE_BEFORE_SHUFFLE)
 
-    def read() -> DataFrame:
-        if not files.glob(spark, f"{sink.checkpoint}/commits/[0-9]*"):
-            return final.read()
-        state = spark.read.format("statestore").load(sink.checkpoint).select("value.*")
-        still_open = state.select("cell_x", "cell_y", "min", "max", "count", F.zeroifnull("sum"))
-        return final.read().union(still_open)
-
-    return replace(final, read=read)
+def join_slots(slots: DataFrame) -> DataFrame:
+    """The spells of the `slots` that `track_busy_spells` stores. A cell has at most 96 a day."""
+    by_time = Window.partitionBy(*CELL).orderBy("slot_start")
+    wait = F.col("first_pickup") - F.lag("last_pickup").over(by_time)
+    return (
+        slots.withColumn("after_a_lull", wait > interval(SPELL_GAP))
+        .withColumn("spell", F.count_if("after_a_lull").over(by_time))
+        .groupBy(*CELL, "spell")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("trips").alias("trips"),
+            F.sum("passengers").alias("passengers"),
+        )
+        .drop("spell")
+    )
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:

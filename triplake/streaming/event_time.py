@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.times import epoch_micros, from_epoch_micros, interval
+from triplake.functions.times import epoch_micros, from_epoch_micros, interval, micros_in
 from triplake.functions.values import ColumnOrName
 from triplake.operators.messages import trip_fields
 from triplake.sources.topics import Topic
@@ -17,7 +17,7 @@ ON_TIME = timedelta(hours=24)
 
 # Spark's first watermark is 1970-01-01, and rows up to then count as late even in the first
 # batch. A reset meter clock shows that very time, so event time is counted from before year 1.
-_SHIFT_MICROS = (date(1970, 1, 3) - date.min) // timedelta(microseconds=1)
+_SHIFT_MICROS = micros_in(date(1970, 1, 3) - date.min)
 
 
 def with_event_time(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplake.sources.parquet import read_if_written
 from triplake.sources.partitioned import KeyedTable
-from triplake.workspace import scratch_folder, session_defaults
+from triplake.workspace import runs_on_one_machine, scratch_folder, session_defaults
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _PROGRESS_POLL_SECONDS = 2
@@ -80,9 +81,13 @@ def run_stream(
 ) -> StreamResult:
     """Run the query of `writer`, adding up whatever it observes. A failed query raises."""
     result = StreamResult(read)
+    settings = dict(settings or {})
+    if runs_on_one_machine(spark):
+        # State is never coalesced, and the default of 200 partitions would swamp a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
 
     def run(**trigger) -> None:
-        with session_defaults(spark, settings or {}):
+        with session_defaults(spark, settings):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             _follow(query, result)
@@ -137,18 +142,6 @@ def append_stream(
     return run_stream(spark, writer, sink.checkpoint, read, pace, settings)
 
 
-def overwrite_stream(
-    aggregates: DataFrame, sink: Sink, pace: Pace = DRAIN, settings: Mapping[str, str] | None = None
-) -> StreamResult:
-    """Replace a Parquet table with all streaming `aggregates` after each batch."""
-    spark = aggregates.sparkSession
-    writer = aggregates.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _: rows.write.mode("overwrite").parquet(sink.path)
-    )
-    read = partial(read_if_written, spark, sink.path, aggregates.schema)
-    return run_stream(spark, writer, sink.checkpoint, read, pace, settings)
-
-
 def log_updates(aggregates: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamResult:
     """Append the rows that each batch changes in per-trip `aggregates` to a Parquet table.
 

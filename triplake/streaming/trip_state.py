@@ -1,35 +1,16 @@
 """Streaming jobs that remember individual trips. Their state is kept in RocksDB."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.times import day_number, interval, seconds_between
 from triplake.functions.values import is_real_key
-from triplake.operators.lookups import join_lookup
 from triplake.operators.messages import trip_fields
-from triplake.operators.trips import drop_null_pickup, parse_pickup_time
-from triplake.schema import STORED_COLUMNS, TRIP
-from triplake.sources.tables import table_path
-from triplake.sources.topics import Topic, recorded_topic, stream_parquet
-from triplake.streaming.event_time import ON_TIME, with_event_time
+from triplake.schema import STORED_COLUMNS
+from triplake.sources.topics import Topic, recorded_topic
 from triplake.streaming.ingest import trip_stream
-from triplake.streaming.runner import (
-    DRAIN,
-    STATE_ON_DISK,
-    Pace,
-    Sink,
-    StreamResult,
-    append_stream,
-    log_updates,
-)
-
-
-def _require_offsets(topic: Topic) -> None:
-    if not topic.has_offsets:
-        raise ValueError(f"This job tells messages apart by offset, and {topic} has none")
+from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, log_updates
 
 
 def ingest_without_copies(
@@ -40,8 +21,10 @@ def ingest_without_copies(
     Copies have the same real key and agree in all other fields. This is an aggregation rather
     than `dropDuplicates`, so that each task folds a flood of retries before the shuffle.
     """
-    _require_offsets(topic)
+    topic.require_offsets()
+    # Without a real key a message is its own group.
     identity = F.when(~is_real_key(), F.col("topic_offset")).alias("keyless_offset")
+    # In a stream the current time is that of the batch, and is the same when a batch is replayed.
     trips = trip_stream(spark, topic, pace).withColumn("batch_time", F.current_timestamp())
     first_seen_now = F.min("batch_time") == F.max("batch_time")
     sightings = trips.groupBy(*STORED_COLUMNS, identity).agg(first_seen_now.alias("is_new"))
@@ -56,7 +39,7 @@ def track_trip_versions(
     A batch stores the new state of only the keys it has touched, and the result reads the
     `current_versions` among them.
     """
-    _require_offsets(topic)
+    topic.require_offsets()
     fields = trip_fields("key", "fare_amount", "passenger_count")
     latest = ("fare_amount", "passenger_count", "pickup_datetime")
     states = (
@@ -81,62 +64,6 @@ def current_versions(states: DataFrame) -> DataFrame:
     return states.groupBy("key").agg(*fields)
 
 
-def match_deliveries(
-    records: DataFrame,
-    topic: Topic,
-    sink: Sink,
-    pace: Pace = DRAIN,
-    record_disorder: timedelta | None = None,
-) -> StreamResult:
-    """Match a stream of source `records` with the messages that carried them on time.
-
-    The result has a row for each match, and a row without offset for each record that has none so
-    far. An outer join would hold those back until the watermark passes, so the job stores every
-    record beside the matches and leaves the subtraction to the reader.
-
-    The join forgets old rows only if both streams promise an order: the topic by its `disorder`,
-    the records by a `record_disorder` of their pickup times.
-    """
-    _require_offsets(topic)
-    ordered = None not in (record_disorder, topic.disorder)
-    expected = drop_null_pickup(parse_pickup_time(records.where(is_real_key())))
-    expected = expected.select("key", "pickup_datetime")
-    sent = trip_stream(records.sparkSession, topic, pace, trip_fields("key")).where(is_real_key())
-
-    # The pickup day is part of the join key, which spreads a key that is reused without end.
-    sent_day = day_number("sent_at")
-    days = F.explode(F.sequence(sent_day - ON_TIME.days, sent_day)).alias("day")
-    left = with_event_time(
-        expected.withColumn("day", day_number("pickup_datetime")),
-        "pickup_datetime",
-        record_disorder if ordered else None,
-        "picked_up",
-    )
-    right = with_event_time(
-        sent.select("key", "topic_offset", "sent_at", days),
-        "sent_at",
-        topic.disorder if ordered else None,
-        "sent",
-    )
-    in_time = F.col("sent").between(F.col("picked_up"), F.col("picked_up") + interval(ON_TIME))
-    delay = seconds_between("pickup_datetime", "sent_at").alias("delay_seconds")
-    matches = left.join(right, ["key", "day"]).where(in_time)
-    rows = matches.select("key", "pickup_datetime", "topic_offset", delay).unionByName(
-        expected, allowMissingColumns=True
-    )
-    stored = append_stream(rows, sink, pace, settings=STATE_ON_DISK)
-    return replace(stored, read=lambda: delivery_status(stored.read()))
-
-
-def delivery_status(stored: DataFrame) -> DataFrame:
-    """The matches that `match_deliveries` has `stored`, and the records that have none."""
-    record = ["key", "pickup_datetime"]
-    matches = stored.where(F.isnotnull("topic_offset"))
-    records = stored.where(F.isnull("topic_offset"))
-    matched = matches.select(*record).distinct()
-    return matches.unionByName(join_lookup(records, matched, record, "left_anti"))
-
-
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of the topic without retried and republished copies, as stored."""
     sink = Sink.scratch(spark, "unique-trips")
@@ -147,10 +74,3 @@ def stream_latest_trip_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every trip once the topic is drained."""
     sink = Sink.scratch(spark, "trip-versions")
     return track_trip_versions(spark, recorded_topic(data_dir), sink).read()
-
-
-def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delivered records reached the topic within a day, and which did not."""
-    records = stream_parquet(spark, table_path(data_dir, "trip_records"), TRIP)
-    sink = Sink.scratch(spark, "delivery-matches")
-    return match_deliveries(records, recorded_topic(data_dir), sink).read()

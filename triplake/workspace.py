@@ -1,7 +1,8 @@
 """Working storage that outlives executors.
 
 Intermediate tables go under the shared folder that the cluster names in `spark.checkpoint.dir`.
-Every use takes a new sub-folder, and clearing old ones is left to the owner of that folder.
+Every use takes a new sub-folder. A result may read its intermediate tables for as long as the
+application runs, so expiring old ones is left to the owner of that folder.
 """
 
 import tempfile
@@ -11,24 +12,44 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from triplake.sources import files
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder in shared storage, named after its `purpose`."""
-    return f"{_shared_root(spark).rstrip('/')}/triplake/{purpose}-{uuid.uuid4().hex}"
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in Spark's local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in shared storage, named after its `purpose`."""
+    return f"{_shared_root(spark).rstrip('/')}/triplake/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[str]:
+    """The path of a new Parquet copy of `frame`, for use within the block.
+
+    The copy is removed when the block succeeds, so that an endless stream does not fill the shared
+    folder. After a failure it stays, as a later run may need it to complete the work.
+    """
+    own_folder = scratch_folder(frame.sparkSession, "staged")
+    frame.write.parquet(own_folder)
+    yield own_folder
+    system, location = files.locate(frame.sparkSession, own_folder)
+    system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a shared table and return that table.
 
