@@ -1,7 +1,6 @@
 """Runs the command line, under `python -m triplake` or `spark-submit`."""
 
 import logging
-import signal
 import sys
 
 from pyspark.sql import SparkSession
@@ -16,9 +15,6 @@ def main() -> None:
     logging.getLogger("triplake").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("triplake").config("spark.ui.enabled", "false")
     with builder.getOrCreate() as spark:
-        # Either signal lets a stream store what is left. Spark's own handler would cancel it.
-        for stop_signal in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(stop_signal, signal.default_int_handler)
         job(spark)
 
 

@@ -92,7 +92,8 @@ def find_hot_spots(trips: DataFrame, one_in: int = 50_000) -> DataFrame:
     A cell is busy with at least two pickups and at least `one_in` so many of the city's. There
     can thus be no more than that many busy cells. A region is named by its smallest cell.
     """
-    counted = city_pickups(trips).groupBy(*grid_cell(PICKUP, 1000)).agg(F.count("*").alias("pickups"))
+    by_cell = city_pickups(trips).groupBy(*grid_cell(PICKUP, 1000))
+    counted = by_cell.agg(F.count("*").alias("pickups"))
     cells, city = materialize_measured(counted, pickups=total("pickups"))
     hot = cells.where((F.col("pickups") >= 2) & (F.col("pickups") * one_in >= city["pickups"]))
     hot = hot.withColumn("node", cell_number(*CELL))

@@ -37,7 +37,7 @@ def rank_cells(trips: DataFrame) -> DataFrame:
 
 
 def map_fares_from_busiest_cell(trips: DataFrame) -> DataFrame:
-    """The least total of mean fares, and the fewest rides, that reach each cell from the busiest."""
+    """The least sum of mean fares, and the fewest rides, that reach each cell from the busiest."""
     legs = _legs(priced_city_trips(trips), F.avg("fare_amount").alias("cost"))
     busiest = node_weights(legs).orderBy(F.desc("outgoing"), "node").limit(1)
     return cheapest_paths(legs, busiest).select(

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import CELL, PICKUP, grid_cell
@@ -23,6 +23,8 @@ FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _REGISTER_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
+# A sketch of k items overlooks none that has more than 7 / k of the rows.
+_TRACKED_PER_SHARE = 28
 # Sketches are merged in this many groups first, so no task has to take one from every scan task.
 _MERGE_GROUPS = 256
 
@@ -53,7 +55,8 @@ def estimate_distinct_trips(sketches: DataFrame) -> DataFrame:
 
 def estimate_fare_quantiles(trips: DataFrame) -> DataFrame:
     """Typical and high fares per 0.01° pickup cell. Each estimate is a fare that occurs there."""
-    estimates = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    shares = list(FARE_QUANTILES.values())
+    estimates = F.percentile_approx("fare_amount", shares, _QUANTILE_ACCURACY)
     cells = (
         city_pickups(trips)
         .where(is_positive("fare_amount"))
@@ -67,35 +70,30 @@ def estimate_fare_quantiles(trips: DataFrame) -> DataFrame:
 def find_frequent_points(trips: DataFrame, share: float = 0.002) -> DataFrame:
     """The exact pickup points that hold at least `share` of the trips, in one pass.
 
-    A frequent-items sketch counts them to within an eighth of that share, so points down to half
+    A frequent-items sketch counts them to within a quarter of that share, so points down to half
     of it may be listed too.
     """
-    tracked = math.ceil(24 / share)
+    tracked = F.lit(math.ceil(_TRACKED_PER_SHARE / share))
     # Adding 0.0 turns -0.0 into 0.0. The text of a double reads back as the same double.
     point = F.concat_ws(",", *((F.col(name) + 0.0).cast("string") for name in PICKUP))
-    partial = (
+    groups = (
         trips.where(is_finite(PICKUP.longitude) & is_finite(PICKUP.latitude))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(trip_count(), _top_k("accumulate", point, tracked).alias("sketch"))
+        .agg(trip_count(), F.call_function("approx_top_k", point, tracked, tracked).alias("top"))
+        .withColumn("all_trips", F.sum("trips").over(Window.partitionBy()))
     )
-    merged = partial.agg(
-        F.sum("trips").alias("trips"), _top_k("combine", F.col("sketch"), tracked).alias("sketch")
-    )
-    commonest = _top_k("estimate", F.col("sketch"), math.ceil(2 / share))
     coordinates = (F.split("item", ",")[index].cast("double") for index in (0, 1))
     return (
-        merged.select("trips", F.inline(commonest))
-        .where(F.col("count") >= 0.75 * share * F.col("trips"))
-        .select(*coordinates, "count")
+        groups.select("all_trips", F.inline("top"))
+        .groupBy("all_trips", "item")
+        .agg(F.sum("count").alias("approx_trips"))
+        .where(F.col("approx_trips") >= 0.75 * share * F.col("all_trips"))
+        .select(*coordinates, "approx_trips")
         .toDF(*PICKUP, "approx_trips")
     )
 
 
-def _top_k(step: str, value: Column, size: int) -> Column:
-    return F.call_function(f"approx_top_k_{step}", value, F.lit(size))
-
-
 def screen_messages(messages: DataFrame, key_filter: str) -> DataFrame:
     """For each valid message with a real key, whether the stored `key_filter` may hold that key."""
     keyed = valid_trips(messages, trip_fields("key")).where(is_real_key())

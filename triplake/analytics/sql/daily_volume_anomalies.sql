@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT date, trips, median(trips) OVER (
-        PARTITION BY isodow(date) ORDER BY date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS baseline
+        PARTITION BY isodow(date) ORDER BY date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+    ) AS baseline
     FROM ({{daily_counts}})
 )
 SELECT *, if(trips > baseline, 'high', 'low') AS direction

@@ -1,6 +1,6 @@
 WITH RECURSIVE cells AS (
-    SELECT floor(1000 * pickup_longitude)::INT AS cell_x, floor(1000 * pickup_latitude)::INT AS cell_y,
-        count(*) AS pickups
+    SELECT floor(1000 * pickup_longitude)::INT AS cell_x,
+        floor(1000 * pickup_latitude)::INT AS cell_y, count(*) AS pickups
     FROM lake_trips WHERE {{starts_in_city}} GROUP BY ALL
 ), hot AS (
     SELECT *, [cell_x, cell_y] AS cell FROM cells

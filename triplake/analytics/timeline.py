@@ -10,7 +10,7 @@ from triplake.functions.geo import CITY_TIME_ZONE
 from triplake.functions.times import local_hour_of_week, month_start, period_name
 from triplake.functions.values import finite, is_real_key, total
 from triplake.operators.filters import STANDARD_PERIOD, DateRange
-from triplake.operators.summaries import dated, trip_count
+from triplake.operators.summaries import daily_summary, dated, mean_parts, trip_count
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
 from triplake.workspace import materialize
@@ -25,21 +25,15 @@ def roll_up_calendar(trips: DataFrame) -> DataFrame:
 
     The trips are reduced to one row per date, from which every grain is added up.
     """
-    daily = dated(trips).groupBy("date").agg(
-        trip_count(),
-        F.count("passenger_count").alias("known"),
-        F.sum("passenger_count").alias("passengers"),
-        F.max("passenger_count").alias("max_value"),
-        F.min("passenger_count").alias("min_value"),
-        F.sum(finite("fare_amount")).alias("fare_total"),
-    )
+    fares = F.sum(finite("fare_amount")).alias("fare_total")
+    daily = daily_summary(trips, trip_count(), *mean_parts(), fares)
     days = materialize(daily.unionByName(_count_new_keys(trips), allowMissingColumns=True))
 
     def periods(grain: str) -> DataFrame:
         totals = (
             total("trips").alias("trips"),
             total(f"new_in_{grain}").alias("distinct_keys"),
-            F.try_divide(F.sum("passengers"), F.sum("known")).alias("average_value"),
+            F.try_divide(F.sum("passengers"), F.sum("known_counts")).alias("average_value"),
             F.max("max_value").alias("max_value"),
             F.min("min_value").alias("min_value"),
             total("fare_total").alias("fare_total"),
@@ -108,11 +102,7 @@ def daily_series(trips: DataFrame, period: DateRange, days_before: int = 0) -> D
     counted = (
         dated(trips.where(dates.covers_day_of("pickup_datetime")))
         .groupBy("date")
-        .agg(
-            trip_count(),
-            F.count("passenger_count").alias("known"),
-            F.sum("passenger_count").alias("passengers"),
-        )
+        .agg(trip_count(), *mean_parts())
     )
     return dates.calendar(trips.sparkSession).join(counted, "date", "left").na.fill(0)
 
@@ -125,7 +115,7 @@ def trend_by_day(trips: DataFrame, period: DateRange = STANDARD_PERIOD) -> DataF
         return F.sum(name).over(by_date.rowsBetween(1 - days, 0))
 
     in_period = F.col("date") >= period.start
-    passengers = F.try_divide(last_days("passengers", 28), last_days("known", 28))
+    passengers = F.try_divide(last_days("passengers", 28), last_days("known_counts", 28))
     return (
         daily_series(trips, period, _YEAR_OF_WEEKS)
         .select(

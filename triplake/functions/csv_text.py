@@ -40,7 +40,7 @@ def split_line(line: str) -> Column:
 
 
 def trip_of_cells(cells: str) -> Column:
-    """The result of `split_line` as a trip; null if a number overflows or the count is not whole."""
+    """The cells from `split_line` as a trip; null if a number overflows or a count is not whole."""
     count = whole_number_sql(f"{cells}.passenger_count")
     fields = {name: f"{cells}.{name}" for name in TRIP_COLUMNS} | {"passenger_count": count}
     checks = [

@@ -1,9 +1,10 @@
 """Scoring how odd each trip is, without labels.
 
 Each aspect of a trip is put in a bin, and the lake itself tells how often that bin occurs in its
-context: the fare for that distance, the distance from that area, and so on. A trip's score is the
-number of bits by which its bins are rarer than the commonest ones. This is a conditional form of
-the histogram-based outlier score (Goldstein and Dengel, 2012).
+context: the fare for that distance, the distance from that area, and so on. If only one trip in
+2^n has a bin so rare, that aspect is a surprise of n bits. The score is the root of the summed
+squares of the surprises, so one glaring oddity outweighs several mild ones. This is a conditional
+form of the histogram-based outlier score (Goldstein and Dengel, 2012).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,11 +77,12 @@ def _bin_key(aspect: str) -> list[Column]:
 
 
 def learn_surprises(trips: DataFrame) -> Lookup:
-    """For each `aspect`, `context` and `bin`, by how many `bits` it is rarer than the commonest."""
+    """The surprise in `bits` of each `aspect`, `context` and `bin` that occurs."""
     keys = F.array(*(F.struct(*_bin_key(aspect)) for aspect in ASPECTS))
     counts = _with_bins(trips).select(F.inline(keys)).groupBy(*_BIN_KEY).count()
-    commonest = F.max("count").over(Window.partitionBy("aspect", "context"))
-    return Lookup(counts.select(*_BIN_KEY, F.log2(commonest / F.col("count")).alias("bits")))
+    context = Window.partitionBy("aspect", "context")
+    one_in = F.sum("count").over(context) / F.sum("count").over(context.orderBy("count"))
+    return Lookup(counts.select(*_BIN_KEY, F.log2(one_in).alias("bits")))
 
 
 def _with_scores(trips: DataFrame, surprises: Lookup) -> DataFrame:
@@ -92,7 +94,7 @@ def _with_scores(trips: DataFrame, surprises: Lookup) -> DataFrame:
     bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
     most = F.greatest(*bits.values())
     reason = F.coalesce(*(F.when(own == most, aspect) for aspect, own in bits.items()))
-    score = F.rint(100 * sum(bits.values())) / 100
+    score = F.rint(100 * F.sqrt(sum(own * own for own in bits.values()))) / 100
     return rows.select(*trips.columns, score.alias("score"), reason.alias("reason"))
 
 

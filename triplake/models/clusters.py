@@ -41,8 +41,9 @@ def cluster_pickups(trips: DataFrame, clusters: int = 20, tolerance_km: float =
     found = []
     while centres:
         found = _assign(pickups, centres)
-        splittable = sorted((row for row in found if row.is_spread), key=lambda row: -row.squared_km)
-        added = [tuple(row.farthest) for row in splittable[: clusters - len(found)]]
+        # Missing centres start at the far edge of the widest clusters.
+        widest = sorted((row for row in found if row.is_spread), key=lambda row: -row.squared_km)
+        added = [tuple(row.farthest) for row in widest[: clusters - len(found)]]
         settled = all(row.shift_km < tolerance_km for row in found)
         if settled and not added and len(found) == len(centres):
             break
@@ -65,7 +66,7 @@ def _centres_of_tiles(pickups: DataFrame, clusters: int, tolerance_km: float) ->
 
 
 def _assign(pickups: DataFrame, centres: list[Centre]) -> list[Row]:
-    """One pass that gives each pickup to its nearest centre; a row for each centre that gets any."""
+    """Give each pickup to its nearest centre, and return a row for each centre that gets any."""
     x, y = map(F.col, PICKUP)
     east, north = KM_PER_DEGREE
 

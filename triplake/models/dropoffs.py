@@ -37,7 +37,8 @@ def _likeliest(score: Column) -> Column:
 def train_dropoff_model(trips: DataFrame) -> DropoffModel:
     """Count where the city `trips` went. This is one pass, and the grid bounds its result."""
     destination = cell_number(*grid_cell(DROPOFF, 10)).alias("destination")
-    counts = materialize(_with_origin(trips).groupBy("area", "block", destination).agg(trip_count()))
+    routes = _with_origin(trips).groupBy("area", "block", destination)
+    counts = materialize(routes.agg(trip_count()))
 
     def trips_per(*columns: str) -> Column:
         return F.sum("trips").over(Window.partitionBy(*columns))

@@ -78,10 +78,12 @@ def cross_validate_curves(trips: DataFrame, max_degree: int = 3, folds: int = 5)
     rows = rows.withColumn("x", (F.col("km") - (centre or 0.0)) / (spread or 1.0))
     sums = _power_sums(rows, max_degree)
 
-    doubtful = [held_out for held_out in sums if variety[held_out] < _PLENTY_OF_VALUES]
-    exact = rows.agg(*(F.countDistinct(_training_km(n)) for n in doubtful)).first() if doubtful else ()
-    degrees = range(min([max_degree + 1, *exact])) if sums else ()
-    errors = _held_out_errors(rows, sums, degrees)
+    # A curve can be fitted only to more distinct distances than its degree.
+    curves = max_degree + 1 if sums else 0
+    if doubtful := [held_out for held_out in sums if variety[held_out] < _PLENTY_OF_VALUES]:
+        distinct = (F.countDistinct(_training_km(held_out)) for held_out in doubtful)
+        curves = min(curves, *rows.agg(*distinct).first())
+    errors = _held_out_errors(rows, sums, range(curves))
 
     best = min(errors, key=lambda degree: (round(errors[degree].rmse, 9), degree), default=None)
     table = [
@@ -102,7 +104,8 @@ def _power_sums(rows: DataFrame, max_degree: int) -> dict[int, np.ndarray]:
         powers.append(powers[-1] * F.col("x"))
     plain = F.array(*(F.sum(power) for power in powers))
     weighted = F.array(*(F.sum(power * F.col("fare_amount")) for power in powers))
-    return {fold: np.array(sums) for fold, *sums in rows.groupBy("fold").agg(plain, weighted).collect()}
+    folds = rows.groupBy("fold").agg(plain, weighted)
+    return {fold: np.array(sums) for fold, *sums in folds.collect()}
 
 
 def _fitted_curve(sums: np.ndarray, degree: int) -> Column:

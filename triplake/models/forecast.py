@@ -53,7 +53,7 @@ def fit_city_curve(totals: np.ndarray, horizon: int) -> tuple[np.ndarray, np.nda
 def forecast_demand(
     trips: DataFrame, history: DateRange = STANDARD_HISTORY, horizon: int = 28
 ) -> DataFrame:
-    """The `forecast` and `actual` pickups of each 0.1° cell on the `horizon` days after `history`."""
+    """Each 0.1° cell's `forecast` and `actual` pickups on the `horizon` days after `history`."""
     past = len(history.dates())
     everything = DateRange(history.start, history.end + timedelta(days=horizon))
     day = F.datediff(F.to_date("pickup_datetime"), F.lit(history.start)).alias("day")

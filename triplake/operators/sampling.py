@@ -48,7 +48,8 @@ def stratified_sample(
     def is_drawn(first: Column, last: Column, size: Column) -> Column:
         return first * exact.denominator < size * exact.numerator
 
-    tickets = number_copies(rows).withColumn("ticket", F.xxhash64(F.lit(seed), "copy", *rows.columns))
+    ticket = F.xxhash64(F.lit(seed), "copy", *rows.columns)
+    tickets = number_copies(rows).withColumn("ticket", ticket)
     band = F.shiftright("ticket", 64 - _TICKET_BAND_BITS)
     drawn = with_position(tickets, strata, band, ["ticket", *rows.columns], wanted=is_drawn)
     return drawn.select(*rows.columns, F.col("group_size").alias(size_column))

@@ -20,6 +20,14 @@ def passenger_stats() -> tuple[Column, Column, Column]:
     )
 
 
+def mean_parts() -> tuple[Column, Column]:
+    """`known_counts` and their sum, `passengers`. Unlike the mean they give, these add up."""
+    return (
+        F.count("passenger_count").alias("known_counts"),
+        F.sum(F.col("passenger_count").cast("double")).alias("passengers"),
+    )
+
+
 def dated(trips: DataFrame) -> DataFrame:
     """The trips that have a pickup time, with its `date`."""
     return with_pickup_date(drop_null_pickup(trips))

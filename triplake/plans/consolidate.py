@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringT
 
 from triplake.operators.filters import STANDARD_FILTER
 from triplake.operators.messages import trip_fields, valid_trips
-from triplake.operators.summaries import daily_summary, trip_count
+from triplake.operators.summaries import daily_summary, mean_parts, trip_count
 from triplake.schema import record
 from triplake.sources.lake import read_lake, require_outside_lake
 from triplake.sources.parquet import overwrite_table
@@ -22,7 +22,7 @@ RUNNING_SUMMARY = record(
     min_value=LongType(),
     trips=LongType(),
     known_counts=LongType(),
-    passengers=LongType(),
+    passengers=DoubleType(),
     deliveries=ArrayType(StringType()),
 )
 
@@ -41,12 +41,7 @@ def merge_into_summary(trips: DataFrame, summary: str, delivery: str) -> DataFra
     """
     table = KeyedTable(trips.sparkSession, summary, RUNNING_SUMMARY, ["date"])
     table.recover()
-    new = daily_summary(
-        trips,
-        trip_count(),
-        F.count("passenger_count").alias("known_counts"),
-        F.sum("passenger_count").alias("passengers"),
-    )
+    new = daily_summary(trips, trip_count(), *mean_parts())
     both = new.alias("new").join(table.read().alias("old"), "date", "left")
     applied = F.coalesce("old.deliveries", F.array())
 

@@ -16,7 +16,7 @@ from triplake.sources.tables import read_table
 
 
 def check_csv_files(lines: DataFrame) -> DataFrame:
-    """Per file of numbered `lines`: the lines of each kind, and data lines that will lose values."""
+    """Per file of numbered `lines`: its lines of each kind, and the data lines with faults."""
     kind = F.col("kind")
     is_data = kind == "data"
     has_gap = reduce(or_, map(F.isnull, TRIP_COLUMNS))

@@ -73,13 +73,14 @@ def group_double_records(trips: DataFrame, same_ride: SameRide = METER_ECHO) ->
     points = materialize(_points_with_company(trips, same_ride))
     cells = materialize(_describe_cells(points))
     pairs = materialize(_nearby_cells(cells, same_ride))
+    linked = same_ride.links("a.leader.point", "b.leader.point")
 
     shared_cells = cells.where("points > 1").selectExpr("cell", "leader.key AS leader")
     within = join_lookup(points, shared_cells, ["cell"]).select("key", "leader")
-    between = pairs.where("linked").select("a.leader.key", "b.leader.key")
+    between = pairs.where(linked).select("a.leader.key", "b.leader.key")
     groups = connected_components(within.union(between).where("key <> leader"))
 
-    undecided = Lookup(_in_different_groups(pairs.where("NOT linked"), groups))
+    undecided = Lookup(_in_different_groups(pairs.where(~linked), groups))
     if not undecided.is_empty:
         found = _test_all_points(undecided.table, points, same_ride)
         groups = connected_components(groups.union(found))
@@ -101,8 +102,7 @@ def _with_block(rows: DataFrame, low: str, high: str, side: int, same_ride: Same
         first = _block_sql(f"{low}.{axis}", reach, -0.5, side)
         last = _block_sql(f"{high}.{axis}", reach, 0.5, side)
         rows = rows.withColumn(f"block_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    indexes = [f"block_{axis}" for axis in _AXES]
-    return rows.withColumn("block", F.xxhash64(*indexes)).drop(*indexes)
+    return rows.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
 
 
 def _within_reach(low: str, high: str, cell: str, same_ride: SameRide) -> Column:
@@ -125,7 +125,7 @@ def _points_with_company(trips: DataFrame, same_ride: SameRide) -> DataFrame:
     crowded = listed.groupBy("block").count().where("count > 1").select("block")
     sides = same_ride.cell_sides()
     cell = (F.floor(F.col(f"point.{axis}") / sides[axis]).alias(axis) for axis in _AXES)
-    kept = join_lookup(listed, crowded, ["block"], "left_semi").drop("block").distinct()
+    kept = join_lookup(listed, crowded, ["block"], "left_semi").select("key", "point").distinct()
     return kept.withColumn("cell", F.struct(*cell))
 
 
@@ -140,23 +140,24 @@ def _describe_cells(points: DataFrame) -> DataFrame:
 
 
 def _nearby_cells(cells: DataFrame, same_ride: SameRide) -> DataFrame:
-    """The cells `a` and `b` that may be linked, and whether their representatives are `linked`.
+    """The cells `a` and `b` that are close enough to be linked.
 
     A block has room for only a fixed number of cells, however many records it holds.
     """
     listed = _with_block(cells, "low", "high", _PAIRING_BLOCK, same_ride)
-    left, right = (listed.select("block", F.struct(*cells.columns).alias(side)) for side in "ab")
-    # Two cells can share several blocks; they are paired in the one where their margins first meet.
-    meeting = ", ".join(
-        _block_sql(f"greatest(a.low.{axis}, b.low.{axis})", reach, -0.5, _PAIRING_BLOCK)
-        for axis, reach in same_ride.reach().items()
+    # Two cells can share several blocks. They are paired in the one where their margins first
+    # meet: along each axis, it is the first block of at least one of them.
+    overhang = " + ".join(
+        f"IF(block_{axis} > {_block_sql(f'low.{axis}', reach, -0.5, _PAIRING_BLOCK)}, {2**bit}, 0)"
+        for bit, (axis, reach) in enumerate(same_ride.reach().items())
     )
+    packed = listed.select("block", F.struct(*cells.columns), F.expr(overhang))
+    left, right = (packed.toDF("block", side, f"{side}_overhang") for side in "ab")
     return (
         left.join(right, "block")
+        .where("a_overhang & b_overhang = 0 AND a.cell < b.cell")
         .where(_within_reach("a.low", "a.high", "b", same_ride))
-        .where(f"a.cell < b.cell AND block = xxhash64({meeting})")
-        .select("a", "b", same_ride.links("a.leader.point", "b.leader.point").alias("linked"))
-        .where("linked OR a.low <> a.high OR b.low <> b.high")
+        .select("a", "b")
     )
 
 

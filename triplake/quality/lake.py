@@ -14,7 +14,8 @@ from triplake.operators.ordering import with_next_time
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup, with_pickup_date
 from triplake.schema import DAY_PARTS, STORED_COLUMNS, STORED_TRIP
-from triplake.sources.tables import read_table
+from triplake.sources.lake import read_lake_with_origin
+from triplake.sources.tables import read_table, table_path
 from triplake.workspace import materialize, scratch_folder
 
 PLAUSIBLE_PARTY = (1, 6)
@@ -186,7 +187,7 @@ def trip_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small files and misfiled trips of each lake folder."""
-    return audit_folders(read_table(spark, data_dir, "lake_trips"))
+    return audit_folders(read_lake_with_origin(spark, table_path(data_dir, "lake_trips")))
 
 
 def pickup_outages(spark: SparkSession, data_dir: str) -> DataFrame:

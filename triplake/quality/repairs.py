@@ -10,22 +10,23 @@ from triplake.operators.lookups import join_lookup
 from triplake.operators.ordering import exact_percentiles
 from triplake.sources.tables import read_table
 
+# Each slip, as the longitude and latitude that were meant by a stored point (x, y).
+_SLIPS = {
+    "swapped": ("{y}", "{x}"),
+    "longitude_sign": ("-{x}", "{y}"),
+    "longitude_decimal": ("{x} / 10", "{y}"),
+    "latitude_decimal": ("{x}", "{y} / 10"),
+}
+
 
 def _recovered(point: Point) -> Column:
     """A point outside the city as the struct (`x`, `y`, `fault`) if one slip explains it."""
-    x, y = point
-    readings = {
-        "swapped": Point(y, x),
-        "longitude_sign": Point(f"-{x}", y),
-        "longitude_decimal": Point(f"{x} / 10", y),
-        "latitude_decimal": Point(x, f"{y} / 10"),
-    }
-    cases = (
-        f"WHEN {CITY.contains_sql(reading)} THEN "
-        f"struct({reading.longitude} AS x, {reading.latitude} AS y, '{fault}' AS fault)"
-        for fault, reading in readings.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    readings = ", ".join(
+        f"struct({x} AS x, {y} AS y, '{fault}' AS fault)" for fault, (x, y) in _SLIPS.items()
+    ).format(x=point.longitude, y=point.latitude)
+    in_city = CITY.contains_sql(Point("x", "y").of("reading"))
+    first_fit = F.expr(f"get(filter(array({readings}), reading -> {in_city}), 0)")
+    return F.when(~CITY.contains(point), first_fit)
 
 
 def repair_coordinates(trips: DataFrame) -> DataFrame:
@@ -33,14 +34,16 @@ def repair_coordinates(trips: DataFrame) -> DataFrame:
 
     `pickup_fault` and `dropoff_fault` name what was undone, and are null where nothing was.
     """
-    for end, point in {"pickup": PICKUP, "dropoff": DROPOFF}.items():
+    ends = {"pickup": PICKUP, "dropoff": DROPOFF}
+    rows = trips.withColumns({f"_{end}": _recovered(point) for end, point in ends.items()})
+    for end, point in ends.items():
         repaired = {
-            point.longitude: F.coalesce("_recovered.x", point.longitude),
-            point.latitude: F.coalesce("_recovered.y", point.latitude),
-            f"{end}_fault": F.col("_recovered.fault"),
+            point.longitude: F.coalesce(f"_{end}.x", point.longitude),
+            point.latitude: F.coalesce(f"_{end}.y", point.latitude),
+            f"{end}_fault": F.col(f"_{end}.fault"),
         }
-        trips = trips.withColumn("_recovered", _recovered(point)).withColumns(repaired)
-    return trips.drop("_recovered")
+        rows = rows.withColumns(repaired).drop(f"_{end}")
+    return rows
 
 
 def estimate_missing_fares(trips: DataFrame, least_trips: int = 5) -> DataFrame:

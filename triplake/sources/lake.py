@@ -14,11 +14,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake.operators.columns import conform
 from triplake.operators.filters import DateRange
 from triplake.operators.trips import drop_null_pickup, to_lake_rows
-from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_COLUMNS, LAKE_ROW
+from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_ROW
 from triplake.sources import files
 from triplake.sources.parquet import require_apart
 from triplake.sources.partitioned import PartitionedTable
@@ -48,38 +49,42 @@ def append_to_lake(trips: DataFrame, root: str) -> None:
 
 def read_lake(spark: SparkSession, root: str, period: DateRange | None = None) -> DataFrame:
     """The lake rows at `root`: all of them, or those picked up on the dates of `period`."""
-    return read_lake_with_origin(spark, root, period).select(*LAKE_COLUMNS)
+    lake = reduce(DataFrame.union, _layouts(spark, root, LAKE_ROW, period))
+    return lake.where(period.covers_day_of("pickup_datetime")) if period else lake
 
 
-def read_lake_with_origin(
-    spark: SparkSession, root: str, period: DateRange | None = None
-) -> DataFrame:
-    """Like `read_lake`, with each row's `folder` (like `2014/9/20`), `file_name` and `row_index`.
+def read_lake_with_origin(spark: SparkSession, root: str) -> DataFrame:
+    """The lake rows with the `folder` (like `2014/9/20`), `file_name` and `row_index` of each.
 
     A flat copy of a lake may carry the folder and file of its rows in columns of those names.
     """
-    path = F.split("_metadata.file_path", "/")
+    levels = F.slice(F.split("_metadata.file_path", "/"), -4, 3)
     origin = {
-        "folder": F.regexp_replace(F.array_join(F.slice(path, -4, 3), "/"), "[a-z]+=", ""),
+        "folder": F.regexp_replace(F.array_join(levels, "/"), "[a-z]+=", ""),
         "file_name": F.col("_metadata.file_name"),
         "row_index": F.col("_metadata.row_index"),
     }
 
-    parts = []
+    def with_origin(rows: DataFrame) -> DataFrame:
+        carried = {name: F.coalesce(name, origin[name]) for name in origin if name in rows.columns}
+        return rows.withColumns(origin | carried)
+
+    return reduce(DataFrame.union, map(with_origin, _layouts(spark, root, FILED_LAKE_ROW)))
+
+
+def _layouts(
+    spark: SparkSession, root: str, flat_schema: StructType, period: DateRange | None = None
+) -> list[DataFrame]:
+    """One scan for each layout found at `root`. Only day partitions are pruned to the `period`."""
+    scans = []
     partitioned = day_lake(spark, root)
     if partitioned.has_partitions():
-        rows = partitioned.read().withColumns(origin)
-        parts.append(rows.where(partition_date().between(*period)) if period else rows)
+        rows = partitioned.read()
+        scans.append(rows.where(partition_date().between(*period)) if period else rows)
     if files.glob(spark, f"{root}/[0-9]*/[0-9]*"):
         # The types come from the files, as such a lake may hold its counts as DOUBLE.
-        rows = spark.read.parquet(f"{root}/{_BARE_NUMBER_DAYS}")
-        parts.append(conform(rows, LAKE_ROW).withColumns(origin))
-    if not parts:
-        carried = {name: F.coalesce(name, origin[name]) for name in ("folder", "file_name")}
-        parts.append(spark.read.schema(FILED_LAKE_ROW).parquet(root).withColumns(origin | carried))
-
-    lake = reduce(DataFrame.unionByName, parts)
-    return lake.where(period.covers_day_of("pickup_datetime")) if period else lake
+        scans.append(conform(spark.read.parquet(f"{root}/{_BARE_NUMBER_DAYS}"), LAKE_ROW))
+    return scans or [spark.read.schema(flat_schema).parquet(root)]
 
 
 def require_outside_lake(spark: SparkSession, root: str, target: str) -> None:

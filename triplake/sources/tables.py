@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake import schema
-from triplake.sources.lake import read_lake_with_origin
+from triplake.sources.lake import read_lake
 
 TABLES = {
     "trip_csv_lines": schema.CSV_LINE,
@@ -24,8 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of `data_dir`, with its declared schema. The lake may have any layout."""
+    """The table `name` of `data_dir`. The lake may have any layout, and reads as lake rows."""
     path = table_path(data_dir, name)
     if name == "lake_trips":
-        return read_lake_with_origin(spark, path).drop("row_index")
+        return read_lake(spark, path)
     return spark.read.schema(TABLES[name]).parquet(path)

@@ -23,7 +23,7 @@ _SHIFT_MICROS = micros_in(date(1970, 1, 3) - date.min)
 def with_event_time(
     stream: DataFrame, time: str, delay: timedelta | None, name: str = "event_time"
 ) -> DataFrame:
-    """Add `time` as an event-time column, with a watermark `delay` behind it unless that is None."""
+    """Add `time` as an event-time column, with a watermark `delay` behind it if one is given."""
     timed = stream.withColumn(name, F.timestamp_micros(epoch_micros(time) + _SHIFT_MICROS))
     if delay is None:
         return timed

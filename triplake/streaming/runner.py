@@ -1,8 +1,11 @@
 """Running a streaming query into a table, to the end of the backlog or until it is stopped."""
 
 import logging
+import signal
+import threading
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial
@@ -47,8 +50,8 @@ class Pace:
     """How a job takes its input.
 
     `batch_size` bounds a micro-batch, see `Topic.subscribe`. Without an `interval` the job works
-    off the backlog and stops. With one it looks for new messages at that interval until it is
-    interrupted, and then works off what is left.
+    off the backlog and stops. With one it looks for new messages at that interval until it gets
+    SIGINT or SIGTERM, and then works off what is left.
     """
 
     batch_size: int | None = None
@@ -86,28 +89,43 @@ def run_stream(
         # State is never coalesced, and the default of 200 partitions would swamp a few cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
 
-    def run(**trigger) -> None:
+    def run(stop: threading.Event, **trigger) -> None:
         with session_defaults(spark, settings):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
-            _follow(query, result)
+            _follow(query, result, stop)
         finally:
             query.stop()
 
     if pace.interval is not None:
-        try:
-            run(processingTime=f"{pace.interval.total_seconds()} seconds")
-        except KeyboardInterrupt:
-            log.info("Interrupted; working off the backlog before stopping")
-    run(availableNow=True)
+        with _stop_request() as stop:
+            run(stop, processingTime=f"{pace.interval.total_seconds()} seconds")
+        log.info("Working off the backlog before stopping")
+    run(threading.Event(), availableNow=True)
     log.info("Stream stopped after %d batches: %s", result.batches, dict(result.counts))
     return result
 
 
-def _follow(query: StreamingQuery, result: StreamResult) -> None:
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that SIGINT or SIGTERM sets within the block, instead of ending the process."""
+    stop = threading.Event()
+    may_handle_signals = threading.current_thread() is threading.main_thread()
+    signals = (signal.SIGINT, signal.SIGTERM) if may_handle_signals else ()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
+def _follow(query: StreamingQuery, result: StreamResult, stop: threading.Event) -> None:
     """Wait for the query to end. Spark keeps only recent progress, so it is read on the way."""
     last_batch, ended = -1, False
     while not ended:
+        if stop.is_set():
+            query.stop()
         ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
         for progress in query.recentProgress:
             if progress.batchId <= last_batch or not progress.numInputRows:

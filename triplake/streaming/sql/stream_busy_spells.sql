@@ -1,6 +1,6 @@
 WITH pickups AS (
-    SELECT floor(100 * pickup_longitude)::INT AS cell_x, floor(100 * pickup_latitude)::INT AS cell_y,
-        pickup_datetime, passenger_count
+    SELECT floor(100 * pickup_longitude)::INT AS cell_x,
+        floor(100 * pickup_latitude)::INT AS cell_y, pickup_datetime, passenger_count
     FROM ({{live_messages}})
     WHERE {{starts_in_city}}
 ), gaps AS (
