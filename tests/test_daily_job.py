@@ -3,15 +3,18 @@
 from datetime import date, timedelta
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import csv_line, delivered, values
+from tests.support import csv_line, data_files, delivered, values
 from triplake.cli import parse_command
 from triplake.functions.csv_text import HEADER
 from triplake.plans import daily
 from triplake.plans.publish import published_trips
 from triplake.sources.deliveries import read_export
 from triplake.sources.lake import read_lake
+from triplake.sources.tables import TABLES, table_path
 from triplake.sources.topics import FolderTopic
 from triplake.streaming.runner import Sink
 
@@ -105,10 +108,37 @@ def test_commands_that_look_after_a_lake(spark, work, run):
     assert values(read_lake(spark, f"{work}/lake"), "key") == ["a"]
 
 
-def test_a_query_is_shown_or_saved_but_not_over_its_input(spark, work, run, awkward_data, capsys):
+@pytest.mark.parametrize(
+    "line",
+    [
+        "consolidate-cells --lake {lake_trips} --summary @out",
+        "consolidate-zones --lake {lake_trips} --zones {service_zones} --summary @out",
+        "sample --lake {lake_trips} --share 0.5 --seed 3 --output @out",
+        "deduplicate --lake {lake_trips} --output @out",
+        "split-quality --lake {lake_trips} --output @out",
+        "repair-types --lake {lake_trips} --output @out",
+        "to-millis --lake {archive_trips} --time-column pickup_nanos --output @out",
+        "fan-out {stream} --filters {ingest_filters}",
+        "zone-hours {stream} --zones {service_zones}",
+        "surge-alerts {stream} --lake {lake_trips} --period 2014-01-01 2014-12-31",
+        "match-deliveries {stream} --records {trip_records}",
+        "train-fares --lake {lake_trips} --model @model; score-fares {stream} --model @model",
+        "upsert --topic log:{trip_messages} --lake @out",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_command_writes_its_table(work, run, awkward_data, line):
+    tables = {name: table_path(awkward_data, name) for name in TABLES}
+    stream = f"--topic log:{tables['trip_messages']} --checkpoint @progress --output @out"
+    for command in line.format(stream=stream, **tables).split(";"):
+        run(command)
+    assert sum(pq.read_metadata(work / "out" / name).num_rows for name in data_files(work / "out"))
+
+
+def test_a_query_is_shown_or_saved_but_replaces_nothing(spark, work, run, awkward_data, capsys):
     run(f"query tariff_fare_check --data {awkward_data}")
     assert "overcharged" in capsys.readouterr().out
     run(f"query trip_column_profile --data {awkward_data} --save-to @profile")
     assert spark.read.parquet(f"{work}/profile").count() == 8
-    with pytest.raises(ValueError, match="overwrite the input"):
-        run("query trip_column_profile --data @in --save-to @in")
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(f"query trip_column_profile --data {awkward_data} --save-to @in")

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import data_files, delivered, message, stored, table, values, write_parquet
 from triplake.plans.rewrites import describe_day_files
-from triplake.schema import MESSAGE
+from triplake.schema import LAKE_ROW, MESSAGE
 from triplake.sources.lake import append_to_lake, read_lake
 from triplake.sources.topics import LogTopic
 from triplake.streaming.ingest import ingest, quarantine
@@ -100,6 +100,13 @@ def test_a_strict_job_fails_on_an_invalid_message(spark, topic, lake, job):
         job(spark, topic, lake, strict=True)
 
 
+def test_an_old_lake_of_bare_number_folders_can_be_continued(spark, topic, lake):
+    write_parquet(f"{lake.path}/2014/3/8/old.parquet", [stored("old")], LAKE_ROW)
+    send(topic, 0, delivered("new"))
+    ingest(spark, topic, lake)
+    assert values(read_lake(spark, lake.path), "key") == ["new", "old"]
+
+
 def test_a_lake_has_one_kind_of_writer(spark, topic, lake, tmp_path):
     trips = table(spark, [stored()])
     send(topic, 0, delivered())

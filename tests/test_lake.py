@@ -137,6 +137,15 @@ def test_compaction_splits_a_day_of_equal_rows(spark, misfiled_lake, tmp_path):
     assert data_files(misfiled_lake) == before
 
 
+def test_compaction_sorts_a_file_by_area(spark, tmp_path):
+    longitudes = [-73.15, -73.95, -73.55, -73.95]
+    trips = [stored(pickup_longitude=longitude) for longitude in longitudes]
+    write_parquet(tmp_path / "old.parquet", trips, LAKE_ROW)
+    compact_lake(spark, *(str(tmp_path / name) for name in ("old.parquet", "new", "timeless")))
+    rows = read_lake(spark, str(tmp_path / "new")).collect()
+    assert [row.pickup_longitude for row in rows] == sorted(longitudes)
+
+
 def test_files_with_guessed_types_are_given_one_schema(spark, tmp_path):
     nanos = 1_394_305_467_000_999_999
     variants = {

@@ -10,6 +10,7 @@ from triplake.definitions import expand
 from triplake.operators.json_fields import list_fields
 from triplake.operators.messages import decode, validate
 from triplake.plans.steps import fill_missing, json_encode
+from triplake.quality.topic import count_fields
 from triplake.schema import TRIP_COLUMNS, record
 from triplake.streaming.ingest import stream_ingest_extra_fields
 
@@ -89,6 +90,11 @@ def test_json_types_follow_the_spelling(spark):
     assert values(fields, "payload", "json_type") == sorted(expected.items())
 
 
+def test_a_repeated_nested_name_does_not_hide_a_message(spark):
+    census = count_fields(messages_of(spark, '{"meter": {"ticks": 1, "ticks": 2}}'))
+    assert values(census, "field", "json_type", "messages") == [("meter", "object", 1)]
+
+
 def test_encoded_trips_are_what_any_json_reader_expects(spark, small_data):
     sent = [json.loads(row.payload) for row in json_encode(spark, small_data).collect()]
     assert sent == [row.asDict() for row in fill_missing(spark, small_data).collect()]

@@ -70,9 +70,10 @@ def test_seen_keys(spark, data_dir):
 
 def test_the_key_filter_takes_a_few_bytes_per_key(spark, tmp_path):
     keys = spark.range(200_000).selectExpr("id", "concat('2014-03-08 19:04:27.', id) AS key")
-    write_key_filter(keys.where("id % 2 = 0"), "key", str(tmp_path))
-    assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < 3 * 100_000
+    path = tmp_path / "filter"
+    write_key_filter(keys.where("id % 2 = 0"), "key", str(path))
+    assert 0 < sum(file.stat().st_size for file in path.glob("*.parquet")) < 3 * 100_000
 
-    passed = screen_keys(keys, "key", str(tmp_path), "maybe").where("maybe")
+    passed = screen_keys(keys, "key", str(path), "maybe").where("maybe")
     assert passed.where("id % 2 = 0").count() == 100_000
     assert passed.where("id % 2 = 1").count() < 300

@@ -1,5 +1,7 @@
 """The transports of the topic. The broker names are made up, and no broker is contacted."""
 
+from datetime import timedelta
+
 import pytest
 
 from tests.support import at, delivered, table, values
@@ -11,6 +13,8 @@ from triplake.sources.topics import FolderTopic, KafkaTopic, LogTopic, topic_at
 def test_addresses():
     assert topic_at("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
     assert topic_at("log:/recordings/trips") == LogTopic("/recordings/trips")
+    assert topic_at("log:s3a://bucket/trips?disorder=60").disorder == timedelta(minutes=1)
+    assert topic_at("kafka://a:9092/trips?disorder=none").disorder is None
     assert topic_at("kafka://a:9092,b:9092/trips?partitions=8&minPartitions=64") == KafkaTopic(
         "a:9092,b:9092", "trips", 8, {"minPartitions": "64"}
     )

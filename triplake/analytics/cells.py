@@ -21,8 +21,9 @@ from triplake.operators.filters import city_pickups, city_trips
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import dated, passenger_stats, trip_count
 from triplake.operators.trips import drop_null_pickup
+from triplake.sources.lake import read_lake, require_outside_lake
 from triplake.sources.parquet import overwrite_table
-from triplake.sources.tables import read_table
+from triplake.sources.tables import read_table, table_path
 from triplake.workspace import materialize, materialize_measured, scratch_folder
 
 # A cell itself and half of its eight neighbours; the other half reach it from their side.
@@ -38,6 +39,12 @@ def summarize_cells(trips: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_by_cell(spark: SparkSession, lake: str, summary: str) -> DataFrame:
+    """Recompute `summarize_cells` from the whole `lake`, replace `summary` and return it."""
+    require_outside_lake(spark, lake, summary)
+    return overwrite_table(summarize_cells(read_lake(spark, lake)), summary)
+
+
 def balance_cells(trips: DataFrame) -> DataFrame:
     """Drop-offs minus pickups per 0.01° city cell and UTC hour, and their sum through the day."""
     both_ends = [
@@ -114,8 +121,8 @@ def find_hot_spots(trips: DataFrame, one_in: int = 50_000) -> DataFrame:
 
 def cell_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily passenger summary by grid cell, as written."""
-    summary = summarize_cells(read_table(spark, data_dir, "lake_trips"))
-    return overwrite_table(summary, scratch_folder(spark, "cell-summary"))
+    lake = table_path(data_dir, "lake_trips")
+    return consolidate_by_cell(spark, lake, scratch_folder(spark, "cell-summary"))
 
 
 def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:

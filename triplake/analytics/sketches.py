@@ -13,7 +13,7 @@ from triplake.operators.key_filter import screen_keys, write_key_filter
 from triplake.operators.messages import trip_fields, valid_trips
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup
-from triplake.sources.parquet import overwrite_table
+from triplake.sources.parquet import write_new_table
 from triplake.sources.tables import read_table
 from triplake.workspace import scratch_folder
 
@@ -103,7 +103,7 @@ def screen_messages(messages: DataFrame, key_filter: str) -> DataFrame:
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct trips in the lake, answered from stored monthly sketches."""
     sketches = sketch_keys_by_month(read_table(spark, data_dir, "lake_trips"))
-    return estimate_distinct_trips(overwrite_table(sketches, scratch_folder(spark, "key-sketches")))
+    return estimate_distinct_trips(write_new_table(sketches, scratch_folder(spark, "key-sketches")))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from triplake.operators.lookups import join_lookup
 from triplake.operators.range_joins import join_boxes, join_periods
 from triplake.operators.summaries import dated, passenger_stats, trip_count
 from triplake.operators.zones import join_outlines, stands_of, with_nearest_stand, with_zone
+from triplake.sources.lake import read_lake, require_outside_lake
 from triplake.sources.parquet import overwrite_table
-from triplake.sources.tables import read_table
+from triplake.sources.tables import read_table, table_path
 from triplake.workspace import scratch_folder
 
 
@@ -30,6 +31,14 @@ def summarize_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return named.select("date", *labels, *days.drop("date", "zone_id").columns)
 
 
+def consolidate_by_zone(
+    spark: SparkSession, lake: str, zones: DataFrame, summary: str
+) -> DataFrame:
+    """Recompute `summarize_zones` from the whole `lake`, replace `summary` and return it."""
+    require_outside_lake(spark, lake, summary)
+    return overwrite_table(summarize_zones(read_lake(spark, lake), zones), summary)
+
+
 def count_in_outlines(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone the pickups inside its outline, and how many of those lie `outside_box`."""
     inside = join_outlines(trips.select(*PICKUP, "passenger_count"), PICKUP, zones)
@@ -111,8 +120,8 @@ def _lake_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def zone_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily passenger summary by service zone, as written."""
-    summary = summarize_zones(*_lake_and_zones(spark, data_dir))
-    return overwrite_table(summary, scratch_folder(spark, "zone-summary"))
+    lake, zones = table_path(data_dir, "lake_trips"), read_table(spark, data_dir, "service_zones")
+    return consolidate_by_zone(spark, lake, zones, scratch_folder(spark, "zone-summary"))
 
 
 def zone_outline_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,31 @@
 
 import argparse
 import dataclasses
-import inspect
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from triplake.analytics.cells import consolidate_by_cell
+from triplake.analytics.zones import consolidate_by_zone
 from triplake.catalog import QUERIES
 from triplake.functions.geo import Box
+from triplake.models.fare_model import train_and_test
 from triplake.operators.filters import DateRange, TripFilter
 from triplake.plans import extracts, maintenance, rewrites
 from triplake.plans.consolidate import consolidate
 from triplake.plans.daily import RETRY_DELAY, run_daily_job
 from triplake.plans.publish import publish_deliveries, replay_lake
 from triplake.quality.deliveries import check_csv_files
+from triplake.quality.lake import split_by_quality
+from triplake.schema import INGEST_FILTER, SERVICE_ZONE
 from triplake.sources.deliveries import read_delivered_trips, read_numbered_lines
-from triplake.sources.lake import require_outside_lake
-from triplake.sources.parquet import overwrite_table, require_apart
-from triplake.sources.tables import TABLES, table_path
+from triplake.sources.lake import read_lake, require_outside_lake
+from triplake.sources.parquet import require_apart, write_new_table
 from triplake.sources.topics import topic_at
-from triplake.streaming import demand, ingest, monitors, trip_state
+from triplake.streaming import delivery_match, demand, fanout, ingest, monitors, scoring, trip_state
 from triplake.streaming.runner import Pace, Sink
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -61,6 +64,10 @@ _ARGUMENTS = {
     "--cutoff": _required("first date that stays in the lake", type=date.fromisoformat),
     "--period": _required("first and last date", type=date.fromisoformat, nargs=2),
     "--box": _required("least and greatest longitude, then latitude", type=float, nargs=4),
+    "--zones": _required("Parquet table of the service zones"),
+    "--filters": _required("Parquet table of each subscriber's filter parameters"),
+    "--records": _required("folder in which the source records arrive as Parquet"),
+    "--model": _required("folder of the fare model"),
     "--data": _required("folder that holds each table as NAME.parquet"),
     "--start-date": {"type": date.fromisoformat, "help": "accept trips from 00:00 on this date"},
     "--end-date": {"type": date.fromisoformat, "help": "accept trips until 00:00 on this date"},
@@ -77,7 +84,7 @@ _ARGUMENTS = {
     "--trips": {"type": int, "default": extracts.WORKING_SET_TRIPS, "help": "how many to take"},
     "--share": {"type": float, "default": 0.01, "help": "part of each month to draw"},
     "--seed": {"type": int, "default": 0, "help": "the same seed draws the same trips"},
-    "--save-to": {"help": "Parquet table to replace with the result, instead of showing its start"},
+    "--save-to": {"help": "new Parquet table for the result, instead of showing its start"},
     "table": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME"},
 }
@@ -117,8 +124,13 @@ def _trip_filter(args: Namespace) -> TripFilter:
     return TripFilter(*(getattr(args, name) for name in _FILTER_FIELDS))
 
 
-def _query_list() -> str:
-    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
+def _stream_arguments(args: Namespace) -> dict:
+    sink, pace = Sink(args.output, args.checkpoint), Pace(args.batch_size, args.interval)
+    return {"topic": args.topic, "sink": sink, "pace": pace}
+
+
+def _listing(jobs: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
 
 
 @_command("publish", "--deliveries", "--topic")
@@ -154,11 +166,64 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("stream", "table", *_STREAM, "--output")
+@_command("consolidate-cells", "--lake", "--summary")
+def _consolidate_cells(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the daily summary for each grid cell."""
+    consolidate_by_cell(spark, args.lake, args.summary)
+
+
+@_command("consolidate-zones", "--lake", "--zones", "--summary")
+def _consolidate_zones(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the daily summary for each service zone."""
+    require_apart(spark, args.zones, args.summary)
+    zones = spark.read.schema(SERVICE_ZONE).parquet(args.zones)
+    consolidate_by_zone(spark, args.lake, zones, args.summary)
+
+
+@_command("stream", "table", *_STREAM, "--output", epilog=_listing(_STREAMS))
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep one of the other tables current from the topic."""
-    sink, pace = Sink(args.output, args.checkpoint), Pace(args.batch_size, args.interval)
-    _STREAMS[args.table](spark, args.topic, sink, pace=pace)
+    """Keep current one of the tables that need nothing but the topic."""
+    _STREAMS[args.table](spark, **_stream_arguments(args))
+
+
+@_command("fan-out", *_STREAM, "--filters", "--output")
+def _fan_out(spark: SparkSession, args: Namespace) -> None:
+    """Store for each subscriber the trips that its own filter accepts."""
+    filters = spark.read.schema(INGEST_FILTER).parquet(args.filters)
+    fanout.fan_out(spark, filters=filters, **_stream_arguments(args))
+
+
+@_command("zone-hours", *_STREAM, "--zones", "--output")
+def _zone_hours(spark: SparkSession, args: Namespace) -> None:
+    """Keep the trips and takings of each service zone and hour current."""
+    zones = spark.read.schema(SERVICE_ZONE).parquet(args.zones)
+    demand.track_zone_hours(spark, zones=zones, **_stream_arguments(args))
+
+
+@_command("surge-alerts", *_STREAM, "--lake", "--period", "--output")
+def _surge_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert where an hour is far busier than it was during a period in the lake."""
+    period = DateRange(*args.period)
+    baseline = demand.hourly_baseline(read_lake(spark, args.lake, period), period)
+    demand.alert_on_surges(spark, baseline=baseline, **_stream_arguments(args))
+
+
+@_command("match-deliveries", *_STREAM, "--records", "--output")
+def _match_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Confirm which source records reach the topic within a day."""
+    delivery_match.match_deliveries(spark, args.records, **_stream_arguments(args))
+
+
+@_command("train-fares", "--lake", "--model")
+def _train_fares(spark: SparkSession, args: Namespace) -> None:
+    """Save a new fare model, and report its error on held-out days."""
+    train_and_test(read_lake(spark, args.lake), args.model)
+
+
+@_command("score-fares", *_STREAM, "--model", "--output")
+def _score_fares(spark: SparkSession, args: Namespace) -> None:
+    """Store a predicted fare for every city trip in the topic."""
+    scoring.score_fares(spark, model_path=args.model, **_stream_arguments(args))
 
 
 @_command("replay", "--lake", "--topic")
@@ -170,8 +235,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 @_command("check-deliveries", "--deliveries", "--output")
 def _check_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Report for each CSV file how well it fits the trip schema."""
-    require_apart(spark, args.deliveries, args.output)
-    overwrite_table(check_csv_files(read_numbered_lines(spark, args.deliveries)), args.output)
+    write_new_table(check_csv_files(read_numbered_lines(spark, args.deliveries)), args.output)
 
 
 @_command("working-set", "--deliveries", "--output", "--trips")
@@ -193,7 +257,7 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
     """Copy out the stored trips that were picked up within both a period and a box."""
     require_outside_lake(spark, args.lake, args.output)
     trips = extracts.scan_lake(spark, args.lake, DateRange(*args.period), Box(*args.box))
-    overwrite_table(trips, args.output)
+    write_new_table(trips, args.output)
 
 
 @_command("export", "--lake", "--output")
@@ -214,6 +278,13 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     rewrites.deduplicate_lake(spark, args.lake, args.output)
 
 
+@_command("split-quality", "--lake", "--output")
+def _split_quality(spark: SparkSession, args: Namespace) -> None:
+    """Copy the lake into plausible trips and a quarantine that names the broken rules."""
+    require_outside_lake(spark, args.lake, args.output)
+    split_by_quality(read_lake(spark, args.lake), args.output)
+
+
 @_command("repair-types", "--lake", "--output")
 def _repair_types(spark: SparkSession, args: Namespace) -> None:
     """Copy a lake whose files disagree in their columns into a table with one schema."""
@@ -246,12 +317,11 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     maintenance.archive_expired(spark, args.lake, args.archive, args.cutoff)
 
 
-@_command("query", "name", "--data", "--save-to", epilog=_query_list())
+@_command("query", "name", "--data", "--save-to", epilog=_listing(QUERIES))
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made check, report, model or trial job over a data folder."""
-    if not args.save_to:
-        QUERIES[args.name](spark, args.data).show(truncate=40)
-        return
-    for table in TABLES:
-        require_outside_lake(spark, table_path(args.data, table), args.save_to)
-    overwrite_table(QUERIES[args.name](spark, args.data), args.save_to)
+    result = QUERIES[args.name](spark, args.data)
+    if args.save_to:
+        write_new_table(result, args.save_to)
+    else:
+        result.show(truncate=40)

@@ -78,7 +78,7 @@ def route_cells(per_degree: int) -> tuple[Column, ...]:
 
 def cell_number(x: ColumnOrName, y: ColumnOrName) -> Column:
     """A grid cell as one BIGINT that sorts by `x` and then by `y`."""
-    return as_column(x).cast("long") * 2**32 + as_column(y) + 2**31
+    return as_column(x).cast("long") * 2**32 + (as_column(y) + 2**31)
 
 
 def cell_of_number(number: ColumnOrName, prefix: str = "cell") -> tuple[Column, Column]:

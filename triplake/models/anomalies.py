@@ -2,9 +2,11 @@
 
 Each aspect of a trip is put in a bin, and the lake itself tells how often that bin occurs in its
 context: the fare for that distance, the distance from that area, and so on. If only one trip in
-2^n has a bin so rare, that aspect is a surprise of n bits. The score is the root of the summed
-squares of the surprises, so one glaring oddity outweighs several mild ones. This is a conditional
-form of the histogram-based outlier score (Goldstein and Dengel, 2012).
+2^n has a bin so rare, that aspect is a surprise of n bits. A fare, distance or party adds a bit for
+each doubling that separates it from the commonest.
+
+The score is the root of the summed squares of the surprises, so one glaring oddity outweighs
+several mild ones. It builds on the histogram-based outlier score (Goldstein and Dengel, 2012).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,20 +35,22 @@ ASPECTS = {
     "fare": "distance",
     "distance": "pickup",
     "pickup": None,
-    "dropoff": "pickup",
+    "dropoff": None,
     "month": None,
     "hour": None,
     "party": None,
 }
 
+_SIZES = ("fare", "distance", "party")
+_BINS_PER_DOUBLING = 3
 _UNKNOWN_BIN = -(2**62)
 _BIN_KEY = ("aspect", "context", "bin")
 
 
 def _size_bin(number: str) -> Column:
-    """Three bins per doubling, on either side of 0, up to a million."""
-    size = f"sign({number}) * least(ceil(3 * log2(1 + abs(double({number})))), 60)"
-    return F.when(is_finite(number), F.expr(size))
+    """Bins that widen with the size of a number, on either side of 0, up to a million."""
+    doublings = F.expr(f"least(log2(1 + abs(double({number}))), 20)")
+    return F.when(is_finite(number), F.sign(number) * F.ceil(_BINS_PER_DOUBLING * doublings))
 
 
 def _area_bin(point: Point) -> Column:
@@ -82,7 +86,10 @@ def learn_surprises(trips: DataFrame) -> Lookup:
     counts = _with_bins(trips).select(F.inline(keys)).groupBy(*_BIN_KEY).count()
     context = Window.partitionBy("aspect", "context")
     one_in = F.sum("count").over(context) / F.sum("count").over(context.orderBy("count"))
-    return Lookup(counts.select(*_BIN_KEY, F.log2(one_in).alias("bits")))
+    size = F.when(F.col("aspect").isin(*_SIZES) & (F.col("bin") != _UNKNOWN_BIN), F.col("bin"))
+    commonest = F.max_by(size, F.struct("count", "bin")).over(context)
+    bits = F.log2(one_in) + F.zeroifnull(F.abs(size - commonest) / _BINS_PER_DOUBLING)
+    return Lookup(counts.select(*_BIN_KEY, bits.alias("bits")))
 
 
 def _with_scores(trips: DataFrame, surprises: Lookup) -> DataFrame:

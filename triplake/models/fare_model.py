@@ -2,7 +2,7 @@
 
 The model follows the way a meter works: a base fare and a price per kilometre, each of which
 shifts with the tariff period, the local hour and the areas at both ends. That makes it a sparse
-linear regression, which is solved in one pass over the trips.
+linear regression, for which one aggregation of the trips is enough.
 """
 
 import logging
@@ -36,7 +36,7 @@ from triplake.models.holdout import split_by_day
 from triplake.operators.filters import PLAUSIBLE_FARE, priced_city_trips
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
-from triplake.workspace import materialize_measured, scratch_folder
+from triplake.workspace import materialize, materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,8 @@ _AREAS = (_EAST - _WEST + 1) * _AREA_ROWS
 _LEAST_QUARTER_SHARE = 0.05
 # Every shift is drawn towards zero as if by this many trips, which tames rare conditions.
 _PRIOR_TRIPS = 3
+# Keeps trips that all have the same length from causing a division by zero.
+_LEAST_SPREAD_KM = 1e-6
 
 
 class HeldOutTest(NamedTuple):
@@ -79,24 +81,49 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 
 def train_fare_model(trips: DataFrame, path: str) -> PipelineModel:
-    """Fit the model to the plausible city `trips`, save it at `path` and return it.
+    """Fit the model to the plausible city `trips`, save it at the new `path` and return it.
 
     Trips after the last quarter of the training data are priced like that quarter.
     """
-    rows = _with_features(drop_null_pickup(priced_city_trips(trips)))
-    if quarters := dict(rows.groupBy("quarter").count().collect()):
+    rows = materialize(_condense(drop_null_pickup(priced_city_trips(trips))))
+    if quarters := dict(rows.groupBy("quarter").sum("weight").collect()):
         stages = _meter_stages(quarters)
     else:
         log.warning("There are no trips to learn from; the model predicts the lowest fare for all")
         stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
-    # The scatter of fares grows with distance, so long trips are given less weight.
-    model = Pipeline(stages=stages).fit(rows.withColumn("weight", 5 / (5 + F.col("km"))))
-    model.write().overwrite().save(path)
+    model = Pipeline(stages=stages).fit(rows)
+    model.save(path)
     return model
 
 
-def _meter_stages(quarters: Mapping[int, int]) -> list[Estimator | Transformer]:
-    """The encoding and the regression, given the number of training trips in each quarter."""
+def _condense(trips: DataFrame) -> DataFrame:
+    """Two weighted rows in place of all trips of the same quarter, hour and areas.
+
+    They lie one standard deviation of distance on either side of the mean, on the trips' own line
+    of best fit. Least squares cannot tell them from the trips.
+    """
+    # The scatter of fares grows with distance, so long trips are given less weight.
+    rows = _with_features(trips).withColumn("weight", 5 / (5 + F.col("km")))
+
+    def mean(value: str) -> Column:
+        return F.expr(f"sum(weight * {value}) / sum(weight)")
+
+    km, fare = mean("km"), mean("fare_amount")
+    spread = F.sqrt(F.greatest(mean("km * km") - km * km, F.lit(_LEAST_SPREAD_KM**2)))
+    groups = rows.groupBy("quarter", "hour", "pickup_area", "dropoff_area").agg(
+        (F.sum("weight") / 2).alias("weight"),
+        km.alias("km"),
+        fare.alias("fare_amount"),
+        spread.alias("spread"),
+        ((mean("km * fare_amount") - km * fare) / spread).alias("rise"),
+    )
+    return groups.withColumn("side", F.explode(F.lit([-1, 1]))).withColumns(
+        {"km": F.expr("km + side * spread"), "fare_amount": F.expr("fare_amount + side * rise")}
+    )
+
+
+def _meter_stages(quarters: Mapping[int, float]) -> list[Estimator | Transformer]:
+    """The encoding and the regression, given the weight of the training trips in each quarter."""
     least = _LEAST_QUARTER_SHARE * max(quarters.values())
     first, *later = sorted(quarter for quarter, count in quarters.items() if count >= least)
 

@@ -25,6 +25,9 @@ from triplake.functions.json_text import (
 from triplake.functions.values import EXACT_DOUBLE_LIMIT, name_sql
 from triplake.operators.columns import with_column_once
 
+# Without this setting, `with_entries` refuses a payload with a repeated name in a nested object.
+NESTED_REPEATS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # How fields of each wanted type are parsed; any other type goes through VARIANT.
 _QUICK = {StringType(): StringType(), DoubleType(): DoubleType(), LongType(): DoubleType()}
 _LENIENT = {StringType(): StringType()}
@@ -75,10 +78,10 @@ def with_fields(messages: DataFrame, schema: StructType, name: str) -> DataFrame
     return with_column_once(parsed, name, fields).drop("_quick", "_lenient")
 
 
-def with_entries(messages: DataFrame, name: str) -> DataFrame:
-    """Add all top-level `(key, value)` entries of each `payload`; null if it is no object."""
+def with_entries(messages: DataFrame, name: str, text: str = "payload") -> DataFrame:
+    """Add all top-level `(key, value)` entries of the column `text`; null if it is no object."""
     any_object = MapType(StringType(), VariantType())
-    parsed = messages.withColumn(name, parse_in_envelope("payload", any_object))
+    parsed = messages.withColumn(name, parse_in_envelope(text, any_object))
     entries = f"IF({is_intact_sql(name)}, {last_entries_sql(content_sql(name))}, NULL)"
     return with_column_once(parsed, name, F.expr(entries))
 

@@ -31,11 +31,11 @@ def _bit(word: str) -> Column:
 
 
 def write_key_filter(rows: DataFrame, key: str, path: str) -> None:
-    """Store a filter of the values in the column `key`, at about two bytes for each."""
+    """Store a new filter of the values in the column `key`, at about two bytes for each."""
     (estimate,) = rows.agg(F.approx_count_distinct(key)).first()
     blocks = math.ceil((estimate + 1) / _KEYS_PER_BLOCK)
     words = (F.bit_or(_bit(word)).alias(word) for word in _WORDS)
-    _hashed(rows, key, blocks).groupBy("block").agg(*words).write.mode("overwrite").parquet(path)
+    _hashed(rows, key, blocks).groupBy("block").agg(*words).write.parquet(path)
     files.write_note(rows.sparkSession, f"{path}/_filter.json", {"blocks": blocks})
 
 

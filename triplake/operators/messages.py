@@ -69,12 +69,14 @@ def with_unknown_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the top-level fields of `payload` that are not in `schema`.
 
     `other_names` joins their sorted names with commas, and `other_fields` holds them as a JSON
-    object.
+    object. Only payloads that have such fields are taken apart.
     """
+    names = F.sort_array(F.array_except(F.json_object_keys("payload"), F.lit(schema.names)))
+    named = messages.withColumn("_names", names)
+    screened = named.withColumn("_text", F.when(F.size("_names") > 0, F.col("payload")))
     unknown = F.filter("_entries", lambda entry: ~entry["key"].isin(schema.names))
-    sifted = with_entries(messages, "_entries").withColumn("_unknown", unknown)
-    return sifted.select(
+    return with_entries(screened, "_entries", "_text").select(
         *messages.columns,
-        F.array_join(F.sort_array("_unknown.key"), ",").alias("other_names"),
-        F.to_json(F.map_from_entries("_unknown")).alias("other_fields"),
+        F.array_join("_names", ",").alias("other_names"),
+        F.coalesce(F.to_json(F.map_from_entries(unknown)), F.lit("{}")).alias("other_fields"),
     )

@@ -19,8 +19,9 @@ from triplake.operators.lookups import join_lookup
 from triplake.workspace import materialize
 
 _BANDS_PER_DOUBLING = 256
-# A band holds at most two million serial numbers, and a group of bands as many bands.
-_SERIAL_BAND_BITS = 21
+# The low bits of a serial number place it in its band, and the next ones that band in its group.
+_SERIAL_BAND_BITS = 16
+_SERIAL_GROUP_BITS = 20
 
 
 def magnitude_band(positive: ColumnOrName) -> Column:
@@ -123,7 +124,7 @@ def with_running_max(rows: DataFrame, serial: str, value: str, name: str) -> Dat
     bands = materialize(
         rows.groupBy(F.shiftright(serial, _SERIAL_BAND_BITS).alias("_band"))
         .agg(F.max(value).alias("_top"))
-        .withColumn("_group", F.shiftright("_band", _SERIAL_BAND_BITS))
+        .withColumn("_group", F.shiftright("_band", _SERIAL_GROUP_BITS))
     )
 
     def top_before(window: WindowSpec) -> Column:

@@ -19,7 +19,7 @@ from triplake.operators.trips import (
 from triplake.schema import STORED_COLUMNS, TRIP_COLUMNS
 from triplake.sources.deliveries import read_export, write_export
 from triplake.sources.lake import read_lake, require_outside_lake
-from triplake.sources.parquet import overwrite_table
+from triplake.sources.parquet import write_new_table
 from triplake.sources.tables import read_table, table_path
 from triplake.workspace import scratch_folder
 
@@ -59,7 +59,7 @@ def draw_working_set(
         month_start("pickup_datetime").alias("month_start"), *STORED_COLUMNS
     )
     drawn = stratified_sample(trips, ["month_start"], share, seed, size_column="month_trips")
-    return overwrite_table(drawn.select("month_start", "month_trips", *STORED_COLUMNS), target)
+    return write_new_table(drawn.select("month_start", "month_trips", *STORED_COLUMNS), target)
 
 
 def lake_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:

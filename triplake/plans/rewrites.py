@@ -21,7 +21,7 @@ from triplake.sources.lake import (
     read_lake_with_origin,
     require_outside_lake,
 )
-from triplake.sources.parquet import empty_table, overwrite_table, require_apart
+from triplake.sources.parquet import empty_table, write_new_table
 from triplake.sources.tables import table_path
 from triplake.workspace import materialize, materialize_measured, scratch_folder
 
@@ -112,7 +112,7 @@ def merge_copies(trips: DataFrame) -> DataFrame:
 def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
     """Write and return the trips of `lake` without the copies that repeated publishing left."""
     require_outside_lake(spark, lake, target)
-    return overwrite_table(merge_copies(read_lake(spark, lake)), target)
+    return write_new_table(merge_copies(read_lake(spark, lake)), target)
 
 
 def convert_nanosecond_file(
@@ -123,10 +123,9 @@ def convert_nanosecond_file(
     `time_column` may be a plain BIGINT or a Parquet nanosecond timestamp, which Spark can only
     read as one.
     """
-    require_apart(spark, source, target)
     trips = spark.read.schema(nanosecond_trip(time_column)).parquet(source)
     converted = trips.withColumn("pickup_datetime", nanos_to_millis(time_column))
-    return overwrite_table(converted.select(*STORED_COLUMNS), target)
+    return write_new_table(converted.select(*STORED_COLUMNS), target)
 
 
 def repair_mixed_types(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -135,11 +134,10 @@ def repair_mixed_types(spark: SparkSession, source: str, target: str) -> DataFra
     Spark cannot read a column that is BIGINT in one file and DOUBLE in the next. So the files are
     grouped by the types in their footers, and each group is read as it is and then converted.
     """
-    require_apart(spark, source, target)
-    require_apart(spark, target, source)
+    require_outside_lake(spark, source, target)
     groups = read_by_file_schema(spark, source, STORED_COLUMNS)
     parts = (conform(group, STORED_TRIP) for group in groups)
-    return overwrite_table(reduce(DataFrame.union, parts, empty_table(spark, STORED_TRIP)), target)
+    return write_new_table(reduce(DataFrame.union, parts, empty_table(spark, STORED_TRIP)), target)
 
 
 def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:

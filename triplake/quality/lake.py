@@ -80,13 +80,12 @@ def broken_rules() -> Column:
 def split_by_quality(trips: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the plausible `trips`, and the others with the rules they have `broken`.
 
-    Both tables come out of one pass, as `verdict=clean` and `verdict=quarantine` under `target`.
+    Both come out of one pass, as `verdict=clean` and `verdict=quarantine` in a new folder `target`.
     """
     verdict = F.when(F.col("broken") == "", "clean").otherwise("quarantine")
     checked = trips.select(*STORED_COLUMNS, broken_rules().alias("broken"))
     checked = checked.withColumn("verdict", verdict)
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(target)
+    checked.write.partitionBy("verdict").parquet(target)
 
     stored = trips.sparkSession.read.schema(checked.schema).parquet(target)
     clean = stored.where(F.col("verdict") == "clean").select(*STORED_COLUMNS)

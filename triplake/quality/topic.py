@@ -7,20 +7,23 @@ from triplake.functions.geo import CITY, PICKUP, Box
 from triplake.functions.times import month_start, seconds_between
 from triplake.functions.values import is_real_key
 from triplake.operators.filters import STANDARD_PERIOD, DateRange
-from triplake.operators.json_fields import list_fields
+from triplake.operators.json_fields import NESTED_REPEATS, list_fields
 from triplake.operators.messages import trip_fields, valid_trips
 from triplake.operators.ordering import with_running_max
 from triplake.operators.summaries import trip_count
 from triplake.schema import STORED_COLUMNS
 from triplake.sources.tables import read_table
+from triplake.workspace import materialize, session_defaults
 
 
 def count_fields(messages: DataFrame) -> DataFrame:
     """How many messages of each month have each top-level field with each JSON type."""
     fields = list_fields(messages.withColumn("month_start", month_start("sent_at")))
-    return fields.groupBy("month_start", "field", "json_type").agg(
+    counts = fields.groupBy("month_start", "field", "json_type").agg(
         F.count("*").alias("messages"), F.min("topic_offset").alias("first_offset")
     )
+    with session_defaults(messages.sparkSession, NESTED_REPEATS):
+        return materialize(counts)
 
 
 def reconcile(messages: DataFrame, lake: DataFrame) -> DataFrame:

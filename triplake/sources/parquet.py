@@ -30,6 +30,12 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def write_new_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to `path`, where nothing may be yet, and return the table as stored."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored. A failed write raises."""
     rows.write.mode("overwrite").parquet(path)

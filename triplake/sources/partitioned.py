@@ -181,11 +181,10 @@ class KeyedTable:
         """
         self.recover()
         changes = changes.withColumn("month", month_start(self.keys[0]))
-        if not self._table.has_partitions():
-            self._table.append(changes)
-            return
         with staged(changes) as path:
             changes = self._table.spark.read.schema(changes.schema).parquet(path)
-            if months := self._table.partitions_of(changes):
+            if not self._table.has_partitions():
+                self._table.append(changes)
+            elif months := self._table.partitions_of(changes):
                 kept = self._table.read(months).join(changes, self.keys, "left_anti")
                 self._table.replace(kept.unionByName(changes))

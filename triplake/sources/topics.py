@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import ClassVar
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -152,16 +152,19 @@ class LogTopic(Topic):
 def topic_at(address: str) -> Topic:
     """The topic at `kafka://SERVERS/NAME`, at `log:PATH`, or in the folder at any other address.
 
-    A Kafka address may end in `?partitions=8&OPTION=VALUE`, with options for the connector.
+    The first two may end in `?disorder=SECONDS` or `?disorder=none`. A Kafka address may also
+    give its `partitions`, and any other parameter goes to the connector.
     """
-    if address.startswith("kafka://"):
-        parts = urlsplit(address)
-        options = dict(parse_qsl(parts.query))
-        partitions = int(options.pop("partitions", 1))
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), partitions, options)
-    if address.startswith("log:"):
-        return LogTopic(address.removeprefix("log:"))
-    return FolderTopic(address)
+    if not address.startswith(("kafka://", "log:")):
+        return FolderTopic(address)
+    place, _, query = address.partition("?")
+    options, order = dict(parse_qsl(query)), {}
+    if seconds := options.pop("disorder", None):
+        order["disorder"] = None if seconds == "none" else timedelta(seconds=float(seconds))
+    if place.startswith("log:"):
+        return LogTopic(place.removeprefix("log:"), **order)
+    servers, _, name = place.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name, int(options.pop("partitions", 1)), options, **order)
 
 
 def recorded_topic(data_dir: str) -> LogTopic:

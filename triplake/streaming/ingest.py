@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from triplake.functions.geo import CITY
 from triplake.operators.filters import STANDARD_FILTER, TripFilter
+from triplake.operators.json_fields import NESTED_REPEATS
 from triplake.operators.messages import (
     fail_on_invalid,
     is_valid,
@@ -66,7 +67,7 @@ def ingest_with_unknown_fields(
     """Store every valid message with the fields of `schema` typed, and all others as JSON."""
     trips = with_unknown_fields(trip_stream(spark, topic, pace, schema), schema)
     rows = trips.select("topic_offset", *schema.names, "other_names", "other_fields")
-    return append_stream(rows, sink, pace)
+    return append_stream(rows, sink, pace, settings=NESTED_REPEATS)
 
 
 def quarantine(
