@@ -31,9 +31,9 @@ _ODD_KEYS = [None, "", "0", " k1", "K1", 'a,"b"', "ключ", "k1 "]
 _ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -0.0, -739.5, 73.95, 407.5]
 
 
-def awkward_tables():
-    """The rows of every table, the same each time."""
-    random = Random(7)
+def awkward_tables(seed=7):
+    """The rows of every table, the same for the same `seed`."""
+    random = Random(seed)
     history, recent = _trips(random, 700), _trips(random, 400)
     sent = recent + history[:120]
     return {

@@ -66,6 +66,13 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert draw(rows, seed=2)[0] != drawn
 
 
+def test_a_shortlist_that_is_too_short_changes_nothing(spark, monkeypatch):
+    rows = measurements(spark, {name: map(float, range(200)) for name in "abcdefgh"})
+    expected = values(stratified_sample(rows, ["name"], 0.1, 0, "size"), "name", "value")
+    monkeypatch.setattr("triplake.operators.sampling.SHORTLIST_MARGIN", 0.0)
+    assert values(stratified_sample(rows, ["name"], 0.1, 0, "size"), "name", "value") == expected
+
+
 def test_a_flood_of_equal_rows_gets_its_fair_share(spark):
     rows = measurements(spark, {"a": [-1.0] * 25_000 + [*map(float, range(50_000))]})
     drawn = Counter(values(stratified_sample(rows, ["name"], 0.04, 0, "size"), "value"))

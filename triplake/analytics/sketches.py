@@ -1,14 +1,13 @@
 """Estimates from small summaries, where the exact answer would shuffle the whole lake."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import CELL, PICKUP, grid_cell
 from triplake.functions.times import month_start, period_name
 from triplake.functions.values import is_finite, is_positive, is_real_key, total
 from triplake.operators.filters import city_pickups
+from triplake.operators.frequent import frequent_values
 from triplake.operators.key_filter import screen_keys, write_key_filter
 from triplake.operators.messages import trip_fields, valid_trips
 from triplake.operators.summaries import trip_count
@@ -23,10 +22,6 @@ FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _REGISTER_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
-# A sketch of k items overlooks none that has more than 7 / k of the rows.
-_TRACKED_PER_SHARE = 28
-# Sketches are merged in this many groups first, so no task has to take one from every scan task.
-_MERGE_GROUPS = 256
 
 
 def sketch_keys_by_month(trips: DataFrame) -> DataFrame:
@@ -70,28 +65,14 @@ def estimate_fare_quantiles(trips: DataFrame) -> DataFrame:
 def find_frequent_points(trips: DataFrame, share: float = 0.002) -> DataFrame:
     """The exact pickup points that hold at least `share` of the trips, in one pass.
 
-    A frequent-items sketch counts them to within a quarter of that share, so points down to half
-    of it may be listed too.
+    The counts are estimates, and points down to half of that share may be listed too.
     """
-    tracked = F.lit(math.ceil(_TRACKED_PER_SHARE / share))
+    located = trips.where(is_finite(PICKUP.longitude) & is_finite(PICKUP.latitude))
     # Adding 0.0 turns -0.0 into 0.0. The text of a double reads back as the same double.
     point = F.concat_ws(",", *((F.col(name) + 0.0).cast("string") for name in PICKUP))
-    groups = (
-        trips.where(is_finite(PICKUP.longitude) & is_finite(PICKUP.latitude))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(trip_count(), F.call_function("approx_top_k", point, tracked, tracked).alias("top"))
-        .withColumn("all_trips", F.sum("trips").over(Window.partitionBy()))
-    )
     coordinates = (F.split("item", ",")[index].cast("double") for index in (0, 1))
-    return (
-        groups.select("all_trips", F.inline("top"))
-        .groupBy("all_trips", "item")
-        .agg(F.sum("count").alias("approx_trips"))
-        .where(F.col("approx_trips") >= 0.75 * share * F.col("all_trips"))
-        .select(*coordinates, "approx_trips")
-        .toDF(*PICKUP, "approx_trips")
-    )
+    found = frequent_values(located, point, share)
+    return found.select(*coordinates, "count").toDF(*PICKUP, "approx_trips")
 
 
 def screen_messages(messages: DataFrame, key_filter: str) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.frequent import frequent_values
+
 SALTS = 32
 
-# A key is hot if it has at least one row in this many, which also bounds the number of hot keys.
-_HOT_ONE_IN = 100
+# A key is hot if it has about this share of the rows, which also bounds the number of hot keys.
+_HOT_SHARE = 0.005
 
 
 def own_salt(rows: DataFrame) -> Column:
@@ -23,9 +25,8 @@ def every_salt(condition: Column) -> Column:
 
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of those values of the columns `on` that are worth splitting."""
-    commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_HOT_ONE_IN))
-    row_count, counts = rows.agg(F.count("*"), commonest).first()
-    return sorted(key for key, count in counts if count >= max(row_count / _HOT_ONE_IN, SALTS))
+    frequent = frequent_values(rows, F.xxhash64(*on), _HOT_SHARE).where(F.col("count") >= SALTS)
+    return sorted(key for key, _ in frequent.collect())
 
 
 def salted_join(

@@ -1,16 +1,22 @@
 """Repeatable samples of an exact size."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.values import total
+from triplake.operators.lookups import Lookup
 from triplake.operators.ordering import with_position
-from triplake.workspace import materialize
+from triplake.workspace import materialize, materialize_measured, observe
 
 _COPIES_PER_CHUNK = 10_000
-_TICKET_BAND_BITS = 12
+_TICKET_BAND_BITS = 16
+
+# The shortlist is expected to exceed a stratum's quota by this many standard deviations.
+SHORTLIST_MARGIN = 6.0
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
@@ -19,7 +25,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
     Equal rows are counted and then written out again. A large set of them is written out in
     chunks by many tasks.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     copies, first = F.col("copies"), F.col("first")
     chunk_starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
     small = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("first", F.lit(0))
@@ -39,17 +45,30 @@ def stratified_sample(
 
     Every row draws a ticket by hashing the seed and its content, and the lowest tickets win. So
     the same rows and seed always give the same sample. Equal rows draw separately.
+
+    Only a shortlist of low tickets is stored and sorted. Should that ever be too short, the draw
+    is repeated with all tickets.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
     # In binary floating point 7% of 100 would be a little over 7, and one row too many be drawn.
-    exact = Fraction(share).limit_denominator(1_000_000)
-
-    def is_drawn(first: Column, last: Column, size: Column) -> Column:
-        return first * exact.denominator < size * exact.numerator
-
+    drawn_in, every = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
+    quotas = rows.groupBy(*strata).agg(
+        F.count("*").alias(size_column),
+        F.expr(f"greatest((count(*) * {drawn_in} + {every - 1}) div {every}, 1) AS quota"),
+    )
+    quotas, wanted = observe(quotas, rows=total("quota"))
     ticket = F.xxhash64(F.lit(seed), "copy", *rows.columns)
-    tickets = number_copies(rows).withColumn("ticket", ticket)
+    tickets = Lookup(quotas).join_to(number_copies(rows), strata).withColumn("ticket", ticket)
+
+    quota = F.col("quota")
+    expected_position = (F.col("ticket") / 2.0**64 + 0.5) * F.col(size_column)
     band = F.shiftright("ticket", 64 - _TICKET_BAND_BITS)
-    drawn = with_position(tickets, strata, band, ["ticket", *rows.columns], wanted=is_drawn)
-    return drawn.select(*rows.columns, F.col("group_size").alias(size_column))
+    for margin in (SHORTLIST_MARGIN, math.inf):
+        shortlist = tickets.where(expected_position <= quota + margin * (F.sqrt(quota) + margin))
+        placed = with_position(materialize(shortlist), strata, band, ["ticket", *rows.columns])
+        winners = placed.where(F.col("position") < quota).select(*rows.columns, size_column)
+        sample, drawn = materialize_measured(winners, rows=F.count("*"))
+        if drawn == wanted.get:
+            break
+    return sample

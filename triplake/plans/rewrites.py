@@ -23,7 +23,7 @@ from triplake.sources.lake import (
 )
 from triplake.sources.parquet import empty_table, write_new_table
 from triplake.sources.tables import table_path
-from triplake.workspace import materialize, materialize_measured, scratch_folder
+from triplake.workspace import materialize, materialize_measured, scratch_folder, staged
 
 # The files of a large day fill a little unevenly, so they are planned with room to spare.
 _PLANNED_FILL = 0.9
@@ -93,26 +93,23 @@ def _require_same_counts(before: DataFrame, after: DataFrame) -> None:
         raise RuntimeError(f"The row count of {wrong.date} changed by {wrong.surplus:+d}")
 
 
-def merge_copies(trips: DataFrame) -> DataFrame:
-    """One row per set of copies, with its size in `copies`.
+def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
+    """Write and return one row per set of copies in `lake`, with its size in `copies`.
 
     Copies have a real key and agree in all trip columns. Rows without a real key are never
-    merged. `conflict` marks the rows of a key that is left with more than one version.
+    merged. `conflict` marks the rows of a key that is left with more than one version. A window
+    would bring all versions of a key into one task, so such keys are counted and joined back.
     """
-    trips = trips.select(*STORED_COLUMNS)
-    versions = materialize(
-        trips.where(is_real_key()).groupBy(*STORED_COLUMNS).agg(F.count("*").alias("copies"))
-    )
-    disputed = versions.groupBy("key").agg((F.count("*") > 1).alias("conflict")).where("conflict")
-    merged = join_lookup(versions, disputed, ["key"], "left").na.fill({"conflict": False})
-    single = {"copies": F.lit(1), "conflict": F.lit(False)}
-    return merged.unionByName(trips.where(~is_real_key()).withColumns(single))
-
-
-def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
-    """Write and return the trips of `lake` without the copies that repeated publishing left."""
     require_outside_lake(spark, lake, target)
-    return write_new_table(merge_copies(read_lake(spark, lake)), target)
+    trips = read_lake(spark, lake).select(*STORED_COLUMNS)
+    keyless = trips.where(~is_real_key()).withColumn("copies", F.lit(1))
+    counted = trips.where(is_real_key()).groupBy(*STORED_COLUMNS).agg(F.count("*").alias("copies"))
+    with staged(counted) as path:
+        versions = spark.read.schema(counted.schema).parquet(path)
+        keys = versions.groupBy("key").agg((F.count("*") > 1).alias("conflict"))
+        merged = join_lookup(versions, keys.where("conflict"), ["key"], "left")
+        rows = merged.unionByName(keyless, allowMissingColumns=True)
+        return write_new_table(rows.na.fill({"conflict": False}), target)
 
 
 def convert_nanosecond_file(
