@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -56,7 +57,7 @@ def small_data():
 
 @pytest.fixture(scope="session")
 def medium_data():
-    """About 15,000 stored trips, enough to judge an estimate or a model."""
+    """About 15,000 stored trips, enough to test an estimate or a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

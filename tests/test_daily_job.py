@@ -1,5 +1,6 @@
 """The daily job and the command line, from CSV files onwards."""
 
+import shlex
 from datetime import date, timedelta
 from unittest.mock import Mock
 
@@ -70,7 +71,7 @@ def run(spark, work):
     """A function that runs a command line in which `@` stands for the working folder."""
 
     def run_line(line):
-        parse_command([word.replace("@", f"{work}/") for word in line.split()])(spark)
+        parse_command([word.replace("@", f"{work}/") for word in shlex.split(line)])(spark)
 
     return run_line
 
@@ -118,6 +119,7 @@ def test_commands_that_look_after_a_lake(spark, work, run):
         "split-quality --lake {lake_trips} --output @out",
         "repair-types --lake {lake_trips} --output @out",
         "to-millis --lake {archive_trips} --time-column pickup_nanos --output @out",
+        "ingest --topic log:{trip_messages} --checkpoint @at --lake @out --more-fields 'n BIGINT'",
         "fan-out {stream} --filters {ingest_filters}",
         "zone-hours {stream} --zones {service_zones}",
         "surge-alerts {stream} --lake {lake_trips} --period 2014-01-01 2014-12-31",

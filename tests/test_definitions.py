@@ -1,5 +1,8 @@
 """Every query that can be stated in plain SQL gives the rows of that SQL."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import WITHOUT_BROADCAST, assert_same_rows, run_sql
@@ -46,6 +49,11 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, awk
     check(spark, name, awkward_data)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, no_data, name):
     assert len(QUERIES[name](spark, no_data).collect()) == FIXED_ROWS.get(name, 0)

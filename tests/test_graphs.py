@@ -27,7 +27,11 @@ from triplake.functions.geo import DROPOFF, PICKUP
 from triplake.operators.communities import find_communities
 from triplake.operators.components import connected_components
 from triplake.operators.walks import cheapest_paths, page_rank
-from triplake.quality.double_records import double_recorded_trips, group_double_records
+from triplake.quality.double_records import (
+    STANDARD_TOLERANCE,
+    double_recorded_trips,
+    group_double_records,
+)
 from triplake.schema import record
 
 EDGE = record(source=LongType(), target=LongType(), weight=LongType())
@@ -155,14 +159,29 @@ def scattered_records(count, seconds, degrees):
     ]
 
 
-def test_double_records_in_a_crowd_match_comparing_all_pairs(spark, tmp_path):
-    crowd = scattered_records(900, seconds=3_000, degrees=0.0003)
-    data_dir = write_data_folder(tmp_path, lake_trips=crowd)
+@pytest.mark.parametrize(("seconds", "degrees"), [(8_000, 0.0003), (30, 0.0022)])
+def test_double_records_in_a_crowd_match_comparing_all_pairs(spark, tmp_path, seconds, degrees):
+    data_dir = write_data_folder(tmp_path, lake_trips=scattered_records(3_000, seconds, degrees))
     expected = run_sql(data_dir, definition("double_recorded_trips"))
     assert len(set(expected["group_key"])) > 50
     assert_same_rows(double_recorded_trips(spark, data_dir), expected)
 
 
-def test_one_ride_under_very_many_keys_is_one_group(spark):
+def test_a_link_between_the_far_corners_of_two_cells_is_found(spark):
+    sides = STANDARD_TOLERANCE.cell_sides()
+
+    def record_at(key, *cells_from_origin):
+        origins = (stored()[name] // sides[name] for name in PICKUP)
+        steps = zip(PICKUP, origins, cells_from_origin)
+        return stored(key) | {name: (origin + cells) * sides[name] for name, origin, cells in steps}
+
+    # A cell is 17.5 m wide. Only b and c are within 25 m, yet d is nearer the centre of a and b.
+    places = {"a": (0.05, 0.02), "b": (0.95, 0.98), "c": (2.35, 0.98), "d": (2.25, 0.02)}
+    records = table(spark, [record_at(key, *place) for key, place in places.items()])
+    assert values(group_double_records(records), "group_key") == ["a"] * 4
+
+
+def test_one_ride_under_very_many_keys_is_grouped_without_comparing_them(spark, monkeypatch):
+    monkeypatch.delattr("triplake.quality.double_records._test_all_points")
     groups = group_double_records(table(spark, scattered_records(30_000, 20, 0.0001)))
     assert values(groups, "group_key", "group_size") == [("k0", 30_000)] * 30_000

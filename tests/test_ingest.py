@@ -8,10 +8,11 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import DoubleType
 
 from tests.support import data_files, delivered, message, stored, table, values, write_parquet
 from triplake.plans.rewrites import describe_day_files
-from triplake.schema import LAKE_ROW, MESSAGE
+from triplake.schema import LAKE_ROW, MESSAGE, record
 from triplake.sources.lake import append_to_lake, read_lake
 from triplake.sources.topics import LogTopic
 from triplake.streaming.ingest import ingest, quarantine
@@ -100,6 +101,13 @@ def test_a_strict_job_fails_on_an_invalid_message(spark, topic, lake, job):
         job(spark, topic, lake, strict=True)
 
 
+def test_further_fields_of_the_schema_reach_the_lake(spark, topic, lake):
+    send(topic, 0, delivered("a", tip_amount=2, note="unlisted"), delivered("b"))
+    trips = ingest(spark, topic, lake, schema=record(TRIP, tip_amount=DoubleType())).read()
+    assert trips.columns == [*LAKE_ROW.names, "tip_amount"]
+    assert values(trips, "key", "tip_amount") == [("a", 2.0), ("b", None)]
+
+
 def test_an_old_lake_of_bare_number_folders_can_be_continued(spark, topic, lake):
     write_parquet(f"{lake.path}/2014/3/8/old.parquet", [stored("old")], LAKE_ROW)
     send(topic, 0, delivered("new"))

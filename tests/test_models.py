@@ -1,4 +1,4 @@
-"""Models are judged on days that they have not seen, against simple rules."""
+"""Models are tested on days that they have not seen, against simple rules."""
 
 from collections import Counter
 

@@ -75,7 +75,7 @@ def fares_by_distance(trips: DataFrame) -> DataFrame:
 def find_fare_outliers(trips: DataFrame, least_trips: int = 5) -> DataFrame:
     """The trips that cost over three times, or under a quarter of, their route's median fare.
 
-    A route is a pair of 0.02° cells, and is judged only if it has `least_trips`.
+    A route is a pair of 0.02° cells, and is examined only if it has `least_trips`.
     """
     fare, median = F.col("fare_amount"), F.col("route_median")
     paid = (

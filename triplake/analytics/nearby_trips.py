@@ -43,11 +43,19 @@ def add_recent_demand(trips: DataFrame, span: timedelta = timedelta(hours=1)) ->
 
     `idle_seconds` is the time since the cell's previous pickup, however long ago that was.
     """
-    reach = micros_in(span)
-    block_length = 4 * reach
     timed = drop_null_pickup(city_pickups(trips)).select(
         "*", *grid_cell(PICKUP, 100), epoch_micros("pickup_datetime").alias("micros")
     )
+    demand = _demand_before_instants(timed, micros_in(span))
+    pickups = timed.select("key", "pickup_datetime", *CELL)
+    return pickups.join(demand.hint("merge"), [*CELL, "pickup_datetime"], "left").select(
+        *pickups.columns, "recent_trips", "recent_passengers", "idle_seconds"
+    )
+
+
+def _demand_before_instants(timed: DataFrame, reach: int) -> DataFrame:
+    """The figures of `add_recent_demand`, once for each cell and distinct pickup time."""
+    block_length = 4 * reach
     instants = timed.groupBy(*CELL, "micros").agg(
         trip_count(), total("passenger_count").alias("passengers")
     )
@@ -73,7 +81,7 @@ def add_recent_demand(trips: DataFrame, span: timedelta = timedelta(hours=1)) ->
         return (earlier - too_early).alias(f"recent_{name}")
 
     idle = (F.col("micros") - F.lag("micros").over(by_time)) / MICROS_PER_SECOND
-    demand = blocks.select(
+    return blocks.select(
         *CELL,
         from_epoch_micros("micros").alias("pickup_datetime"),
         recent("trips"),
@@ -81,10 +89,6 @@ def add_recent_demand(trips: DataFrame, span: timedelta = timedelta(hours=1)) ->
         idle.alias("idle_seconds"),
         "is_own_block",
     ).where("is_own_block")
-    pickups = timed.select("key", "pickup_datetime", *CELL)
-    return pickups.join(demand.hint("merge"), [*CELL, "pickup_datetime"], "left").select(
-        *pickups.columns, "recent_trips", "recent_passengers", "idle_seconds"
-    )
 
 
 def count_shareable(

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from triplake.analytics.cells import consolidate_by_cell
 from triplake.analytics.zones import consolidate_by_zone
@@ -21,7 +22,7 @@ from triplake.plans.daily import RETRY_DELAY, run_daily_job
 from triplake.plans.publish import publish_deliveries, replay_lake
 from triplake.quality.deliveries import check_csv_files
 from triplake.quality.lake import split_by_quality
-from triplake.schema import INGEST_FILTER, SERVICE_ZONE
+from triplake.schema import INGEST_FILTER, SERVICE_ZONE, TRIP
 from triplake.sources.deliveries import read_delivered_trips, read_numbered_lines
 from triplake.sources.lake import read_lake, require_outside_lake
 from triplake.sources.parquet import require_apart, write_new_table
@@ -79,6 +80,7 @@ _ARGUMENTS = {
     "--interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--rows-per-file": {"type": int, "help": "most trips in one lake file"},
     "--strict": {"action": "store_true", "help": "fail on an invalid message"},
+    "--more-fields": {"help": "further message fields to store, like 'tip_amount DOUBLE'"},
     "--retry-delay": {"type": _seconds, "default": RETRY_DELAY, "help": "seconds before a retry"},
     "--time-column": {"default": "pickup_datetime", "help": "the column that holds nanoseconds"},
     "--trips": {"type": int, "default": extracts.WORKING_SET_TRIPS, "help": "how many to take"},
@@ -139,18 +141,26 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_deliveries(spark, args.deliveries, args.topic)
 
 
-@_command("ingest", *_STREAM, "--lake", *_FILTER, "--rows-per-file", "--strict")
+@_command("ingest", *_STREAM, "--lake", *_FILTER, "--rows-per-file", "--strict", "--more-fields")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's accepted trips in the lake, each exactly once and under its own day."""
-    lake, pace = Sink(args.lake, args.checkpoint), Pace(args.batch_size, args.interval)
-    trip_filter = _trip_filter(args)
-    ingest.ingest(spark, args.topic, lake, trip_filter, pace, args.rows_per_file, args.strict)
+    more_fields = StructType.fromDDL(args.more_fields) if args.more_fields else ()
+    ingest.ingest(
+        spark,
+        args.topic,
+        Sink(args.lake, args.checkpoint),
+        _trip_filter(args),
+        Pace(args.batch_size, args.interval),
+        args.rows_per_file,
+        args.strict,
+        StructType([*TRIP, *more_fields]),
+    )
 
 
 @_command("consolidate", "--lake", "--summary")
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the daily passenger summary from the whole lake."""
-    consolidate(spark, args.lake, args.summary)
+    """Recompute the daily passenger summary from the whole lake, and show its first days."""
+    consolidate(spark, args.lake, args.summary).orderBy("date").show(5)
 
 
 @_command(

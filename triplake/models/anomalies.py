@@ -2,8 +2,8 @@
 
 Each aspect of a trip is put in a bin, and the lake itself tells how often that bin occurs in its
 context: the fare for that distance, the distance from that area, and so on. If only one trip in
-2^n has a bin so rare, that aspect is a surprise of n bits. A fare, distance or party adds a bit for
-each doubling that separates it from the commonest.
+2^n has a bin so rare, that aspect is a surprise of n bits. A fare or party size adds a bit for each
+doubling that separates it from the commonest.
 
 The score is the root of the summed squares of the surprises, so one glaring oddity outweighs
 several mild ones. It builds on the histogram-based outlier score (Goldstein and Dengel, 2012).
@@ -30,7 +30,7 @@ from triplake.schema import STORED_COLUMNS
 from triplake.sources.tables import read_table
 from triplake.workspace import materialize
 
-# Each aspect, and the aspect in whose light it is judged, if any.
+# Each aspect, and the aspect that is its context, if any.
 ASPECTS = {
     "fare": "distance",
     "distance": "pickup",
@@ -41,7 +41,7 @@ ASPECTS = {
     "party": None,
 }
 
-_SIZES = ("fare", "distance", "party")
+_SIZES = ("fare", "party")
 _BINS_PER_DOUBLING = 3
 _UNKNOWN_BIN = -(2**62)
 _BIN_KEY = ("aspect", "context", "bin")

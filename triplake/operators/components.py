@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.lookups import join_lookup
 from triplake.schema import record
 from triplake.workspace import materialize, materialize_measured
 
@@ -23,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every task joins up the edges it happens to hold. A node that turns up in several tasks links
     their pieces, and these links form a smaller graph that is treated in the same way. A long
-    chain loses a constant share of its nodes at each level, and the edges of a hub are never
-    brought together.
+    chain loses a constant share of its nodes at each level, and the edges of a hub need not
+    fit in one task.
     """
-    levels = []
+    edges, levels = edges.toDF("a", "b").hint("rebalance", "b"), []
     while True:
         pieces = materialize(_join_up_locally(edges.toDF("a", "b")))
         chosen = pieces.groupBy("node").agg(
@@ -36,16 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(chosen.drop("shared"))
         if not measured["shared"]:
             break
-        links = join_lookup(pieces, chosen.where("shared"), ["node"]).select("piece", "component")
+        links = pieces.join(chosen.where("shared"), "node").select("piece", "component")
         edges = links.where(F.col("piece") != F.col("component")).distinct()
 
     labels = levels.pop()
     for level in reversed(levels):
-        renamed = join_lookup(level, labels.toDF("component", "merged"), ["component"], "left")
-        labels = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+        labels = with_component(level, "component", labels)
     return labels
 
 
+def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the node in `column` by its component. One that `components` lacks is its own."""
+    joined = rows.join(components.toDF(column, "_component"), column, "left")
+    return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
+
+
 def _join_up_locally(edges: DataFrame) -> DataFrame:
     """`(node, piece)` for each chunk of edges. A piece is named by its node with the least hash."""
 

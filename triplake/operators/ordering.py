@@ -99,7 +99,8 @@ def exact_percentiles(
     def percentile(share: float) -> Column:
         at = target(share, F.col("group_size"))
         below, above = value_at(F.floor(at)), value_at(F.ceil(at))
-        return F.least(below + (above - below) * (at - F.floor(at)), above)
+        between = below * (1 - at % 1) + above * (at % 1)
+        return F.least(F.greatest(between, below), above)
 
     return near_targets.groupBy(*groups, "group_size").agg(
         *(percentile(share).alias(name) for name, share in shares.items())

@@ -54,7 +54,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
     )
     moves = _with_self_loops(chances, nodes)
+    return nodes.join(_visit_shares(moves, nodes, tolerance), "node")
 
+
+def _visit_shares(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate the walk to its limit, and give each `node` its share of the visits as `score`."""
     # A node's trail holds its latest values. Each step drops the oldest and adds a new one.
     steps = [f"visits_{step}" for step in range(_STEPS_PER_PASS + 1)]
     advance = [F.expr(f"max(IF(stays, {new}, NULL)) AS {old}") for old, new in pairwise(steps)]
@@ -76,7 +80,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         )
         if measured["change"] < tolerance:
             score = F.col(steps[-1]) / F.lit(measured["visits"])
-            return nodes.join(trail.select("node", score.alias("score")), "node")
+            return trail.select("node", score.alias("score"))
         # Plain steps always converge. Extrapolation is much faster, and is used while it pays.
         guess = F.col(steps[-1])
         if measured["change"] < change / 2:

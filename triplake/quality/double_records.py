@@ -3,34 +3,35 @@
 A record is a point in five dimensions: time, pickup and drop-off. Comparing all records that lie
 close together would be quadratic when one ride is recorded very often. As in grid-based DBSCAN
 (Gan and Tao, 2015), the points are instead put in cells so small that any two points of a cell
-are linked, and only nearby cells are compared:
+are linked. Cells are then joined into groups by ever dearer tests, each of which sees only the
+cells that the earlier ones have left in different groups:
 
-1. Points that are alone in their neighbourhood are set aside.
-2. Nearby cells are linked if their representatives are. This settles nearly all of them.
-3. Nearby cells that are still in different groups are tested point by point.
+1. Cells that share a face are joined if their leaders are linked. This makes a crowd one group.
+2. Other nearby cells are joined if the point of each that is nearest the other's centre is linked.
+3. The few that remain in doubt are tested point by point.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import CITY, DROPOFF, EARTH_RADIUS_KM, PICKUP, distance_km
 from triplake.functions.times import epoch_micros, micros_in
 from triplake.functions.values import is_real_key
-from triplake.operators.components import connected_components
+from triplake.operators.components import connected_components, with_component
 from triplake.operators.filters import city_trips
-from triplake.operators.lookups import Lookup, join_lookup
+from triplake.operators.lookups import join_lookup
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
-from triplake.workspace import materialize
+from triplake.workspace import materialize, materialize_measured
 
 _AXES = ("micros", *PICKUP, *DROPOFF)
 
 # Sides of the blocks in which neighbours are looked for, as multiples of the reach of a link.
-_SCREENING_BLOCK = 16
+_SCREENING_BLOCK = 8
 _PAIRING_BLOCK = 4
 
 _POINTS_PER_TASK = 2_000
@@ -65,30 +66,24 @@ class SameRide:
         return dict(zip(_AXES, (time_share * micros_in(self.time), east, north, east, north)))
 
 
-METER_ECHO = SameRide(timedelta(seconds=5), km=0.025)
+STANDARD_TOLERANCE = SameRide(timedelta(seconds=5), km=0.025)
 
 
-def group_double_records(trips: DataFrame, same_ride: SameRide = METER_ECHO) -> DataFrame:
+def group_double_records(trips: DataFrame, same_ride: SameRide = STANDARD_TOLERANCE) -> DataFrame:
     """Every `key` linked to another, with its group's smallest key and its number of keys."""
     points = materialize(_points_with_company(trips, same_ride))
     cells = materialize(_describe_cells(points))
-    pairs = materialize(_nearby_cells(cells, same_ride))
-    linked = same_ride.links("a.leader.point", "b.leader.point")
 
-    shared_cells = cells.where("points > 1").selectExpr("cell", "leader.key AS leader")
-    within = join_lookup(points, shared_cells, ["cell"]).select("key", "leader")
-    between = pairs.where(linked).select("a.leader.key", "b.leader.key")
-    groups = connected_components(within.union(between).where("key <> leader"))
-
-    undecided = Lookup(_in_different_groups(pairs.where(~linked), groups))
-    if not undecided.is_empty:
-        found = _test_all_points(undecided.table, points, same_ride)
-        groups = connected_components(groups.union(found))
+    within = points.join(cells, "cell").select("key", "leader.key")
+    groups = connected_components(within.union(_links_across_faces(cells, same_ride)))
+    pairs = materialize(_nearby_cells_of_different_groups(cells, groups, same_ride))
+    merged = _merge_groups(_facing_points(pairs, points, same_ride), same_ride)
+    groups = with_component(groups, "component", merged)
 
     names = groups.groupBy("component").agg(
         F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
-    named = join_lookup(groups, names, ["component"])
+    named = join_lookup(groups, names.where("group_size > 1"), ["component"])
     return named.selectExpr("node AS key", "group_key", "group_size")
 
 
@@ -130,78 +125,109 @@ def _points_with_company(trips: DataFrame, same_ride: SameRide) -> DataFrame:
 
 
 def _describe_cells(points: DataFrame) -> DataFrame:
-    """Each cell's representative (`leader`), the box around its points, and their number."""
+    """Each cell's `leader`, which is its record with the least key, and the box of its points."""
     return points.groupBy("cell").agg(
         F.min(F.struct("key", "point")).alias("leader"),
         F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-        F.count("*").alias("points"),
     )
 
 
-def _nearby_cells(cells: DataFrame, same_ride: SameRide) -> DataFrame:
-    """The cells `a` and `b` that are close enough to be linked.
+def _links_across_faces(cells: DataFrame, same_ride: SameRide) -> DataFrame:
+    """The keys of the linked leaders among each cell and the next one along each axis."""
+    next_cells = (F.col("cell").withField(axis, F.col(f"cell.{axis}") + 1) for axis in _AXES)
+    offers = cells.select(F.explode(F.array(*next_cells)), "leader").toDF("cell", "a")
+    return (
+        offers.join(cells.selectExpr("cell", "leader AS b"), "cell")
+        .where(same_ride.links("a.point", "b.point"))
+        .select("a.key", "b.key")
+    )
+
+
+def _nearby_cells_of_different_groups(
+    cells: DataFrame, groups: DataFrame, same_ride: SameRide
+) -> DataFrame:
+    """The cells `a` and `b` that are close enough to be linked, and that `groups` do not connect.
 
-    A block has room for only a fixed number of cells, however many records it holds.
+    A block has room for only a fixed number of cells, however many records it holds. Those of its
+    largest group are never compared with each other.
     """
-    listed = _with_block(cells, "low", "high", _PAIRING_BLOCK, same_ride)
+    grouped = with_component(cells.withColumn("group", F.col("leader.key")), "group", groups)
     # Two cells can share several blocks. They are paired in the one where their margins first
     # meet: along each axis, it is the first block of at least one of them.
     overhang = " + ".join(
         f"IF(block_{axis} > {_block_sql(f'low.{axis}', reach, -0.5, _PAIRING_BLOCK)}, {2**bit}, 0)"
         for bit, (axis, reach) in enumerate(same_ride.reach().items())
     )
-    packed = listed.select("block", F.struct(*cells.columns), F.expr(overhang))
-    left, right = (packed.toDF("block", side, f"{side}_overhang") for side in "ab")
+    largest = F.mode("group", deterministic=True).over(Window.partitionBy("block"))
+    listed = (
+        _with_block(grouped, "low", "high", _PAIRING_BLOCK, same_ride)
+        .select("block", *grouped.columns, F.expr(overhang).alias("overhang"))
+        .withColumn("in_largest", F.col("group") == largest)
+    )
+    left, right = (listed.select("block", F.struct("*").alias(side)) for side in "ab")
     return (
-        left.join(right, "block")
-        .where("a_overhang & b_overhang = 0 AND a.cell < b.cell")
+        left.where("NOT a.in_largest")
+        .join(right.hint("merge"), "block")
+        .where("a.overhang & b.overhang = 0 AND (b.in_largest OR a.group < b.group)")
         .where(_within_reach("a.low", "a.high", "b", same_ride))
         .select("a", "b")
     )
 
 
-def _in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The `pairs` of cells that `groups` do not connect yet."""
-    ends = pairs.selectExpr("a", "b", "explode(array(a.leader.key, b.leader.key)) AS node")
-    group = F.coalesce("component", "node")
+def _facing_points(pairs: DataFrame, points: DataFrame, same_ride: SameRide) -> DataFrame:
+    """For each `pair` of cells, the points of either that are within reach of the other's box."""
+    sides = pairs.selectExpr(
+        "array(a.cell, b.cell) AS pair",
+        "a.group AS group_a",
+        "b.group AS group_b",
+        "stack(2, true, a.cell, b, false, b.cell, a) AS (in_a, cell, other)",
+    )
+    off_centre = " + ".join(
+        f"pow((point.{axis} - (other.low.{axis} + other.high.{axis}) / 2) / {reach!r}D, 2)"
+        for axis, reach in same_ride.reach().items()
+    )
     return (
-        ends.join(groups.hint("merge"), "node", "left")
-        .groupBy("a", "b")
-        .agg((F.min(group) != F.max(group)).alias("apart"))
-        .where("apart")
-        .select("a", "b")
+        points.join(sides, "cell")
+        .where(_within_reach("point", "point", "other", same_ride))
+        .selectExpr("pair", "group_a", "group_b", "in_a", "point", f"{off_centre} AS off_centre")
     )
 
 
-def _test_all_points(pairs: DataFrame, points: DataFrame, same_ride: SameRide) -> DataFrame:
-    """The representative keys of those `pairs` of cells that have any two linked points.
+def _merge_groups(facing: DataFrame, same_ride: SameRide) -> DataFrame:
+    """The connected components of the groups that have linked points among `facing`."""
+    nearest = facing.groupBy("pair", "group_a", "group_b").agg(
+        F.expr("min_by(point, IF(in_a, off_centre, NULL)) AS a"),
+        F.expr("min_by(point, IF(in_a, NULL, off_centre)) AS b"),
+        F.expr(f"ceil(count_if(in_a) / {_POINTS_PER_TASK}) AS shares"),
+        F.expr("count(*) > 2 AS has_more_points"),
+    )
+    tested = materialize(nearest.withColumn("linked", same_ride.links("a", "b")))
+    merged = connected_components(tested.where("linked").select("group_a", "group_b"))
 
-    Only distinct points near the other cell take part, a large cell is shared out among tasks, and
-    the search for a point ends at its first partner.
-    """
+    doubtful = tested.where("NOT linked AND has_more_points")
+    for side in ("group_a", "group_b"):
+        doubtful = with_component(doubtful, side, merged)
+    apart = doubtful.where("group_a <> group_b").select("pair", "shares")
+    apart, measured = materialize_measured(apart, pairs=F.count("*"))
+    if not measured["pairs"]:
+        return merged
+    links = _test_all_points(facing.join(apart, "pair").distinct(), same_ride)
+    return connected_components(merged.union(links))
 
-    def facing(side: str, other: str) -> DataFrame:
-        wanted = pairs.withColumn("cell", F.col(f"{side}.cell"))
-        return (
-            join_lookup(points.select("cell", "point"), wanted, ["cell"])
-            .where(_within_reach("point", "point", other, same_ride))
-            .selectExpr(
-                "array(a.cell, b.cell) AS cells",
-                "array(a.leader.key, b.leader.key) AS leaders",
-                f"ceil(a.points / {_POINTS_PER_TASK}) AS shares",
-                f"point AS {side}",
-            )
-            .distinct()
-        )
 
-    left = facing("a", "b").withColumn("share", F.pmod(F.xxhash64("a"), "shares"))
-    right = facing("b", "a").selectExpr(
-        "cells AS b_cells", "explode(sequence(0, shares - 1)) AS b_share", "b"
+def _test_all_points(facing: DataFrame, same_ride: SameRide) -> DataFrame:
+    """The groups of those pairs of cells that have any two linked points.
+
+    A large cell is shared out among tasks, and the search for a point ends at its first partner.
+    """
+    left = facing.where("in_a").withColumn("share", F.pmod(F.xxhash64("point"), "shares"))
+    right = facing.where("NOT in_a").selectExpr(
+        "pair AS b_pair", "explode(sequence(0, shares - 1)) AS b_share", "point AS b"
     )
-    same_task = F.expr("cells = b_cells AND share = b_share")
-    linked = left.join(right, same_task & same_ride.links("a", "b"), "left_semi")
-    return linked.selectExpr("leaders[0]", "leaders[1]").distinct()
+    same_task = F.expr("pair = b_pair AND share = b_share")
+    linked = left.join(right, same_task & same_ride.links("point", "b"), "left_semi")
+    return linked.select("group_a", "group_b").distinct()
 
 
 def double_recorded_trips(spark: SparkSession, data_dir: str) -> DataFrame:

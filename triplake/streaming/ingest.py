@@ -17,7 +17,7 @@ from triplake.operators.messages import (
     with_unknown_fields,
 )
 from triplake.operators.trips import to_lake_rows
-from triplake.schema import DAY_PARTS, TRIP, record
+from triplake.schema import DAY_PARTS, TRIP, TRIP_COLUMNS, record
 from triplake.sources.lake import require_stream_target
 from triplake.sources.partitioned import PARALLEL_WRITERS, cluster_for_write
 from triplake.sources.topics import Topic, recorded_topic
@@ -49,15 +49,17 @@ def ingest(
     pace: Pace = DRAIN,
     rows_per_file: int | None = None,
     strict: bool = False,
+    schema: StructType = TRIP,
 ) -> StreamResult:
     """Store the accepted trips of `topic` in a lake, each under its own year, month and day.
 
     Every message reaches the lake exactly once across restarts. Repeated and late trips are
-    stored like any other.
+    stored like any other. Fields that `schema` adds to those of a trip are stored after them.
     """
     require_stream_target(spark, lake.path)
-    accepted = trip_filter.apply(trip_stream(spark, topic, pace, strict=strict))
-    rows = cluster_for_write(to_lake_rows(accepted), DAY_PARTS)
+    accepted = trip_filter.apply(trip_stream(spark, topic, pace, schema, strict))
+    further_fields = (name for name in schema.names if name not in TRIP_COLUMNS)
+    rows = cluster_for_write(to_lake_rows(accepted, *further_fields), DAY_PARTS)
     return append_stream(rows, lake, pace, DAY_PARTS, rows_per_file, PARALLEL_WRITERS)
 
 
