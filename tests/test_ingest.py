@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType
 
 from tests.support import data_files, delivered, message, stored, table, values, write_parquet
 from triplake.plans.rewrites import describe_day_files
-from triplake.schema import LAKE_ROW, MESSAGE, record
+from triplake.schema import LAKE_ROW, MESSAGE, TRIP, record
 from triplake.sources.lake import append_to_lake, read_lake
 from triplake.sources.topics import LogTopic
 from triplake.streaming.ingest import ingest, quarantine

@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import lake_frame, run_sql, stored, table, values
@@ -16,6 +15,7 @@ from triplake.models.clusters import KM_PER_DEGREE, cluster_pickups, pickup_clus
 from triplake.models.dropoffs import dropoff_prediction
 from triplake.models.fare_curves import cross_validate_curves, fare_model_selection
 from triplake.models.fare_model import (
+    FareModel,
     fare_prediction,
     predict_fares,
     train_and_test,
@@ -69,8 +69,8 @@ def test_held_out_fares_do_not_influence_predictions(spark, awkward_data, tmp_pa
 
 @pytest.mark.parametrize(("history", "fare"), [([], 1.0), ([stored()], 9.5)])
 def test_a_model_of_next_to_nothing_still_gives_a_fare(spark, tmp_path, history, fare):
-    train_fare_model(table(spark, history), str(tmp_path / "model"))
-    model = PipelineModel.load(str(tmp_path / "model"))
+    model = train_fare_model(table(spark, history), str(tmp_path / "model"))
+    assert FareModel.load(spark, str(tmp_path / "model")) == model
     trip = stored(time="2036-02-07 06:28:16", pickup_longitude=-73.0, passenger_count=None)
     assert values(predict_fares(model, table(spark, [trip])), "predicted_fare") == [fare]
 

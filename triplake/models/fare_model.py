@@ -7,17 +7,13 @@ linear regression, for which one aggregation of the trips is enough.
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    Bucketizer,
-    Interaction,
-    OneHotEncoder,
-    SQLTransformer,
-    VectorAssembler,
-)
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +31,14 @@ from triplake.functions.times import local_hour_of_week
 from triplake.models.holdout import split_by_day
 from triplake.operators.filters import PLAUSIBLE_FARE, priced_city_trips
 from triplake.operators.trips import drop_null_pickup
+from triplake.sources import files
 from triplake.sources.tables import read_table
 from triplake.workspace import materialize, materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_MODEL_FILE = "fare_model.json"
+
 _AREAS_PER_DEGREE = 10
 _WEST, _EAST, _SOUTH, _NORTH = (math.floor(bound * _AREAS_PER_DEGREE) for bound in CITY)
 _AREA_ROWS = _NORTH - _SOUTH + 1
@@ -53,6 +52,33 @@ _PRIOR_TRIPS = 3
 _LEAST_SPREAD_KM = 1e-6
 
 
+@dataclass(frozen=True)
+class FareModel:
+    """A learned meter.
+
+    A tariff period begins with each of the quarters in `period_starts`, and the last never ends.
+    `shifts` holds, for each level of each condition, what it adds to `base_fare` and to `per_km`.
+    """
+
+    base_fare: float = 0.0
+    per_km: float = 0.0
+    period_starts: list[int] = field(default_factory=list)
+    shifts: dict[str, list[list[float]]] = field(default_factory=dict)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder `path`."""
+        if files.exists(spark, path):
+            raise FileExistsError(path)
+        files.write_note(spark, f"{path}/{_MODEL_FILE}", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FareModel":
+        """The model that was saved at `path`."""
+        if not (saved := files.read_note(spark, f"{path}/{_MODEL_FILE}")):
+            raise FileNotFoundError(f"There is no fare model at {path}")
+        return cls(**saved)
+
+
 class HeldOutTest(NamedTuple):
     """Held-out trips with their predictions, and the mean absolute errors of model and line."""
 
@@ -80,19 +106,22 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def train_fare_model(trips: DataFrame, path: str) -> PipelineModel:
-    """Fit the model to the plausible city `trips`, save it at the new `path` and return it.
+def _with_period(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+    begun = ((F.col("quarter") >= start).cast("int") for start in starts)
+    return rows.withColumn("period", sum(begun, F.lit(0)))
 
-    Trips after the last quarter of the training data are priced like that quarter.
-    """
+
+def train_fare_model(trips: DataFrame, path: str) -> FareModel:
+    """Fit the model to the plausible city `trips`, save it at the new `path` and return it."""
     rows = materialize(_condense(drop_null_pickup(priced_city_trips(trips))))
     if quarters := dict(rows.groupBy("quarter").sum("weight").collect()):
-        stages = _meter_stages(quarters)
+        least = _LEAST_QUARTER_SHARE * max(quarters.values())
+        _, *starts = sorted(quarter for quarter, weight in quarters.items() if weight >= least)
+        model = _fit(rows, starts, total_weight=sum(quarters.values()))
     else:
         log.warning("There are no trips to learn from; the model predicts the lowest fare for all")
-        stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
-    model = Pipeline(stages=stages).fit(rows)
-    model.save(path)
+        model = FareModel()
+    model.save(trips.sparkSession, path)
     return model
 
 
@@ -122,22 +151,17 @@ def _condense(trips: DataFrame) -> DataFrame:
     )
 
 
-def _meter_stages(quarters: Mapping[int, float]) -> list[Estimator | Transformer]:
-    """The encoding and the regression, given the weight of the training trips in each quarter."""
-    least = _LEAST_QUARTER_SHARE * max(quarters.values())
-    first, *later = sorted(quarter for quarter, count in quarters.items() if count >= least)
-
-    borders = {
-        "quarter": later or [first],
-        "hour": range(1, 48),
-        "pickup_area": range(1, _AREAS),
-        "dropoff_area": range(1, _AREAS),
-    }
-    levels, flags = ([f"{name}_{suffix}" for name in borders] for suffix in ("level", "flags"))
-    splits = [[-math.inf, *map(float, inner), math.inf] for inner in borders.values()]
-    return [
-        Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=levels),
-        OneHotEncoder(inputCols=levels, outputCols=flags, dropLast=False),
+def _fit(rows: DataFrame, period_starts: list[int], total_weight: float) -> FareModel:
+    periods = len(period_starts) + 1
+    levels = {"period": periods, "hour": 2 * 24, "pickup_area": _AREAS, "dropoff_area": _AREAS}
+    rows = _with_period(rows, period_starts)
+    # Declaring the levels gives a place also to those that no training trip has.
+    for name, count in levels.items():
+        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count}})
+
+    flags = [f"{name}_flags" for name in levels]
+    stages = [
+        OneHotEncoder(inputCols=list(levels), outputCols=flags, dropLast=False),
         VectorAssembler(inputCols=flags, outputCol="base_shifts"),
         Interaction(inputCols=["base_shifts", "km"], outputCol="rate_shifts"),
         VectorAssembler(inputCols=["km", "base_shifts", "rate_shifts"], outputCol="features"),
@@ -146,16 +170,27 @@ def _meter_stages(quarters: Mapping[int, float]) -> list[Estimator | Transformer
             weightCol="weight",
             solver="normal",
             standardization=False,
-            regParam=_PRIOR_TRIPS / sum(quarters.values()),
+            regParam=_PRIOR_TRIPS / total_weight,
         ),
     ]
+    regression = Pipeline(stages=stages).fit(rows).stages[-1]
+    coefficients = regression.coefficients.toArray()
+    pairs = iter(coefficients[1:].reshape(2, -1).T.tolist())
+    shifts = {name: list(islice(pairs, count)) for name, count in levels.items()}
+    return FareModel(regression.intercept, float(coefficients[0]), period_starts, shifts)
 
 
-def predict_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:
+def predict_fares(model: FareModel, trips: DataFrame) -> DataFrame:
     """Add `predicted_fare` to a table or stream of city trips that have a pickup time."""
+    fare = model.base_fare + model.per_km * F.col("km")
+    for condition, shifts in model.shifts.items():
+        by_level = ", ".join(f"array({base!r}D, {rate!r}D)" for base, rate in shifts)
+        shift = F.expr(f"array({by_level})[{condition}]")
+        fare += shift[0] + shift[1] * F.col("km")
     lowest, highest = map(F.lit, PLAUSIBLE_FARE)
-    predicted = F.least(F.greatest("prediction", lowest), highest).alias("predicted_fare")
-    return model.transform(_with_features(trips)).select(*trips.columns, predicted)
+    predicted = F.least(F.greatest(fare, lowest), highest).alias("predicted_fare")
+    rows = _with_period(_with_features(trips), model.period_starts)
+    return rows.select(*trips.columns, predicted)
 
 
 def train_and_test(trips: DataFrame, path: str) -> HeldOutTest:

@@ -58,12 +58,14 @@ def upsert_trips(changes: DataFrame, root: str) -> DataFrame:
     changes, measured = materialize_measured(to_lake_rows(changes), key_bytes=key_bytes)
     keys = changes.select("key").hint(join_hint(changes.sparkSession, measured["key_bytes"]))
 
-    outdated = lake.read().select("key", *DAY_PARTS).join(keys, "key", "left_semi")
-    places = materialize(outdated.withColumn("stored", F.lit(True))).union(
-        changes.select("key", *DAY_PARTS, F.lit(False))
-    )
+    outdated = materialize(lake.read().select("key", *DAY_PARTS).join(keys, "key", "left_semi"))
+    arriving = changes.select("key", *DAY_PARTS, F.lit(False).alias("stored"))
+    places = arriving.union(outdated.withColumn("stored", F.lit(True)))
     days = lake.partitions_of(places)
-    lake.replace(lake.read(days).join(keys, "key", "left_anti").unionByName(changes), days)
+
+    # Most changes are new trips, so the keys to take out are far fewer than those that arrive.
+    kept = join_lookup(lake.read(days), outdated.select("key").distinct(), ["key"], "left_anti")
+    lake.replace(kept.unionByName(changes), days)
 
     action = F.when(F.max("stored"), "updated").otherwise("inserted")
     return places.groupBy("key").agg(action.alias("action"))

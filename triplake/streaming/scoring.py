@@ -1,10 +1,9 @@
 """Scoring live trips with a saved fare model."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions.geo import DROPOFF
-from triplake.models.fare_model import predict_fares, train_fare_model
+from triplake.models.fare_model import FareModel, predict_fares, train_fare_model
 from triplake.operators.filters import city_trips
 from triplake.operators.messages import trip_fields
 from triplake.sources.tables import read_table
@@ -19,7 +18,7 @@ def score_fares(
 ) -> StreamResult:
     """Store a predicted fare beside the sent one, if any, for every city trip in `topic`."""
     trips = city_trips(trip_stream(spark, topic, pace, trip_fields("fare_amount", *DROPOFF)))
-    scored = predict_fares(PipelineModel.load(model_path), trips)
+    scored = predict_fares(FareModel.load(spark, model_path), trips)
     return append_stream(scored.select("topic_offset", "fare_amount", "predicted_fare"), sink, pace)
 
 
