@@ -95,6 +95,13 @@ def test_ranks_with_a_closed_cycle_and_a_dead_end(spark):
     assert scores == pytest.approx(long_run_shares(steps), rel=1e-7)
 
 
+def test_ranks_settle_when_every_edge_meets_one_hub(spark):
+    leaves = range(1, 20_000)
+    edges = [edge for leaf in leaves for edge in ((0, leaf, leaf), (leaf, 0, 1))]
+    (hub,) = values(page_rank(graph(spark, edges)).where("node = 0"), "score")
+    assert hub == pytest.approx((0.85 + 0.15 / 20_000) / 1.85, rel=1e-7)
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_fare_paths_match_dijkstra(spark, request, data):
     data_dir = request.getfixturevalue(data)

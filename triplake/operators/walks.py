@@ -15,6 +15,8 @@ from triplake.workspace import materialize, materialize_measured
 
 # Steps that run as one query before the state is written and tested for convergence.
 _STEPS_PER_PASS = 8
+# A long floating-point sum may differ by this share from one step to the next without end.
+_SUM_NOISE = 1e-12
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def _visit_shares(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataF
         trail, measured = materialize_measured(
             trail,
             visits=F.sum(steps[-1]),
-            change=F.expr(f"coalesce(max(abs{changes[-1]}), 0)"),
+            change=F.expr(f"coalesce(max(abs{changes[-1]} - {_SUM_NOISE} * {steps[-1]}), 0)"),
             products=F.expr(f"array({products})"),
         )
         if measured["change"] < tolerance:
