@@ -1,19 +1,24 @@
 """Working storage that outlives executors.
 
 Intermediate tables go under the shared folder that the cluster names in `spark.checkpoint.dir`.
-Every use takes a new sub-folder. A result may read its intermediate tables for as long as the
-application runs, so expiring old ones is left to the owner of that folder.
+Every use takes a new sub-folder. A job releases the tables that its later steps have superseded. A
+result may read the others for as long as the application runs, so expiring them is left to the
+owner of that folder.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from triplake.sources import files
 
+# The folder behind each table that `materialize` has returned in this process.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in Spark's local mode."""
@@ -46,7 +51,11 @@ def staged(frame: DataFrame) -> Iterator[str]:
     own_folder = scratch_folder(frame.sparkSession, "staged")
     frame.write.parquet(own_folder)
     yield own_folder
-    system, location = files.locate(frame.sparkSession, own_folder)
+    _remove(frame.sparkSession, own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
     system.delete(location, True)
 
 
@@ -57,7 +66,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _own_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again.
+
+    Any other table is left as it is.
+    """
+    for table in tables:
+        if own_folder := _own_folders.pop(table, None):
+            _remove(table.sparkSession, own_folder)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
