@@ -116,3 +116,10 @@ def test_unknown_fields_are_carried_into_storage(spark, awkward_data):
         assert row.other_names == ",".join(sorted(others))
         assert row.payment_type == sent.get("payment_type")
         assert row.tip_amount == (tip if isinstance(tip, float) else None)
+
+
+def test_a_payload_cannot_close_the_envelope_itself(spark):
+    trip = json.dumps(delivered("]", tags=[[1], []]))
+    endings = ['],"x":[1', '],"closed":true} junk', f'],"content":[{trip}', ",0]", '],"x":["', "]"]
+    expected = {trip: None} | {trip + ending: "not_object" for ending in endings}
+    assert by_payload(validate(messages_of(spark, *expected)), "reason") == expected

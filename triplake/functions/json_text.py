@@ -22,7 +22,18 @@ def parse_in_envelope(payload: str, shape: DataType) -> Column:
     """The text in the column `payload`, parsed as `shape`. `content_sql` takes the value out."""
     text = F.concat(F.lit('{"content":['), payload, F.lit('],"closed":true}'))
     schema = record(content=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(F.when(_stays_inside(payload), text), schema, _STRICT)
+
+
+def _stays_inside(payload: str) -> Column:
+    """Whether a payload leaves the closing of an array around it to the envelope.
+
+    One that has a bracket is followed by its own hash, which it cannot forge, and that hash must
+    then be the second element.
+    """
+    seal = f"string(xxhash64({payload}))"
+    second = f"get_json_object(concat('[', {payload}, ',', {seal}, ']'), '$[1]')"
+    return F.expr(f"NOT contains({payload}, ']') OR {second} = {seal}")
 
 
 def content_sql(envelope: str) -> str:

@@ -1,5 +1,7 @@
 """Encoding trips as JSON messages, and decoding and validating messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from triplake.functions.geo import PICKUP
 from triplake.operators.json_fields import with_entries, with_fields
 from triplake.operators.trips import parse_pickup_time
-from triplake.schema import TRIP
+from triplake.schema import DAY_PARTS, TRIP
 
 REQUIRED_FIELDS = ("pickup_datetime", *PICKUP)
 
@@ -17,6 +19,19 @@ def trip_fields(*names: str) -> StructType:
     return StructType([field for field in TRIP if field.name in (*REQUIRED_FIELDS, *names)])
 
 
+def order_columns(messages: DataFrame) -> tuple[str, ...]:
+    """What tells which message is later. Offsets do so only within one log or partition."""
+    if "topic_partition" in messages.columns:
+        return "sent_at", "topic_partition", "partition_offset"
+    return ("topic_offset",)
+
+
+def sending_order(messages: DataFrame) -> Column:
+    """The `order_columns` as one value that is greater for a later message."""
+    first, *others = order_columns(messages)
+    return F.struct(first, *others) if others else F.col(first)
+
+
 def encode(rows: DataFrame) -> DataFrame:
     """One `payload` per row: a flat JSON object of all its columns, nulls included."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload"))
@@ -71,12 +86,51 @@ def with_unknown_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     `other_names` joins their sorted names with commas, and `other_fields` holds them as a JSON
     object. Only payloads that have such fields are taken apart.
     """
-    names = F.sort_array(F.array_except(F.json_object_keys("payload"), F.lit(schema.names)))
-    named = messages.withColumn("_names", names)
-    screened = named.withColumn("_text", F.when(F.size("_names") > 0, F.col("payload")))
-    unknown = F.filter("_entries", lambda entry: ~entry["key"].isin(schema.names))
-    return with_entries(screened, "_entries", "_text").select(
+    return _with_unknown_entries(messages, schema.names).select(
         *messages.columns,
         F.array_join("_names", ",").alias("other_names"),
-        F.coalesce(F.to_json(F.map_from_entries(unknown)), F.lit("{}")).alias("other_fields"),
+        F.coalesce(F.to_json(F.map_from_entries("_entries")), F.lit("{}")).alias("other_fields"),
     )
+
+
+def _with_unknown_entries(messages: DataFrame, known: Sequence[str]) -> DataFrame:
+    names = F.sort_array(F.array_except(F.json_object_keys("payload"), F.lit(known)))
+    named = messages.withColumn("_names", names)
+    screened = named.withColumn("_text", F.when(F.size("_names") > 0, F.col("payload")))
+    unknown = F.filter("_entries", lambda entry: ~entry["key"].isin(known))
+    return with_entries(screened, "_entries", "_text").withColumn("_entries", unknown)
+
+
+def with_extra_fields(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add `extra_fields`: the JSON text, by name, of each field that a lake row has no column for.
+
+    One map holds whatever senders come up with, so a new name, a name in another case or a changed
+    type never changes the schema of the lake. It is null if there is no such field.
+    """
+    entries = _with_unknown_entries(messages, [*schema.names, *DAY_PARTS])
+    texts = F.transform_values(F.map_from_entries("_entries"), lambda _, value: F.to_json(value))
+    return entries.select(*messages.columns, texts.alias("extra_fields"))
+
+
+def extra_fields(trips: DataFrame) -> Column:
+    """The `extra_fields` of stored `trips`; null in a lake that has never had any."""
+    stored = "extra_fields" in trips.columns
+    return F.col("extra_fields") if stored else F.lit(None).cast("map<string, string>")
+
+
+def json_values(text: Column) -> dict[str, Column]:
+    """The JSON `text` of an extra field as a value of each type. All but one of them are null."""
+    first = F.left(text, F.lit(1))
+    return {
+        "text_value": F.when(first == '"', F.parse_json(text).cast("string")),
+        "number_value": text.try_cast("double"),
+        "flag_value": F.when(text.isin("true", "false"), text == "true"),
+        "nested_value": F.when(first.isin("[", "{"), text),
+    }
+
+
+def list_extra_fields(trips: DataFrame) -> DataFrame:
+    """Each stored trip once per extra `field` with its `json_values`, or once if it has none."""
+    given = F.map_filter(extra_fields(trips), lambda _, text: text != "null")
+    fields = trips.select("key", "pickup_datetime", F.explode_outer(given).alias("field", "text"))
+    return fields.withColumns(json_values(F.col("text"))).drop("text")

@@ -54,6 +54,16 @@ FILED_LAKE_ROW = record(LAKE_ROW, folder=StringType(), file_name=StringType())
 
 MESSAGE = record(topic_offset=LongType(), sent_at=TimestampNTZType(), payload=StringType())
 
+# A message of a topic whose offsets are counted per partition.
+PARTITIONED_MESSAGE = record(
+    topic_partition=IntegerType(),
+    partition_offset=LongType(),
+    sent_at=TimestampNTZType(),
+    payload=StringType(),
+)
+
+ERASURE_REQUEST = record(request_id=LongType(), key=StringType())
+
 CSV_LINE = record(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 TRIP_COLUMNS = tuple(TRIP.names)

@@ -1,6 +1,8 @@
 """The trip topic, on a broker or in files.
 
-Every transport gives the same columns: `topic_offset`, `sent_at` and `payload`.
+Every transport gives the same columns: `topic_offset`, `sent_at` and `payload`. A topic with
+partitions adds `topic_partition` and `partition_offset`. Its `topic_offset` only tells messages
+apart; `sending_order` says which came later.
 """
 
 from abc import ABC, abstractmethod
@@ -16,10 +18,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from triplake.functions.times import from_epoch_micros
-from triplake.schema import MESSAGE
+from triplake.schema import MESSAGE, PARTITIONED_MESSAGE
 from triplake.sources import files
 from triplake.sources.tables import table_path
 
+# A partition's offsets take this many bits of a `topic_offset`, and its number the rest.
+_OFFSET_BITS = 46
+# By default Spark passes over a file a week older than the newest, as a restored one may well be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Topic(ABC):
@@ -58,15 +65,12 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A topic on a Kafka broker. Needs Spark's Kafka connector on the class path.
 
-    Kafka counts offsets per partition. They are interleaved into one unique `topic_offset`, for
-    which jobs that use offsets need the number of `partitions`. `options` go to the connector.
+    It may have any number of partitions, and gain more. `options` go to the connector.
     """
 
     servers: str
     name: str
-    partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
-    disorder: timedelta | None = field(default=timedelta(days=1), kw_only=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.to_messages(spark.read.format("kafka").options(**self.source_options()).load())
@@ -101,15 +105,13 @@ class KafkaTopic(Topic):
 
     def to_messages(self, records: DataFrame) -> DataFrame:
         """The connector's `records` in the common message schema."""
-        position = F.when(
-            F.col("partition") < self.partitions,
-            F.col("offset") * self.partitions + F.col("partition"),
-        ).otherwise(F.raise_error(f"{self.name} has more than {self.partitions} partition(s)"))
-        return records.select(
-            position.alias("topic_offset"),
+        messages = records.select(
+            F.col("partition").alias("topic_partition"),
+            F.col("offset").alias("partition_offset"),
             from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
             F.col("value").cast("string").alias("payload"),
         )
+        return _with_topic_offset(messages)
 
 
 @dataclass(frozen=True)
@@ -149,22 +151,44 @@ class LogTopic(Topic):
         return stream_parquet(spark, self.path, MESSAGE, batch_size)
 
 
+@dataclass(frozen=True)
+class PartitionedLogTopic(Topic):
+    """A topic with partitions, recorded in Parquet like a `LogTopic`."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return _with_topic_offset(spark.read.schema(PARTITIONED_MESSAGE).parquet(self.path))
+
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        return _with_topic_offset(stream_parquet(spark, self.path, PARTITIONED_MESSAGE, batch_size))
+
+
+def _with_topic_offset(messages: DataFrame) -> DataFrame:
+    unique = F.col("topic_partition").cast("long") * 2**_OFFSET_BITS + F.col("partition_offset")
+    return messages.select(unique.alias("topic_offset"), "*")
+
+
+_LOGS = {"log": LogTopic, "partitioned-log": PartitionedLogTopic}
+
+
 def topic_at(address: str) -> Topic:
-    """The topic at `kafka://SERVERS/NAME`, at `log:PATH`, or in the folder at any other address.
+    """The topic at `kafka://SERVERS/NAME`, `log:PATH` or `partitioned-log:PATH`, or in a folder.
 
-    The first two may end in `?disorder=SECONDS` or `?disorder=none`. A Kafka address may also
-    give its `partitions`, and any other parameter goes to the connector.
+    All but a folder may end in `?disorder=SECONDS`. Any other parameter of a Kafka address goes
+    to the connector.
     """
-    if not address.startswith(("kafka://", "log:")):
+    kind = address.partition(":")[0] if ":" in address else None
+    if kind not in ("kafka", *_LOGS):
         return FolderTopic(address)
     place, _, query = address.partition("?")
     options, order = dict(parse_qsl(query)), {}
     if seconds := options.pop("disorder", None):
         order["disorder"] = None if seconds == "none" else timedelta(seconds=float(seconds))
-    if place.startswith("log:"):
-        return LogTopic(place.removeprefix("log:"), **order)
+    if kind in _LOGS:
+        return _LOGS[kind](place.partition(":")[2], **order)
     servers, _, name = place.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, int(options.pop("partitions", 1)), options, **order)
+    return KafkaTopic(servers, name, options, **order)
 
 
 def recorded_topic(data_dir: str) -> LogTopic:
@@ -184,5 +208,5 @@ def stream_parquet(
 
 
 def _file_stream(spark: SparkSession, batch_size: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader if batch_size is None else reader.option("maxFilesPerTrigger", batch_size)
