@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.values import total
 from triplake.operators.lookups import join_hint, table_size
-from triplake.workspace import materialize, materialize_measured
+from triplake.workspace import leaving_only_result, materialize, materialize_measured
 
 
 class _Grouping(NamedTuple):
@@ -21,6 +21,7 @@ class _Grouping(NamedTuple):
     modularity: float
 
 
+@leaving_only_result
 def find_communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     """The `community` of every `node` of `edges` (`source`, `target`, whole `weight`).
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.workspace import materialize, materialize_measured
+from triplake.workspace import materialize, materialize_measured, release
 
 # Steps that run as one query before the state is written and tested for convergence.
 _STEPS_PER_PASS = 8
@@ -56,7 +56,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
     )
     moves = _with_self_loops(chances, nodes)
-    return nodes.join(_visit_shares(moves, nodes, tolerance), "node")
+    shares = _visit_shares(moves, nodes, tolerance)
+    release(moves)
+    return nodes.join(shares, "node")
 
 
 def _visit_shares(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
@@ -68,8 +70,9 @@ def _visit_shares(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataF
     changes = [f"({new} - {old})" for old, new in pairwise(steps)]
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
 
-    trail, guess, change = nodes, F.lit(1.0), math.inf
+    trail, guess, change = nodes.select("node"), F.lit(1.0), math.inf
     while True:
+        superseded = trail
         trail = trail.withColumn("guess", guess).select("node", *["guess"] * len(steps))
         trail = trail.toDF("node", *steps)
         for _ in range(_STEPS_PER_PASS):
@@ -80,6 +83,7 @@ def _visit_shares(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataF
             change=F.expr(f"coalesce(max(abs{changes[-1]} - {_SUM_NOISE} * {steps[-1]}), 0)"),
             products=F.expr(f"array({products})"),
         )
+        release(superseded)
         if measured["change"] < tolerance:
             score = F.col(steps[-1]) / F.lit(measured["visits"])
             return trail.select("node", score.alias("score"))
@@ -129,8 +133,11 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
     state = origins.selectExpr("node", "0D AS least_cost", "0 AS fewest_legs")
     while True:
+        superseded = state
         for _ in range(_STEPS_PER_PASS):
             state = _step(moves, state, *best_offers)
         state, progress = materialize_measured(state, improved=F.count_if("improved"))
+        release(superseded)
         if not progress["improved"]:
+            release(moves)
             return state.drop("improved")

@@ -8,8 +8,10 @@ owner of that folder.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,7 @@ from triplake.sources import files
 
 # The folder behind each table that `materialize` has returned in this process.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps_of_job: ContextVar[list[DataFrame]] = ContextVar("steps_of_job")
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -59,15 +62,17 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
     system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into a shared table and return that table.
 
-    This cuts the lineage, and gives the optimizer a true size in place of an estimate.
+    This cuts the lineage, and gives the optimizer a true size in place of an estimate. The table
+    is read in the session `spark` if one is given, which frees a micro-batch of its stream's.
     """
     path = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = (spark or frame.sparkSession).read.schema(frame.schema).parquet(path)
     _own_folders[table] = path
+    _steps_of_job.get([]).append(table)
     return table
 
 
@@ -81,6 +86,23 @@ def release(*tables: DataFrame) -> None:
             _remove(table.sparkSession, own_folder)
 
 
+def leaving_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a `job` of many steps store its result and release every other table that it made."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> DataFrame:
+        token = _steps_of_job.set(steps := [])
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _steps_of_job.reset(token)
+        result = materialize(result)
+        release(*steps)
+        return result
+
+    return tidy_job
+
+
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate `aggregates` over the rows in the same pass."""
     observed, observation = observe(frame, **aggregates)
