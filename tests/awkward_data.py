@@ -45,6 +45,11 @@ def awkward_tables(seed=7):
             trip | {"pickup_nanos": nanos}
             for trip, nanos in zip(history, [None, -1, 0, 999_999, -1_000_001, 2**63 - 1, -(2**63)])
         ],
+        "archive_overlap": [_in_nanos(random, trip) for trip in history[::3] + recent[::2]],
+        "erasure_requests": [
+            {"request_id": number, "key": key}
+            for number, key in enumerate([*_ODD_KEYS, "hot", "hot", "k7", "unknown"])
+        ],
         "ingest_filters": _rows(INGEST_FILTER, _FILTERS),
         "service_zones": _rows(SERVICE_ZONE, _ZONES),
         "city_events": _rows(CITY_EVENT, _EVENTS),
@@ -84,6 +89,13 @@ def _filed(random, trip):
     }
 
 
+def _in_nanos(random, trip):
+    if trip["pickup_datetime"] is None:
+        return trip
+    micros = (trip["pickup_datetime"] - at("1970-01-01")) // timedelta(microseconds=1)
+    return trip | {"pickup_nanos": 1_000 * micros + random.choice([0, 1, 999_999])}
+
+
 def _as_text(random, trip):
     time = trip["pickup_datetime"]
     if time is None:

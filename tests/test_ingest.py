@@ -1,22 +1,27 @@
 """From the topic into the lake: exactly once, in bounded batches, whatever goes wrong."""
 
+import json
 import os
 import signal
 import threading
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import DoubleType
 
 from tests.support import data_files, delivered, message, stored, table, values, write_parquet
+from triplake.operators.messages import list_extra_fields
+from triplake.operators.trips import to_lake_rows
+from triplake.plans.maintenance import archive_expired, compact_days
 from triplake.plans.rewrites import describe_day_files
-from triplake.schema import LAKE_ROW, MESSAGE, TRIP, record
-from triplake.sources.lake import append_to_lake, read_lake
+from triplake.schema import DAY_PARTS, LAKE_ROW, MESSAGE, STORED_TRIP, TRIP, record
+from triplake.sources import partitioned
+from triplake.sources.lake import append_to_lake, day_lake, read_lake
 from triplake.sources.topics import LogTopic
-from triplake.streaming.ingest import ingest, quarantine
-from triplake.streaming.runner import Pace, Sink
+from triplake.streaming.ingest import ingest, quarantine, trip_stream
+from triplake.streaming.runner import DRAIN, Pace, Sink, append_stream
 
 
 @pytest.fixture
@@ -44,21 +49,50 @@ def test_a_restart_takes_only_new_messages(spark, topic, lake):
     assert found == [("a", 2014), ("a", 2014), ("late", 2013)]
 
 
-@pytest.mark.parametrize(
-    "unwritten", [["checkpoint/commits"], ["checkpoint/commits", "lake/_spark_metadata"]]
-)
-def test_a_stop_during_a_write_neither_loses_nor_repeats(spark, topic, lake, tmp_path, unwritten):
-    send(topic, 0, delivered("a"))
+@pytest.mark.parametrize("written", ["false", "key = 'b'", "true"])
+def test_a_stop_during_a_write_neither_loses_nor_repeats(spark, topic, lake, monkeypatch, written):
+    write = partitioned.write_partitions
+
+    def write_and_die(rows, *where):
+        write(rows.where(written), *where)
+        raise OSError("made-up storage failure")
+
+    send(topic, 0, delivered("a"), delivered("b"))
     ingest(spark, topic, lake)
-    send(topic, 1, delivered("b"))
+    send(topic, 2, delivered("b"), delivered("c", "2014-05-05 00:00:00 UTC"))
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException):
+        failing.setattr(partitioned, "write_partitions", write_and_die)
+        ingest(spark, topic, lake)
+
+    assert values(ingest(spark, topic, lake).read(), "key") == ["a", "b", "b", "c"]
+    assert values(spark.read.parquet(lake.path), "key") == ["a", "b", "b", "c"]
+
+
+def test_a_replayed_batch_brings_no_archived_trip_back(spark, topic, lake, tmp_path):
+    send(topic, 0, delivered("old"), delivered("kept", "2014-05-05 00:00:00 UTC"))
     ingest(spark, topic, lake)
-    # Leave things as if the job had died after writing the files of its second batch.
-    for log in unwritten:
-        for entry in ("1", ".1.crc"):
-            (tmp_path / log / entry).unlink()
+    # Leave things as if the job had died between writing a batch and noting that it had.
+    for entry in ("0", ".0.crc"):
+        (tmp_path / "checkpoint/commits" / entry).unlink()
+    archive_expired(spark, lake.path, str(tmp_path / "archive"), date(2014, 4, 1))
+    send(topic, 2, delivered("late"))
+    assert values(ingest(spark, topic, lake).read(), "key") == ["kept", "late"]
 
-    assert values(ingest(spark, topic, lake).read(), "key") == ["a", "b"]
-    assert values(read_lake(spark, lake.path), "key") == ["a", "b"]
+
+def test_task_output_of_a_killed_job_is_not_committed_later(spark, topic, lake):
+    left_behind = f"{lake.path}/_temporary/0/task_0_0_m_0/year=2014/month=3/day=8/part.parquet"
+    write_parquet(left_behind, [stored("a")], STORED_TRIP)
+    send(topic, 0, delivered("a"))
+    assert values(ingest(spark, topic, lake).read(), "key") == ["a"]
+
+
+def test_a_restored_topic_file_is_taken_however_old_it_is(spark, topic, lake):
+    send(topic, 0, delivered("a"))
+    ingest(spark, topic, lake)
+    send(topic, 1, delivered("restored"))
+    os.utime(f"{topic.path}/from-1.parquet", (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        assert values(ingest(spark, topic, lake).read(), "key") == ["a", "restored"]
 
 
 def test_batches_and_files_are_bounded(spark, topic, lake):
@@ -115,14 +149,36 @@ def test_an_old_lake_of_bare_number_folders_can_be_continued(spark, topic, lake)
     assert values(read_lake(spark, lake.path), "key") == ["new", "old"]
 
 
-def test_a_lake_has_one_kind_of_writer(spark, topic, lake, tmp_path):
-    trips = table(spark, [stored()])
-    send(topic, 0, delivered())
+def test_streams_and_batch_jobs_take_turns_on_one_lake(spark, topic, lake, tmp_path):
+    append_to_lake(table(spark, [stored("before")]), lake.path)
+    send(topic, 0, delivered("sent"))
     ingest(spark, topic, lake)
-    with pytest.raises(ValueError, match="written by a stream"):
-        append_to_lake(trips, lake.path)
+    append_to_lake(table(spark, [stored("between")]), lake.path)
+    ingest(spark, topic, Sink(lake.path, str(tmp_path / "other-checkpoint")))
+    assert values(spark.read.parquet(lake.path), "key") == ["before", "between", "sent", "sent"]
+
 
-    other = Sink(str(tmp_path / "other"), str(tmp_path / "other-checkpoint"))
-    append_to_lake(trips, other.path)
-    with pytest.raises(ValueError, match="written by a batch job"):
-        ingest(spark, topic, other)
+def test_a_lake_with_a_commit_log_is_read_but_not_changed(spark, topic, lake):
+    send(topic, 0, delivered("a"))
+    append_stream(to_lake_rows(trip_stream(spark, topic, DRAIN)), lake, partition_by=DAY_PARTS)
+    assert values(read_lake(spark, lake.path), "key") == ["a"]
+    with pytest.raises(ValueError, match="commit log"):
+        ingest(spark, topic, lake)
+
+
+def test_undeclared_fields_survive_a_restart_and_compaction(spark, topic, lake):
+    send(topic, 0, delivered("a"), delivered("b", tip=1.5, year=1, gone=None))
+    ingest(spark, topic, lake, keep_extra_fields=True)
+    repeated = json.dumps(delivered("d"))[:-1] + ', "n": 1, "n": {"x": 1, "x": [2]}}'
+    send(topic, 2, delivered("c", tip='1"é\n', Tip=False), repeated)
+    ingest(spark, topic, lake, keep_extra_fields=True)
+    assert compact_days(spark, lake.path) == 1
+
+    fields = list_extra_fields(day_lake(spark, lake.path).read(whole=True))
+    assert values(fields, *fields.drop("pickup_datetime").columns) == [
+        ("a", None, None, None, None, None),
+        ("b", "tip", None, 1.5, None, None),
+        ("c", "Tip", None, None, False, None),
+        ("c", "tip", '1"é\n', None, None, None),
+        ("d", "n", None, None, None, '{"x":[2]}'),
+    ]

@@ -178,3 +178,48 @@ def test_a_file_with_nanosecond_timestamps_is_converted(spark, tmp_path):
     source, target = str(tmp_path / "old.parquet"), str(tmp_path / "new")
     converted = convert_nanosecond_file(spark, source, target, "pickup_datetime")
     assert values(converted, "pickup_datetime") == [at("1969-12-31 23:59:59.999")]
+
+
+def test_a_flat_lake_stays_visible_beside_day_folders(spark, misfiled_lake, tmp_path):
+    write_parquet(misfiled_lake / "flat.parquet", [stored("flat")] * 2, LAKE_ROW)
+    append_to_lake(table(spark, [stored("new")]), str(misfiled_lake))
+    assert values(read_lake(spark, str(misfiled_lake)), "key") == [*"abcd", "flat", "flat", "new"]
+
+
+@pytest.mark.parametrize("count_type", [pa.int64(), pa.float64()])
+def test_every_file_of_a_bare_number_lake_is_read_as_it_is(spark, tmp_path, count_type):
+    lacking = stored_as(dropoff_longitude=None, dropoff_latitude=None)
+    write_parquet(tmp_path / "2014/3/8/a.parquet", [stored("a")], lacking)
+    write_parquet(tmp_path / "2014/3/9/b", [stored("b")], stored_as(passenger_count=count_type))
+    lake = read_lake(spark, str(tmp_path))
+    assert lake.dtypes == table(spark, [], LAKE_ROW).dtypes
+    found = values(lake, "key", "passenger_count", "dropoff_latitude")
+    assert found == [("a", 1, None), ("b", 1, 40.775)]
+
+
+def test_compaction_keeps_further_columns_of_every_layout(spark, tmp_path):
+    old = tmp_path / "old"
+    for path, key, name, value in [
+        ("flat.parquet", "a", "date", "as sent"),
+        ("2014/3/8/one.parquet", "b", "tip", 1),
+        ("2014/3/8/two.parquet", "c", "tip", 2.5),
+        ("year=2014/month=3/day=8/one.parquet", "d", "meter.id", "m"),
+    ]:
+        schema = stored_as(**{name: pa.scalar(value).type})
+        write_parquet(old / path, [stored(key) | {name: value}], schema)
+    compact_lake(spark, str(old), str(tmp_path / "new"), str(tmp_path / "timeless"))
+    assert values(spark.read.parquet(f"{tmp_path}/new"), "key", "date", "tip", "`meter.id`") == [
+        ("a", "as sent", None, None),
+        ("b", None, 1.0, None),
+        ("c", None, 2.5, None),
+        ("d", None, None, "m"),
+    ]
+
+
+def test_a_repair_reads_files_of_any_name_and_reports_the_rest(spark, tmp_path, caplog):
+    write_parquet(tmp_path / "old/part-0", [stored("a")], STORED_TRIP)
+    write_parquet(tmp_path / "old/totals.parquet", [{"total": 1}], pa.schema({"total": pa.int64()}))
+    (tmp_path / "old/notes.txt").write_text("made up, not Parquet")
+    repaired = repair_mixed_types(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert values(repaired, "key") == ["a"]
+    assert "Leaving out 2 files" in caplog.text

@@ -3,11 +3,22 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import data_files, delivered, stored, table, values
+from tests.support import data_files, delivered, stored, table, values, write_parquet
 from triplake.operators.filters import DateRange
-from triplake.plans.maintenance import archive_expired, backfill, monthly_archive, upsert_trips
-from triplake.schema import TRIP
+from triplake.operators.trips import to_lake_rows
+from triplake.plans.maintenance import (
+    archive_expired,
+    backfill,
+    compact_days,
+    erase_keys,
+    import_archive,
+    monthly_archive,
+    upsert_trips,
+)
+from triplake.plans.rewrites import repair_mixed_types
+from triplake.schema import LAKE_ROW, TRIP, nanosecond_trip
 from triplake.sources import partitioned
 from triplake.sources.lake import append_to_lake, day_lake, read_lake
 
@@ -17,7 +28,10 @@ def on_day(key, day, **changes):
 
 
 def contents(spark, lake):
-    return values(read_lake(spark, str(lake)), "key", "day")
+    """The keys and days in the lake, which a plain Parquet reader must find too."""
+    found = values(read_lake(spark, str(lake)), "key", "day")
+    assert values(spark.read.parquet(str(lake)), "key", "day") == found
+    return found
 
 
 def files_of_day(lake, day):
@@ -93,7 +107,7 @@ def test_expired_days_are_archived_once_even_if_late_trips_follow(spark, lake, t
     assert archive_expired(spark, str(lake), archive, cutoff) == 2
     assert archive_expired(spark, str(lake), archive, cutoff) == 0
     assert contents(spark, lake) == [("c", 3)]
-    assert len(day_lake(spark, str(lake)).retired_partitions()) == 2
+    assert repair_mixed_types(spark, str(lake), str(tmp_path / "copy")).count() == 1
 
     append_to_lake(table(spark, [on_day("late", 2), on_day("new", 3)]), str(lake))
     assert contents(spark, lake) == [("c", 3), ("late", 2), ("new", 3)]
@@ -113,3 +127,56 @@ def test_trips_stay_in_the_lake_until_the_archive_holds_them(
     archive_expired(spark, str(lake), archive, cutoff)
     assert contents(spark, lake) == [("c", 3)]
     assert values(monthly_archive(spark, archive).read(), "key") == [None, "a", "a", "b"]
+
+
+@pytest.mark.parametrize("elsewhere", ["flat.parquet", "2014/3/1/old.parquet"])
+def test_rows_outside_day_partitions_are_not_passed_over(spark, lake, tmp_path, elsewhere):
+    write_parquet(lake / elsewhere, [on_day("a", 1)], LAKE_ROW)
+    trips, day = table(spark, [on_day("a", 1)]), date(2014, 3, 2)
+    for change in (
+        lambda: upsert_trips(trips, str(lake)),
+        lambda: erase_keys(trips, str(lake)),
+        lambda: backfill(table(spark, [], TRIP), str(lake), DateRange(day, day)),
+        lambda: archive_expired(spark, str(lake), str(tmp_path / "archive"), day),
+    ):
+        with pytest.raises(ValueError, match="outside day partitions"):
+            change()
+
+
+def test_an_interrupted_erasure_loses_no_other_row(spark, lake, crash_in_next_write):
+    day_lake(spark, str(lake)).append(to_lake_rows(table(spark, [stored(k, None) for k in "ae"])))
+    untouched = files_of_day(lake, 3)
+    requests = table(spark, [stored(key) for key in ("a", "a", "C", None, "unknown")])
+    crash_in_next_write()
+    with pytest.raises(OSError):
+        erase_keys(requests, str(lake))
+    assert erase_keys(requests, str(lake)) == 0
+    assert contents(spark, lake) == [(None, 2), ("b", 2), ("c", 3), ("e", None)]
+    assert files_of_day(lake, 3) == untouched
+
+
+def test_changes_keep_further_columns(spark, lake, tmp_path):
+    tipped = to_lake_rows(table(spark, [on_day("t", 2)]), F.lit(1.5).alias("tip"))
+    day_lake(spark, str(lake)).append(tipped)
+    untouched, before = files_of_day(lake, 3), contents(spark, lake)
+    assert [compact_days(spark, str(lake)) for _ in range(2)] == [1, 0]
+    assert len(files_of_day(lake, 2)) == 1 and files_of_day(lake, 3) == untouched
+    assert contents(spark, lake) == before
+
+    upsert_trips(table(spark, [on_day("a", 2)]), str(lake))
+    erase_keys(table(spark, [stored("b")]), str(lake))
+    archive_expired(spark, str(lake), str(tmp_path / "archive"), date(2014, 3, 3))
+    archived = spark.read.parquet(str(tmp_path / "archive"))
+    assert values(archived, "key", "tip") == [(None, None), ("a", None), ("t", 1.5)]
+
+
+def test_an_archive_is_imported_once(spark, lake, tmp_path):
+    second_of_march = 1_393_718_400 * 10**9
+    times = [("c", 0), (None, 999_999), ("0", 10**6), ("new", 10**9), ("new", -1)]
+    rows = [stored(key) | {"pickup_nanos": second_of_march + nanos} for key, nanos in times]
+    write_parquet(tmp_path / "old.parquet", [*rows, stored()], nanosecond_trip("pickup_nanos"))
+    untouched, before = files_of_day(lake, 3), contents(spark, lake)
+    for added in (2, 0):
+        assert import_archive(spark, [f"{tmp_path}/old.parquet"], str(lake)) == (added, 1)
+        assert contents(spark, lake) == [before[0], ("0", 2), *before[1:], ("new", 1)]
+    assert files_of_day(lake, 3) == untouched

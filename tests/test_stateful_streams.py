@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    data_files,
     delivered,
     message,
     rows_in,
@@ -15,10 +16,9 @@ from tests.support import (
     write_parquet,
 )
 from triplake.definitions import definition
-from triplake.schema import MESSAGE, TRIP
-from triplake.sources import files
+from triplake.schema import MESSAGE, PARTITIONED_MESSAGE, TRIP
 from triplake.sources.tables import read_table
-from triplake.sources.topics import LogTopic
+from triplake.sources.topics import LogTopic, PartitionedLogTopic
 from triplake.streaming import demand, monitors, trip_state
 from triplake.streaming.delivery_match import match_deliveries
 from triplake.streaming.runner import LateRowsError, Sink
@@ -49,6 +49,11 @@ def halves(rows):
     return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
 
+def send_on_time(topic, first_offset, *times):
+    sent = [message(n, delivered(time=time), time) for n, time in enumerate(times, first_offset)]
+    write_parquet(f"{topic.path}/{first_offset}.parquet", sent, MESSAGE)
+
+
 def lookups_of(spark, name, data_dir):
     if name == "stream_zone_hourly":
         return [read_table(spark, data_dir, "service_zones")]
@@ -85,13 +90,61 @@ def test_a_replayed_batch_counts_nothing_twice(spark, awkward_data, tmp_path, si
     assert_same_rows(result.read(), run_sql(awkward_data, definition(name)))
 
 
-def test_a_topic_that_breaks_its_promise_of_order_fails_the_job(spark, tmp_path, sink):
+def test_a_broken_promise_of_order_fails_every_later_start(spark, tmp_path, sink):
     topic = LogTopic(str(tmp_path / "topic"), disorder=IN_ORDER)
-    write_parquet(f"{topic.path}/0.parquet", [message(0, delivered(), "2014-04-01")], MESSAGE)
-    monitors.monitor_arrivals(spark, topic, sink)
-    write_parquet(f"{topic.path}/1.parquet", [message(1, delivered(), "2014-03-09")], MESSAGE)
-    with pytest.raises(LateRowsError):
-        monitors.monitor_arrivals(spark, topic, sink)
+    arrivals = Sink(str(tmp_path / "arrivals"), str(tmp_path / "arrivals-checkpoint"))
+    send_on_time(topic, 0, "2014-04-01 00:00:00")
+    demand.track_sliding_demand(spark, topic, sink)
+    monitors.monitor_arrivals(spark, topic, arrivals)
+    send_on_time(topic, 1, "2014-03-09 00:00:00")
+    for _ in range(2):
+        with pytest.raises(LateRowsError):
+            demand.track_sliding_demand(spark, topic, sink)
+    assert values(monitors.monitor_arrivals(spark, topic, arrivals).read(), "messages") == [1, 1]
+
+
+def test_spells_are_stored_and_only_changed_days_are_rewritten(spark, tmp_path, sink):
+    topic, quiet_day = LogTopic(str(tmp_path / "topic")), tmp_path / "table/date=2014-03-01"
+    times = ["2014-03-01 12:00:00", "2014-03-08 23:35:00", "2014-03-09 00:05:00"]
+    send_on_time(topic, 0, *times)
+    assert demand.track_busy_spells(spark, topic, sink).read().count() == 3
+    untouched = data_files(quiet_day)
+
+    send_on_time(topic, 3, "2014-03-08 23:50:00")
+    assert values(demand.track_busy_spells(spark, topic, sink).read(), "trips") == [1, 3]
+    assert values(spark.read.parquet(sink.path), "trips") == [1, 1, 2]
+    assert untouched and data_files(quiet_day) == untouched
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
+def test_the_stored_state_has_one_row_per_key(spark, tmp_path, sink):
+    topic = LogTopic(str(tmp_path / "topic"))
+    for offset in range(2):
+        send_on_time(topic, offset, "2014-03-08 12:00:00")
+        trip_state.track_trip_versions(spark, topic, sink)
+    assert values(spark.read.parquet(sink.path), "key", "messages") == [("k", 2)]
+
+
+def test_the_lake_follows_corrections_across_new_partitions(spark, tmp_path, sink):
+    topic, quiet_day = PartitionedLogTopic(str(tmp_path / "topic")), "year=2014/month=3/day=2"
+    batches = [
+        [(0, 900, 5, "moved", 1), (0, 901, 5, "kept", 2), (0, 902, 5, None, 3)],
+        [(6, 0, 6, "moved", 3), (6, 1, 4, "kept", 3), (0, 903, 5, None, 3)],
+    ]
+    for number, batch in enumerate(batches):
+        rows = [
+            message(None, delivered(key, f"2014-03-0{day} 10:00:00"), f"2014-03-0{sent}")
+            | {"topic_partition": partition, "partition_offset": offset}
+            for partition, offset, sent, key, day in batch
+        ]
+        untouched = data_files(tmp_path / "table" / quiet_day)
+        write_parquet(f"{topic.path}/{number}.parquet", rows, PARTITIONED_MESSAGE)
+        trip_state.ingest_latest_versions(spark, topic, sink)
+    assert untouched and data_files(tmp_path / "table" / quiet_day) == untouched
+
+    trip_state.ingest_latest_versions(spark, topic, Sink(sink.path, str(tmp_path / "replay")))
+    found = values(spark.read.parquet(sink.path), "key", "day")
+    assert found == [(None, 3), (None, 3), ("kept", 2), ("moved", 3)]
 
 
 def test_either_side_of_a_match_may_come_first(spark, awkward_data, tmp_path, sink):
@@ -118,4 +171,14 @@ def test_floods_of_one_trip_are_spread_and_still_matched(spark, tmp_path, sink):
         *(("often recorded", offset) for offset in (60, 61) for _ in range(50)),
         *(("often sent", offset) for offset in range(60)),
     ]
-    assert all(files.read_note(spark, f"{sink.checkpoint}/hot_keys.json").values())
+
+
+def test_a_key_that_turns_hot_later_is_spread_over_tasks(spark, tmp_path, sink):
+    topic, records = LogTopic(str(tmp_path / "topic")), str(tmp_path / "records")
+    write_parquet(f"{records}/0.parquet", [delivered()], TRIP)
+    for first_offset, count in ((0, 0), (1, 400)):
+        send_on_time(topic, first_offset, *["2014-03-08 19:30:00"] * count)
+        match_deliveries(spark, records, topic, sink)
+    matches = spark.read.parquet(sink.path).where("topic_offset IS NOT NULL")
+    per_task = values(matches.groupBy("_metadata.file_name").count(), "count")
+    assert sum(per_task) == 400 and max(per_task) < 200

@@ -1,22 +1,26 @@
 """The transports of the topic. The broker names are made up, and no broker is contacted."""
 
+import json
 from datetime import timedelta
 
 import pytest
 
 from tests.support import at, delivered, table, values
+from triplake.plans.maintenance import latest_versions
 from triplake.plans.publish import publish_records, published_trips
 from triplake.schema import MESSAGE, TRIP
-from triplake.sources.topics import FolderTopic, KafkaTopic, LogTopic, topic_at
+from triplake.sources.topics import FolderTopic, KafkaTopic, LogTopic, PartitionedLogTopic, topic_at
 
 
 def test_addresses():
     assert topic_at("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
     assert topic_at("log:/recordings/trips") == LogTopic("/recordings/trips")
     assert topic_at("log:s3a://bucket/trips?disorder=60").disorder == timedelta(minutes=1)
+    assert topic_at("partitioned-log:/trips") == PartitionedLogTopic("/trips")
+    assert topic_at("kafka://a:9092/trips").disorder is None
     assert topic_at("kafka://a:9092/trips?disorder=none").disorder is None
-    assert topic_at("kafka://a:9092,b:9092/trips?partitions=8&minPartitions=64") == KafkaTopic(
-        "a:9092,b:9092", "trips", 8, {"minPartitions": "64"}
+    assert topic_at("kafka://a:9092,b:9092/trips?minPartitions=64") == KafkaTopic(
+        "a:9092,b:9092", "trips", {"minPartitions": "64"}
     )
 
 
@@ -38,11 +42,19 @@ def test_offsets_of_several_partitions_do_not_collide(spark):
         "timestamp_seconds(id) AS timestamp",
         "binary('é') AS value",
     )
-    messages = KafkaTopic("a:9092", "trips", partitions=2).to_messages(records)
-    expected = [(n, at(f"1970-01-01 00:00:0{n}"), "é") for n in range(4)]
-    assert values(messages, *MESSAGE.names) == expected
-    with pytest.raises(Exception, match="more than 1 partition"):
-        KafkaTopic("a:9092", "trips").to_messages(records).collect()
+    messages = KafkaTopic("a:9092", "trips").to_messages(records)
+    assert len(set(values(messages, "topic_offset"))) == 4
+    expected = [(at(f"1970-01-01 00:00:0{n}"), n % 2, n // 2, "é") for n in range(4)]
+    assert values(messages, "sent_at", "topic_partition", "partition_offset", "payload") == expected
+
+
+def test_a_later_correction_wins_despite_a_smaller_offset(spark):
+    sent = [(0, 900, 0, 5.0), (1, 10, 86_400, 9.0)]
+    rows = [(*place, json.dumps(delivered(fare_amount=fare))) for *place, fare in sent]
+    records = spark.createDataFrame(rows, "partition INT, offset BIGINT, at BIGINT, value STRING")
+    records = records.selectExpr("*", "timestamp_seconds(at) AS timestamp")
+    messages = KafkaTopic("a:9092", "trips").to_messages(records)
+    assert values(latest_versions(messages), "fare_amount") == [9.0]
 
 
 def test_publishing_appends_and_fills_gaps(spark, tmp_path):

@@ -1,11 +1,15 @@
 """Adding columns that are expensive to compute, and giving columns the types they should have."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, NumericType, StructField, StructType, TimestampNTZType
 
 from triplake.functions.times import from_epoch_micros, stored_time
-from triplake.functions.values import whole_number_sql
+from triplake.functions.values import name_sql, whole_number_sql
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -19,7 +23,7 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema`, from `rows` whose types were guessed by some other writer.
+    """The columns of `schema`, then the others, of `rows` whose types some other writer guessed.
 
     An absent column is null, and so is a value that the wanted type cannot hold. A time with a
     zone, or one that is still text, becomes UTC.
@@ -37,4 +41,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             value = F.expr(whole_number_sql(name))
         return value.try_cast(wanted.dataType).alias(name)
 
-    return rows.select(*map(converted, schema))
+    others = (name_sql(name) for name in rows.columns if name not in schema.names)
+    return rows.select(*map(converted, schema), *others)
+
+
+def union_all_columns(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of `tables` by column name. A column of clashing types is text, unless numeric."""
+    types = defaultdict(set)
+    for field in (field for table in tables for field in table.schema):
+        types[field.name].add(isinstance(field.dataType, NumericType) or field.dataType)
+    clashing = {name for name, kinds in types.items() if len(kinds) > 1}
+
+    def as_text(table: DataFrame) -> DataFrame:
+        own = clashing.intersection(table.columns)
+        return table.withColumns({name: F.col(name_sql(name)).cast("string") for name in own})
+
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(unite, map(as_text, tables) if clashing else tables)

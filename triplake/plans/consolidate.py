@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType
 
+from triplake.functions.times import month_start
 from triplake.operators.filters import STANDARD_FILTER
 from triplake.operators.messages import trip_fields, valid_trips
 from triplake.operators.summaries import daily_summary, mean_parts, trip_count
 from triplake.schema import record
 from triplake.sources.lake import read_lake, require_outside_lake
 from triplake.sources.parquet import overwrite_table
-from triplake.sources.partitioned import KeyedTable
+from triplake.sources.partitioned import KeyedTable, by_keys
 from triplake.sources.tables import read_table, table_path
 from triplake.workspace import scratch_folder
 
@@ -39,7 +40,9 @@ def merge_into_summary(trips: DataFrame, summary: str, delivery: str) -> DataFra
     Each date records the names of the deliveries it includes, so the same `delivery` is counted
     once however often it is applied, also after an interrupted attempt.
     """
-    table = KeyedTable(trips.sparkSession, summary, RUNNING_SUMMARY, ["date"])
+    table = KeyedTable(
+        trips.sparkSession, summary, RUNNING_SUMMARY, by_keys("date"), month=month_start("date")
+    )
     table.recover()
     new = daily_summary(trips, trip_count(), *mean_parts())
     both = new.alias("new").join(table.read().alias("old"), "date", "left")

@@ -2,23 +2,25 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from triplake.functions.times import month_start
+from triplake.functions.times import month_start, nanos_to_millis
 from triplake.functions.values import is_real_key, total
 from triplake.operators.filters import STANDARD_PERIOD, DateRange
-from triplake.operators.lookups import join_hint, join_lookup, table_size
-from triplake.operators.messages import valid_trips
+from triplake.operators.lookups import Lookup, join_hint, join_lookup, table_size
+from triplake.operators.messages import sending_order, valid_trips
 from triplake.operators.summaries import trip_count
-from triplake.operators.trips import fill_missing, parse_pickup_time, to_lake_rows
-from triplake.schema import DAY_PARTS, LAKE_ROW, STORED_COLUMNS, record
+from triplake.operators.trips import drop_null_pickup, fill_missing, parse_pickup_time, to_lake_rows
+from triplake.schema import DAY_PARTS, LAKE_ROW, STORED_COLUMNS, nanosecond_trip, record
 from triplake.sources.lake import (
     append_to_lake,
+    changeable_lake,
     day_lake,
     day_partition,
     partition_date,
@@ -26,8 +28,8 @@ from triplake.sources.lake import (
     require_outside_lake,
 )
 from triplake.sources.partitioned import PartitionedTable
-from triplake.sources.tables import read_table
-from triplake.workspace import materialize, materialize_measured, observe, scratch_folder
+from triplake.sources.tables import read_table, table_path
+from triplake.workspace import materialize, materialize_measured, observe, release, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,17 @@ class BackfillReport(NamedTuple):
     unreadable: int
 
 
+class ImportReport(NamedTuple):
+    """How many trips were added, and how many archive rows had no time."""
+
+    added: int
+    timeless: int
+
+
 def latest_versions(messages: DataFrame) -> DataFrame:
-    """For each real key among the valid `messages`, the trip sent at the greatest offset."""
-    keyed = valid_trips(messages).where(is_real_key())
-    fields = (F.max_by(name, "topic_offset").alias(name) for name in STORED_COLUMNS[1:])
+    """For each real key among the valid `messages`, the trip that was sent last."""
+    keyed, order = valid_trips(messages).where(is_real_key()), sending_order(messages)
+    fields = (F.max_by(name, order).alias(name) for name in STORED_COLUMNS[1:])
     return keyed.groupBy("key").agg(*fields)
 
 
@@ -52,8 +61,7 @@ def upsert_trips(changes: DataFrame, root: str) -> DataFrame:
     A change replaces all stored rows of its key, on whatever day they lie. Only days that gain or
     lose a row are rewritten. Returns each `key` with its `action`, `updated` or `inserted`.
     """
-    lake = day_lake(changes.sparkSession, root)
-    lake.recover()
+    lake = changeable_lake(changes.sparkSession, root)
     key_bytes = table_size(changes.select("key"))
     changes, measured = materialize_measured(to_lake_rows(changes), key_bytes=key_bytes)
     keys = changes.select("key").hint(join_hint(changes.sparkSession, measured["key_bytes"]))
@@ -64,8 +72,9 @@ def upsert_trips(changes: DataFrame, root: str) -> DataFrame:
     days = lake.partitions_of(places)
 
     # Most changes are new trips, so the keys to take out are far fewer than those that arrive.
-    kept = join_lookup(lake.read(days), outdated.select("key").distinct(), ["key"], "left_anti")
-    lake.replace(kept.unionByName(changes), days)
+    replaced = outdated.select("key").distinct()
+    kept = join_lookup(lake.read(days, whole=True), replaced, ["key"], "left_anti")
+    lake.replace(kept.unionByName(changes, allowMissingColumns=True), days)
 
     action = F.when(F.max("stored"), "updated").otherwise("inserted")
     return places.groupBy("key").agg(action.alias("action"))
@@ -83,7 +92,7 @@ def backfill(records: DataFrame, root: str, period: DateRange) -> BackfillReport
         unreadable=F.count_if(F.isnull("pickup_datetime")),
     )
     days = [day_partition(day) for day in period.dates()]
-    day_lake(records.sparkSession, root).replace(to_lake_rows(trips.where(in_period)), days)
+    changeable_lake(records.sparkSession, root).replace(to_lake_rows(trips.where(in_period)), days)
     report = BackfillReport(**counts.get)
     log.info("Backfilled %d trips; %d records had no readable time", *report)
     return report
@@ -98,20 +107,86 @@ def monthly_archive(spark: SparkSession, root: str) -> PartitionedTable:
 def archive_expired(spark: SparkSession, root: str, archive: str, cutoff: date) -> int:
     """Move the days before `cutoff` from the lake at `root` to `archive`; return how many.
 
-    The days leave the lake only once the archive holds them. Their files are retired rather than
-    deleted, see `PartitionedTable`.
+    The days are emptied only once the archive holds their rows, with all their columns.
     """
     require_outside_lake(spark, root, archive)
-    lake = day_lake(spark, root)
-    lake.recover()
-    expired = lake.read().where(partition_date() < cutoff)
-    days = lake.partitions_of(expired)
+    lake = changeable_lake(spark, root)
+    days = lake.partitions_of(lake.read().where(partition_date() < cutoff))
     if days:
-        moved = expired.withColumn("move", F.lit(f"before-{cutoff}-{uuid.uuid4().hex}"))
+        move = F.lit(f"before-{cutoff}-{uuid.uuid4().hex}")
+        moved = lake.read(days, whole=True).withColumn("move", move)
         lake.hand_over(days, moved, monthly_archive(spark, archive))
     return len(days)
 
 
+def both_stores(spark: SparkSession, root: str, archive: str) -> DataFrame:
+    """The rows of a lake and of its archive, each with its `store`."""
+    kept = read_lake(spark, root).withColumn("store", F.lit("lake"))
+    moved = monthly_archive(spark, archive).read().withColumn("store", F.lit("archive"))
+    return kept.unionByName(moved.drop("move"))
+
+
+def compact_days(spark: SparkSession, root: str, small_bytes: int = 8 * 1024 * 1024) -> int:
+    """Rewrite the days that have several files under `small_bytes`, and return how many.
+
+    Their rows and all their columns are kept. Other days are not touched.
+    """
+    lake = changeable_lake(spark, root)
+    if not lake.has_partitions():
+        return 0
+    small = lake.read().where(F.col("_metadata.file_size") < small_bytes)
+    counted = small.groupBy(*DAY_PARTS).agg(F.countDistinct("_metadata.file_name").alias("files"))
+    days = lake.partitions_of(counted.where("files > 1"))
+    if days:
+        lake.replace(lake.read(days, whole=True))
+    return len(days)
+
+
+def erase_keys(requests: DataFrame, root: str) -> int:
+    """Remove every row whose real `key` is among `requests`; return how many days were rewritten.
+
+    Rows without a time, which lie in a partition of their own, count as one day.
+    """
+    lake = changeable_lake(requests.sparkSession, root)
+    keys = Lookup(requests.where(is_real_key()).select("key").distinct())
+    days = lake.partitions_of(keys.join_to(lake.read(), ["key"], "left_semi"))
+    if days:
+        lake.replace(keys.join_to(lake.read(days, whole=True), ["key"], "left_anti"), days)
+    release(keys.table)
+    return len(days)
+
+
+def _trip_identity() -> Column:
+    """A real key, or else all the other values. In a struct, null equals null and NaN NaN."""
+    values = F.when(~is_real_key(), F.struct(*STORED_COLUMNS[1:])).alias("values")
+    return F.struct(F.when(is_real_key(), F.col("key")).alias("key"), values).alias("identity")
+
+
+def import_archive(spark: SparkSession, sources: Sequence[str], root: str) -> ImportReport:
+    """Add to the lake at `root` the trips that it lacks of the flat nanosecond files `sources`.
+
+    Two rows are one trip if they share a real key, or have none and agree in all other values. Of
+    its rows the earliest is taken, then the least. Trips are only ever added, and only if absent,
+    so an import that was interrupted can simply be run again.
+    """
+    lake = changeable_lake(spark, root)
+    archived = spark.read.schema(nanosecond_trip("pickup_nanos")).parquet(*sources)
+    archived = archived.withColumn("pickup_datetime", nanos_to_millis("pickup_nanos"))
+    first = F.min(F.struct("pickup_datetime", *STORED_COLUMNS[:-1])).alias("trip")
+    trips = materialize(drop_null_pickup(archived).groupBy(_trip_identity()).agg(first))
+
+    # The archive is the smaller side, so the lake is screened by it before anything is shuffled.
+    offered = Lookup(trips.select("identity"))
+    stored = offered.join_to(lake.read().select(_trip_identity()), ["identity"], "left_semi")
+    lacking = trips.join(stored.distinct(), "identity", "left_anti").select("trip.*")
+    new, counted = materialize_measured(to_lake_rows(lacking), added=F.count("*"))
+    lake.append(new)
+    release(trips, offered.table, new)
+    report = ImportReport(counted["added"], archived.where(F.isnull("pickup_nanos")).count())
+    log.info("Imported %d trips; %d archive rows had no time", *report)
+    return report
+
+
 def _working_lake(spark: SparkSession, data_dir: str) -> str:
     root = scratch_folder(spark, "lake")
     append_to_lake(read_table(spark, data_dir, "lake_trips"), root)
@@ -137,10 +212,8 @@ def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lake and archive hold per month once the days before the standard period have moved."""
     root, archive = _working_lake(spark, data_dir), scratch_folder(spark, "archive")
     archive_expired(spark, root, archive, STANDARD_PERIOD.start)
-    kept = read_lake(spark, root).withColumn("store", F.lit("lake"))
-    moved = monthly_archive(spark, archive).read().withColumn("store", F.lit("archive"))
     return (
-        kept.unionByName(moved.drop("move"))
+        both_stores(spark, root, archive)
         .groupBy("store", month_start("pickup_datetime").alias("month_start"))
         .agg(
             trip_count(),
@@ -149,3 +222,19 @@ def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("pickup_datetime").alias("last_pickup"),
         )
     )
+
+
+def lake_erase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the lake, rows without a time too, after the requested keys were erased."""
+    root = scratch_folder(spark, "lake")
+    day_lake(spark, root).append(to_lake_rows(read_table(spark, data_dir, "lake_trips")))
+    erase_keys(read_table(spark, data_dir, "erasure_requests"), root)
+    return read_lake(spark, root)
+
+
+def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the lake after the trips that only the old archives have were added."""
+    root = _working_lake(spark, data_dir)
+    sources = [table_path(data_dir, name) for name in ("archive_trips", "archive_overlap")]
+    import_archive(spark, sources, root)
+    return read_lake(spark, root)

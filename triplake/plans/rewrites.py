@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from triplake.functions.geo import PICKUP, cell_number, grid_cell
 from triplake.functions.times import nanos_to_millis
-from triplake.functions.values import is_real_key, total
+from triplake.functions.values import is_real_key, name_sql, total
 from triplake.operators.columns import conform
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup, to_lake_rows, with_pickup_date
-from triplake.schema import DAY_PARTS, STORED_COLUMNS, STORED_TRIP, nanosecond_trip
+from triplake.schema import DAY_PARTS, LAKE_COLUMNS, STORED_COLUMNS, STORED_TRIP, nanosecond_trip
 from triplake.sources.footers import read_by_file_schema
 from triplake.sources.lake import (
+    ORIGIN,
     partition_date,
     read_lake,
     read_lake_with_origin,
@@ -50,17 +51,23 @@ def compact_lake(
     """Copy a lake into few large files, with every trip under its own date.
 
     Within a file the trips are sorted by pickup area, so that a scan for a box can skip pages.
-    Rows without a time go to the table `timeless`. Neither output may exist yet.
+    Every stored column is kept. Rows without a time go to the table `timeless`. Neither output may
+    exist yet.
 
     Returns `describe_day_files` of the new lake with the number of `source_files` behind each day,
     and raises if any day's row count has changed.
     """
     for output in (target, timeless):
         require_outside_lake(spark, source, output)
-    rows = with_pickup_date(read_lake_with_origin(spark, source))
+    stored = read_lake_with_origin(spark, source, whole=True)
+    # In a struct, the names of further columns cannot clash with those used here.
+    further = F.struct(*map(name_sql, stored.drop(*LAKE_COLUMNS, *ORIGIN).columns))
+    rows = with_pickup_date(stored.select(*LAKE_COLUMNS, *ORIGIN, further.alias("further")))
     source_files = F.countDistinct("folder", "file_name").alias("source_files")
     before, lake = materialize_measured(
-        rows.groupBy("date").agg(trip_count(), source_files), trips=total("trips")
+        rows.groupBy("date").agg(trip_count(), source_files),
+        trips=total("trips"),
+        timeless=F.count_if(F.isnull("date")),
     )
 
     # A day is dealt out to its files by row position, which also splits a flood of equal rows.
@@ -69,13 +76,14 @@ def compact_lake(
     file_number = F.pmod(F.hash("folder", "file_name") + F.col("row_index"), "files")
     tasks = max(math.ceil(lake["trips"] / rows_per_file), spark.sparkContext.defaultParallelism)
     by_file = (
-        to_lake_rows(planned, file_number.alias("file"))
+        to_lake_rows(planned, "further", file_number.alias("file"))
         .repartition(tasks, *DAY_PARTS, "file")
-        .drop("file")
+        .select(*LAKE_COLUMNS, "further.*")
         .sortWithinPartitions(*DAY_PARTS, cell_number(*grid_cell(PICKUP, 10)))
     )
     by_file.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY_PARTS).parquet(target)
-    rows.where(F.isnull("pickup_datetime")).select(*STORED_COLUMNS).write.parquet(timeless)
+    without_time = rows.where(F.isnull("pickup_datetime")) if lake["timeless"] else rows.limit(0)
+    without_time.select(*STORED_COLUMNS, "further.*").write.parquet(timeless)
 
     after = materialize(describe_day_files(spark, target))
     set_aside = with_pickup_date(spark.read.schema(STORED_TRIP).parquet(timeless))
@@ -130,10 +138,11 @@ def repair_mixed_types(spark: SparkSession, source: str, target: str) -> DataFra
 
     Spark cannot read a column that is BIGINT in one file and DOUBLE in the next. So the files are
     grouped by the types in their footers, and each group is read as it is and then converted.
+    Files that hold no trips are left out with a warning.
     """
     require_outside_lake(spark, source, target)
     groups = read_by_file_schema(spark, source, STORED_COLUMNS)
-    parts = (conform(group, STORED_TRIP) for group in groups)
+    parts = (conform(table, STORED_TRIP).select(*STORED_COLUMNS) for table in groups.tables)
     return write_new_table(reduce(DataFrame.union, parts, empty_table(spark, STORED_TRIP)), target)
 
 

@@ -30,6 +30,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def own_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of the data files that lie directly in `folder`, or of that one file."""
+    system, location = locate(spark, folder)
+    children = system.listStatus(location) if system.exists(location) else ()
+    paths = (child.getPath().toString() for child in children if child.isFile())
+    return [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+
+
 def relative_to(spark: SparkSession, path: str, folder: str) -> str | None:
     """`path` as seen from `folder`: empty if they are the same, None if it lies elsewhere."""
     inner, outer = (

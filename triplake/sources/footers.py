@@ -1,72 +1,146 @@
 """Reading Parquet files that each have a schema of their own."""
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import logging
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from triplake.functions.times import nanos_to_millis
 from triplake.functions.values import name_sql
+from triplake.schema import record
+from triplake.workspace import materialize, release
+
+log = logging.getLogger(__name__)
 
 # Stands for a nanosecond timestamp, for which Spark has no type. It is read as BIGINT.
 _NANOSECONDS = "nanoseconds"
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_FILES_PER_TASK = 500
+
+
+class FileGroups(NamedTuple):
+    """One of the `tables` for each kind of file, and how many files were `left_out`."""
+
+    tables: list[DataFrame]
+    left_out: int
+
+
+def with_place(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a file scan their `_file` and their `_row` in it."""
+    return scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
 
 
-def read_by_file_schema(spark: SparkSession, root: str, columns: Sequence[str]) -> list[DataFrame]:
-    """The Parquet files anywhere under `root`, as one table for each way they store `columns`.
+def read_by_file_schema(spark: SparkSession, path: str, columns: Sequence[str]) -> FileGroups:
+    """All columns of the files anywhere under `path`, as they store them, and `with_place`.
 
-    Files with none of the columns belong to some other table and are left out. Nanosecond times
-    are cut to milliseconds.
+    The executors read the footers into a manifest table, of which only the distinct schemas come
+    back. If these agree in the columns that they share, a single scan reads all files. Otherwise
+    the tasks read each kind of file from the manifest.
+
+    Files of any name are read. One with none of `columns`, or that is Parquet neither by name nor
+    by content, belongs to something else and is reported. Nanosecond times are cut to milliseconds.
     """
-    groups = _group_files_by_types(spark, root, columns)
-    groups.pop("{}", None)
-    return [_read_as(spark, paths, json.loads(types)) for types, paths in sorted(groups.items())]
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    manifest = materialize(_with_column_types(listing.select("path", "length"), columns))
+    kinds, left_out = {}, 0
+    counted = manifest.groupBy("types").agg(F.count("*"), F.sum("length"), F.min("path"))
+    for types, count, size, example in sorted(counted.collect()):
+        if types == "{}":
+            left_out = count
+            log.warning("Leaving out %d files without trips, such as %s", count, example)
+        else:
+            kinds[types] = math.ceil(size / _BYTES_PER_TASK + count / _FILES_PER_TASK)
 
+    merged = {name: kind for types in kinds for name, kind in json.loads(types).items()}
+    if kinds and not left_out and all(merged | json.loads(types) == merged for types in kinds):
+        release(manifest)
+        scan = spark.read.schema(_readable(merged)).parquet(path, recursiveFileLookup=True)
+        return FileGroups([_in_millis(with_place(scan), merged)], 0)
+    tables = [
+        _read_listed(manifest.where(F.col("types") == types), json.loads(types), tasks)
+        for types, tasks in kinds.items()
+    ]
+    return FileGroups(tables, left_out)
 
-def _group_files_by_types(
-    spark: SparkSession, root: str, columns: Sequence[str]
-) -> dict[str, list[str]]:
-    """The executors read the footers. Only file names come back, as in any Spark file listing."""
 
-    def column_types(uri: str) -> str:
+def _file_opener():
+    """A function that opens the Parquet file at a URI, or gives None for another kind of file.
+
+    It is nested so that tasks carry it with them.
+    """
+
+    def open_parquet(uri: str) -> pq.ParquetFile | None:
         scheme, _, rest = uri.partition(":")
         if scheme == "file":
             system, path = pyarrow.fs.LocalFileSystem(), rest
         else:
             system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
-        with pq.ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us") as file:
-            fields = [field for field in file.schema_arrow if field.name in columns]
+        if not path.endswith(".parquet"):
+            with system.open_input_file(path) as file:
+                if file.read(4) != b"PAR1":
+                    return None
+        return pq.ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us")
+
+    return open_parquet
+
+
+def _with_column_types(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each file's column `types` as a JSON object, which is empty if it lacks all `columns`."""
+    open_parquet = _file_opener()
+
+    def column_types(uri: str) -> str:
+        if not (file := open_parquet(uri)):
+            return "{}"
         types = {}
-        for field in fields:
-            if pa.types.is_timestamp(field.type):
-                types[field.name] = _NANOSECONDS if field.type.unit == "ns" else "timestamp_ntz"
-            elif not pa.types.is_null(field.type):
-                types[field.name] = from_arrow_type(field.type).simpleString()
-        return json.dumps(types, sort_keys=True)
+        with file:
+            for field in file.schema_arrow:
+                if pa.types.is_timestamp(field.type):
+                    types[field.name] = _NANOSECONDS if field.type.unit == "ns" else "timestamp_ntz"
+                elif not pa.types.is_null(field.type):
+                    types[field.name] = from_arrow_type(field.type).jsonValue()
+        return json.dumps(types if types.keys() & set(columns) else {}, sort_keys=True)
 
     @F.pandas_udf("string")
     def footer_types(uris: pd.Series) -> pd.Series:
         return uris.map(column_types)
 
-    listing = spark.read.format("binaryFile").load(
-        root, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    groups = defaultdict(list)
-    for path, types in listing.select("path", footer_types("path")).collect():
-        groups[types].append(path)
-    return groups
+    return listing.withColumn("types", footer_types("path"))
+
 
+def _readable(types: Mapping) -> StructType:
+    stored = {name: "long" if kind == _NANOSECONDS else kind for name, kind in types.items()}
+    return StructType([StructField.fromJson({"name": n, "type": t}) for n, t in stored.items()])
 
-def _read_as(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+
+def _in_millis(rows: DataFrame, types: Mapping) -> DataFrame:
     in_nanos = [name for name, kind in types.items() if kind == _NANOSECONDS]
-    readable = {**types, **dict.fromkeys(in_nanos, "bigint")}
-    schema = ", ".join(f"{name_sql(name)} {kind}" for name, kind in readable.items())
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows.withColumns({name: nanos_to_millis(name) for name in in_nanos})
+    return rows.withColumns({name: nanos_to_millis(name_sql(name)) for name in in_nanos})
+
+
+def _read_listed(manifest: DataFrame, types: Mapping, tasks: int) -> DataFrame:
+    schema = record(_readable(types), _file=StringType(), _row=LongType())
+    open_parquet, arrow_schema = _file_opener(), to_arrow_schema(schema)
+
+    def read_files(listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in listed for uri in batch["path"].to_pylist()):
+            with open_parquet(uri) as file:
+                done = 0
+                for rows in file.iter_batches(use_threads=False):
+                    place = pa.repeat(uri, len(rows)), pa.array(done + np.arange(len(rows)))
+                    values = [*rows.select(list(types)).columns, *place]
+                    yield pa.record_batch(values, arrow_schema.names).cast(arrow_schema)
+                    done += len(rows)
+
+    dealt = manifest.select("path").repartition(tasks, "path")
+    return _in_millis(dealt.mapInArrow(read_files, schema), types)

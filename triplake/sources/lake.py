@@ -6,24 +6,26 @@
   its first row. Their names say nothing about the other rows, so none is ever skipped.
 * A flat lake is one Parquet file or a folder of them.
 
-Anything else under the root of a lake with day folders, such as a summary, is not lake data.
+One root may hold all three. Any other folder under it, such as a summary, is not lake data.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from triplake.operators.columns import conform
+from triplake.operators.columns import conform, union_all_columns
 from triplake.operators.filters import DateRange
 from triplake.operators.trips import drop_null_pickup, to_lake_rows
-from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_ROW
+from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_COLUMNS, LAKE_ROW, STORED_COLUMNS
 from triplake.sources import files
+from triplake.sources.footers import read_by_file_schema, with_place
 from triplake.sources.parquet import require_apart
 from triplake.sources.partitioned import PartitionedTable
 
+ORIGIN = ("folder", "file_name", "row_index")
+
 _BARE_NUMBER_DAYS = "[0-9]*/[0-9]*/[0-9]*"
 
 
@@ -32,6 +34,15 @@ def day_lake(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, LAKE_ROW, DAY_PARTS)
 
 
+def changeable_lake(spark: SparkSession, root: str) -> PartitionedTable:
+    """The lake at `root`, ready for a change in place. All its rows must lie in day partitions."""
+    if _has_bare_number_days(spark, root) or files.own_files(spark, root):
+        raise ValueError(f"{root} has rows outside day partitions. Compact it into a new lake.")
+    lake = day_lake(spark, root)
+    lake.recover()
+    return lake
+
+
 def day_partition(day: date) -> str:
     """The name of the partition that holds the trips of `day`."""
     return f"year={day.year}/month={day.month}/day={day.day}"
@@ -49,42 +60,57 @@ def append_to_lake(trips: DataFrame, root: str) -> None:
 
 def read_lake(spark: SparkSession, root: str, period: DateRange | None = None) -> DataFrame:
     """The lake rows at `root`: all of them, or those picked up on the dates of `period`."""
-    lake = reduce(DataFrame.union, _layouts(spark, root, LAKE_ROW, period))
+    scans = _layouts(spark, root, whole=False, period=period)
+    lake = union_all_columns([scan.selectExpr(*LAKE_COLUMNS) for scan in scans])
     return lake.where(period.covers_day_of("pickup_datetime")) if period else lake
 
 
-def read_lake_with_origin(spark: SparkSession, root: str) -> DataFrame:
-    """The lake rows with the `folder` (like `2014/9/20`), `file_name` and `row_index` of each.
+def read_lake_with_origin(spark: SparkSession, root: str, whole: bool = False) -> DataFrame:
+    """The lake rows with their `ORIGIN`: `folder` (like `2014/9/20`), `file_name` and `row_index`.
 
     A flat copy of a lake may carry the folder and file of its rows in columns of those names.
+    With `whole`, all further columns that any file has are read too.
     """
-    levels = F.slice(F.split("_metadata.file_path", "/"), -4, 3)
+    levels = F.slice(F.split("_file", "/"), -4, 3)
     origin = {
         "folder": F.regexp_replace(F.array_join(levels, "/"), "[a-z]+=", ""),
-        "file_name": F.col("_metadata.file_name"),
-        "row_index": F.col("_metadata.row_index"),
+        "file_name": F.substring_index("_file", "/", -1),
+        "row_index": F.col("_row"),
     }
 
     def with_origin(rows: DataFrame) -> DataFrame:
+        rows = rows if "_file" in rows.columns else with_place(rows)
         carried = {name: F.coalesce(name, origin[name]) for name in origin if name in rows.columns}
-        return rows.withColumns(origin | carried)
+        rows = rows.withColumns(origin | carried).drop("_file", "_row")
+        return rows if whole else rows.select(*LAKE_COLUMNS, *ORIGIN)
+
+    return union_all_columns([with_origin(scan) for scan in _layouts(spark, root, whole)])
 
-    return reduce(DataFrame.union, map(with_origin, _layouts(spark, root, FILED_LAKE_ROW)))
+
+def _has_bare_number_days(spark: SparkSession, root: str) -> bool:
+    return bool(files.glob(spark, f"{root}/[0-9]*/[0-9]*"))
 
 
 def _layouts(
-    spark: SparkSession, root: str, flat_schema: StructType, period: DateRange | None = None
+    spark: SparkSession, root: str, whole: bool, period: DateRange | None = None
 ) -> list[DataFrame]:
-    """One scan for each layout found at `root`. Only day partitions are pruned to the `period`."""
+    """The scans of the layouts found at `root`. Only day partitions are pruned to the `period`."""
     scans = []
     partitioned = day_lake(spark, root)
     if partitioned.has_partitions():
-        rows = partitioned.read()
+        rows = partitioned.read(whole=whole)
         scans.append(rows.where(partition_date().between(*period)) if period else rows)
-    if files.glob(spark, f"{root}/[0-9]*/[0-9]*"):
-        # The types come from the files, as such a lake may hold its counts as DOUBLE.
-        scans.append(conform(spark.read.parquet(f"{root}/{_BARE_NUMBER_DAYS}"), LAKE_ROW))
-    return scans or [spark.read.schema(flat_schema).parquet(root)]
+    if _has_bare_number_days(spark, root):
+        # Their writer guessed the types of each file anew, and left out the columns that it lacked.
+        groups = read_by_file_schema(spark, f"{root}/{_BARE_NUMBER_DAYS}", STORED_COLUMNS)
+        scans.extend(conform(table, LAKE_ROW) for table in groups.tables)
+    if flat := files.own_files(spark, root) if scans else [root]:
+        schema = FILED_LAKE_ROW
+        if whole and (scans or files.own_files(spark, root)):
+            further = spark.read.parquet(*flat, mergeSchema=True).drop(*schema.names)
+            schema = StructType([*schema, *further.schema])
+        scans.append(spark.read.schema(schema).parquet(*flat))
+    return scans
 
 
 def require_outside_lake(spark: SparkSession, root: str, target: str) -> None:
@@ -93,10 +119,3 @@ def require_outside_lake(spark: SparkSession, root: str, target: str) -> None:
     inside = files.relative_to(spark, target, root)
     if inside and (inside[0].isdigit() or inside.startswith("year=")):
         raise ValueError(f"{target} lies among the day folders of the lake {root}")
-
-
-def require_stream_target(spark: SparkSession, root: str) -> None:
-    """Refuse to stream into partitions that a batch job wrote; the commit log would hide them."""
-    lake = day_lake(spark, root)
-    if lake.has_partitions() and not lake.is_streamed():
-        raise ValueError(f"{root} was written by a batch job. Stream into a lake of its own.")

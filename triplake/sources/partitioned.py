@@ -1,23 +1,30 @@
-"""Partitioned Parquet tables whose partitions can be replaced safely."""
+"""Partitioned Parquet tables that any reader can read, and whose changes survive a crash."""
 
-from collections.abc import Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from triplake.functions.times import month_start
+from triplake.functions.values import name_sql
 from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.parquet import empty_table
-from triplake.workspace import session_defaults, staged
+from triplake.workspace import materialize, release, session_defaults, staged
 
 # A few rows spread over many days cost files rather than bytes. Left alone, adaptive execution
 # would see only the bytes and have a single task write all those files.
 PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-RETIRED_MARKER = "_RETIRED"
+# The column that tells which micro-batch appended a row. It is not part of the table's rows.
+BATCH_COLUMN = "_batch"
+
+# Spark's name for the folder of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EMPTIED_AT_ONCE = 16
 
 
 def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -29,9 +36,17 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
-def write_partitions(rows: DataFrame, root: str, partition_by: Sequence[str], mode: str) -> None:
+def write_partitions(
+    rows: DataFrame, root: str, partition_by: Sequence[str], mode: str, rows_per_file: int = 0
+) -> None:
     """`append` to or `overwrite` the partitions that `rows` belong to, and no others."""
-    writer = cluster_for_write(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        "maxRecordsPerFile": rows_per_file,
+        # Under the usual number, this job would also commit the tasks that a killed one has left.
+        "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+    }
+    writer = cluster_for_write(rows, partition_by).write.options(**options)
     with session_defaults(rows.sparkSession, PARALLEL_WRITERS):
         writer.mode(mode).partitionBy(*partition_by).parquet(root)
 
@@ -40,15 +55,12 @@ def write_partitions(rows: DataFrame, root: str, partition_by: Sequence[str], mo
 class PartitionedTable:
     """A Parquet table in `column=value` folders, changed by one job at a time.
 
-    A partition is named by its folder, such as `year=2014/month=9/day=20`. Tables are partitioned
-    by the calendar, which bounds the lists of names used here however many rows there are.
-
-    Partitions are replaced with Spark's dynamic partition overwrite. That is not atomic, so the
-    new rows are first staged and noted in `_pending.json`, from which `recover` completes an
-    interrupted change.
+    The table is exactly what its files hold; readers need nothing else. A partition is named by
+    its folder, such as `year=2014/month=9/day=20`. Tables are partitioned by the calendar or into
+    a fixed number of buckets, which bounds the lists of names here however many rows there are.
 
-    A partition that loses all its rows has nothing to be overwritten with. It is not deleted but
-    gets a `_RETIRED` marker: `read` skips it, and the owner of the storage may remove its folder.
+    All changes are Spark's own appends and overwrites. These are not atomic, so a change is first
+    noted in `_pending.json`, from which `recover` completes or undoes an interrupted one.
     """
 
     spark: SparkSession
@@ -56,99 +68,129 @@ class PartitionedTable:
     schema: StructType
     partition_by: tuple[str, ...]
 
-    def is_streamed(self) -> bool:
-        """Whether a stream writes the table. Its commit log then decides which files count."""
-        return files.exists(self.spark, f"{self.root}/_spark_metadata")
-
     def has_partitions(self) -> bool:
         """Whether any rows were ever written."""
         return bool(files.glob(self.spark, self._top_folders))
 
-    def retired_partitions(self) -> set[str]:
-        """The partitions whose files are no longer part of the table."""
-        depth = len(self.partition_by)
-        markers = files.glob(self.spark, f"{self.root}{'/*=*' * depth}/{RETIRED_MARKER}")
-        return {"/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers}
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         names = rows.select(*self.partition_by).distinct().select(self._partition_name)
         return {name for (name,) in names.collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or the named `partitions`."""
-        if not self.has_partitions():
+    def read(self, partitions: Collection[str] | None = None, whole: bool = False) -> DataFrame:
+        """The rows of all or the named `partitions`.
+
+        With `whole`, any further columns that the files have follow those of the schema. Finding
+        them takes a pass over the footers.
+        """
+        paths = self._paths(partitions)
+        if not paths:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if self.is_streamed():
-            rows = reader.parquet(self.root)
-        else:
-            rows = reader.option("basePath", self.root).parquet(self._top_folders)
-            if retired := self.retired_partitions():
-                rows = rows.where(~self._lies_in(retired))
-        if partitions is not None:
-            rows = rows.where(self._lies_in(partitions))
-        return rows.select(*self.schema.names)
+        schema, reader = self.schema, self.spark.read.option("basePath", self.root)
+        if whole:
+            stored = reader.parquet(*paths, mergeSchema=True)
+            schema = StructType([*schema, *stored.drop(BATCH_COLUMN, *schema.names).schema])
+        return reader.schema(schema).parquet(*paths).select(*map(name_sql, schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` to their partitions. A retired partition starts afresh with them."""
+        """Add `rows` to their partitions."""
+        self.recover()
+        write_partitions(rows, self.root, self.partition_by, "append")
+
+    def append_once(self, rows: DataFrame, stream: str, batch: int, rows_per_file: int = 0) -> None:
+        """Add the `rows` of a micro-batch, unless that `batch` of `stream` was added in full."""
         self.recover()
-        if retired := self.retired_partitions():
-            self.replace(rows.where(self._lies_in(retired)))
-            rows = rows.where(~self._lies_in(retired))
-        write_partitions(rows.select(*self.schema.names), self.root, self.partition_by, "append")
+        if self._last_batch(stream) < batch:
+            files.write_note(self.spark, self._pending, {"stream": stream, "batch": batch})
+            marked = rows.withColumn(BATCH_COLUMN, F.lit(f"{stream}/{batch}"))
+            write_partitions(marked, self.root, self.partition_by, "append", rows_per_file)
+            files.write_note(self.spark, self._progress(stream), {"batch": batch})
+            files.write_note(self.spark, self._pending, {})
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make `rows` the whole content of their partitions and of the named `partitions`."""
         self.recover()
-        with staged(rows.select(*self.schema.names)) as path:
-            emptied = set(partitions)
-            if emptied:
-                emptied -= self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
-            self._commit(path, self, retire=emptied)
+        self._replace(rows, partitions)
 
     def hand_over(
         self, partitions: Collection[str], rows: DataFrame, target: "PartitionedTable"
     ) -> None:
-        """Write `rows` as partitions of `target`, and only then give up own `partitions`."""
+        """Write `rows` as partitions of `target`, and only then empty own `partitions`."""
         self.recover()
-        with staged(rows.select(*target.schema.names)) as path:
-            self._commit(path, target, retire=partitions)
+        with staged(rows) as path:
+            self._commit(path, target, emptied=partitions)
 
     def recover(self) -> None:
-        """Complete the pending change, if any. Call this before deriving a change from `read`."""
-        if self.is_streamed():
+        """Settle the pending change, if any. Call this before deriving a change from `read`."""
+        if self._has_commit_log():
             raise ValueError(
-                f"{self.root} is written by a stream, whose commit log would hide batch changes. "
-                "Compact it into a new table and change that one."
+                f"{self.root} was written by Spark's file sink, whose commit log would hide "
+                "changes. Compact it into a new table and go on with that one."
             )
         change = files.read_note(self.spark, self._pending)
-        if not change:
-            return
-        rows = self.spark.read.parquet(change["staged"])
-        write_partitions(rows, change["target"], change["partition_by"], "overwrite")
-        for partition in change["retire"]:
-            if files.exists(self.spark, f"{self.root}/{partition}"):
-                files.write_note(self.spark, f"{self.root}/{partition}/{RETIRED_MARKER}", {})
-        files.write_note(self.spark, self._pending, {})
-
-    def _commit(self, path: str, target: "PartitionedTable", retire: Collection[str]) -> None:
+        if "staged" in change:
+            rows = self.spark.read.parquet(change["staged"])
+            write_partitions(rows, change["target"], change["partition_by"], "overwrite")
+            self._write_no_rows(change["emptied"])
+        elif change and self._last_batch(change["stream"]) < change["batch"]:
+            self._undo_append(f"{change['stream']}/{change['batch']}")
+        if change:
+            files.write_note(self.spark, self._pending, {})
+
+    def _replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        with staged(rows) as path:
+            emptied = set(partitions)
+            if emptied:
+                emptied -= self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
+            self._commit(path, self, emptied)
+
+    def _commit(self, path: str, target: "PartitionedTable", emptied: Collection[str]) -> None:
         change = {
             "staged": path,
             "target": target.root,
             "partition_by": target.partition_by,
-            "retire": sorted(retire),
+            "emptied": sorted(emptied),
         }
         files.write_note(self.spark, self._pending, change)
         self.recover()
 
-    def _lies_in(self, partitions: Collection[str]) -> Column:
-        return F.array_contains(F.split(F.lit(",".join(partitions)), ","), self._partition_name)
+    def _write_no_rows(self, partitions: Collection[str]) -> None:
+        """A dynamic overwrite passes over a partition without rows, so each gets one of its own."""
+        nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        paths = self._paths(partitions)
+        with ThreadPoolExecutor(_EMPTIED_AT_ONCE) as pool:
+            list(pool.map(lambda path: nothing.write.parquet(path, mode="overwrite"), paths))
+
+    def _undo_append(self, batch: str) -> None:
+        schema = record(self.schema, **{BATCH_COLUMN: StringType()})
+        marked = PartitionedTable(self.spark, self.root, schema, self.partition_by)
+        is_partial = F.col(BATCH_COLUMN).eqNullSafe(batch)
+        if touched := self.partitions_of(marked.read().where(is_partial)):
+            self._replace(marked.read(touched, whole=True).where(~is_partial), touched)
+
+    def _paths(self, partitions: Collection[str] | None) -> list[str]:
+        """Where the named `partitions` that exist lie, or the whole table."""
+        if partitions is None and self.has_partitions():
+            return [self.root if self._has_commit_log() else self._top_folders]
+        paths = (f"{self.root}/{partition}" for partition in sorted(partitions or ()))
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _has_commit_log(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/_spark_metadata")
+
+    def _last_batch(self, stream: str) -> int:
+        return files.read_note(self.spark, self._progress(stream)).get("batch", -1)
+
+    def _progress(self, stream: str) -> str:
+        return f"{self.root}/_stream-{stream}.json"
 
     @property
     def _partition_name(self) -> Column:
-        levels = (f"concat('{name}=', string({name}))" for name in self.partition_by)
-        return F.concat_ws("/", *map(F.expr, levels))
+        levels = (
+            F.expr(f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))")
+            for name in self.partition_by
+        )
+        return F.concat_ws("/", *levels)
 
     @property
     def _top_folders(self) -> str:
@@ -159,32 +201,50 @@ class PartitionedTable:
         return f"{self.root}/_pending.json"
 
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def by_keys(*keys: str) -> Combine:
+    """Changes replace the stored rows that have their `keys`."""
+    return lambda stored, changes: stored.join(changes, list(keys), "anti").unionByName(changes)
+
+
 class KeyedTable:
-    """A table of aggregates with one row per key, in folders by the month of the first key."""
+    """A table that takes in changes by rewriting only the partitions that they fall in.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._table = PartitionedTable(spark, root, record(schema, month=DateType()), ("month",))
+    Each of `partitions` names a folder level and computes it from a row, stored or changed.
+    `combine` makes the new rows of some partitions from their stored rows and their changes.
+    """
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._table.read().drop("month")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        combine: Combine,
+        **partitions: Column,
+    ):
+        placed = empty_table(spark, schema).withColumns(partitions)
+        self._table = PartitionedTable(spark, root, placed.schema, tuple(partitions))
+        self._combine, self._partitions = combine, partitions
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or the named `partitions`."""
+        return self._table.read(partitions).drop(*self._partitions)
 
     def recover(self) -> None:
         """Complete an interrupted upsert."""
         self._table.recover()
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert `changes`, replacing rows with their keys. Other months are not touched.
-
-        Doing this twice is the same as doing it once, so a micro-batch may be replayed.
-        """
+        """Take in `changes`. Doing so twice is the same as once, so a batch may be replayed."""
         self.recover()
-        changes = changes.withColumn("month", month_start(self.keys[0]))
-        with staged(changes) as path:
-            changes = self._table.spark.read.schema(changes.schema).parquet(path)
-            if not self._table.has_partitions():
-                self._table.append(changes)
-            elif months := self._table.partitions_of(changes):
-                kept = self._table.read(months).join(changes, self.keys, "left_anti")
-                self._table.replace(kept.unionByName(changes))
+        changes = materialize(changes, self._table.spark)
+        is_new = not self._table.has_partitions()
+        touched = () if is_new else self._table.partitions_of(changes.withColumns(self._partitions))
+        rows = self._combine(self.read(touched), changes).withColumns(self._partitions)
+        if is_new:
+            self._table.append(rows)
+        elif touched:
+            self._table.replace(rows)
+        release(changes)

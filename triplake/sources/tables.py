@@ -11,6 +11,8 @@ TABLES = {
     "trip_messages": schema.MESSAGE,
     "lake_trips": schema.FILED_LAKE_ROW,
     "archive_trips": schema.nanosecond_trip("pickup_nanos"),
+    "archive_overlap": schema.nanosecond_trip("pickup_nanos"),
+    "erasure_requests": schema.ERASURE_REQUEST,
     "ingest_filters": schema.INGEST_FILTER,
     "service_zones": schema.SERVICE_ZONE,
     "city_events": schema.CITY_EVENT,

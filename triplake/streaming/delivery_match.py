@@ -1,19 +1,20 @@
 """Confirming which source records reached the topic in time, by a join of two streams."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from triplake.functions.times import day_number, interval, seconds_between
+from triplake.functions.times import day_number, floor_div, interval, seconds_between
 from triplake.functions.values import is_real_key
 from triplake.operators.lookups import join_lookup
-from triplake.operators.messages import trip_fields, valid_trips
-from triplake.operators.salting import find_hot_keys, salted_join
+from triplake.operators.messages import trip_fields
 from triplake.operators.trips import drop_null_pickup, parse_pickup_time
-from triplake.schema import TRIP
-from triplake.sources import files
+from triplake.schema import TRIP, record
 from triplake.sources.tables import table_path
 from triplake.sources.topics import Topic, recorded_topic, stream_parquet
 from triplake.streaming.event_time import ON_TIME, with_event_time
@@ -21,33 +22,43 @@ from triplake.streaming.ingest import trip_stream
 from triplake.streaming.runner import DRAIN, STATE_ON_DISK, Pace, Sink, StreamResult, append_stream
 
 _RECORD = ["key", "pickup_datetime"]
-# The day of sending is part of the join key, which spreads a key that is reused without end.
-_JOIN_KEY = ["key", "day"]
+# The week of sending is part of the join key, which spreads a key that is reused without end.
+_JOIN_KEY = ["key", "week", "salt"]
 
 
 def _expected(records: DataFrame) -> DataFrame:
     return drop_null_pickup(parse_pickup_time(records.where(is_real_key()))).select(*_RECORD)
 
 
-def _by_due_day(expected: DataFrame) -> DataFrame:
-    first = day_number("pickup_datetime")
-    return expected.withColumn("day", F.explode(F.sequence(first, first + ON_TIME.days)))
+def _week(time: Column) -> Column:
+    return floor_div(day_number(time), 7)
 
 
-def _by_sending_day(trips: DataFrame) -> DataFrame:
-    day = day_number("sent_at").alias("day")
-    return trips.where(is_real_key()).select("key", "topic_offset", "sent_at", day)
+def _count_copies(expected: DataFrame) -> DataFrame:
+    """Fold the equal records that a task reads together. It needs no state and no shuffle."""
+    columns = expected.columns
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
-def _hot_keys(spark: SparkSession, records: str, topic: Topic, sink: Sink) -> dict[str, list[int]]:
-    """The hot keys of both backlogs at the first start. Restarts keep them, to fit the state."""
-    path = f"{sink.checkpoint}/hot_keys.json"
-    if not (hot := files.read_note(spark, path)):
-        due = _by_due_day(_expected(spark.read.schema(TRIP).parquet(records)))
-        sent = _by_sending_day(valid_trips(topic.read(spark), trip_fields("key")))
-        hot = {"records": find_hot_keys(due, _JOIN_KEY), "messages": find_hot_keys(sent, _JOIN_KEY)}
-        files.write_note(spark, path, hot)
-    return hot
+    return expected.mapInArrow(fold, record(expected.schema, copies=LongType()))
+
+
+def _due(expected: DataFrame, salts: int) -> DataFrame:
+    """Each record under every salt of the weeks in which its message may be sent."""
+    pickup = F.col("pickup_datetime")
+    weeks = F.sequence(_week(pickup), _week(pickup + interval(ON_TIME)))
+    by_week = _count_copies(expected).withColumn("week", F.explode(weeks))
+    return by_week.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def _sent(trips: DataFrame, salts: int) -> DataFrame:
+    week, salt = _week(F.col("sent_at")), F.pmod(F.hash("topic_offset"), F.lit(salts))
+    keyed = trips.where(is_real_key()).select("key", "topic_offset", "sent_at")
+    return keyed.withColumns({"week": week, "salt": salt})
 
 
 def match_deliveries(
@@ -57,6 +68,7 @@ def match_deliveries(
     sink: Sink,
     pace: Pace = DRAIN,
     record_disorder: timedelta | None = None,
+    salts: int = 8,
 ) -> StreamResult:
     """Match the Parquet records arriving at `records` with the messages that carried them on time.
 
@@ -64,26 +76,24 @@ def match_deliveries(
     far. An outer join would hold those back until the watermark passes, so the job stores every
     record beside the matches and `delivery_status` subtracts.
 
+    The messages of every key are dealt to `salts` tasks, whenever it turns hot, and each of these
+    keeps a copy of its records. The number is part of the state and cannot change on a restart.
+
     The join forgets old rows only if both streams promise an order: the topic by its `disorder`,
     the records by a `record_disorder` of their pickup times.
     """
     topic.require_offsets()
     delays = (record_disorder, topic.disorder)
     record_delay, message_delay = (None, None) if None in delays else delays
-    hot = _hot_keys(spark, records, topic, sink)
 
     expected = _expected(stream_parquet(spark, records, TRIP, pace.batch_size))
-    sent = _by_sending_day(trip_stream(spark, topic, pace, trip_fields("key")))
-    pairs = salted_join(
-        with_event_time(_by_due_day(expected), "pickup_datetime", record_delay, "picked_up"),
-        with_event_time(sent, "sent_at", message_delay, "sent"),
-        _JOIN_KEY,
-        hot["records"],
-        hot["messages"],
-    )
+    due = with_event_time(_due(expected, salts), "pickup_datetime", record_delay, "picked_up")
+    sent = _sent(trip_stream(spark, topic, pace, trip_fields("key")), salts)
+    pairs = due.join(with_event_time(sent, "sent_at", message_delay, "sent"), _JOIN_KEY)
     in_time = F.col("sent").between(F.col("picked_up"), F.col("picked_up") + interval(ON_TIME))
     delay = seconds_between("pickup_datetime", "sent_at").alias("delay_seconds")
-    matches = pairs.where(in_time).select(*_RECORD, "topic_offset", delay)
+    each_copy = pairs.where(in_time).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    matches = each_copy.select(*_RECORD, "topic_offset", delay)
 
     rows = matches.unionByName(expected, allowMissingColumns=True)
     stored = append_stream(rows, sink, pace, settings=STATE_ON_DISK)

@@ -1,9 +1,12 @@
 """Live demand by place and time, from the trips that reach the topic on time.
 
-The state of these jobs is one row per place and window, however many trips there are. Where the
-topic promises an order, a watermark also lets them forget the windows that can no longer change.
+The state of these jobs is one row per place and window, however many trips there are, and lies in
+RocksDB. Where the topic promises an order, a watermark also lets them forget the windows that can
+no longer change. Tables on the 0.01° grid are stored by day. Those of zones and of the 0.1° grid
+have a small fraction of their rows, and are stored by month.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import CELL, PICKUP, grid_cell
-from triplake.functions.times import interval
+from triplake.functions.times import interval, month_start
 from triplake.functions.values import total
 from triplake.operators.filters import STANDARD_HISTORY, DateRange, city_pickups
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import trip_count
 from triplake.operators.zones import with_zone
+from triplake.sources.parquet import empty_table
+from triplake.sources.partitioned import KeyedTable, by_keys
 from triplake.sources.tables import read_table
 from triplake.sources.topics import Topic, recorded_topic
 from triplake.streaming.event_time import from_event_time, live_trips
-from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, upsert_stream
+from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, merge_stream, upsert_stream
 
 # An hour is a surge if it has at least this many pickups and more than this multiple of the usual.
 SURGE_MIN_TRIPS = 3
@@ -46,8 +51,8 @@ def track_sliding_demand(
         F.max("fare_amount").alias("max_fare"),
     )
     bounds = (from_event_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
-    rows = demand.select(*bounds, "*").drop("window")
-    return upsert_stream(rows, sink, ["window_start", *CELL], pace)
+    rows, keys = demand.select(*bounds, "*").drop("window"), ["window_start", *CELL]
+    return upsert_stream(rows, sink, keys, pace, month=month_start("window_start"))
 
 
 def track_zone_hours(
@@ -68,7 +73,8 @@ def track_zone_hours(
     rows = join_lookup(hours, zones.select("zone_id", "zone_name"), ["zone_id"]).select(
         _hour_start(), "zone_id", "zone_name", "trips", "average_passengers", "fare_total"
     )
-    return upsert_stream(rows, sink, ["hour_start", "zone_id"], pace)
+    keys = ["hour_start", "zone_id"]
+    return upsert_stream(rows, sink, keys, pace, month=month_start("hour_start"))
 
 
 def hourly_baseline(trips: DataFrame, history: DateRange = STANDARD_HISTORY) -> DataFrame:
@@ -103,7 +109,7 @@ def alert_on_surges(
         .where(F.col("trips") > SURGE_FACTOR * F.col("baseline"))
         .select("hour_start", *CELL, "trips", "baseline")
     )
-    return upsert_stream(alerts, sink, ["hour_start", *CELL], pace)
+    return upsert_stream(alerts, sink, ["hour_start", *CELL], pace, date=F.to_date("hour_start"))
 
 
 def track_busy_spells(
@@ -112,8 +118,9 @@ def track_busy_spells(
     """Find the spells in which a 0.01° cell never waits longer than `SPELL_GAP` for a pickup.
 
     No spell can end inside a time slot of that length. So the stream keeps only the totals of each
-    slot, and the result joins neighbouring slots. A session window would instead send all of a
-    busy cell's pickups to one task, and hold a spell back for as long as it lasts.
+    slot, and a batch joins up anew the slots of the days that it has changed. The table holds the
+    spells cut at midnight, which `whole_spells` mends. A session window would instead send all of
+    a busy cell's pickups to one task, and hold a spell back for as long as it lasts.
     """
     slot = F.window("event_time", f"{SPELL_GAP.seconds} seconds")
     slots = (
@@ -127,28 +134,50 @@ def track_busy_spells(
         )
     )
     rows = slots.withColumn("slot_start", from_event_time("window.start")).drop("window")
-    stored = upsert_stream(rows, sink, ["slot_start", *CELL], pace)
-    return replace(stored, read=lambda: join_slots(stored.read()))
+    schema = _spells_by_day(empty_table(spark, rows.schema)).schema
+    table = KeyedTable(spark, sink.path, schema, _take_in_slots, date=F.to_date("first_pickup"))
+    stored = merge_stream(rows, table, sink.checkpoint, pace)
+    return replace(stored, read=lambda: whole_spells(stored.read()))
 
 
-def join_slots(slots: DataFrame) -> DataFrame:
-    """The spells of the `slots` that `track_busy_spells` stores. A cell has at most 96 a day."""
-    by_time = Window.partitionBy(*CELL).orderBy("slot_start")
+def _join_up(pieces: DataFrame, within: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Merge the `pieces` of spells that follow each other without a lull."""
+    by_time = Window.partitionBy(*within).orderBy("first_pickup")
     wait = F.col("first_pickup") - F.lag("last_pickup").over(by_time)
     return (
-        slots.withColumn("after_a_lull", wait > interval(SPELL_GAP))
+        pieces.withColumn("after_a_lull", wait > interval(SPELL_GAP))
         .withColumn("spell", F.count_if("after_a_lull").over(by_time))
-        .groupBy(*CELL, "spell")
+        .groupBy(*within, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("trips").alias("trips"),
             F.sum("passengers").alias("passengers"),
+            *aggregates,
         )
         .drop("spell")
     )
 
 
+def _spells_by_day(slots: DataFrame) -> DataFrame:
+    """Each day's spells. One keeps its `slots`, 96 at most, so that it can be revised."""
+    kept = F.collect_list(F.struct(*sorted(slots.drop(*CELL).columns))).alias("slots")
+    dated = slots.withColumn("date", F.to_date("first_pickup"))
+    return _join_up(dated, ["date", *CELL], kept).drop("date")
+
+
+def _take_in_slots(spells: DataFrame, changed: DataFrame) -> DataFrame:
+    slots = spells.select(*CELL, F.inline("slots"))
+    return _spells_by_day(by_keys("slot_start", *CELL)(slots, changed))
+
+
+def whole_spells(stored: DataFrame) -> DataFrame:
+    """The spells that `track_busy_spells` has `stored`. Only those near midnight are sorted."""
+    spells, gap = stored.drop("slots", "date"), interval(SPELL_GAP)
+    may_go_on = F.to_date(F.col("first_pickup") - gap) != F.to_date(F.col("last_pickup") + gap)
+    return spells.where(~may_go_on).unionByName(_join_up(spells.where(may_go_on), CELL))
+
+
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand of each area over the last hour, at every quarter hour."""
     sink = Sink.scratch(spark, "sliding-demand")

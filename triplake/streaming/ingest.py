@@ -14,14 +14,21 @@ from triplake.operators.messages import (
     is_valid,
     trip_fields,
     validate,
+    with_extra_fields,
     with_unknown_fields,
 )
 from triplake.operators.trips import to_lake_rows
 from triplake.schema import DAY_PARTS, TRIP, TRIP_COLUMNS, record
-from triplake.sources.lake import require_stream_target
-from triplake.sources.partitioned import PARALLEL_WRITERS, cluster_for_write
 from triplake.sources.topics import Topic, recorded_topic
-from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, append_stream
+from triplake.streaming.runner import (
+    DRAIN,
+    Pace,
+    Sink,
+    StreamResult,
+    append_stream,
+    append_to_partitions,
+)
+from triplake.workspace import session_defaults
 
 NO_FILTER = TripFilter()
 
@@ -50,17 +57,21 @@ def ingest(
     rows_per_file: int | None = None,
     strict: bool = False,
     schema: StructType = TRIP,
+    keep_extra_fields: bool = False,
 ) -> StreamResult:
     """Store the accepted trips of `topic` in a lake, each under its own year, month and day.
 
-    Every message reaches the lake exactly once across restarts. Repeated and late trips are
-    stored like any other. Fields that `schema` adds to those of a trip are stored after them.
+    Every message reaches the lake exactly once across restarts, between which the lake may be
+    maintained. Repeated and late trips are stored like any other. Fields that `schema` adds to
+    those of a trip get columns after them, and `keep_extra_fields` stores all undeclared ones too.
     """
-    require_stream_target(spark, lake.path)
     accepted = trip_filter.apply(trip_stream(spark, topic, pace, schema, strict))
-    further_fields = (name for name in schema.names if name not in TRIP_COLUMNS)
-    rows = cluster_for_write(to_lake_rows(accepted, *further_fields), DAY_PARTS)
-    return append_stream(rows, lake, pace, DAY_PARTS, rows_per_file, PARALLEL_WRITERS)
+    further = [name for name in schema.names if name not in TRIP_COLUMNS]
+    if keep_extra_fields:
+        accepted, further = with_extra_fields(accepted, schema), [*further, "extra_fields"]
+    rows = to_lake_rows(accepted, *further)
+    with session_defaults(spark, NESTED_REPEATS):
+        return append_to_partitions(rows, lake, DAY_PARTS, pace, rows_per_file)
 
 
 def ingest_with_unknown_fields(
@@ -84,7 +95,7 @@ def quarantine(
 
 
 def record_topic(spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN) -> StreamResult:
-    """Store every message as it is. The table outlasts the broker and reads as a `LogTopic`."""
+    """Store every message as it is. The table outlasts the broker and can be read as a topic."""
     return append_stream(topic.subscribe(spark, pace.batch_size), sink, pace)
 
 

@@ -5,22 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.times import interval, seconds_between
+from triplake.functions.times import interval, month_start, seconds_between
 from triplake.operators.filters import STANDARD_FILTER, TripFilter
 from triplake.operators.messages import is_valid, trip_fields
 from triplake.operators.summaries import daily_summary, trip_count
 from triplake.sources.topics import Topic, recorded_topic
-from triplake.streaming.event_time import (
-    ON_TIME,
-    from_event_time,
-    is_on_time,
-    sending_delay,
-    with_event_time,
-)
+from triplake.streaming.event_time import ON_TIME, is_on_time, sending_delay
 from triplake.streaming.ingest import counted_messages, trip_stream
 from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, upsert_stream
 
 
+def _keep_by_date(days: DataFrame, sink: Sink, date: str, pace: Pace) -> StreamResult:
+    """With one row per date, the state fits on the heap and a month in one small file."""
+    return upsert_stream(days, sink, [date], pace, settings={}, month=month_start(date))
+
+
 def maintain_daily_summary(
     spark: SparkSession,
     topic: Topic,
@@ -34,7 +33,7 @@ def maintain_daily_summary(
     is one small row per date.
     """
     trips = trip_filter.apply(trip_stream(spark, topic, pace, trip_fields("passenger_count")))
-    return upsert_stream(daily_summary(trips, trip_count()), sink, ["date"], pace)
+    return _keep_by_date(daily_summary(trips, trip_count()), sink, "date", pace)
 
 
 def monitor_arrivals(
@@ -43,27 +42,23 @@ def monitor_arrivals(
     """Count per sending date the messages that were invalid, early, on time and late.
 
     `stale_dates` is the number of pickup dates whose figures the late messages have outdated.
+    There is no watermark, whatever order the topic promises, as lateness is what is measured.
     """
     messages = counted_messages(topic.subscribe(spark, pace.batch_size), trip_fields())
     early = is_valid() & (sending_delay() < interval(timedelta(0)))
     late = is_valid() & (sending_delay() > interval(ON_TIME))
     delay_seconds = F.when(is_valid(), seconds_between("pickup_datetime", "sent_at"))
     stale_dates = F.collect_set(F.when(late, F.to_date("pickup_datetime")))
-    days = (
-        with_event_time(messages, "sent_at", topic.disorder)
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(~is_valid()).alias("invalid"),
-            F.count_if(early).alias("early"),
-            F.count_if(is_valid() & is_on_time()).alias("on_time"),
-            F.count_if(late).alias("late"),
-            F.size(stale_dates).cast("long").alias("stale_dates"),
-            F.max(delay_seconds).alias("max_delay_seconds"),
-        )
+    days = messages.groupBy(F.to_date("sent_at").alias("sent_date")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~is_valid()).alias("invalid"),
+        F.count_if(early).alias("early"),
+        F.count_if(is_valid() & is_on_time()).alias("on_time"),
+        F.count_if(late).alias("late"),
+        F.size(stale_dates).cast("long").alias("stale_dates"),
+        F.max(delay_seconds).alias("max_delay_seconds"),
     )
-    sent_date = F.to_date(from_event_time("window.start")).alias("sent_date")
-    return upsert_stream(days.select(sent_date, "*").drop("window"), sink, ["sent_date"], pace)
+    return _keep_by_date(days, sink, "sent_date", pace)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

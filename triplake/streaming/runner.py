@@ -10,16 +10,17 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from triplake.sources import files
 from triplake.sources.parquet import read_if_written
-from triplake.sources.partitioned import KeyedTable
+from triplake.sources.partitioned import KeyedTable, PartitionedTable, by_keys
 from triplake.workspace import runs_on_one_machine, scratch_folder, session_defaults
 
 log = logging.getLogger(__name__)
 
-# For state that grows with the number of trips and would not fit on the heap.
+# For state that grows with the trips or the length of their history, beyond any heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +30,7 @@ STATE_ON_DISK = {
 }
 
 _PROGRESS_POLL_SECONDS = 2
+_DROPPED_ROWS_NOTE = "dropped_rows.json"
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,11 @@ def run_stream(
     pace: Pace = DRAIN,
     settings: Mapping[str, str] | None = None,
 ) -> StreamResult:
-    """Run the query of `writer`, adding up whatever it observes. A failed query raises."""
+    """Run the query of `writer`, adding up whatever it observes.
+
+    A failed query raises. So does one that has dropped late rows, and every later start of it.
+    """
+    _require_nothing_dropped(spark, checkpoint)
     result = StreamResult(read)
     settings = dict(settings or {})
     if runs_on_one_machine(spark):
@@ -93,7 +99,7 @@ def run_stream(
         with session_defaults(spark, settings):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
-            _follow(query, result, stop)
+            _follow(query, result, stop, partial(_note_dropped_rows, spark, checkpoint))
         finally:
             query.stop()
 
@@ -120,25 +126,41 @@ def _stop_request() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _follow(query: StreamingQuery, result: StreamResult, stop: threading.Event) -> None:
+def _follow(
+    query: StreamingQuery,
+    result: StreamResult,
+    stop: threading.Event,
+    on_dropped_rows: Callable[[int], None],
+) -> None:
     """Wait for the query to end. Spark keeps only recent progress, so it is read on the way."""
     last_batch, ended = -1, False
     while not ended:
         if stop.is_set():
             query.stop()
-        ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId <= last_batch or not progress.numInputRows:
-                continue
-            last_batch = progress.batchId
-            result.batches += 1
-            for observed in progress.observedMetrics.values():
-                result.counts.update(observed.asDict())
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                raise LateRowsError(
-                    f"Batch {last_batch} has rows behind the watermark, so the output is "
-                    "incomplete. Rebuild it with a larger topic disorder, or with none."
-                )
+        try:
+            ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
+        finally:
+            for progress in query.recentProgress:
+                if progress.batchId > last_batch and progress.numInputRows:
+                    last_batch = progress.batchId
+                    result.batches += 1
+                    for observed in progress.observedMetrics.values():
+                        result.counts.update(observed.asDict())
+                    if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                        on_dropped_rows(last_batch)
+
+
+def _note_dropped_rows(spark: SparkSession, checkpoint: str, batch: int) -> None:
+    files.write_note(spark, f"{checkpoint}/{_DROPPED_ROWS_NOTE}", {"batch": batch})
+    _require_nothing_dropped(spark, checkpoint)
+
+
+def _require_nothing_dropped(spark: SparkSession, checkpoint: str) -> None:
+    if dropped := files.read_note(spark, f"{checkpoint}/{_DROPPED_ROWS_NOTE}"):
+        raise LateRowsError(
+            f"Batch {dropped['batch']} had rows behind the watermark, so the output is incomplete. "
+            "Rebuild it from a new checkpoint with a larger topic disorder, or with none."
+        )
 
 
 def append_stream(
@@ -160,6 +182,26 @@ def append_stream(
     return run_stream(spark, writer, sink.checkpoint, read, pace, settings)
 
 
+def append_to_partitions(
+    rows: DataFrame,
+    sink: Sink,
+    partition_by: Sequence[str],
+    pace: Pace = DRAIN,
+    rows_per_file: int | None = None,
+) -> StreamResult:
+    """Append `rows` exactly once to a `PartitionedTable`, which other jobs may change too."""
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, sink.path, rows.schema, tuple(partition_by))
+    table.recover()
+
+    def append(batch_rows: DataFrame, batch: int) -> None:
+        stream = files.read_note(spark, f"{sink.checkpoint}/metadata")["id"]
+        table.append_once(batch_rows, stream, batch, rows_per_file or 0)
+
+    writer = rows.writeStream.foreachBatch(append)
+    return run_stream(spark, writer, sink.checkpoint, table.read, pace)
+
+
 def log_updates(aggregates: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamResult:
     """Append the rows that each batch changes in per-trip `aggregates` to a Parquet table.
 
@@ -174,15 +216,34 @@ def log_updates(aggregates: DataFrame, sink: Sink, pace: Pace = DRAIN) -> Stream
 
 
 def upsert_stream(
-    aggregates: DataFrame, sink: Sink, keys: Sequence[str], pace: Pace = DRAIN
+    aggregates: DataFrame,
+    sink: Sink,
+    keys: Sequence[str],
+    pace: Pace = DRAIN,
+    settings: Mapping[str, str] = STATE_ON_DISK,
+    **partitions: Column,
 ) -> StreamResult:
     """Keep a table of streaming `aggregates` current, with one row for each value of `keys`.
 
-    The first key is a date or a time. Each batch brings the new totals of the groups it changed,
-    so open windows are in the table too, and a replayed batch counts nothing twice.
+    Its `partitions` must follow from the keys. A batch rewrites only those that it has changed.
+    """
+    spark = aggregates.sparkSession
+    table = KeyedTable(spark, sink.path, aggregates.schema, by_keys(*keys), **partitions)
+    return merge_stream(aggregates, table, sink.checkpoint, pace, settings)
+
+
+def merge_stream(
+    aggregates: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    settings: Mapping[str, str] = STATE_ON_DISK,
+) -> StreamResult:
+    """Give `table` the new totals of the streaming `aggregates` that each batch has changed.
+
+    Open windows are thus in the table too, and a replayed batch counts nothing twice.
     """
-    table = KeyedTable(aggregates.sparkSession, sink.path, aggregates.schema, keys)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changes, _: table.upsert(changes)
     )
-    return run_stream(aggregates.sparkSession, writer, sink.checkpoint, table.read, pace)
+    return run_stream(aggregates.sparkSession, writer, checkpoint, table.read, pace, settings)

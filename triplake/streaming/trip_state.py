@@ -1,4 +1,4 @@
-"""Streaming jobs that remember individual trips. Their state is kept in RocksDB."""
+"""Streaming jobs that remember individual trips. Their state is never on the heap."""
 
 from dataclasses import replace
 
@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.values import is_real_key
-from triplake.operators.messages import trip_fields
-from triplake.schema import STORED_COLUMNS
+from triplake.operators.lookups import Lookup
+from triplake.operators.messages import order_columns, sending_order, trip_fields
+from triplake.operators.trips import to_lake_rows
+from triplake.schema import DAY_PARTS, STORED_COLUMNS
+from triplake.sources.lake import changeable_lake
+from triplake.sources.partitioned import PartitionedTable
 from triplake.sources.topics import Topic, recorded_topic
 from triplake.streaming.ingest import trip_stream
-from triplake.streaming.runner import DRAIN, Pace, Sink, StreamResult, log_updates
+from triplake.streaming.runner import (
+    DRAIN,
+    Pace,
+    Sink,
+    StreamResult,
+    log_updates,
+    run_stream,
+    upsert_stream,
+)
+from triplake.workspace import materialize, release
 
 
 def ingest_without_copies(
@@ -32,36 +45,69 @@ def ingest_without_copies(
 
 
 def track_trip_versions(
-    spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN
+    spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN, buckets: int = 64
 ) -> StreamResult:
-    """Keep the current version of every trip, and how often it was sent. Offsets decide the order.
+    """Keep one row per trip: its current version, and how often it was sent.
 
-    A batch stores the new state of only the keys it has touched, and the result reads the
-    `current_versions` among them.
+    The table has `buckets` partitions, a number that must stay the same for all its life. A key's
+    bucket is a hash of its beginning, which trips of one day tend to share, so that a batch
+    rewrites few of them.
     """
     topic.require_offsets()
-    fields = trip_fields("key", "fare_amount", "passenger_count")
-    latest = ("fare_amount", "passenger_count", "pickup_datetime")
+    trips = trip_stream(spark, topic, pace, trip_fields("key", "fare_amount", "passenger_count"))
+    order, latest = sending_order(trips), ("fare_amount", "passenger_count", "pickup_datetime")
     states = (
-        trip_stream(spark, topic, pace, fields)
-        .where(is_real_key())
+        trips.where(is_real_key())
         .groupBy("key")
         .agg(
             F.count("*").alias("messages"),
-            F.max("topic_offset").alias("last_offset"),
-            *(F.max_by(name, "topic_offset").alias(name) for name in latest),
-            F.min_by("fare_amount", "topic_offset").alias("first_fare"),
+            F.max_by("topic_offset", order).alias("last_offset"),
+            *(F.max_by(name, order).alias(name) for name in latest),
+            F.min_by("fare_amount", order).alias("first_fare"),
         )
         .withColumn("fare_changed", ~F.equal_null("first_fare", "fare_amount"))
     )
-    stored = log_updates(states, sink, pace)
-    return replace(stored, read=lambda: current_versions(stored.read()))
+    bucket = F.pmod(F.xxhash64(F.left("key", F.lit(len("2014-03-08")))), F.lit(buckets))
+    return upsert_stream(states, sink, ["key"], pace, bucket=bucket)
+
+
+def ingest_latest_versions(
+    spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN
+) -> StreamResult:
+    """Keep a day-partitioned lake that has one row per real key, from the message sent last.
+
+    Messages without a real key all stay. The lake itself is the state: a row records where its
+    message stands in the topic, so batches may come in any order and be replayed.
+    """
+    topic.require_offsets()
+    trips = trip_stream(spark, topic, pace)
+    rows = to_lake_rows(trips, *order_columns(trips))
+    lake = replace(changeable_lake(spark, sink.path), schema=rows.schema)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: _keep_latest(batch, lake))
+    return run_stream(spark, writer, sink.checkpoint, lake.read, pace)
+
+
+def _keep_latest(batch: DataFrame, lake: PartitionedTable) -> None:
+    """Store those rows of `batch` that are later than their rivals in it and in the `lake`."""
+    order = sending_order(batch)
+    identity = F.struct("key", F.when(~is_real_key(), order).alias("message")).alias("_identity")
+    best = batch.groupBy(identity).agg(F.max_by(F.struct(*batch.columns), order).alias("row"))
+    offers = materialize(best.select("_identity", "row.*"), lake.spark)
+    offered = Lookup(offers.select("_identity"))
 
+    lake.recover()
+    stored = lake.read().select(identity, order.alias("_order"), *DAY_PARTS)
+    rivals = materialize(offered.join_to(stored, ["_identity"], "left_semi"))
+    to_beat = rivals.groupBy("_identity").agg(F.max("_order").alias("_order"))
+    compared = offers.join(to_beat, "_identity", "left")
+    winners = Lookup(compared.where(F.isnull("_order") | (order > F.col("_order"))).drop("_order"))
 
-def current_versions(states: DataFrame) -> DataFrame:
-    """The newest of the stored `states` of each key: the one that has seen the most messages."""
-    fields = (F.max_by(name, "messages").alias(name) for name in states.drop("key").columns)
-    return states.groupBy("key").agg(*fields)
+    # Beaten rows go first. After a crash in between, the replayed batch finds no rival and adds.
+    if days := lake.partitions_of(winners.join_to(rivals, ["_identity"], "left_semi")):
+        held = lake.read(days, whole=True).select("*", identity)
+        lake.replace(winners.join_to(held, ["_identity"], "left_anti").drop("_identity"), days)
+    lake.append(winners.table.drop("_identity"))
+    release(offers, offered.table, rivals, winners.table)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
