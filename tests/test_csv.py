@@ -1,5 +1,9 @@
 """Reading deliveries and writing exports. The damaged lines are made up for these tests."""
 
+import json
+
+import pytest
+
 from tests.support import csv_line, delivered, table, values
 from triplake.functions.csv_text import HEADER
 from triplake.operators.trips import classify_lines
@@ -8,6 +12,7 @@ from triplake.schema import CSV_LINE, TRIP, TRIP_COLUMNS
 from triplake.sources.deliveries import (
     read_delivered_trips,
     read_export,
+    read_lines_by_header,
     read_numbered_lines,
     write_export,
 )
@@ -81,3 +86,26 @@ def test_lines_are_numbered_across_file_splits(spark, configure, tmp_path):
     assert values(numbered, *CSV_LINE.names) == expected
     first = export_first_trips(numbered, str(tmp_path / "out"), count=7)
     assert values(first, "key") == [*(f"a.csv{n:03d}" for n in range(5)), "b.csv000", "b.csv001"]
+
+
+@pytest.mark.parametrize("quoted_breaks", [False, True])
+def test_columns_are_found_by_the_header_of_each_file(spark, configure, tmp_path, quoted_breaks):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    header, mark = 'passenger_count,"a ""note""",key', "\N{BYTE ORDER MARK}"
+    lines = [mark + header, '2.0,"x, y", é ', ",,", header, "1.5,x,k", "1,x", '1,"x,k']
+    (tmp_path / "odd.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "usual.csv").write_text("\n".join(line for line in KINDS if '"k' not in line))
+    found = read_lines_by_header(spark, str(tmp_path), quoted_breaks).where("kind <> 'blank'")
+
+    usual = [kind for line, kind in KINDS.items() if '"k' not in line and kind != "blank"]
+    assert values(found, "kind") == sorted(["header", "data"] * 2 + ["malformed"] * 3 + usual)
+    payloads = [json.loads(text) for text in values(found.where("kind = 'data'"), "payload")]
+    assert {"passenger_count": 2, 'a "note"': "x, y", "key": " é "} in payloads
+    assert {"passenger_count": 0, 'a "note"': "0", "key": "0"} in payloads
+    assert dict(zip(TRIP_COLUMNS, ("k", 1.5, "t", 2, -0.3, 40, 0, 6))) in payloads
+
+
+def test_a_quoted_cell_may_span_lines_on_request(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text('key,fare_amount\n"two\nlines",1\n')
+    found = read_lines_by_header(spark, str(tmp_path), quoted_breaks=True).where("kind = 'data'")
+    assert json.loads(found.first().payload) == {"key": "two\nlines", "fare_amount": 1}

@@ -1,5 +1,7 @@
 """Strict reading of the lines of a trip CSV file."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -20,7 +22,8 @@ DIALECT = {
 # shape of a line is checked before it is parsed.
 _NUMBER = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
 _NUMBER_CELL = rf'(?:{_NUMBER}|"(?:{_NUMBER})?"|)'
-_TEXT_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_TEXT_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _CELLS = ",".join(_TEXT_CELL if field.dataType == StringType() else _NUMBER_CELL for field in TRIP)
 
 _DOUBLES = [field.name for field in TRIP if field.dataType == DoubleType()]
@@ -50,3 +53,50 @@ def trip_of_cells(cells: str) -> Column:
     ]
     trip = ", ".join(f"{value} AS {name}" for name, value in fields.items())
     return F.expr(f"IF({' AND '.join(checks)}, struct({trip}), NULL)")
+
+
+def split_records(text: Column) -> Column:
+    """The lines of a whole file. A line break inside a quoted cell does not end its line."""
+    cell = rf"(?:{_QUOTED}(?![^,\r\n])|[^,\r\n]*+)"
+    return F.regexp_extract_all(text, F.lit(rf"\G\uFEFF?+({cell}(?:,{cell})*+)(?:\r\n?|\n|\z)"))
+
+
+def split_cells(line: str) -> Column:
+    """The texts of any number of cells, without their quotes; null if the quoting is broken."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    ended = F.concat(line, F.lit(","))
+    cells = F.regexp_extract_all(ended, F.lit(f"({_TEXT_CELL}),"))
+    return F.when(ended.rlike(rf"\A(?:{_TEXT_CELL},)*+\z"), F.transform(cells, unquoted))
+
+
+def payload_of_cells(names: str, cells: str) -> Column:
+    """A JSON object of `cells` under their `names`, with zero for empty ones.
+
+    The numeric trip columns become numbers and all others text. It is null unless there are as
+    many cells as names and those numbers are well-formed.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.to_json(text.cast("variant"))
+
+    def member(name: Column, cell: Column) -> Column:
+        cell = F.when(cell == "", "0").otherwise(cell)
+        number = F.when(cell.rlike(rf"\A{_NUMBER}\z"), cell.try_cast("double"))
+        value = (
+            F.when(name.isin(_DOUBLES), F.when(F.abs(number) < math.inf, number.cast("string")))
+            .when(name == "passenger_count", F.when(number % 1 == 0, _whole_text(cell)))
+            .otherwise(quoted(cell))
+        )
+        return F.concat(quoted(name), F.lit(":"), value)
+
+    members = F.zip_with(names, cells, member)
+    listed = F.aggregate(members, F.lit(""), lambda text, one: F.concat(text, F.lit(","), one))
+    return F.concat(F.lit("{"), F.substr(listed, F.lit(2)), F.lit("}"))
+
+
+def _whole_text(cell: Column) -> Column:
+    return cell.try_cast("decimal(38, 0)").try_cast("long").cast("string")

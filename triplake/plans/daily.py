@@ -39,11 +39,13 @@ def run_daily_job(
     summary: str,
     trip_filter: TripFilter = STANDARD_FILTER,
     retry_delay: timedelta = RETRY_DELAY,
+    by_header: bool = False,
 ) -> DailyReport:
     """Run the three stages in order. A stage that fails twice ends the job before the next.
 
     Every run publishes all files at `deliveries` again and appends to the topic and the lake, so
     a file that stays there is stored once per run. The ingest goes on where the last one stopped.
+    If columns are found `by_header`, any further ones reach the lake as extra fields.
     """
 
     def stage(name: str, work: Callable[[], Outcome]) -> Outcome:
@@ -55,7 +57,9 @@ def run_daily_job(
         return work()
 
     require_outside_lake(spark, lake.path, summary)
-    published = stage("publish", lambda: publish_deliveries(spark, deliveries, topic))
-    ingested = stage("ingest", lambda: ingest(spark, topic, lake, trip_filter))
+    published = stage("publish", lambda: publish_deliveries(spark, deliveries, topic, by_header))
+    ingested = stage(
+        "ingest", lambda: ingest(spark, topic, lake, trip_filter, keep_extra_fields=by_header)
+    )
     consolidated = stage("consolidate", lambda: consolidate(spark, lake.path, summary))
     return DailyReport(published, ingested, consolidated)

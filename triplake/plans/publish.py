@@ -13,7 +13,7 @@ from triplake.functions.times import iso_spelling
 from triplake.operators.messages import decode, encode, is_valid
 from triplake.operators.trips import classify_lines, data_lines, fill_missing, to_delivered_form
 from triplake.schema import TRIP_COLUMNS
-from triplake.sources.deliveries import read_lines
+from triplake.sources.deliveries import read_lines, read_lines_by_header
 from triplake.sources.lake import read_lake
 from triplake.sources.tables import read_table, table_path
 from triplake.sources.topics import FolderTopic, Topic
@@ -34,14 +34,28 @@ def publish_records(records: DataFrame, topic: Topic) -> None:
     topic.publish(encode(fill_missing(records)))
 
 
-def publish_deliveries(spark: SparkSession, deliveries: str, topic: Topic) -> PublishReport:
-    """Publish every trip of the CSV files at `deliveries`, and count the malformed lines."""
+def publish_deliveries(
+    spark: SparkSession,
+    deliveries: str,
+    topic: Topic,
+    by_header: bool = False,
+    quoted_breaks: bool = False,
+) -> PublishReport:
+    """Publish every trip of the CSV files at `deliveries`, and count the malformed lines.
+
+    A line must have the eight trip columns in their order, unless they are found `by_header`. A
+    message then has the fields that its file names, see `read_lines_by_header`.
+    """
+    if by_header:
+        lines = read_lines_by_header(spark, deliveries, quoted_breaks)
+    else:
+        lines = classify_lines(read_lines(spark, deliveries))
     lines, counts = observe(
-        classify_lines(read_lines(spark, deliveries)),
+        lines,
         published=F.count_if(F.col("kind") == "data"),
         left_out=F.count_if(F.col("kind") == "malformed"),
     )
-    publish_records(data_lines(lines), topic)
+    topic.publish(data_lines(lines) if by_header else encode(fill_missing(data_lines(lines))))
     report = PublishReport(**counts.get)
     log.info("Published %d trips and left out %d malformed lines", *report)
     return report

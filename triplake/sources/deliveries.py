@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.csv_text import DIALECT
+from triplake.functions.csv_text import DIALECT, payload_of_cells, split_cells, split_records
+from triplake.operators.columns import with_column_once
 from triplake.operators.lookups import join_lookup
 from triplake.operators.trips import classify_lines, data_lines
 from triplake.schema import TRIP
@@ -40,6 +41,37 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines_by_header(spark: SparkSession, path: str, quoted_breaks: bool = False) -> DataFrame:
+    """The `kind` of each line and, for `data`, a `payload` of the columns that its file names.
+
+    Every file has a header of its own, its first line. With `quoted_breaks` a cell may span lines,
+    at the price that a file cannot be split between tasks.
+    """
+    if quoted_breaks:
+        records = split_records(F.col("value")).alias("records")
+        by_file = spark.read.text(path, wholetext=True).select(records)
+        lines = by_file.selectExpr("records[0] AS header", "records")
+        lines = lines.select("header", F.explode("records").alias("line_text"))
+    else:
+        lines = spark.read.text(path).selectExpr(
+            "_metadata.file_path", "_metadata.file_block_start", "value AS line_text"
+        )
+        opening = lines.where("file_block_start = 0")
+        numbered = opening.withColumn("serial", F.monotonically_increasing_id())
+        headers = numbered.groupBy("file_path").agg(F.min_by("line_text", "serial").alias("header"))
+        lines = join_lookup(lines, headers, ["file_path"])
+
+    split = lines.withColumns({"names": split_cells("header"), "cells": split_cells("line_text")})
+    kind = """CASE
+        WHEN line_text = '' THEN 'blank'
+        WHEN line_text = header THEN 'header'
+        WHEN payload IS NULL THEN 'malformed'
+        ELSE 'data'
+    END AS kind"""
+    parsed = with_column_once(split, "payload", payload_of_cells("names", "cells"))
+    return parsed.selectExpr(kind, "payload")
+
+
 def read_delivered_trips(spark: SparkSession, path: str) -> DataFrame:
     """The trips in the headered CSV files at `path`. Lines that hold no trip are left out."""
     return data_lines(classify_lines(read_lines(spark, path)))
