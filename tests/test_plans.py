@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.support import WITHOUT_BROADCAST
 from triplake.catalog import QUERIES
+from triplake.operators.components import with_component
 from triplake.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
+from triplake.operators.trips import head
+from triplake.workspace import materialize
 
 # HotSpot interprets any method that is longer than this many bytes.
 LONGEST_COMPILED_METHOD = 8_000
@@ -81,3 +85,20 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, plan_of, con
 
     assert "BroadcastHashJoin" in joined(width=10)
     assert "SortMergeJoin" in joined(width=10_000)
+
+
+def test_the_first_rows_come_from_a_scan_of_full_width(spark, plan_of):
+    assert "Coalesce" not in nodes(plan_of("head_sample"))
+    shuffled = spark.range(0, 10_007, 1, 40).selectExpr("id * 7919 % 10007 AS number")
+    assert [row.number for row in head(shuffled, 200, ["number"]).collect()] == list(range(200))
+
+
+def test_adaptive_execution_splits_the_hot_key_of_a_large_join(spark, plan_of, configure):
+    configure(WITHOUT_BROADCAST)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure({f"spark.sql.adaptive.{size}": "1k"})
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 0) AS node", "id")
+    names = materialize(spark.range(0, 30_000, 10).selectExpr("id AS node", "-id AS component"))
+    for joined in (join_lookup(rows, names, ["node"]), with_component(rows, "node", names)):
+        assert len(joined.collect()) == 30_000
+        assert "skew=true" in plan_of(joined, "simple")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.values import total
-from triplake.operators.lookups import Lookup
+from triplake.operators.lookups import Lookup, join_lookup
 from triplake.operators.ordering import with_position
 from triplake.workspace import materialize, materialize_measured, observe
 
 _COPIES_PER_CHUNK = 10_000
 _TICKET_BAND_BITS = 16
+_DIGEST = ["_high", "_low"]
 
 # The shortlist is expected to exceed a stratum's quota by this many standard deviations.
 SHORTLIST_MARGIN = 6.0
@@ -46,8 +47,9 @@ def stratified_sample(
     Every row draws a ticket by hashing the seed and its content, and the lowest tickets win. So
     the same rows and seed always give the same sample. Equal rows draw separately.
 
-    Only a shortlist of low tickets is stored and sorted. Should that ever be too short, the draw
-    is repeated with all tickets.
+    The draw sees 128-bit digests instead of rows, and only the winners are fetched. Only a
+    shortlist of low tickets is stored and sorted. Should that ever be too short, the draw is
+    repeated with all tickets.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
@@ -58,17 +60,22 @@ def stratified_sample(
         F.expr(f"greatest((count(*) * {drawn_in} + {every - 1}) div {every}, 1) AS quota"),
     )
     quotas, wanted = observe(quotas, rows=total("quota"))
-    ticket = F.xxhash64(F.lit(seed), "copy", *rows.columns)
-    tickets = Lookup(quotas).join_to(number_copies(rows), strata).withColumn("ticket", ticket)
+    # A hash passes over nulls, so it is also told where they are.
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    digested = rows.withColumns({half: F.xxhash64(F.lit(half), *content) for half in _DIGEST})
+    candidates = number_copies(digested.select(*strata, *_DIGEST))
+    ticket = F.xxhash64(F.lit(seed), "copy", *_DIGEST)
+    tickets = Lookup(quotas).join_to(candidates, strata).withColumn("ticket", ticket)
 
     quota = F.col("quota")
     expected_position = (F.col("ticket") / 2.0**64 + 0.5) * F.col(size_column)
     band = F.shiftright("ticket", 64 - _TICKET_BAND_BITS)
     for margin in (SHORTLIST_MARGIN, math.inf):
         shortlist = tickets.where(expected_position <= quota + margin * (F.sqrt(quota) + margin))
-        placed = with_position(materialize(shortlist), strata, band, ["ticket", *rows.columns])
-        winners = placed.where(F.col("position") < quota).select(*rows.columns, size_column)
-        sample, drawn = materialize_measured(winners, rows=F.count("*"))
+        placed = with_position(materialize(shortlist), strata, band, ["ticket", *_DIGEST])
+        winners = placed.where(F.col("position") < quota).select(*_DIGEST, size_column)
+        winners, drawn = materialize_measured(winners, rows=F.count("*"))
         if drawn == wanted.get:
             break
-    return sample
+    fetched = join_lookup(digested, winners.select(*_DIGEST).distinct(), _DIGEST, "left_semi")
+    return winners.join(fetched.distinct(), _DIGEST).select(*rows.columns, size_column)

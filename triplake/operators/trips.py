@@ -5,7 +5,7 @@ All but `head` work on streams as well as on tables, and none of those shuffles.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -15,6 +15,8 @@ from triplake.functions.values import ColumnOrName, finite
 from triplake.operators.columns import with_column_once
 from triplake.schema import LAKE_COLUMNS, TRIP, TRIP_COLUMNS
 
+_MERGE_GROUPS = 1024
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each CSV `line_text` its `kind` and the trip columns.
@@ -89,8 +91,14 @@ def to_delivered_form(trips: DataFrame, spelling: Callable[[str], Column]) -> Da
 def head(rows: DataFrame, count: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first `count` rows in the given `order`; a distributed table has none of its own.
 
-    Each task keeps its own best rows for one final merge. The number of tasks is tied to the
-    cluster rather than to the input, which keeps that merge small.
+    The scan keeps its full width, and each task passes on only its own best rows. These are merged
+    in a fixed number of groups first, so that the last merge does not grow with the input.
     """
-    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(tasks).orderBy(*order).limit(count)
+    # The low bits of this id number the rows of a task.
+    place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    numbered = rows.sortWithinPartitions(*order).withColumn("_place", place_in_task)
+    best = numbered.where(F.col("_place") < count).withColumn("_group", merge_group)
+    place_in_group = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    merged = best.withColumn("_place", place_in_group).where(F.col("_place") <= count)
+    return merged.drop("_place", "_group").orderBy(*order).limit(count)
