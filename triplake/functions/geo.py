@@ -90,8 +90,13 @@ def cell_of_number(number: ColumnOrName, prefix: str = "cell") -> tuple[Column,
 def distance_sql(start: Point, end: Point) -> str:
     """Great-circle kilometres by the haversine formula; exactly 0 between equal points."""
     (lon_a, lat_a), (lon_b, lat_b) = start, end
-    north = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-    east = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    return haversine_sql(f"{lon_b} - {lon_a}", f"{lat_b} - {lat_a}", lat_a, lat_b)
+
+
+def haversine_sql(degrees_east: str, degrees_north: str, lat_a: str, lat_b: str) -> str:
+    """The kilometres between places at two latitudes that differ by so many degrees."""
+    north = f"pow(sin(radians({degrees_north}) / 2), 2)"
+    east = f"pow(sin(radians({degrees_east}) / 2), 2)"
     narrowing = f"cos(radians({lat_a})) * cos(radians({lat_b}))"
     return f"({2 * EARTH_RADIUS_KM}D * asin(sqrt({north} + {narrowing} * {east})))"
 

@@ -8,25 +8,35 @@ cells that the earlier ones have left in different groups:
 
 1. Cells that share a face are joined if their leaders are linked. This makes a crowd one group.
 2. Other nearby cells are joined if the point of each that is nearest the other's centre is linked.
-3. The few that remain in doubt are tested point by point.
+3. The few that remain in doubt are halved, again and again, until the least or the greatest
+   distance between their boxes decides, or so few points are left that all can be compared.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.geo import CITY, DROPOFF, EARTH_RADIUS_KM, PICKUP, distance_km
+from triplake.functions.geo import (
+    CITY,
+    DROPOFF,
+    EARTH_RADIUS_KM,
+    PICKUP,
+    distance_km,
+    haversine_sql,
+)
 from triplake.functions.times import epoch_micros, micros_in
 from triplake.functions.values import is_real_key
 from triplake.operators.components import connected_components, with_component
 from triplake.operators.filters import city_trips
-from triplake.operators.lookups import join_lookup
+from triplake.operators.lookups import Lookup, join_lookup
+from triplake.operators.salting import find_hot_keys, salted_join
 from triplake.operators.trips import drop_null_pickup
 from triplake.sources.tables import read_table
-from triplake.workspace import materialize, materialize_measured
+from triplake.workspace import leaving_only_result, materialize, release
 
 _AXES = ("micros", *PICKUP, *DROPOFF)
 
@@ -34,7 +44,8 @@ _AXES = ("micros", *PICKUP, *DROPOFF)
 _SCREENING_BLOCK = 8
 _PAIRING_BLOCK = 4
 
-_POINTS_PER_TASK = 2_000
+# Two sets are compared point by point once one of them is this small.
+_FEW_POINTS = 32
 
 
 @dataclass(frozen=True)
@@ -52,6 +63,32 @@ class SameRide:
             & (distance_km(DROPOFF.of(a), DROPOFF.of(b)) <= self.km)
         )
 
+    def box_tests(self, a: str, b: str, farthest: bool) -> list[str]:
+        """For time, pickup and drop-off, whether the boxes `a` and `b` are near enough.
+
+        It is asked of the least distance between them, or of the `farthest`. The city lies north
+        of the equator, where a degree east is shortest at the highest latitude.
+        """
+
+        def apart(axis: str) -> str:
+            near, far = ("high", "low") if farthest else ("low", "high")
+            gaps = (f"{one}.{near}.{axis} - {two}.{far}.{axis}" for one, two in ((a, b), (b, a)))
+            return f"greatest({', '.join(gaps)}, 0)"
+
+        tests = [f"{apart('micros')} <= {micros_in(self.time)}"]
+        for x, y in (PICKUP, DROPOFF):
+            latitudes = (f"{box}.{'low' if farthest else 'high'}.{y}" for box in (a, b))
+            tests.append(f"{haversine_sql(apart(x), apart(y), *latitudes)} <= {self.km!r}D")
+        return tests
+
+    def may_link(self, a: str, b: str) -> Column:
+        """False if no point of the box `a` can be linked to one of the box `b`."""
+        return F.expr(" AND ".join(self.box_tests(a, b, farthest=False)))
+
+    def must_link(self, a: str, b: str) -> Column:
+        """True if every point of the box `a` is linked to every one of the box `b`."""
+        return F.expr(" AND ".join(self.box_tests(a, b, farthest=True)))
+
     def reach(self) -> dict[str, float]:
         """Per axis, a little more than linked points can differ by anywhere in the city."""
         return self._extents(1.001, 1.001, CITY.latitude_max)
@@ -69,15 +106,17 @@ class SameRide:
 STANDARD_TOLERANCE = SameRide(timedelta(seconds=5), km=0.025)
 
 
+@leaving_only_result
 def group_double_records(trips: DataFrame, same_ride: SameRide = STANDARD_TOLERANCE) -> DataFrame:
     """Every `key` linked to another, with its group's smallest key and its number of keys."""
     points = materialize(_points_with_company(trips, same_ride))
     cells = materialize(_describe_cells(points))
 
-    within = points.join(cells, "cell").select("key", "leader.key")
+    hot = find_hot_keys(points, ["cell"])
+    within = salted_join(points, cells, ["cell"], hot, []).select("key", "leader.key")
     groups = connected_components(within.union(_links_across_faces(cells, same_ride)))
     pairs = materialize(_nearby_cells_of_different_groups(cells, groups, same_ride))
-    merged = _merge_groups(_facing_points(pairs, points, same_ride), same_ride)
+    merged = _merge_groups(_facing_points(pairs, points, hot, same_ride), same_ride)
     groups = with_component(groups, "component", merged)
 
     names = groups.groupBy("component").agg(
@@ -100,16 +139,6 @@ def _with_block(rows: DataFrame, low: str, high: str, side: int, same_ride: Same
     return rows.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
 
 
-def _within_reach(low: str, high: str, cell: str, same_ride: SameRide) -> Column:
-    """Whether the box from `low` to `high` may hold a point that is linked to one of `cell`."""
-    near = (
-        f"greatest({low}.{axis} - {cell}.high.{axis}, {cell}.low.{axis} - {high}.{axis})"
-        f" <= {reach!r}D"
-        for axis, reach in same_ride.reach().items()
-    )
-    return F.expr(" AND ".join(near))
-
-
 def _points_with_company(trips: DataFrame, same_ride: SameRide) -> DataFrame:
     """The distinct `key` and `point` of the records that share a block, with their `cell`."""
     records = drop_null_pickup(city_trips(trips)).where(is_real_key())
@@ -170,12 +199,14 @@ def _nearby_cells_of_different_groups(
         left.where("NOT a.in_largest")
         .join(right.hint("merge"), "block")
         .where("a.overhang & b.overhang = 0 AND (b.in_largest OR a.group < b.group)")
-        .where(_within_reach("a.low", "a.high", "b", same_ride))
+        .where(same_ride.may_link("a", "b"))
         .select("a", "b")
     )
 
 
-def _facing_points(pairs: DataFrame, points: DataFrame, same_ride: SameRide) -> DataFrame:
+def _facing_points(
+    pairs: DataFrame, points: DataFrame, hot_cells: list[int], same_ride: SameRide
+) -> DataFrame:
     """For each `pair` of cells, the points of either that are within reach of the other's box."""
     sides = pairs.selectExpr(
         "array(a.cell, b.cell) AS pair",
@@ -188,8 +219,9 @@ def _facing_points(pairs: DataFrame, points: DataFrame, same_ride: SameRide) ->
         for axis, reach in same_ride.reach().items()
     )
     return (
-        points.join(sides, "cell")
-        .where(_within_reach("point", "point", "other", same_ride))
+        salted_join(points, sides, ["cell"], hot_cells, [])
+        .withColumn("own", F.expr("struct(point AS low, point AS high)"))
+        .where(same_ride.may_link("own", "other"))
         .selectExpr("pair", "group_a", "group_b", "in_a", "point", f"{off_centre} AS off_centre")
     )
 
@@ -199,7 +231,6 @@ def _merge_groups(facing: DataFrame, same_ride: SameRide) -> DataFrame:
     nearest = facing.groupBy("pair", "group_a", "group_b").agg(
         F.expr("min_by(point, IF(in_a, off_centre, NULL)) AS a"),
         F.expr("min_by(point, IF(in_a, NULL, off_centre)) AS b"),
-        F.expr(f"ceil(count_if(in_a) / {_POINTS_PER_TASK}) AS shares"),
         F.expr("count(*) > 2 AS has_more_points"),
     )
     tested = materialize(nearest.withColumn("linked", same_ride.links("a", "b")))
@@ -208,26 +239,80 @@ def _merge_groups(facing: DataFrame, same_ride: SameRide) -> DataFrame:
     doubtful = tested.where("NOT linked AND has_more_points")
     for side in ("group_a", "group_b"):
         doubtful = with_component(doubtful, side, merged)
-    apart = doubtful.where("group_a <> group_b").select("pair", "shares")
-    apart, measured = materialize_measured(apart, pairs=F.count("*"))
-    if not measured["pairs"]:
+    apart = Lookup(doubtful.where("group_a <> group_b").select("pair"))
+    if apart.is_empty:
         return merged
-    links = _test_all_points(facing.join(apart, "pair").distinct(), same_ride)
+    links = _test_all_points(apart.join_to(facing, ["pair"], "left_semi"), same_ride)
     return connected_components(merged.union(links))
 
 
 def _test_all_points(facing: DataFrame, same_ride: SameRide) -> DataFrame:
     """The groups of those pairs of cells that have any two linked points.
 
-    A large cell is shared out among tasks, and the search for a point ends at its first partner.
+    The points of a pair form one `part`. A part that its boxes leave open is replaced by the four
+    pairs of the halves of its sides, most of which the next step rules out.
+    """
+    rows = facing.selectExpr("struct(pair, group_a, group_b, '' AS cuts) AS part", "in_a", "point")
+    rows, links = materialize(rows.distinct()), []
+    while True:
+        parts = rows.groupBy("part").agg(_box("in_a").alias("a"), _box("NOT in_a").alias("b"))
+        fewest = F.least("a.size", "b.size")
+        parts = materialize(parts.where((fewest > 0) & same_ride.may_link("a", "b")))
+        is_sure, is_small = same_ride.must_link("a", "b"), fewest <= _FEW_POINTS
+        small = parts.where(~is_sure & is_small).selectExpr("part", "a.size < b.size AS few_in_a")
+        compared = _compare_points(join_lookup(rows, small, ["part"]), same_ride)
+        linked = parts.where(is_sure).select("part").union(compared)
+        links.append(materialize(linked.select("part.group_a", "part.group_b").distinct()))
+
+        still_open = Lookup(parts.where(~is_sure & ~is_small))
+        if still_open.is_empty:
+            return reduce(DataFrame.union, links)
+        superseded, rows = rows, materialize(_halve(still_open.join_to(rows, ["part"]), same_ride))
+        release(superseded)
+
+
+def _box(side: str) -> Column:
+    """The `low` and `high` corners and the `size` of the points on one `side`."""
+    low, high = (
+        ", ".join(f"{end}(point.{axis}) FILTER (WHERE {side}) AS {axis}" for axis in _AXES)
+        for end in ("min", "max")
+    )
+    return F.expr(f"struct(struct({low}) AS low, struct({high}) AS high, count_if({side}) AS size)")
+
+
+def _compare_points(rows: DataFrame, same_ride: SameRide) -> DataFrame:
+    """The parts that have a link. The few points of one side are brought to those of the other."""
+    few = rows.where("in_a = few_in_a").groupBy("part").agg(F.collect_list("point").alias("few"))
+    pairs = join_lookup(rows.where("in_a <> few_in_a"), few, ["part"])
+    pairs = pairs.withColumn("other", F.explode("few"))
+    return pairs.where(same_ride.links("point", "other")).select("part")
+
+
+def _halve(rows: DataFrame, same_ride: SameRide) -> DataFrame:
+    """Put each point that is in reach of the other side in its half, facing both halves of that.
+
+    A side is cut across its longest axis among those on which the link is not yet certain.
     """
-    left = facing.where("in_a").withColumn("share", F.pmod(F.xxhash64("point"), "shares"))
-    right = facing.where("NOT in_a").selectExpr(
-        "pair AS b_pair", "explode(sequence(0, shares - 1)) AS b_share", "point AS b"
+    time, pickup, dropoff = same_ride.box_tests("a", "b", farthest=True)
+    settled = dict(zip(_AXES, (time, pickup, pickup, dropoff, dropoff)))
+    cuts = (
+        f"""struct(
+            IF({settled[axis]}, 0, (own.high.{axis} - own.low.{axis}) / {reach!r}D) AS length,
+            point.{axis} - own.low.{axis} > own.high.{axis} - point.{axis} AS upper
+        )"""
+        for axis, reach in same_ride.reach().items()
+    )
+    facing = rows.selectExpr(
+        "*",
+        "IF(in_a, a, b) AS own",
+        "IF(in_a, b, a) AS other",
+        "struct(point AS low, point AS high) AS spot",
+    ).where(same_ride.may_link("spot", "other"))
+    halved = facing.selectExpr(
+        "*", f"int(greatest({', '.join(cuts)}).upper) AS half", "explode(array(0, 1)) AS opposite"
     )
-    same_task = F.expr("pair = b_pair AND share = b_share")
-    linked = left.join(right, same_task & same_ride.links("point", "b"), "left_semi")
-    return linked.select("group_a", "group_b").distinct()
+    cut = F.expr("concat(part.cuts, IF(in_a, 2 * half + opposite, 2 * opposite + half))")
+    return halved.select(F.col("part").withField("cuts", cut).alias("part"), "in_a", "point")
 
 
 def double_recorded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
