@@ -192,3 +192,16 @@ def test_every_trip_is_ranked_by_its_score(spark, awkward_data):
     ranked = trip_anomaly_scores(spark, awkward_data).toPandas()
     assert len(ranked) == len(lake_frame(awkward_data))
     assert (ranked["rank"] == ranked.score.rank(method="min", ascending=False)).all()
+
+
+def test_a_thin_quarter_has_rates_of_its_own(spark, tmp_path):
+    dearer = stored(time="2014-07-08 19:04:27", fare_amount=19.5)
+    history = [stored(time="2014-04-08 19:04:27")] * 5_000 + [dearer] * 100
+    model = train_fare_model(table(spark, history), str(tmp_path / "model"))
+    assert values(predict_fares(model, table(spark, [dearer])), "predicted_fare")[0] > 18
+
+
+def test_huge_fares_are_still_told_apart(spark):
+    trips = [stored()] * 50 + [stored(fare_amount=fare) for fare in (1e7, 1e12)]
+    oddest = rank_anomalies(table(spark, trips)).where("rank <= 2")
+    assert values(oddest, "rank", "fare_amount") == [(1, 1e12), (2, 1e7)]

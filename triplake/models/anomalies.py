@@ -43,13 +43,14 @@ ASPECTS = {
 
 _SIZES = ("fare", "party")
 _BINS_PER_DOUBLING = 3
+_BANDS_PER_BIT = 100
 _UNKNOWN_BIN = -(2**62)
 _BIN_KEY = ("aspect", "context", "bin")
 
 
 def _size_bin(number: str) -> Column:
-    """Bins that widen with the size of a number, on either side of 0, up to a million."""
-    doublings = F.expr(f"least(log2(1 + abs(double({number}))), 20)")
+    """Bins that widen with the size of a number, on either side of 0."""
+    doublings = F.expr(f"log2(1 + abs(double({number})))")
     return F.when(is_finite(number), F.sign(number) * F.ceil(_BINS_PER_DOUBLING * doublings))
 
 
@@ -101,7 +102,7 @@ def _with_scores(trips: DataFrame, surprises: Lookup) -> DataFrame:
     bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
     most = F.greatest(*bits.values())
     reason = F.coalesce(*(F.when(own == most, aspect) for aspect, own in bits.items()))
-    score = F.rint(100 * F.sqrt(sum(own * own for own in bits.values()))) / 100
+    score = F.sqrt(sum(own * own for own in bits.values()))
     return rows.select(*trips.columns, score.alias("score"), reason.alias("reason"))
 
 
@@ -112,9 +113,10 @@ def rank_anomalies(trips: DataFrame) -> DataFrame:
     of the scores, so the trips are not sorted.
     """
     trips = trips.select(*STORED_COLUMNS)
-    scored = _with_scores(trips, learn_surprises(trips))
+    scored = materialize(_with_scores(trips, learn_surprises(trips)))
     counts = materialize(scored.groupBy("score").count())
-    placed = with_position(counts, [], -F.floor("score"), [F.desc("score")], F.col("count"))
+    band = -F.floor(F.col("score") * _BANDS_PER_BIT)
+    placed = with_position(counts, [], band, [F.desc("score")], F.col("count"))
     ranks = placed.select("score", (F.col("position") + 1).alias("rank"))
     return join_lookup(scored, ranks, ["score"], "left").select(*scored.columns, "rank")
 

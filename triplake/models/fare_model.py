@@ -44,9 +44,7 @@ _WEST, _EAST, _SOUTH, _NORTH = (math.floor(bound * _AREAS_PER_DEGREE) for bound
 _AREA_ROWS = _NORTH - _SOUTH + 1
 _AREAS = (_EAST - _WEST + 1) * _AREA_ROWS
 
-# A quarter with fewer trips than this share of the busiest one's gets no rates of its own.
-_LEAST_QUARTER_SHARE = 0.05
-# Every shift is drawn towards zero as if by this many trips, which tames rare conditions.
+# Every shift is drawn towards zero as if by this many trips, which tames thin quarters too.
 _PRIOR_TRIPS = 3
 # Keeps trips that all have the same length from causing a division by zero.
 _LEAST_SPREAD_KM = 1e-6
@@ -115,9 +113,7 @@ def train_fare_model(trips: DataFrame, path: str) -> FareModel:
     """Fit the model to the plausible city `trips`, save it at the new `path` and return it."""
     rows = materialize(_condense(drop_null_pickup(priced_city_trips(trips))))
     if quarters := dict(rows.groupBy("quarter").sum("weight").collect()):
-        least = _LEAST_QUARTER_SHARE * max(quarters.values())
-        _, *starts = sorted(quarter for quarter, weight in quarters.items() if weight >= least)
-        model = _fit(rows, starts, total_weight=sum(quarters.values()))
+        model = _fit(rows, sorted(quarters)[1:], total_weight=sum(quarters.values()))
     else:
         log.warning("There are no trips to learn from; the model predicts the lowest fare for all")
         model = FareModel()
@@ -168,7 +164,6 @@ def _fit(rows: DataFrame, period_starts: list[int], total_weight: float) -> Fare
         LinearRegression(
             labelCol="fare_amount",
             weightCol="weight",
-            solver="normal",
             standardization=False,
             regParam=_PRIOR_TRIPS / total_weight,
         ),
