@@ -126,13 +126,17 @@ def test_commands_that_look_after_a_lake(spark, work, run):
         "match-deliveries {stream} --records {trip_records}",
         "train-fares --lake {lake_trips} --model @model; score-fares {stream} --model @model",
         "upsert --topic log:{trip_messages} --lake @out",
+        "history --topic log:{trip_messages} --output @out",
+        "stream latest-trips {stream}; compact-days --lake @out",
+        "import-archive --lake @out --files {archive_overlap}; erase --lake @out --keys {keys}",
+        "daily --by-header --deliveries @in --topic @t --lake @out --checkpoint @at --summary @s",
     ],
     ids=lambda line: line.split()[0],
 )
 def test_command_writes_its_table(work, run, awkward_data, line):
     tables = {name: table_path(awkward_data, name) for name in TABLES}
     stream = f"--topic log:{tables['trip_messages']} --checkpoint @progress --output @out"
-    for command in line.format(stream=stream, **tables).split(";"):
+    for command in line.format(stream=stream, keys=tables["erasure_requests"], **tables).split(";"):
         run(command)
     assert sum(pq.read_metadata(work / "out" / name).num_rows for name in data_files(work / "out"))
 

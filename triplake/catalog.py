@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.analytics import cells, fares, nearby_trips, network, sketches, timeline, zones
+from triplake.analytics import cells, drift, fares, nearby_trips, network, sketches, timeline, zones
 from triplake.models import anomalies, clusters, dropoffs, fare_curves, fare_model, forecast
-from triplake.plans import consolidate, extracts, maintenance, publish, rewrites, steps
+from triplake.plans import consolidate, extracts, history, maintenance, publish, rewrites, steps
 from triplake.quality import deliveries, double_records, lake, repairs, topic
 from triplake.streaming import delivery_match, demand, fanout, ingest, monitors, scoring, trip_state
 
@@ -23,7 +23,10 @@ _ALL = (
     extracts.lake_range_scan,
     extracts.stratified_working_set,
     extracts.working_set_extract,
+    history.trip_version_history,
+    maintenance.archive_import,
     maintenance.lake_backfill,
+    maintenance.lake_erase_keys,
     maintenance.lake_retention,
     maintenance.lake_upsert,
     publish.lake_replay_to_topic,
@@ -88,6 +91,7 @@ _ALL = (
     cells.cell_net_flow,
     cells.hotspot_regions,
     cells.top_routes_per_month,
+    drift.monthly_distribution_drift,
     fares.fare_by_distance_band,
     fares.monthly_fare_percentiles,
     fares.route_fare_outliers,

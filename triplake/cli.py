@@ -16,7 +16,7 @@ from triplake.catalog import QUERIES
 from triplake.functions.geo import Box
 from triplake.models.fare_model import train_and_test
 from triplake.operators.filters import DateRange, TripFilter
-from triplake.plans import extracts, maintenance, rewrites
+from triplake.plans import extracts, history, maintenance, rewrites
 from triplake.plans.consolidate import consolidate
 from triplake.plans.daily import RETRY_DELAY, run_daily_job
 from triplake.plans.publish import publish_deliveries, replay_lake
@@ -38,6 +38,7 @@ _STREAMS = {
     "unknown-fields": ingest.ingest_with_unknown_fields,
     "unique-trips": trip_state.ingest_without_copies,
     "trip-versions": trip_state.track_trip_versions,
+    "latest-trips": trip_state.ingest_latest_versions,
     "daily-summary": monitors.maintain_daily_summary,
     "arrivals": monitors.monitor_arrivals,
     "sliding-demand": demand.track_sliding_demand,
@@ -55,7 +56,7 @@ def _required(meaning: str, **settings) -> dict:
 
 _ARGUMENTS = {
     "--deliveries": _required("headered trip CSV file, or a folder of them"),
-    "--topic": _required("kafka://SERVERS/NAME, log:PARQUET_PATH, or a folder", type=topic_at),
+    "--topic": _required("kafka://SERVERS/NAME, [partitioned-]log:PATH or a folder", type=topic_at),
     "--lake": _required("root folder of the lake"),
     "--checkpoint": _required("folder in which the stream records its progress"),
     "--summary": _required("Parquet table to replace with the daily summary"),
@@ -81,6 +82,11 @@ _ARGUMENTS = {
     "--rows-per-file": {"type": int, "help": "most trips in one lake file"},
     "--strict": {"action": "store_true", "help": "fail on an invalid message"},
     "--more-fields": {"help": "further message fields to store, like 'tip_amount DOUBLE'"},
+    "--keep-extra-fields": {"action": "store_true", "help": "store all undeclared fields too"},
+    "--by-header": {"action": "store_true", "help": "find each file's columns by its header"},
+    "--quoted-breaks": {"action": "store_true", "help": "with --by-header, let cells span lines"},
+    "--keys": _required("Parquet table with the key of each trip to erase"),
+    "--files": _required("flat Parquet trip files with their times in pickup_nanos", nargs="+"),
     "--retry-delay": {"type": _seconds, "default": RETRY_DELAY, "help": "seconds before a retry"},
     "--time-column": {"default": "pickup_datetime", "help": "the column that holds nanoseconds"},
     "--trips": {"type": int, "default": extracts.WORKING_SET_TRIPS, "help": "how many to take"},
@@ -135,13 +141,18 @@ def _listing(jobs: Mapping[str, Callable]) -> str:
     return "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
 
 
-@_command("publish", "--deliveries", "--topic")
+@_command("publish", "--deliveries", "--topic", "--by-header", "--quoted-breaks")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send every delivered trip to the topic as JSON, with gaps filled by zero."""
-    publish_deliveries(spark, args.deliveries, args.topic)
+    publish_deliveries(spark, args.deliveries, args.topic, args.by_header, args.quoted_breaks)
 
 
-@_command("ingest", *_STREAM, "--lake", *_FILTER, "--rows-per-file", "--strict", "--more-fields")
+@_command(
+    "ingest",
+    *_STREAM,
+    *("--lake", "--rows-per-file", "--strict", "--more-fields", "--keep-extra-fields"),
+    *_FILTER,
+)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's accepted trips in the lake, each exactly once and under its own day."""
     more_fields = StructType.fromDDL(args.more_fields) if args.more_fields else ()
@@ -154,6 +165,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         args.rows_per_file,
         args.strict,
         StructType([*TRIP, *more_fields]),
+        args.keep_extra_fields,
     )
 
 
@@ -166,14 +178,14 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "daily",
     *("--deliveries", "--topic", "--checkpoint", "--lake", "--summary", "--retry-delay"),
+    "--by-header",
     *_FILTER,
 )
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Publish, ingest and consolidate in turn, trying a failed stage once more."""
     lake, trip_filter = Sink(args.lake, args.checkpoint), _trip_filter(args)
-    run_daily_job(
-        spark, args.deliveries, args.topic, lake, args.summary, trip_filter, args.retry_delay
-    )
+    places = args.deliveries, args.topic, lake, args.summary
+    run_daily_job(spark, *places, trip_filter, args.retry_delay, args.by_header)
 
 
 @_command("consolidate-cells", "--lake", "--summary")
@@ -327,6 +339,31 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     maintenance.archive_expired(spark, args.lake, args.archive, args.cutoff)
 
 
+@_command("compact-days", "--lake")
+def _compact_days(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each day in place."""
+    maintenance.compact_days(spark, args.lake)
+
+
+@_command("erase", "--lake", "--keys")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove every row of the listed trip keys from the lake."""
+    maintenance.erase_keys(spark.read.parquet(args.keys), args.lake)
+
+
+@_command("import-archive", "--lake", "--files")
+def _import_archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the trips of old nanosecond files that the lake does not have yet."""
+    maintenance.import_archive(spark, args.files, args.lake)
+
+
+@_command("history", "--topic", "--output")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of each trip in the topic, with the span in which it was current."""
+    args.topic.require_offsets()
+    write_new_table(history.version_history(args.topic.read(spark)), args.output)
+
+
 @_command("query", "name", "--data", "--save-to", epilog=_listing(QUERIES))
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made check, report, model or trial job over a data folder."""

@@ -29,6 +29,14 @@ def magnitude_band(positive: ColumnOrName) -> Column:
     return F.floor(F.log2(positive) * _BANDS_PER_DOUBLING)
 
 
+def in_even_bands(rows: DataFrame, *order: str) -> DataFrame:
+    """Store `rows` with a `band` that rises with `order`, in which no two rows may tie.
+
+    The bands are the parts of a range partitioning, so they are even however the values crowd.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id()))
+
+
 def with_position(
     rows: DataFrame,
     groups: Sequence[str],
