@@ -1,9 +1,11 @@
 """Walks, paths, communities and components, against solving small graphs in memory."""
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, permutations
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -27,6 +29,7 @@ from triplake.functions.geo import DROPOFF, PICKUP
 from triplake.operators.communities import find_communities
 from triplake.operators.components import connected_components
 from triplake.operators.walks import cheapest_paths, page_rank
+from triplake.quality import double_records
 from triplake.quality.double_records import (
     STANDARD_TOLERANCE,
     double_recorded_trips,
@@ -150,10 +153,12 @@ def test_loosely_joined_cliques_are_told_apart(spark, configure):
     assert groups_of(values(found, "node", "community")) == cliques
 
 
-def test_components_span_tasks(spark):
+@pytest.mark.parametrize("edges_per_task", [500, 500_000])
+def test_components_span_tasks(spark, configure, edges_per_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain, hub = list(pairwise(range(3_000))), [(-1, leaf) for leaf in range(5_000, 7_000)]
     edges = graph(spark, [*chain, *hub, (9_000, 9_000)]).drop("weight").repartition(7)
-    found = groups_of(values(connected_components(edges), "node", "component"))
+    found = groups_of(values(connected_components(edges, edges_per_task), "node", "component"))
     assert found == [{-1, *range(5_000, 7_000)}, set(range(3_000)), {9_000}]
 
 
@@ -192,3 +197,33 @@ def test_one_ride_under_very_many_keys_is_grouped_without_comparing_them(spark,
     monkeypatch.delattr("triplake.quality.double_records._test_all_points")
     groups = group_double_records(table(spark, scattered_records(30_000, 20, 0.0001)))
     assert values(groups, "group_key", "group_size") == [("k0", 30_000)] * 30_000
+
+
+@pytest.mark.parametrize(("metres_apart", "groups"), [(26, 2), (24.9, 1)])
+def test_two_dense_crowds_are_not_compared_point_by_point(spark, monkeypatch, metres_apart, groups):
+    compare, compared = double_records._compare_points, []
+
+    def count_and_compare(rows, same_ride):
+        compared.append(rows.count())
+        return compare(rows, same_ride)
+
+    # Two parallel diagonal lines, whose boxes are much nearer each other than their points.
+    def on_line(key, along, across):
+        north = math.degrees(1 / 6_371_000) / math.sqrt(2)
+        longitude = -73.985 + (along + across) * north / math.cos(math.radians(40.755))
+        latitude = 40.755 + (along - across) * north
+        return stored(key, pickup_longitude=longitude, pickup_latitude=latitude)
+
+    monkeypatch.setattr(double_records, "_compare_points", count_and_compare)
+    records = [on_line(f"k{n}", n / 1_000, n % 2 * metres_apart) for n in range(8_000)]
+    sizes = values(group_double_records(table(spark, records)), "group_size")
+    assert sizes == [8_000 // groups] * 8_000
+    assert sum(compared) < 8_000
+
+
+def test_an_iteration_leaves_only_what_its_result_reads(spark):
+    steps, edges = Path(spark.conf.get("spark.checkpoint.dir")), [(n, n // 2, 1) for n in range(99)]
+    for job in (find_communities, page_rank):
+        before = set(steps.glob("*/step-*"))
+        assert len(job(graph(spark, edges)).collect()) == 99
+        assert len(set(steps.glob("*/step-*")) - before) <= 2

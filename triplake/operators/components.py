@@ -1,7 +1,6 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.schema import record
-from triplake.workspace import materialize, materialize_measured
+from triplake.workspace import materialize, materialize_measured, release
 
-# A task holds at most this many Arrow batches of edges at a time.
-_BATCHES_PER_CHUNK = 50
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """The `component` of every `node` in `edges`, a table of two columns of the same type.
 
     A component is named by one of its nodes, not by any particular one.
@@ -23,22 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every task joins up the edges it happens to hold. A node that turns up in several tasks links
     their pieces, and these links form a smaller graph that is treated in the same way. A long
     chain loses a constant share of its nodes at each level, and the edges of a hub need not
-    fit in one task.
+    fit in one task. A task holds about `edges_per_task` at most; a level with no more is the last.
     """
-    edges, levels = edges.toDF("a", "b").hint("rebalance", "b"), []
+    levels, superseded = [], ()
     while True:
-        pieces = materialize(_join_up_locally(edges.toDF("a", "b")))
-        chosen = pieces.groupBy("node").agg(
-            F.min("piece").alias("component"), (F.min("piece") != F.max("piece")).alias("shared")
-        )
-        chosen, measured = materialize_measured(chosen, shared=F.count_if("shared"))
-        levels.append(chosen.drop("shared"))
-        if not measured["shared"]:
+        links, measured = materialize_measured(edges.toDF("a", "b"), edges=F.count("*"))
+        release(*superseded)
+        if measured["edges"] <= edges_per_task:
+            labels = materialize(_join_up_locally(links.coalesce(1), edges_per_task))
+            release(links)
             break
-        links = pieces.join(chosen.where("shared"), "node").select("piece", "component")
-        edges = links.where(F.col("piece") != F.col("component")).distinct()
+        pieces = materialize(_join_up_locally(links.hint("rebalance", "b"), edges_per_task))
+        superseded = links, pieces
+        shared = (F.min("component") != F.max("component")).alias("shared")
+        chosen = materialize(pieces.groupBy("node").agg(F.min("component").alias("chosen"), shared))
+        levels.append(chosen.selectExpr("node", "chosen AS component"))
+        edges = pieces.join(chosen.where("shared"), "node").select("component", "chosen")
+        edges = edges.where("component <> chosen").distinct()
 
-    labels = levels.pop()
     for level in reversed(levels):
         labels = with_component(level, "component", labels)
     return labels
@@ -50,11 +48,21 @@ def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataF
     return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 
-def _join_up_locally(edges: DataFrame) -> DataFrame:
-    """`(node, piece)` for each chunk of edges. A piece is named by its node with the least hash."""
+def _join_up_locally(edges: DataFrame, chunk_size: int) -> DataFrame:
+    """Each `node` of a chunk of edges and its `component` there, named by the least hash."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk, size = [*chunk, batch], size + len(batch)
+            if size > chunk_size:
+                yield chunk
+                chunk, size = [], 0
+        if size:
+            yield chunk
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        for chunk in chunks(batches):
             ends, hashes = (
                 pa.concat_arrays([batch[name] for name in names for batch in chunk])
                 for names in (("a", "b"), ("hash_a", "hash_b"))
@@ -73,8 +81,8 @@ def _join_up_locally(edges: DataFrame) -> DataFrame:
                     parent = parent[parent]
                 pairs = parent[pairs]
             nodes = encoded.dictionary
-            yield pa.record_batch({"node": nodes, "piece": nodes.take(parent)})
+            yield pa.record_batch({"node": nodes, "component": nodes.take(parent)})
 
     node_type = edges.schema["a"].dataType
     hashed = edges.withColumns({"hash_a": F.xxhash64("a"), "hash_b": F.xxhash64("b")})
-    return hashed.mapInArrow(join_up, record(node=node_type, piece=node_type))
+    return hashed.mapInArrow(join_up, record(node=node_type, component=node_type))
