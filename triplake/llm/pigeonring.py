@@ -29,8 +29,8 @@ from triplake.workspace import materialize, release
 BUCKET_LIMIT = 256
 MAX_DISTANCE = 8
 
-# A bucket: the start of its chain, the bits that it fixes, and their values.
-_BUCKET = ["start", "mask", "bits"]
+# A bucket: the start of its chain, the splits that led to it, the bits it fixes, and their values.
+_BUCKET = ["start", "path", "mask", "bits"]
 
 
 def _divide(mask: int, parts: int) -> list[int]:
@@ -63,7 +63,8 @@ def near_links(
         F.struct(F.lit(start).alias("start"), F.lit(mask).cast("long").alias("mask"))
         for start, mask in dict.fromkeys(_finer_masks(0, distance))
     ]
-    members, settled, steps = fingerprints.select("fingerprint", F.inline(F.array(*keys))), [], []
+    members = fingerprints.select("fingerprint", F.inline(F.array(*keys)), F.expr("0L AS path"))
+    settled, steps = [], []
     while True:
         members = members.withColumn("bits", F.expr("fingerprint & mask"))
         sizes = members.groupBy(*_BUCKET).count()
@@ -98,11 +99,12 @@ def _split(members: DataFrame, distance: int) -> DataFrame:
         for batch in batches:
             masks, which = np.unique(batch["mask"].to_numpy(), return_inverse=True)
             finer = np.array([_finer_masks(fixed, distance) for fixed in masks.tolist()], np.int64)
-            for choice in finer[:, :, 1].T:
-                yield batch.set_column(2, "mask", pa.array(choice[which]))
+            for number, choice in enumerate(finer[:, :, 1].T):
+                path = batch["path"].to_numpy() ^ number
+                yield pa.record_batch([*batch.columns[:2], choice[which], path], batch.schema.names)
 
-    members = members.select("fingerprint", "start", "mask")
-    return members.mapInArrow(refine, "fingerprint long, start int, mask long").distinct()
+    members = members.selectExpr("fingerprint", "start", "mask", "xxhash64(path, mask) AS path")
+    return members.mapInArrow(refine, "fingerprint long, start int, mask long, path long")
 
 
 def within_chain_budgets(differing: np.ndarray, starts: np.ndarray, distance: int) -> np.ndarray:

@@ -64,11 +64,12 @@ def group_fingerprints(
     """
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first")))
     links = near_links(distinct, max_distance, bucket_limit)
+    components = connected_components(links)
     alone = distinct.withColumn("component", F.col("fingerprint"))
-    labelled = materialize(with_component(alone, "component", connected_components(links)))
+    labelled = materialize(with_component(alone, "component", components))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     groups = materialize(join_spread(labelled.drop("first"), firsts, "component").drop("component"))
-    release(distinct, links, labelled)
+    release(distinct, links, components, labelled)
     return join_spread(members, groups, "fingerprint")
 
 
