@@ -57,7 +57,12 @@ def test_bit_slices_are_exact_on_awkward_vectors(awkward, k):
     assert values(found, *RESULT) == brute_force(whole | {610: [0], 620: []}, range(0, 621, 10), k)
 
 
-def test_scores_that_cannot_be_held_are_refused(spark):
+def test_huge_scores_are_exact_or_refused(spark):
+    rows = frame(spark, [(0, [1.0, -1.0]), (1, [2.0**50, 2.0**50 - 1]), (2, [-1e15])], EMBEDDING)
+    index = bit_sliced.build_index(rows)
+    assert values(bit_sliced.top_k(index, rows.where("vec_id = 0"), 1), "score") == [256 * 256]
+    with pytest.raises(Exception, match="OverflowError"):
+        bit_sliced.top_k(index, rows, 2).collect()
     with pytest.raises(Exception, match="do not fit a BIGINT"):
         bit_sliced.build_index(frame(spark, [(1, [1e30])], EMBEDDING))
 

@@ -44,7 +44,7 @@ class BitSlicedIndex:
 def build_index(rows: DataFrame, scale: float = 256, block_size: int = 8192) -> BitSlicedIndex:
     """Index floor(`scale` * x) for every component x of the usable `Vectors` in `rows`.
 
-    Vectors so large that a score could overflow a BIGINT raise an error rather than rank wrongly.
+    A component too large for a BIGINT raises an error rather than rank wrongly.
     """
     vectors = Vectors(rows)
     blocks, dimensions = blocks_for(vectors.count, block_size), vectors.dimensions
@@ -76,7 +76,7 @@ def top_k(index: BitSlicedIndex, queries: DataFrame, k: int, block_size: int = 1
 
     A query never finds its own id. Ties go to the smaller id, fewer candidates are all returned,
     and an empty side gives no rows. A task holds one block of each side and passes on `k` rows per
-    query, however many tie.
+    query, however many tie. Sums never overflow, but a winning score beyond a BIGINT is an error.
     """
     asking, scale = Vectors(queries), index.scale
 
@@ -98,14 +98,15 @@ def _search_block(block: dict, asked: pa.Table, scale: float, k: int) -> Iterato
         own, weights = part["vec_id"].to_numpy(), _quantised(part["vector"], len(least), scale)
         sums = _weighted_sums(slices, weights)
         query, row = _select(sums, _bitmap(ids != own[:, None]), k)
-        constants = weights @ least + np.minimum(weights, 0).sum(axis=1) * (2 ** len(slices) - 1)
-        yield np.stack([own[query], ids[row], _read(sums, query, row) + constants[query]])
+        shifts = least.astype(object) + (weights < 0).astype(object) * (2 ** len(slices) - 1)
+        scores = _read(sums, query, row) + (weights * shifts).sum(axis=1)[query]
+        yield np.stack([own[query], ids[row], scores.astype(np.int64)])
 
 
 def _quantised(vectors: pa.Array | pa.ChunkedArray, dimensions: int, scale: float) -> np.ndarray:
     values = np.floor(scale * as_matrix(vectors, dimensions))
-    if np.square(values).sum(axis=1).max(initial=0) >= 9e18:
-        raise OverflowError(f"At the scale {scale}, the scores of some vectors do not fit a BIGINT")
+    if np.abs(values).max(initial=0) >= 2**62:
+        raise OverflowError(f"At the scale {scale}, some components do not fit a BIGINT")
     return values.astype(np.int64)
 
 
@@ -168,9 +169,9 @@ def _select(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarra
 
 
 def _read(sums: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Single sums as numbers, modulo 2^64."""
-    bits = sums[:64, query, row // 64] >> (row % 64).astype(np.uint64) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    """Single sums as whole numbers of any size."""
+    bits = sums[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
+    return (bits.astype(object) << np.arange(len(bits), dtype=object)[:, None]).sum(axis=0)
 
 
 def embedding_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
