@@ -39,6 +39,7 @@ def test_documents_become_token_ids(spark, medium_data):
     codec = bpe.BytePairCodec(spark, vocabulary_path(bpe.STANDARD_RANKS))
     decoded = values(encoded, "doc_id", codec.decode("token_ids").cast("string"))
     assert decoded == values(mixed, "doc_id", "text")
+    assert all(values(encoded, "lossless"))
     whole_run = corpus_pipeline.run(spark, medium_data)
     assert values(whole_run, "doc_id", "token_ids") == values(encoded, "doc_id", "token_ids")
 

@@ -29,6 +29,10 @@ LAYOUTS = {
     "unmarked": f"""<div>{LINKS}</div><div><div>{STORY}</div></div>
         <div><div>{OTHER}</div>{LINKS}</div>
         <div><p>&copy; Nobody. All rights reserved.</p></div>""",
+    "unmarked comments": f"""<div><div>{STORY}</div><div><p>{OTHER * 2}</p></div>
+        <div>{f"<div><div>A reader</div><p>{TWO}</p></div>" * 6}</div></div>""",
+    "sections": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>So.</div>"
+    f"<div><ul><li>item</ul><p>{TWO}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{ONE}</p><div class="ad">{OTHER}

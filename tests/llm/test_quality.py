@@ -38,7 +38,7 @@ def test_held_out_labels_are_never_offered(spark, small_data):
 
 def test_junk_goes_and_prose_stays(spark):
     docs = with_clashes(documents(spark, TEXTS))
-    kept = quality.drop_low_quality(docs, trusted(spark), 0.3)
+    kept = quality.drop_low_quality(docs, quality.learn_quality(docs, trusted(spark)), 0.3)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [doc_id for doc_id in range(800) if doc_id % 4]
 

@@ -31,6 +31,10 @@ def labelled_corpus(spark):
     return documents(spark, texts), labels
 
 
+def filtered(docs, labels):
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, labels), 0.3)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return toxicity.fit_toxicity_model(*labelled_corpus(spark))
@@ -85,7 +89,7 @@ def test_every_odd_row_has_a_score(spark, model):
 def test_toxic_documents_go_and_clean_ones_stay(spark):
     docs, labels = labelled_corpus(spark)
     odd = spark.sql("VALUES (1, NULL), (NULL, 1), (5, 1), (9999, 1)")
-    kept = toxicity.drop_toxic(with_clashes(docs), labels.where("doc_id < 400").union(odd), 0.3)
+    kept = filtered(with_clashes(docs), labels.where("doc_id < 400").union(odd))
     assert kept.columns == with_clashes(docs).columns
     assert values(kept, "doc_id") == [doc_id for doc_id in range(600) if doc_id % 5]
 
@@ -100,7 +104,7 @@ def test_held_out_documents_are_mostly_judged_right(spark, medium_data):
 
 def test_nothing_to_learn_from(spark):
     docs, labels = labelled_corpus(spark)
-    assert toxicity.drop_toxic(docs, labels.limit(0), 0.3).count() == 700
+    assert filtered(docs, labels.limit(0)).count() == 700
     blank = documents(spark, ["", None])
-    assert toxicity.drop_toxic(blank, labels.where("doc_id = 1"), 0.3).count() == 2
-    assert toxicity.drop_toxic(documents(spark, []), labels, 0.3).isEmpty()
+    assert filtered(blank, labels.where("doc_id = 1")).count() == 2
+    assert filtered(documents(spark, []), labels).isEmpty()

@@ -98,6 +98,12 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def with_round_trip(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add whether the `token_ids` are `lossless`: a pattern that skips characters loses them."""
+    original = whole_text("text").cast("binary")
+    return encoded.withColumn("lossless", codec.decode("token_ids") == original)
+
+
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that these decode to."""
     codec = BytePairCodec(spark, vocabulary_path(STANDARD_RANKS))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.batches import apply_kernel, offsets_of, spread
 from triplake.llm.router import Router, learn_router
+from triplake.llm.samples import hash_sample
 from triplake.llm.tables import read_corpus
 from triplake.llm.vectors import (
     MATCH,
@@ -62,14 +63,14 @@ def build_index(
 ) -> PartitionIndex:
     """Index all usable `Vectors` of `rows` that are not zero.
 
-    The router is learnt on at most `sample_size` distinct vectors, chosen by a hash. The number of
-    `partitions` defaults to a quarter of the square root of the rows, as far as the sample allows.
+    The router is learnt on the distinct vectors of `sample_size` rows, chosen by a hash. The number
+    of `partitions` defaults to a quarter of the square root of the rows, if the sample allows.
     """
     vectors = Vectors(rows, without_zero=True)
-    distinct = vectors.table.select("vector").distinct()
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()["vector"]
+    drawn = hash_sample(vectors.table, F.xxhash64("vec_id"), sample_size, vectors.count)
+    sample = np.unique(as_matrix(drawn.toArrow()["vector"], vectors.dimensions), axis=0)
     parts = min(partitions or math.isqrt(vectors.count) // 4, len(sample) // _SAMPLE_PER_PARTITION)
-    learnt = learn_router(as_matrix(sample, vectors.dimensions), max(parts, 1))
+    learnt = learn_router(sample, max(parts, 1))
     router = rows.sparkSession.sparkContext.broadcast((learnt.weights, learnt.bias))
 
     partition = _routed(router, lambda logits: pa.array(logits.argmax(axis=1), pa.int32()), "int")
@@ -107,8 +108,9 @@ def calibrate(index: PartitionIndex, queries: DataFrame, k: int, recall: float)
 def _calibrate(
     index: PartitionIndex, asking: DataFrame, k: int, recall: float, sample_size: int = 256
 ) -> Calibration:
-    parts = len(index.sizes)
-    sample = _with_probes(index, asking.orderBy(F.xxhash64("vec_id")).limit(sample_size), k, parts)
+    # Another hash than the index's, or these would be the very rows that the router has learnt.
+    parts, draw = len(index.sizes), F.xxhash64(F.lit("recall"), "vec_id")
+    sample = _with_probes(index, hash_sample(asking, draw, sample_size), k, parts)
     truth = _search(index, sample, k, 16_384)
     found = np.cumsum(_sizes(truth.select(F.col("probe").alias("partition")), parts))
     release(sample)

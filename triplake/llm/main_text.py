@@ -25,23 +25,24 @@ from triplake.llm.batches import apply_kernel, whole_text
 from triplake.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, Role, text_blocks
 from triplake.llm.learning import Adam, sigmoid
 from triplake.llm.min_cut import source_side
+from triplake.llm.samples import hash_sample
 from triplake.llm.tables import read_corpus
 
 # The log-odds per feature that training starts from and is drawn back to.
 PRIOR_WEIGHTS = {
-    "bias": -3.5,
+    "bias": -4.5,
     "length": 2.0,
     "link_share": -4.5,
     "listed_link_share": -3.5,
     "ends_sentence": 0.5,
     "paragraph": 1.0,
     "heading": 1.0,
-    "headline": 2.0,
-    "in_densest": 4.0,
+    "headline": 3.5,
+    "in_densest": 5.0,
     "notice": -3.0,
 }
 # The log-odds that markup adds: within the marked main text, beside it, and marked as boilerplate.
-_INSIDE, _BESIDE, _BOILERPLATE = 5.0, -4.0, -16.0
+_INSIDE, _BESIDE, _BOILERPLATE = 6.0, -4.0, -16.0
 
 # Smoothness: between consecutive blocks, and between siblings, halved for each level between them.
 _ADJACENCY, _PROXIMITY, _FARTHEST = 0.4, 1.2, 4
@@ -50,6 +51,7 @@ _MARKED_BORDER = 0.1
 # Capacities are whole numbers of this unit, so that flows cancel exactly.
 _UNIT = 0.01
 
+_BESIDE_HEADLINE = 1.9
 _PRIOR_STRENGTH = 0.05
 _NOTICE = re.compile(
     r"©|all rights reserved|cookie|privacy policy|advertisement|sponsored|subscribe|sign up|log in",
@@ -103,13 +105,18 @@ def _container(element: Element) -> Element:
 
 
 def _in_densest(blocks: list[Block], markup: list[float]) -> list[bool]:
-    """Whether each block is below the element whose children and grandchildren hold most prose."""
+    """Whether each block is below the element whose children and grandchildren hold most prose.
+
+    Prose beside a headline counts more, which keeps a long thread of comments from winning.
+    """
     credit = Counter()
     for block, evidence in zip(blocks, markup):
         if evidence >= 0:
             prose, parent = len(block.text) * (1 - block.link_share), _container(block.element)
             credit[parent] += prose
             credit[_container(parent)] += prose / 2 if parent.parent else 0
+    for element in {_container(block.element) for block in blocks if block.element.tag == "h1"}:
+        credit[element] *= 1 if element.tag in ("", "body") else _BESIDE_HEADLINE
     below = {element: True for element, _ in credit.most_common(1)}
     for block in blocks:
         path = [block.element]
@@ -175,7 +182,7 @@ def fit_block_classifier(
     def label_blocks(html: pa.Array) -> pa.Array:
         return pa.array(map(_examples, html.to_pylist()), pa.list_(pa.list_(pa.float64())))
 
-    ids = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
+    ids = hash_sample(pages.select("page_id"), F.xxhash64("page_id"), max_pages)
     examples = apply_kernel(whole_text("html"), lambda: label_blocks, "array<array<double>>")
     sample = (
         pages.join(F.broadcast(ids), "page_id", "left_semi")

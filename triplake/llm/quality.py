@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.values import ColumnOrName
 from triplake.llm.learning import Adam, sigmoid
+from triplake.llm.samples import hash_sample
 from triplake.llm.surface import FEATURES, surface_features
 from triplake.llm.tables import LabelTask, read_corpus
 from triplake.workspace import materialize, release
@@ -75,7 +76,7 @@ def fit_quality_model(
     prior: float | None = None,
     max_examples: int = MAX_EXAMPLES,
 ) -> QualityModel:
-    """Learn from two tables of `doc_id` and `features`; `unlabelled` is read several times.
+    """Learn from two tables of `doc_id` and `features`, which are read several times.
 
     At most `max_examples` rows of each are collected, chosen by a hash. The `prior` is estimated
     unless it is given. If either table is empty there is nothing to learn, and every score is 0.5.
@@ -103,7 +104,7 @@ def fit_quality_model(
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
     """The features of at most `limit` rows, and a last column of ones."""
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(limit).select("features")
+    chosen = hash_sample(rows, F.xxhash64("doc_id", "features"), limit).select("features")
     values = chosen.toArrow()["features"].combine_chunks().flatten().to_numpy()
     features = values.reshape(-1, len(FEATURES))
     return np.column_stack([features, np.ones(len(features))])
@@ -184,30 +185,40 @@ def _minimise_risk(
     return weights
 
 
-def _fit_to_corpus(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame]:
+def _fit_to_corpus(
+    docs: DataFrame, labels: DataFrame, max_examples: int
+) -> tuple[QualityModel, DataFrame]:
     features = materialize(docs.select("doc_id", surface_features("text").alias("features")))
-    trusted = features.join(labels.where(F.col("label") == 1), "doc_id", "left_semi")
-    return fit_quality_model(trusted, features), features
+    trusted = materialize(features.join(labels.where(F.col("label") == 1), "doc_id", "left_semi"))
+    model = fit_quality_model(trusted, features, max_examples=max_examples)
+    release(trusted)
+    return model, features
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`doc_id` and `score` for each of `docs`, trusting those whose `label` in `labels` is 1.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> QualityModel:
+    """Fit a model to `docs`, trusting those whose `label` in `labels` is 1 and no others."""
+    model, features = _fit_to_corpus(docs, labels, max_examples)
+    release(features)
+    return model
+
+
+def score_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """`doc_id` and `score` for each of `docs` by `learn_quality`, reading the texts only once.
 
     A score depends on the whole `text` alone, so copies tie, and null is scored as empty. Repeated
-    rows and null ids each keep their row. Other labels, null too, and other columns are ignored.
-    No rows give no rows.
+    rows and null ids each keep their row. Null labels and other columns are ignored. No rows give
+    no rows.
     """
-    model, features = _fit_to_corpus(docs, labels)
+    model, features = _fit_to_corpus(docs, labels, max_examples)
     return features.select("doc_id", model.score("features").alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """The `docs`, with all their columns, to which `score_quality` gives at least `threshold`.
-
-    Their features are computed a second time, which is cheaper than shuffling the texts.
-    """
-    model, features = _fit_to_corpus(docs, labels)
-    release(features)
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The `docs`, with all their columns, whose `text` scores at least `threshold`."""
     return docs.where(model.score(surface_features("text")) >= threshold)
 
 

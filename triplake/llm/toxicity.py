@@ -18,6 +18,7 @@ from triplake.llm.batches import apply_kernel, whole_text
 from triplake.llm.learning import Adam, Parameters, sigmoid
 from triplake.llm.lexicon import Vocabulary, Windows, Words, choose_vocabularies
 from triplake.llm.recurrent import ForwardPass, initial_parameters
+from triplake.llm.samples import hash_sample
 from triplake.llm.tables import LabelTask, read_corpus
 from triplake.workspace import materialize, materialize_measured, release
 
@@ -210,9 +211,10 @@ def fit_toxicity_model(
         clean=F.count_if(F.col("label") == 0),
         toxic=F.count_if(F.col("label") == 1),
     )
+    counts = [totals["clean"], totals["toxic"]]
     clean, toxic = (
-        known.where(F.col("label") == label).orderBy("draw").limit(training.max_examples)
-        for label in (0, 1)
+        hash_sample(known.where(f"label = {label}"), F.col("draw"), training.max_examples, count)
+        for label, count in enumerate(counts)
     )
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     drawn = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id")
@@ -229,7 +231,7 @@ def fit_toxicity_model(
     release(known, drawn)
 
     marks = sample["label"].to_numpy()
-    stands_for = np.array([totals["clean"], totals["toxic"]])[marks] / np.bincount(marks)[marks]
+    stands_for = np.array(counts)[marks] / np.bincount(marks)[marks]
     return train_network(sample["text"].combine_chunks(), marks, stands_for, training)
 
 
@@ -241,9 +243,9 @@ def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
     return apply_kernel(whole_text(text), lambda: model.score_texts, "double")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """The `docs`, with all their columns, whose `toxicity` as learnt from `labels` is lower."""
-    return docs.where(toxicity("text", fit_toxicity_model(docs, labels)) < threshold)
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The `docs`, with all their columns, whose `text` has a `toxicity` below `threshold`."""
+    return docs.where(toxicity("text", model) < threshold)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
