@@ -7,21 +7,26 @@ columns unchanged, so that any of them can be run alone or be left out.
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.llm import bpe, mixing, quality, simhash, toxicity
-from triplake.llm.tables import read_corpus
+from triplake.llm.tables import LabelTask, read_corpus
 from triplake.llm.vocabularies import vocabulary_path
 from triplake.workspace import materialize, release
 
 
+def _training_data(spark: SparkSession, sf_dir: str, task: LabelTask) -> tuple[DataFrame, ...]:
+    """The labels describe the folder's documents, so the filters learn from those."""
+    return read_corpus(spark, sf_dir, "documents"), task.training_labels(spark, sf_dir)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    task = quality.QUALITY
-    return quality.drop_low_quality(docs, task.training_labels(spark, sf_dir), task.threshold)
+    model = quality.learn_quality(*_training_data(spark, sf_dir, quality.QUALITY))
+    return quality.drop_low_quality(docs, model, quality.QUALITY.threshold)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which the recurrent network finds a toxic passage."""
-    task = toxicity.TOXICITY
-    return toxicity.drop_toxic(docs, task.training_labels(spark, sf_dir), task.threshold)
+    model = toxicity.fit_toxicity_model(*_training_data(spark, sf_dir, toxicity.TOXICITY))
+    return toxicity.drop_toxic(docs, model, toxicity.TOXICITY.threshold)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE `token_ids`, and add `n_tokens`."""
+    """Replace each text by its byte-level BPE `token_ids`, and check that these decode to it."""
     codec = bpe.BytePairCodec(spark, vocabulary_path(bpe.STANDARD_RANKS))
-    return bpe.encode_documents(docs, codec).drop("text")
+    return bpe.with_round_trip(bpe.encode_documents(docs, codec), codec).drop("text")
 
 
 STAGES = [
