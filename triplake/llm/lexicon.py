@@ -14,9 +14,9 @@ from triplake.llm.batches import offsets_of, slices, spread
 # Shorter n-grams of an insult, such as its ending, turn up in too many harmless words.
 _GRAM_LENGTH = 5
 _LONGEST_STEM = 10
-# An entry is known by a hash of this many bits, which leaves room for the number of a text.
-_CODE_BITS = 44
-_TEXT_BITS = 64 - _CODE_BITS
+# An entry's code is a hash that leaves room in 64 bits for the number of a text and for a flag.
+_TEXT_BITS = 20
+_SPARE_BITS = _TEXT_BITS + 1
 _TEXT_MASK = (1 << _TEXT_BITS) - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Evidence runs from 0, for an entry that says nothing, to 1, for one that only label 1 has.
@@ -67,7 +67,7 @@ class Words:
 
     def wholes(self) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct word and its code."""
-        return np.arange(self.distinct), self._beginnings[self._left == 0] >> _TEXT_BITS
+        return np.arange(self.distinct), self._beginnings[self._left == 0] >> _SPARE_BITS
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """Word by word, the word and the code of its n-grams and of its possible stems."""
@@ -78,7 +78,7 @@ class Words:
         is_stem = (self._left > 1) & (self._places >= 3) & (self._places <= _LONGEST_STEM)
         found = np.flatnonzero(np.column_stack([is_gram, is_stem]))
         codes = np.column_stack([grams, self._beginnings]).reshape(-1)[found]
-        return self._owners[found // 2], _mixed(codes) >> _TEXT_BITS
+        return self._owners[found // 2], _mixed(codes) >> _SPARE_BITS
 
     def originals(self, labels: np.ndarray) -> np.ndarray:
         """Whether each text is the first of its near copies with its label, judging by MinHash."""
@@ -140,13 +140,13 @@ def _choose(
     held = np.concatenate([np.zeros(0, np.uint64), *_holdings(positive, entries)])
     held.sort()
     holders = (held & _TEXT_MASK).astype(np.int32)
-    codes, towards = np.unique_counts(held >> _TEXT_BITS)
+    signs, towards = np.unique_counts(held >> _TEXT_BITS)
     sizes = np.maximum(np.bincount(holders, minlength=len(positive)), 1)
 
-    against, negative_size = np.zeros(len(codes)), 1
+    against, negative_size = np.zeros(len(signs)), 1
     for held in _holdings(negative, entries):
         found = held >> _TEXT_BITS
-        against += np.searchsorted(found, codes, "right") - np.searchsorted(found, codes)
+        against += np.searchsorted(found, signs, "right") - np.searchsorted(found, signs)
         negative_size += len(found)
 
     base_rate = len(positive) / (len(texts) + 1)
@@ -172,10 +172,13 @@ def _choose(
         unexplained[holders[entry == surprise.argmax()]] = False
         entry, holders = entry[unexplained[holders]], holders[unexplained[holders]]
 
-    is_telling = np.isin(np.arange(len(codes)), list(chosen))
+    is_telling = np.isin(np.arange(len(signs)), list(chosen))
     commonest = np.argsort(-towards - against, kind="stable")[:common]
     kept = np.union1d(np.flatnonzero(is_telling), commonest)
-    return Vocabulary(entries, codes[kept], (evidence * is_telling)[kept])
+    codes, entry = np.unique_inverse(signs[kept] >> 1)
+    best = np.zeros(len(codes))
+    np.maximum.at(best, entry, (evidence * is_telling)[kept])
+    return Vocabulary(entries, codes, best)
 
 
 def _surprise(
@@ -200,7 +203,11 @@ def _surprise(
 
 
 def _holdings(texts: pa.Array, entries: Entries) -> Iterator[np.ndarray]:
-    """Sorted runs of the distinct pairs of a code and a text that has it, each as one number."""
+    """Sorted runs of the pairs of a sign and a text that has it, each as one number.
+
+    A sign is a code and one more bit. Having an entry in several different words is a sign of its
+    own, as that marks a stem far better than a single word does.
+    """
     done = 0
     for part in slices(texts, 1 << 19):
         words = Words(part)
@@ -210,6 +217,7 @@ def _holdings(texts: pa.Array, entries: Entries) -> Iterator[np.ndarray]:
         text, word = np.divmod(uses, max(words.distinct, 1))
         per_word = np.bincount(owners, minlength=words.distinct)
         use, place = spread(per_word[word])
-        held = codes[offsets_of(per_word)[word][use] + place] << _TEXT_BITS
-        yield np.unique_counts(held | (done + text[use]).astype(np.uint64)).values
+        held = codes[offsets_of(per_word)[word][use] + place] << _SPARE_BITS
+        held, times = np.unique_counts(held | (done + text[use]).astype(np.uint64))
+        yield np.sort(np.append(held, held[times > 1] | 1 << _TEXT_BITS))
         done += len(part)

@@ -1,9 +1,10 @@
 """Toxicity scores from a bidirectional recurrent network over all overlapping windows of a text.
 
 The network reads each word twice over: as a word embedding, and as the sum of the embeddings of its
-character n-grams, which also recognises inflected and misspelt forms. A text scores as its worst
-window, so one insult is not diluted by a long page. Training needs labels for whole texts only:
-each epoch finds every example's worst window, and learns from that.
+character n-grams, which also recognises inflected and misspelt forms. A text scores at least as
+its worst window, so one insult is not diluted by a long page. A second bad window elsewhere adds to
+that, which tells a doubtful word from a habit. Training needs labels for whole texts only: each
+epoch finds those two windows of every example, and learns from them.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ TOXICITY = LabelTask("toxic", folds=4, held_out_fold=2, threshold=0.3)
 
 _WINDOWS_PER_PASS = 1024
 _EXAMPLES_PER_STEP = 128
+_ALONE_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,16 @@ class ToxicityModel:
     stride: int
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
-        """For each text, the probability that its worst window is toxic."""
+        """For each text, the probability that it is toxic."""
         reading = _Reading(self, texts)
         logits = reading.logits()
-        return pa.array(sigmoid(logits[reading.worst(logits)].astype(np.float64)))
+        windows, has_second = reading.worst_two(logits)
+        worst, second = logits[windows].astype(np.float64)
+        return pa.array(sigmoid(worst + has_second * self.excess(second)))
+
+    def excess(self, logits: np.ndarray) -> np.ndarray:
+        """By how much windows are worse than one without words."""
+        return np.maximum(logits - self.parameters["output_bias"], 0)
 
 
 class _Reading:
@@ -120,8 +128,14 @@ class _Reading:
         bounds = np.column_stack([self.windows.starts, self.windows.ends]).reshape(-1)
         return np.maximum.reduceat(per_word[self._sequence], bounds)[::2]
 
-    def worst(self, scores: np.ndarray) -> np.ndarray:
-        """For each text, the first of its windows with the highest score."""
+    def worst_two(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's worst window and its worst clear of that, and whether there is the latter."""
+        worst, starts = self._worst(scores), self.windows.starts
+        is_clear = np.abs(starts - starts[worst][self.windows.texts]) >= self.model.window
+        second = self._worst(np.where(is_clear, scores, -np.inf))
+        return np.stack([worst, second]), is_clear[second]
+
+    def _worst(self, scores: np.ndarray) -> np.ndarray:
         order = np.lexsort((-scores, self.windows.texts))
         return order[np.flatnonzero(np.diff(self.windows.texts, prepend=-1))]
 
@@ -156,14 +170,17 @@ def train_network(
     reading, descent = _Reading(model, texts), Adam(parameters, training.learning_rate)
     evidence = reading.word_evidence
     for epoch in range(training.epochs):
-        worst = reading.worst(reading.logits() if epoch else reading.greatest(evidence))
+        scores = reading.logits() if epoch else reading.greatest(evidence)
+        windows, has_second = reading.worst_two(scores)
         descent.rate = training.learning_rate * (1 - epoch / training.epochs)
         for _ in range(training.steps_per_epoch):
             batch = random.integers(len(texts), size=_EXAMPLES_PER_STEP)
             share, noise = weights[batch] / weights[batch].sum(), training.label_noise
-            words, live = reading.words_in(worst[batch])
+            words, live = reading.words_in(windows[:, batch].reshape(-1))
+            # Now and then the second window is left out, so that a sure sign suffices alone.
+            live[:, len(batch) :] &= has_second[batch] & (random.random(len(batch)) > _ALONE_SHARE)
             # Hiding none, some or all of the ordinary words keeps strange text from seeming toxic.
-            hidden = random.random(words.shape) < random.uniform(-1, 1.5, len(batch))
+            hidden = random.random(words.shape) < random.uniform(-1, 1.5, words.shape[1])
             words[hidden & (evidence[words] == 0)] = reading.words.distinct
             gradients = _gradients(reading, words, live, labels[batch], share, noise)
             # Plain steps move an entry in proportion to the number of examples that ask for it.
@@ -187,9 +204,13 @@ def _gradients(
     inputs = reading.embed(entries, len(used))[numbers].mT
     forward = ForwardPass(reading.model.parameters, inputs, live, training=True)
 
-    right = sigmoid((2 * labels - 1) * forward.logits)
+    worst, second = np.split(forward.logits, 2)
+    excess = reading.model.excess(second)
+    right = sigmoid((2 * labels - 1) * (worst + excess))
     slope = (1 - 2 * noise) * right * (1 - right) / (noise + (1 - 2 * noise) * right + 1e-12)
-    gradients, d_inputs = forward.backward(((1 - 2 * labels) * share * slope).astype(inputs.dtype))
+    d_worst = ((1 - 2 * labels) * share * slope).astype(inputs.dtype)
+    gradients, d_inputs = forward.backward(np.append(d_worst, d_worst * (excess > 0)))
+    gradients["output_bias"] = d_worst.sum(keepdims=True)
     d_words = _sum_by(numbers.reshape(-1), d_inputs.mT.reshape(numbers.size, -1), len(used))
     for (name, (owners, rows)), part in zip(entries.items(), np.hsplit(d_words, len(entries))):
         gradients[name] = _sum_by(rows, part[owners], len(reading.model.parameters[name]))
