@@ -95,6 +95,12 @@ def test_a_restored_topic_file_is_taken_however_old_it_is(spark, topic, lake):
         assert values(ingest(spark, topic, lake).read(), "key") == ["a", "restored"]
 
 
+def test_a_topic_without_files_gives_an_empty_lake(spark, topic, lake):
+    os.mkdir(topic.path)
+    assert ingest(spark, topic, lake).batches == 0
+    assert read_lake(spark, lake.path).isEmpty()
+
+
 def test_batches_and_files_are_bounded(spark, topic, lake):
     send(topic, 0, *[delivered()] * 230)
     send(topic, 230, *[delivered()] * 7)

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder at `path` unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the files and folders that match `pattern`."""
     system, location = locate(spark, pattern)

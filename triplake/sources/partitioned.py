@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from triplake.functions.values import name_sql
+from triplake.operators.columns import conform
 from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.parquet import empty_table
@@ -86,11 +87,11 @@ class PartitionedTable:
         paths = self._paths(partitions)
         if not paths:
             return empty_table(self.spark, self.schema)
-        schema, reader = self.schema, self.spark.read.option("basePath", self.root)
-        if whole:
-            stored = reader.parquet(*paths, mergeSchema=True)
-            schema = StructType([*schema, *stored.drop(BATCH_COLUMN, *schema.names).schema])
-        return reader.schema(schema).parquet(*paths).select(*map(name_sql, schema.names))
+        reader, names = self.spark.read.option("basePath", self.root), self.schema.names
+        if not whole:
+            return reader.schema(self.schema).parquet(*paths).select(*map(name_sql, names))
+        stored = conform(reader.parquet(*paths, mergeSchema=True), self.schema)
+        return stored if BATCH_COLUMN in names else stored.drop(BATCH_COLUMN)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their partitions."""

@@ -192,6 +192,7 @@ def append_to_partitions(
     """Append `rows` exactly once to a `PartitionedTable`, which other jobs may change too."""
     spark = rows.sparkSession
     table = PartitionedTable(spark, sink.path, rows.schema, tuple(partition_by))
+    files.make_folder(spark, sink.path)
     table.recover()
 
     def append(batch_rows: DataFrame, batch: int) -> None:
