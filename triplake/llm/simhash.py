@@ -109,7 +109,9 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     kept = materialize(grouped.select(F.col("first").alias("member")).distinct())
-    once = packed(docs, member=_identity()).groupBy("member").agg(F.first("row").alias("row"))
+    # With exactly the stored type, the join needs no cast and can reuse the shuffle of the texts.
+    member = _identity().cast(kept.schema["member"].dataType)
+    once = packed(docs, member=member).groupBy("member").agg(F.first("row").alias("row"))
     return once.join(kept, "member", "left_semi").select("row.*")
 
 
