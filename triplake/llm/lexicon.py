@@ -14,6 +14,7 @@ from triplake.llm.batches import offsets_of, slices, spread
 # Shorter n-grams of an insult, such as its ending, turn up in too many harmless words.
 _GRAM_LENGTH = 5
 _LONGEST_STEM = 10
+_WORDS_PER_PART = 8192
 # An entry's code is a hash that leaves room in 64 bits for the number of a text and for a flag.
 _TEXT_BITS = 20
 _SPARE_BITS = _TEXT_BITS + 1
@@ -32,25 +33,13 @@ class Windows(NamedTuple):
     ends: np.ndarray
 
 
-class Words:
-    """The words of some texts: runs of anything but white space, without case and outer marks."""
+class Spellings:
+    """Some words, character by character. Spaces mark both ends of each."""
 
-    def __init__(self, texts: pa.Array):
-        split = pc.utf8_split_whitespace(texts)
-        written = split.flatten()
-        is_word = pc.greater(pc.binary_length(written), 0)
-        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        self.offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        encoded = written.filter(is_word).dictionary_encode()
-        plain = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
-        plain = plain.dictionary_encode()
-        self.sequence = plain.indices.to_numpy()[encoded.indices.to_numpy()]
-        self.distinct = len(plain.dictionary)
-
-        # Spaces mark both ends of each distinct word.
-        spaced = "".join([f" {word} " for word in plain.dictionary.to_pylist()])
+    def __init__(self, words: pa.Array):
+        spaced = "".join([f" {word} " for word in words.to_pylist()])
         self._points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = pc.utf8_length(plain.dictionary).to_numpy() + 2
+        lengths = pc.utf8_length(words).to_numpy() + 2
         self._owners, self._places = spread(lengths)
         self._left = lengths[self._owners] - self._places - 1
         # At each character, a hash of its word up to there.
@@ -58,16 +47,9 @@ class Words:
         totals = terms.cumsum()
         self._beginnings = totals - (totals - terms)[self._places == 0][self._owners]
 
-    def windows(self, width: int, stride: int) -> Windows:
-        """Windows of `width` words, `stride` apart, that cover every text. An empty one has one."""
-        counts = np.maximum(-((width - np.diff(self.offsets)) // stride), 0) + 1
-        texts, numbers = spread(counts)
-        starts = self.offsets[texts] + numbers * stride
-        return Windows(texts, starts, np.minimum(starts + width, self.offsets[texts + 1]))
-
     def wholes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct word and its code."""
-        return np.arange(self.distinct), self._beginnings[self._left == 0] >> _SPARE_BITS
+        """Each word and its code."""
+        return self._owners[self._left == 0], self._beginnings[self._left == 0] >> _SPARE_BITS
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """Word by word, the word and the code of its n-grams and of its possible stems."""
@@ -80,6 +62,37 @@ class Words:
         codes = np.column_stack([grams, self._beginnings]).reshape(-1)[found]
         return self._owners[found // 2], _mixed(codes) >> _SPARE_BITS
 
+
+Entries = Callable[[Spellings], tuple[np.ndarray, np.ndarray]]
+
+
+class Words:
+    """The words of some texts: runs of anything but white space, without case and outer marks."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.utf8_split_whitespace(texts)
+        written = split.flatten()
+        is_word = pc.greater(pc.binary_length(written), 0)
+        self.offsets = offsets_of(is_word.to_numpy(zero_copy_only=False))[split.offsets.to_numpy()]
+        encoded = written.dictionary_encode().filter(is_word)
+        plain = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
+        plain = plain.dictionary_encode()
+        self.sequence = plain.indices.to_numpy()[encoded.indices.to_numpy()]
+        self.distinct, self._spelled = len(plain.dictionary), plain.dictionary
+
+    def entries(self, kind: Entries) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct words and their codes of one `kind`, in order and a part at a time."""
+        for first in range(0, max(self.distinct, 1), _WORDS_PER_PART):
+            owners, codes = kind(Spellings(self._spelled[first : first + _WORDS_PER_PART]))
+            yield owners + first, codes
+
+    def windows(self, width: int, stride: int) -> Windows:
+        """Windows of `width` words, `stride` apart, that cover every text. An empty one has one."""
+        counts = np.maximum(-((width - np.diff(self.offsets)) // stride), 0) + 1
+        texts, numbers = spread(counts)
+        starts = self.offsets[texts] + numbers * stride
+        return Windows(texts, starts, np.minimum(starts + width, self.offsets[texts + 1]))
+
     def originals(self, labels: np.ndarray) -> np.ndarray:
         """Whether each text is the first of its near copies with its label, judging by MinHash."""
         shingles = np.append(self.sequence, 0).astype(np.uint64)
@@ -100,9 +113,6 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> 32) * _ODD_MULTIPLIER
 
 
-Entries = Callable[[Words], tuple[np.ndarray, np.ndarray]]
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The `codes` that have an embedding, with the `evidence` that each gives for label 1."""
@@ -113,9 +123,11 @@ class Vocabulary:
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a distinct word and the index of one of its entries."""
-        owners, codes = self.entries(words)
-        found = pc.index_in(pa.array(codes), pa.array(self.codes)).fill_null(-1).to_numpy()
-        return owners[found >= 0], found[found >= 0]
+        pairs = []
+        for owners, codes in words.entries(self.entries):
+            found = pc.index_in(pa.array(codes), pa.array(self.codes)).fill_null(-1).to_numpy()
+            pairs.append((owners[found >= 0], found[found >= 0]))
+        return tuple(np.hstack(pairs))
 
 
 def choose_vocabularies(
@@ -128,8 +140,8 @@ def choose_vocabularies(
     """
     common = min(common, len(texts) // _TEXTS_PER_COMMON_ENTRY)
     return {
-        "words": _choose(Words.wholes, texts, labels, common, telling),
-        "characters": _choose(Words.grams, texts, labels, common, telling),
+        "words": _choose(Spellings.wholes, texts, labels, common, telling),
+        "characters": _choose(Spellings.grams, texts, labels, common, telling),
     }
 
 
@@ -211,7 +223,7 @@ def _holdings(texts: pa.Array, entries: Entries) -> Iterator[np.ndarray]:
     done = 0
     for part in slices(texts, 1 << 19):
         words = Words(part)
-        owners, codes = entries(words)
+        owners, codes = map(np.concatenate, zip(*words.entries(entries)))
         in_text = np.repeat(np.arange(len(part)), np.diff(words.offsets))
         uses = np.unique_counts(in_text * words.distinct + words.sequence).values
         text, word = np.divmod(uses, max(words.distinct, 1))
