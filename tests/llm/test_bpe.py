@@ -60,10 +60,10 @@ def test_odd_and_long_texts_make_the_round_trip(spark, name):
     texts, codec = [*ODD_TEXTS, prose(0, 100_000)], bpe.BytePairCodec(spark, vocabulary_path(name))
     encoded = bpe.encode_documents(with_clashes(documents(spark, texts)), codec)
     encode = library(name)[1].encode_ordinary
-    for row in encoded.withColumn("decoded", codec.decode("token_ids")).collect():
+    for row in encoded.withColumn("decoded", codec.decode(codec.encode("text"))).collect():
         assert row.token_ids == encode(row.text or "")
         assert row.n_tokens == len(row.token_ids)
-        assert row.decoded == (row.text or "").encode()
+        assert row.decoded == (row.text or "").encode() and row.lossless
 
 
 def test_digests_of_the_documents(spark, small_data):
@@ -76,7 +76,7 @@ def test_digests_of_the_documents(spark, small_data):
     digests = bpe.document_round_trips(spark, small_data)
     assert values(digests, *digests.columns) == sorted(expected)
     assert "Exchange" not in physical_plan(digests)
-    assert physical_plan(digests).count("run_kernel(") == 2
+    assert physical_plan(digests).count("run_kernel(") == 1
 
 
 def test_ids_that_spell_nothing_decode_to_null(spark, codec):

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.values import ColumnOrName, as_column
@@ -14,6 +14,9 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_SIZE = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 23
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """The text as kernels take it: null is empty, and a broken UTF-8 sequence is U+FFFD."""
@@ -43,7 +46,14 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def apply_kernel(
     values: Column, load_kernel: Callable[[], Kernel], result_type: str, size: int = SLICE_SIZE
 ) -> Column:
-    """One result for each of `values`. A task loads the kernel once and feeds it `slices`."""
+    """One result for each of `values`. A task loads the kernel once and feeds it `slices`.
+
+    Unless the user has chosen a size for Arrow batches, the session gets a smaller one than
+    Spark's 64 MB: such a batch lies several times over in memory outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = load_kernel()

@@ -35,7 +35,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairCodec:
     """Column functions for the rank file at `path`. It knows no special tokens.
 
-    Both work row by row, so repeated rows, other columns and empty tables need no care.
+    All work row by row, so repeated rows, other columns and empty tables need no care.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
@@ -61,6 +61,25 @@ class BytePairCodec:
         tables = self._tables
         return apply_kernel(as_column(ids), lambda: _decoder(tables.value[0]), "binary")
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of a text's `token_ids` and of the bytes `decoded` from them.
+
+        It equals `decode` after `encode`, but a task needs one Python worker instead of two.
+        """
+        tables, pattern = self._tables, self._pattern
+
+        def load() -> Kernel:
+            encode, decode = _encoder(Merger(*tables.value), pattern), _decoder(tables.value[0])
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
+
+            return there_and_back
+
+        result = "token_ids array<int>, decoded binary"
+        return apply_kernel(whole_text(text), load, result, _SLICE_BYTES)
+
 
 def _encoder(merger: Merger, pattern: str) -> Kernel:
     split = regex.compile(pattern).findall
@@ -93,25 +112,28 @@ def _decoder(ranks: Mapping[bytes, int]) -> Kernel:
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """`docs` with the `token_ids` of each `text` and `n_tokens`, replacing columns so named."""
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """`docs` with `token_ids`, `n_tokens` and `lossless`, which replace any columns so named.
 
-
-def with_round_trip(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add whether the `token_ids` are `lossless`: a pattern that skips characters loses them."""
-    original = whole_text("text").cast("binary")
-    return encoded.withColumn("lossless", codec.decode("token_ids") == original)
+    `lossless` says that the ids decode to the `text`. A pattern that skips characters loses them.
+    """
+    trip = F.col("token_ids")
+    return docs.withColumn("token_ids", codec.round_trip("text")).withColumns(
+        {
+            "token_ids": trip.token_ids,
+            "n_tokens": F.size(trip.token_ids).cast("long"),
+            "lossless": trip.decoded == whole_text("text").cast("binary"),
+        }
+    )
 
 
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that these decode to."""
     codec = BytePairCodec(spark, vocabulary_path(STANDARD_RANKS))
-    encoded = encode_documents(read_corpus(spark, data_dir, "documents"), codec)
-    listed = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return encoded.select(
+    docs = read_corpus(spark, data_dir, "documents")
+    listed = F.concat_ws(" ", F.col("trip.token_ids").cast("array<string>"))
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        "n_tokens",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )

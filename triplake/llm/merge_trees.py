@@ -18,6 +18,7 @@ from triplake.llm.batches import offsets_of, spread
 _NONE = (1 << 24) - 1
 # Pieces shorter than one of these widths are merged side by side, one tree each.
 _WIDTHS = (4, 8, 16, 32, 64, 128, 256)
+_CELLS_AT_ONCE = 1 << 16
 
 
 def pair_table(ranks: Mapping[bytes, int]) -> pd.Series:
@@ -50,12 +51,13 @@ class Merger:
         size_class = np.where(whole == _NONE, np.searchsorted(_WIDTHS, lengths, "right"), -1)
         owners, ids = [np.flatnonzero(whole != _NONE)], [whole[whole != _NONE]]
         for size, width in enumerate(_WIDTHS):
-            chosen = np.flatnonzero(size_class == size)
-            content = b"".join([pieces[number] for number in chosen.tolist()])
-            tokens = self._merge_side_by_side(content, lengths[chosen], width)
-            live = np.flatnonzero(tokens != _NONE)
-            owners.append(chosen[live // width])
-            ids.append(tokens[live])
+            alike = np.flatnonzero(size_class == size)
+            for chosen in np.array_split(alike, len(alike) * width // _CELLS_AT_ONCE + 1):
+                content = b"".join([pieces[number] for number in chosen.tolist()])
+                tokens = self._merge_side_by_side(content, lengths[chosen], width)
+                live = np.flatnonzero(tokens != _NONE)
+                owners.append(chosen[live // width])
+                ids.append(tokens[live])
         for number in np.flatnonzero(size_class == len(_WIDTHS)):
             ids.append(self.merge_alone(pieces[number]))
             owners.append(np.full(len(ids[-1]), number))
