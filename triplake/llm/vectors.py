@@ -24,7 +24,9 @@ class Vectors:
     """
 
     def __init__(self, rows: DataFrame, without_zero: bool = False):
-        rows = rows.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>) AS vector")
+        # Single precision is kept until a task needs the numbers, which halves every shuffle.
+        kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+        rows = rows.selectExpr("bigint(vec_id)", f"cast(embedding AS array<{kind}>) AS vector")
         rows = rows.where(f"vec_id IS NOT NULL AND forall(vector, x -> {is_finite_sql('x')})")
         if without_zero:
             rows = rows.where("exists(vector, x -> x <> 0)")
