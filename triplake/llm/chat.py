@@ -47,8 +47,8 @@ def format_chats(
     id like any other. Nothing is cut, other columns are ignored, and no rows give no rows.
     """
     cleaned = _cleaned(turns, turns_per_part)
-    content = F.struct("turn", "digest", "role", "text")
-    parts = cleaned.groupBy(*_PART).agg(F.sort_array(F.collect_set(content)).alias("turns"))
+    gathered = F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable)
+    parts = cleaned.groupBy(*_PART).agg(F.sort_array(gathered).alias("turns"))
     return parts.join(_maximal_parts(cleaned), _PART).select(
         "conversation.conv_id",
         "part",
@@ -60,20 +60,30 @@ def format_chats(
 
 
 def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    filled = turns.selectExpr(
+    return turns.selectExpr(
         "struct(conv_id) AS conversation",
         f"greatest(bigint(turn), 0) div {turns_per_part:d} AS part",
         "bigint(turn) AS turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    spelled = F.concat_ws(":", F.length("role").cast("string"), "role", "text")
-    return filled.withColumn("digest", F.unhex(F.sha2(spelled, 256)))
+
+
+def _digest(role: Column, text: Column) -> Column:
+    spelled = F.concat_ws(":", F.length(role).cast("string"), role, text)
+    return F.substring(F.unhex(F.sha2(spelled, 256)), 1, 16).alias("digest")
+
+
+def _sortable(turn: Column) -> Column:
+    """A turn that sorts in the order in which turns are hashed."""
+    number, role, text = (turn[name].alias(name) for name in ("turn", "role", "text"))
+    return F.struct(number, _digest(turn.role, turn.text), role, text)
 
 
 def _maximal_parts(cleaned: DataFrame) -> DataFrame:
     """The parts of the conversations to keep, with their number of `copies`."""
-    digests = materialize(cleaned.select(*_PART, "turn", "digest").distinct())
+    digest = _digest(F.col("role"), F.col("text"))
+    digests = materialize(cleaned.select(*_PART, "turn", digest).distinct())
     placed = materialize(_with_running_sum(digests, F.lit(1), "position", "length"))
     # The rolling hash is a sum of 96-bit hashes, each of a turn together with its position.
     term = F.expr(
