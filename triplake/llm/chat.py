@@ -4,8 +4,9 @@ Services log a conversation again after every reply, so its first turns would be
 times. Each turn gets a rolling hash of the conversation up to it. A conversation whose last hash
 occurs inside another is a snapshot of that one, and an anti-join removes it before rendering.
 
-A conversation is handled in parts of `turns_per_part` turn numbers. All but a runaway one have a
-single part, and that one is never gathered in one task or one row.
+The hashes are rolled within even bands of all turns, and a conversation is rendered in parts of
+`turns_per_part` turns. All but a runaway one have a single part, and that one is never gathered in
+one task or one row.
 """
 
 from dataclasses import dataclass
@@ -14,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.tables import read_corpus
+from triplake.operators.lookups import Lookup
+from triplake.operators.ordering import in_even_bands
 from triplake.workspace import materialize, release
 
 TURNS_PER_PART = 4096
 
+_BAND = ["conversation", "band"]
 _PART = ["conversation", "part"]
 
 
@@ -46,10 +50,14 @@ def format_chats(
     A repeated row counts once. A null text is empty, a null role is `unknown`, and a null id is an
     id like any other. Nothing is cut, other columns are ignored, and no rows give no rows.
     """
-    cleaned = _cleaned(turns, turns_per_part)
+    cleaned = _cleaned(turns)
+    placed = _placed(cleaned, turns_per_part)
+    kept, located = _maximal_parts(placed), _with_part(cleaned, placed)
+    release(placed)
+
     gathered = F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable)
-    parts = cleaned.groupBy(*_PART).agg(F.sort_array(gathered).alias("turns"))
-    return parts.join(_maximal_parts(cleaned), _PART).select(
+    parts = located.groupBy(*_PART).agg(F.sort_array(gathered).alias("turns"))
+    return parts.join(kept, _PART).select(
         "conversation.conv_id",
         "part",
         F.size("turns").alias("n_turns"),
@@ -59,10 +67,9 @@ def format_chats(
     )
 
 
-def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _cleaned(turns: DataFrame) -> DataFrame:
     return turns.selectExpr(
         "struct(conv_id) AS conversation",
-        f"greatest(bigint(turn), 0) div {turns_per_part:d} AS part",
         "bigint(turn) AS turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
@@ -80,18 +87,33 @@ def _sortable(turn: Column) -> Column:
     return F.struct(number, _digest(turn.role, turn.text), role, text)
 
 
-def _maximal_parts(cleaned: DataFrame) -> DataFrame:
-    """The parts of the conversations to keep, with their number of `copies`."""
+def _placed(cleaned: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's `digest`, `position` from 1 and `part`, and its chat's `length`."""
     digest = _digest(F.col("role"), F.col("text"))
-    digests = materialize(cleaned.select(*_PART, "turn", digest).distinct())
-    placed = materialize(_with_running_sum(digests, F.lit(1), "position", "length"))
+    digests = materialize(cleaned.select("conversation", "turn", digest).distinct())
+    banded = in_even_bands(digests, "conversation", "turn", "digest")
+    numbered = _with_running_sum(banded, F.lit(1), "position", "length")
+    placed = materialize(numbered.selectExpr("*", f"(position - 1) div {turns_per_part:d} AS part"))
+    release(digests, banded)
+    return placed
+
+
+def _with_part(cleaned: DataFrame, placed: DataFrame) -> DataFrame:
+    """Only the turns beyond a first part have to be looked up, and usually there are none."""
+    identity = F.struct("conversation", "turn", "digest").alias("identity")
+    later = Lookup(placed.where("part > 0").select(identity, "part"))
+    digested = cleaned.select("*", _digest(F.col("role"), F.col("text"))).select("*", identity)
+    return later.join_to(digested, ["identity"], "left").fillna({"part": 0})
+
+
+def _maximal_parts(placed: DataFrame) -> DataFrame:
+    """The parts of the conversations to keep, with their number of `copies`."""
     # The rolling hash is a sum of 96-bit hashes, each of a turn together with its position.
     term = F.expr(
         "cast(xxhash64(position, digest) AS DECIMAL(19)) * 4294967296BD + hash(position, digest)"
     )
     rolled = _with_running_sum(placed, term, "prefix", "whole")
     prefixes = materialize(rolled.selectExpr(*_PART, "prefix", "position = length AS is_last"))
-    release(digests, placed)
 
     # Both sides have each hash once, however many conversations open alike.
     continued = prefixes.where("NOT is_last").select("prefix").distinct()
@@ -107,18 +129,18 @@ def _maximal_parts(cleaned: DataFrame) -> DataFrame:
 def _with_running_sum(turns: DataFrame, value: Column, so_far: str, total: str) -> DataFrame:
     """Add the sum of `value` up to each turn, and over all of its conversation."""
     conversation = Window.partitionBy("conversation")
-    parts = (
-        turns.groupBy(*_PART)
+    bands = (
+        turns.groupBy(*_BAND)
         .agg(F.sum(value).alias("own"))
         .select(
-            *_PART,
-            (F.sum("own").over(conversation.orderBy("part")) - F.col("own")).alias(so_far),
+            *_BAND,
+            (F.sum("own").over(conversation.orderBy("band")) - F.col("own")).alias(so_far),
             F.sum("own").over(conversation).alias(total),
         )
     )
-    in_part = Window.partitionBy(*_PART).orderBy("turn", "digest")
-    within = F.sum(value).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
-    return turns.join(parts, _PART).withColumn(so_far, F.col(so_far) + within)
+    in_band = Window.partitionBy(*_BAND).orderBy("turn", "digest")
+    within = F.sum(value).over(in_band.rowsBetween(Window.unboundedPreceding, 0))
+    return turns.join(bands, _BAND).withColumn(so_far, F.col(so_far) + within)
 
 
 def _rendered(template: ChatTemplate) -> Column:
