@@ -33,6 +33,10 @@ LAYOUTS = {
         <div>{f"<div><div>A reader</div><p>{TWO}</p></div>" * 6}</div></div>""",
     "sections": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>So.</div>"
     f"<div><ul><li>item</ul><p>{TWO}</div></div>",
+    "several articles": f"""<main><h1>Title</h1><article>{STORY.partition("</h1>")[2]}</article>
+        </main><div>{f"<article><p>{TWO}</p></article>" * 3}</div>""",
+    "misnamed wrapper": f"""<div class="content-sidebar-wrap"><div id="main">
+        {STORY.replace("h1>", "h2>")}</div><div id="sidebar"><p>{OTHER}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{ONE}</p><div class="ad">{OTHER}
@@ -45,7 +49,7 @@ ODD_PAGES = [
     ("", ""),
     (f"<nav>{LINKS}</nav><article></article><footer>{ONE}</footer>", ""),
     (ONE, ONE),
-    ("<ARTICLE><P>a&amp;lt;b &#x41;&#66;&nbsp;\n c<b>d</b><br>e < f", "a&lt;b AB cd e < f"),
+    ("<ARTICLE><P>a&amp;lt;b &#x41;&#66;&nbsp;\n c<b>d</b><br>e < f", "a&lt;b AB cd\ne < f"),
     ("<article><p title='a>b'>x<!-- <p>no --><script>'</p>'</script>y</p></div></b><p>z", "xy\nz"),
     ("<article><p>&#" + "9" * 5000 + ";<style>never closed", "\N{REPLACEMENT CHARACTER}"),
     ("<article>" + "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " * 20_000, "deep"),

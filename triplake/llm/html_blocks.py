@@ -50,9 +50,9 @@ _BOILERPLATE_TAGS = set("aside dialog footer form header menu nav search".split(
 _BOILERPLATE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
     breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies dialog discussion disqus foot footer gdpr header login masthead menu menubar modal nav
+    cookies dialog discussion disqus footer gdpr header login masthead menu menubar modal nav
     navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
+    reply respond search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
@@ -95,7 +95,10 @@ class Block:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The visible, non-empty blocks of a page in order, with character references decoded."""
+    """The visible, non-empty blocks of a page in order, with character references decoded.
+
+    A block ends at the edge of a block element and at a line break, `<br>`.
+    """
     page, at, html = _Page(), 0, html.removeprefix("\N{BYTE ORDER MARK}")
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
@@ -146,7 +149,7 @@ class _Page:
         elif tag == "a" == self._current.tag:
             self.close(tag)
         elif tag == "br":
-            self._pieces.append(" ")
+            self.end_block()
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
 
@@ -193,7 +196,7 @@ def _read_markup(element: Element, attributes: str) -> None:
                 words.update(parts if _DESCRIBING_WORDS.isdisjoint(parts) else ())
 
     element.is_header = tag == "header" or words & _BOILERPLATE_WORDS == {"header"}
-    element.holds_main = tag in ("main", "h1")
+    element.holds_main = tag in ("main", "h1") or "main" in words
     if tag != "main" and (tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS):
         element.role = Role.BOILERPLATE
     elif tag == "article":
@@ -203,7 +206,10 @@ def _read_markup(element: Element, attributes: str) -> None:
 
 
 def _settle_roles(elements: list[Element]) -> None:
-    """Hand roles down the tree. Boilerplate prevails, unless it merely wraps the whole page."""
+    """Hand roles down the tree. Boilerplate prevails, unless it merely wraps the whole page.
+
+    Of several articles, that with the headline or else the longest is the page's own.
+    """
     for element in reversed(elements[1:]):
         element.parent.size += element.size
         element.parent.holds_main |= element.holds_main
@@ -220,3 +226,10 @@ def _settle_roles(elements: list[Element]) -> None:
             element.role = Role.BOILERPLATE
         else:
             element.role = max(element.role, parent.role)
+
+    inside = [element for element in elements if element.role == Role.ARTICLE]
+    articles = [element for element in inside if element.parent.role != Role.ARTICLE]
+    own = max(articles, key=lambda article: (article.holds_main, article.size), default=None)
+    for element in inside:
+        if element is not own and element.parent.role != Role.ARTICLE:
+            element.role = element.parent.role

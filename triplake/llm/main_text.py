@@ -96,7 +96,10 @@ def _markup_evidence(blocks: list[Block]) -> list[float]:
         if 4 * sizes[main] > prose or (main == Role.ARTICLE and main in headlined):
             evidence = {role: _INSIDE if role >= main else _BESIDE for role in Role}
     evidence[Role.BOILERPLATE] = _BOILERPLATE
-    return [evidence[block.element.role] for block in blocks]
+    return [
+        _INSIDE if element.tag == "h1" and element.role >= Role.CONTENT else evidence[element.role]
+        for element in (block.element for block in blocks)
+    ]
 
 
 def _container(element: Element) -> Element:
