@@ -110,5 +110,7 @@ def test_parts_are_balanced_and_cut_few_edges():
 @pytest.mark.parametrize("rows", [[], UNUSABLE, [(0, [1.0])]], ids=["none", "unusable", "one"])
 def test_nothing_to_find(spark, rows):
     rows = frame(spark, rows, EMBEDDING)
-    assert bit_sliced.top_k(bit_sliced.build_index(rows), rows, 3).collect() == []
-    assert learned_partitions.nearest(learned_partitions.build_index(rows), rows, 3).collect() == []
+    sliced, partitioned = bit_sliced.build_index(rows), learned_partitions.build_index(rows)
+    for queries in (rows, frame(spark, [(0, [1.0, 2.0])], EMBEDDING), rows.limit(0)):
+        assert bit_sliced.top_k(sliced, queries, 3).collect() == []
+        assert learned_partitions.nearest(partitioned, queries, 3).collect() == []

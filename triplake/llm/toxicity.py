@@ -259,7 +259,8 @@ def fit_toxicity_model(
 def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
     """A score from 0 to 1 for a whole text of any length. Null is scored as empty.
 
-    It works row by row, so repeated rows, other columns and empty tables need no care.
+    An empty text scores like one of unknown words. Nothing but the text counts, so copies tie,
+    repeated rows each get their score, other columns play no part, and no rows give no rows.
     """
     return apply_kernel(whole_text(text), lambda: model.score_texts, "double")
 
