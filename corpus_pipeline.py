@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the stage before it kept. All but the last return their
 columns unchanged, so that any of them can be run alone or be left out.
+
+In every stage a null text counts as empty, a text of any length is read whole, a null in any other
+column is a value like any other, further columns pass through whatever their names, and no rows
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +22,44 @@ def _training_data(spark: SparkSession, sf_dir: str, task: LabelTask) -> tuple[D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A score just at the threshold stays. Empty texts are scored too, and copies share their fate.
+    """
     model = quality.learn_quality(*_training_data(spark, sf_dir, quality.QUALITY))
     return quality.drop_low_quality(docs, model, quality.QUALITY.threshold)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which the recurrent network finds a toxic passage."""
+    """Drop the documents in which the recurrent network finds a toxic passage.
+
+    A score just at the threshold goes. Empty texts are scored too, and copies share their fate.
+    """
     model = toxicity.fit_toxicity_model(*_training_data(spark, sf_dir, toxicity.TOXICITY))
     return toxicity.drop_toxic(docs, model, toxicity.TOXICITY.threshold)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Repeated rows become one, and all texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the weight of its source asks: never, once or twice."""
+    """Take each document as often as the weight of its source asks: never, once or twice.
+
+    Null is a source of its own. A repeat keeps its id, and equal rows are taken equally often.
+    """
     return mixing.standard_plan(docs).take(docs, mixing.STANDARD_SHARE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE `token_ids`, and check that these decode to it."""
+    """Replace each text by its byte-level BPE `token_ids`, and check that these decode to it.
+
+    An empty text has no ids. Every row is kept; `n_tokens` and `lossless` replace columns so named.
+    """
     codec = bpe.BytePairCodec(spark, vocabulary_path(bpe.STANDARD_RANKS))
     return bpe.encode_documents(docs, codec).drop("text")
 
