@@ -8,6 +8,8 @@ column is a value like any other, further columns pass through whatever their na
 give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.llm import bpe, mixing, quality, simhash, toxicity
@@ -84,3 +86,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, under `python` or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new Parquet table for the token ids")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        encoded = run(spark, args.data)
+        encoded.write.parquet(args.output)
+        release(encoded)
+
+
+if __name__ == "__main__":
+    main()
