@@ -66,6 +66,14 @@ def test_odd_and_long_texts_make_the_round_trip(spark, name):
         assert row.decoded == (row.text or "").encode() and row.lossless
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark, codec):
+    # The "'s" is a piece of its own after a letter or a digit, but not after a symbol.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 16]) for start in range(0, len(probes), 16)]
+    encoded, encode = by_id(documents(spark, texts), codec.encode("text")), library()[1].encode
+    assert [doc_id for doc_id, text in enumerate(texts) if encoded[doc_id] != encode(text)] == []
+
+
 def test_digests_of_the_documents(spark, small_data):
     encode = library()[1].encode_ordinary
     expected = [

@@ -2,13 +2,14 @@
 
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ STANDARD_RANKS = "byte_bpe_50k.tiktoken"
 
 # Each distinct piece in this much text is merged once.
 _SLICE_BYTES = 1 << 22
+# To Arrow, a character that is in none of these categories has not been assigned yet.
+_UNASSIGNED = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}\p{Co}]"
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -81,15 +84,32 @@ class BytePairCodec:
         return apply_kernel(whole_text(text), load, result, _SLICE_BYTES)
 
 
+def _splitter(pattern: str) -> Callable[[pa.Array], Iterator[list[str]]]:
+    """A function that gives the matches of `pattern` in each of some texts.
+
+    The `regex` package is the faster, but it takes for letters and digits some characters that
+    tokenizer libraries do not know yet. A text with a recent character is split by one of those.
+    """
+    usual = regex.compile(pattern)
+    careful = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+
+    def split(texts: pa.Array) -> Iterator[list[str]]:
+        recent = pc.match_substring_regex(texts, _UNASSIGNED)
+        for text, is_recent in zip(texts.to_pylist(), recent.to_pylist()):
+            if is_recent:
+                yield [piece for piece, _ in careful.pre_tokenize_str(text)]
+            else:
+                yield usual.findall(text, concurrent=False)
+
+    return split
+
+
 def _encoder(merger: Merger, pattern: str) -> Kernel:
-    split = regex.compile(pattern).findall
+    split = _splitter(pattern)
 
     def encode(texts: pa.Array) -> pa.Array:
         numbers = defaultdict(count().__next__)
-        numbered = [
-            np.fromiter(map(numbers.__getitem__, split(text, concurrent=False)), np.int32)
-            for text in texts.to_pylist()
-        ]
+        numbered = [np.fromiter(map(numbers.__getitem__, text), np.int32) for text in split(texts)]
         pieces = merger.encode([piece.encode() for piece in numbers]).take(np.concatenate(numbered))
         first_pieces = offsets_of([len(text) for text in numbered])
         return pa.ListArray.from_arrays(pieces.offsets.take(first_pieces), pieces.values)
