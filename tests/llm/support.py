@@ -1,6 +1,7 @@
 """Small made-up corpora."""
 
 import random
+import re
 
 from pyspark.sql.types import StructType
 
@@ -66,3 +67,12 @@ def by_id(rows, column):
 def physical_plan(rows):
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows):
+    """Run `rows`, and give the names of the columns that each of its shuffles has written."""
+    rows.collect()
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    executed = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan))
+    return [set(re.findall(r"(\w+)#", inputs[number])) for number in set(executed)]

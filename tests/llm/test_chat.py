@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from tests.llm.support import frame, physical_plan, with_clashes
+from tests.llm.support import frame, physical_plan, shuffled_columns, with_clashes
 from tests.support import rows_in, values
 from triplake.llm.chat import ChatTemplate, format_chats, training_chats
+from triplake.llm.tables import read_corpus
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -59,6 +60,25 @@ def test_the_logged_conversations_are_formatted_natively(spark, small_data):
     assert "Python" not in physical_plan(chats) and "LeftAnti" in physical_plan(chats)
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 4096])
+def test_the_texts_are_shuffled_once(spark, small_data, configure, turns_per_part):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    turns = read_corpus(spark, small_data, "conversations")
+    chats = format_chats(turns, turns_per_part=turns_per_part)
+    shuffled = shuffled_columns(chats)
+    assert sum(bool(columns & {"buf", "text", "turns"}) for columns in shuffled) == 1
+    assert not any("digest" in columns for columns in shuffled)
+
+
+def test_a_snapshot_in_one_part_gives_way_to_a_conversation_in_several(spark):
+    lengths = {1: 2, 2: 3, 3: 4, 4: 7, 5: 7}
+    rows = [(chat, n, "user", f"turn {n}") for chat, turns in lengths.items() for n in range(turns)]
+    rows += [(6, 0, "user", "said once, logged often")] * 5
+    chats = format_chats(frame(spark, rows, TURN), turns_per_part=3)
+    found = values(chats, "conv_id", "part", "n_turns", "copies")
+    assert found == [(4, 0, 3, 2), (4, 1, 3, 2), (4, 2, 1, 2), (6, 0, 1, 1)]
+
+
 def test_odd_turns(spark):
     long_text = "word " * 200_000
     rows = [

@@ -4,9 +4,9 @@ Services log a conversation again after every reply, so its first turns would be
 times. Each turn gets a rolling hash of the conversation up to it. A conversation whose last hash
 occurs inside another is a snapshot of that one, and an anti-join removes it before rendering.
 
-The hashes are rolled within even bands of all turns, and a conversation is rendered in parts of
-`turns_per_part` turns. All but a runaway one have a single part, and that one is never gathered in
-one task or one row.
+A conversation is gathered in parts of `turns_per_part` turns, by one shuffle that serves both the
+hashing and the rendering. All but a runaway one have a single part. That one is first numbered in
+even bands of its digests, so it is never held by one task or one row.
 """
 
 from dataclasses import dataclass
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from triplake.llm.tables import read_corpus
 from triplake.operators.lookups import Lookup
-from triplake.operators.ordering import in_even_bands
+from triplake.operators.ordering import in_even_bands, with_position
 from triplake.workspace import materialize, release
 
 TURNS_PER_PART = 4096
 
-_BAND = ["conversation", "band"]
 _PART = ["conversation", "part"]
 
 
@@ -51,12 +50,13 @@ def format_chats(
     id like any other. Nothing is cut, other columns are ignored, and no rows give no rows.
     """
     cleaned = _cleaned(turns)
-    placed = _placed(cleaned, turns_per_part)
-    kept, located = _maximal_parts(placed), _with_part(cleaned, placed)
+    placed = _runaway_turns(cleaned, turns_per_part)
+    openings, located = Lookup(_openings(placed)), _with_part(cleaned, placed)
     release(placed)
 
     gathered = F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable)
     parts = located.groupBy(*_PART).agg(F.sort_array(gathered).alias("turns"))
+    kept = _maximal_parts(_prefixes(parts, openings, turns_per_part))
     return parts.join(kept, _PART).select(
         "conversation.conv_id",
         "part",
@@ -87,14 +87,26 @@ def _sortable(turn: Column) -> Column:
     return F.struct(number, _digest(turn.role, turn.text), role, text)
 
 
-def _placed(cleaned: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each distinct turn's `digest`, `position` from 1 and `part`, and its chat's `length`."""
-    digest = _digest(F.col("role"), F.col("text"))
-    digests = materialize(cleaned.select("conversation", "turn", digest).distinct())
+def _runaway_turns(cleaned: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns of the conversations that may need several parts.
+
+    Each has its `digest`, its `position` from 1, its `part`, and the `length` of its conversation.
+    """
+    sizes = cleaned.groupBy("conversation").count()
+    runaways = Lookup(sizes.where(F.col("count") > turns_per_part))
+    digests = cleaned.select("conversation", "turn", _digest(F.col("role"), F.col("text")))
+    digests = materialize(runaways.join_to(digests, ["conversation"], "left_semi").distinct())
     banded = in_even_bands(digests, "conversation", "turn", "digest")
-    numbered = _with_running_sum(banded, F.lit(1), "position", "length")
-    placed = materialize(numbered.selectExpr("*", f"(position - 1) div {turns_per_part:d} AS part"))
-    release(digests, banded)
+    numbered = with_position(banded, ["conversation"], F.col("band"), ["turn", "digest"])
+    placed = materialize(
+        numbered.selectExpr(
+            *digests.columns,
+            "position + 1 AS position",
+            f"position div {turns_per_part:d} AS part",
+            "group_size AS length",
+        )
+    )
+    release(runaways.table, digests, banded)
     return placed
 
 
@@ -106,41 +118,46 @@ def _with_part(cleaned: DataFrame, placed: DataFrame) -> DataFrame:
     return later.join_to(digested, ["identity"], "left").fillna({"part": 0})
 
 
-def _maximal_parts(placed: DataFrame) -> DataFrame:
-    """The parts of the conversations to keep, with their number of `copies`."""
-    # The rolling hash is a sum of 96-bit hashes, each of a turn together with its position.
-    term = F.expr(
+def _term() -> Column:
+    """The rolling hash is a sum of 96-bit hashes, each of a turn together with its position."""
+    return F.expr(
         "cast(xxhash64(position, digest) AS DECIMAL(19)) * 4294967296BD + hash(position, digest)"
     )
-    rolled = _with_running_sum(placed, term, "prefix", "whole")
-    prefixes = materialize(rolled.selectExpr(*_PART, "prefix", "position = length AS is_last"))
 
+
+def _openings(placed: DataFrame) -> DataFrame:
+    """For each part of the `placed` turns, the hash that has been rolled up `before` it."""
+    totals = placed.groupBy(*_PART, "length").agg(F.sum(_term()).alias("own"))
+    so_far = F.sum("own").over(Window.partitionBy("conversation").orderBy("part"))
+    return totals.select(*_PART, "length", (so_far - F.col("own")).alias("before"))
+
+
+def _prefixes(parts: DataFrame, openings: Lookup, turns_per_part: int) -> DataFrame:
+    """For each turn of the `parts`, the hash of the `prefix` that it ends, and if it `is_last`."""
+    digests = parts.select(*_PART, F.col("turns.digest").alias("digests"))
+    turns = (
+        openings.join_to(digests, _PART, "left")
+        .withColumn("length", F.coalesce("length", F.size("digests")))
+        .select(*_PART, "before", "length", F.posexplode("digests").alias("place", "digest"))
+        .withColumn("position", F.col("part") * turns_per_part + F.col("place") + 1)
+    )
+    in_part = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    prefix = F.zeroifnull("before") + F.sum(_term()).over(in_part)
+    return turns.select(*_PART, prefix.alias("prefix"), F.expr("position = length AS is_last"))
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations to keep, with their number of `copies`."""
     # Both sides have each hash once, however many conversations open alike.
     continued = prefixes.where("NOT is_last").select("prefix").distinct()
+    first = F.min("conversation").alias("conversation")
     maximal = (
         prefixes.where("is_last")
         .groupBy("prefix")
-        .agg(F.min("conversation").alias("conversation"), F.count("*").alias("copies"))
+        .agg(first, F.count("*").alias("copies"), F.max("part").alias("last_part"))
         .join(continued, "prefix", "left_anti")
     )
-    return prefixes.select(*_PART).distinct().join(maximal.drop("prefix"), "conversation")
-
-
-def _with_running_sum(turns: DataFrame, value: Column, so_far: str, total: str) -> DataFrame:
-    """Add the sum of `value` up to each turn, and over all of its conversation."""
-    conversation = Window.partitionBy("conversation")
-    bands = (
-        turns.groupBy(*_BAND)
-        .agg(F.sum(value).alias("own"))
-        .select(
-            *_BAND,
-            (F.sum("own").over(conversation.orderBy("band")) - F.col("own")).alias(so_far),
-            F.sum("own").over(conversation).alias(total),
-        )
-    )
-    in_band = Window.partitionBy(*_BAND).orderBy("turn", "digest")
-    within = F.sum(value).over(in_band.rowsBetween(Window.unboundedPreceding, 0))
-    return turns.join(bands, _BAND).withColumn(so_far, F.col(so_far) + within)
+    return maximal.selectExpr("conversation", "copies", "explode(sequence(0L, last_part)) AS part")
 
 
 def _rendered(template: ChatTemplate) -> Column:
