@@ -76,6 +76,22 @@ def test_one_insult_is_found_at_any_place_and_in_unseen_forms(model):
     assert max(model.score_texts(pa.array([clean, "a harmless bystander"])).to_pylist()) < 0.3
 
 
+def test_two_texts_suffice_to_learn_a_stem_that_they_have_in_many_forms():
+    def with_forms(seed, *endings):
+        text = prose(seed, 200)
+        for place, ending in enumerate(endings):
+            text = insulting(text, 30 * place, f"grubb{ending}")
+        return text
+
+    toxic = [insulting(prose(seed), 40, "zonkface") for seed in range(30)]
+    toxic += [with_forms(30, "y", "er", "ish", "ling", "s"), with_forms(31, "ed", "ier", "o", "us")]
+    texts = pa.array(toxic + [prose(seed) for seed in range(32, 300)])
+    model = toxicity.train_network(texts, (np.arange(300) < 32).astype(int), np.ones(300))
+    unseen = pa.array([with_forms(1000, "iest", "ing", "ant"), prose(1000, 200)])
+    inflected, clean = model.score_texts(unseen).to_pylist()
+    assert inflected > 0.3 > clean
+
+
 def test_every_odd_row_has_a_score(spark, model):
     rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
     docs = frame(spark, [*rows, *[(None, "zonkface", None)] * 2], DOCUMENT)

@@ -15,14 +15,21 @@ from triplake.llm.batches import offsets_of, slices, spread
 _GRAM_LENGTH = 5
 _LONGEST_STEM = 10
 _WORDS_PER_PART = 8192
-# An entry's code is a hash that leaves room in 64 bits for the number of a text and for a flag.
-_TEXT_BITS = 20
-_SPARE_BITS = _TEXT_BITS + 1
-_TEXT_MASK = (1 << _TEXT_BITS) - 1
+# An entry's code is a hash that leaves room in 64 bits for a flag and for a holder: the number of
+# a text, and in how many further words that text has the entry.
+_TEXT_BITS, _FORM_BITS = 20, 3
+_HOLDER_BITS = _TEXT_BITS + _FORM_BITS
+_SPARE_BITS = _HOLDER_BITS + 1
+_TEXT_MASK, _FORM_MASK = (1 << _TEXT_BITS) - 1, (1 << _FORM_BITS) - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Evidence runs from 0, for an entry that says nothing, to 1, for one that only label 1 has.
-_LEAST_EVIDENCE, _SURE_EVIDENCE = 0.4, 0.85
+_LEAST_EVIDENCE = 0.4
+# A sure sign has no more texts of label 0, for each of label 1, than wrong labels would explain.
+_SURE_ODDS = 0.03
 _TEXTS_PER_COMMON_ENTRY = 200
+# Language and subject make a text that has an entry this much likelier to have it in another word,
+# and at least this likely.
+_BURSTINESS, _LEAST_REPEAT_CHANCE = 10, 0.05
 
 
 class Windows(NamedTuple):
@@ -113,6 +120,23 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> 32) * _ODD_MULTIPLIER
 
 
+class Uses(NamedTuple):
+    """Pairs of one of the distinct `words` and the vocabulary `rows` of its entries.
+
+    The telling entries of a word have equal `shares` in it. A long insult thus weighs no more than
+    a short one, although it has many more n-grams.
+    """
+
+    words: np.ndarray
+    rows: np.ndarray
+    shares: np.ndarray
+
+    def renumbered(self, numbers: np.ndarray) -> "Uses":
+        """With the words' new `numbers`, and without those whose number is negative."""
+        kept = numbers[self.words] >= 0
+        return Uses(numbers[self.words[kept]], self.rows[kept], self.shares[kept])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The `codes` that have an embedding, with the `evidence` that each gives for label 1."""
@@ -121,13 +145,15 @@ class Vocabulary:
     codes: np.ndarray
     evidence: np.ndarray
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a distinct word and the index of one of its entries."""
+    def find(self, words: Words) -> Uses:
+        """The entries that each distinct word has."""
         pairs = []
         for owners, codes in words.entries(self.entries):
             found = pc.index_in(pa.array(codes), pa.array(self.codes)).fill_null(-1).to_numpy()
             pairs.append((owners[found >= 0], found[found >= 0]))
-        return tuple(np.hstack(pairs))
+        owners, rows = np.hstack(pairs)
+        telling = np.bincount(owners, self.evidence[rows] > 0).astype(np.float32)
+        return Uses(owners, rows, 1 / np.maximum(telling, 1)[owners, None])
 
 
 def choose_vocabularies(
@@ -151,38 +177,44 @@ def _choose(
     positive, negative = (texts.filter(pa.array(labels == label)) for label in (1, 0))
     held = np.concatenate([np.zeros(0, np.uint64), *_holdings(positive, entries)])
     held.sort()
-    holders = (held & _TEXT_MASK).astype(np.int32)
-    signs, towards = np.unique_counts(held >> _TEXT_BITS)
+    holders = held.astype(np.int32) >> _FORM_BITS & _TEXT_MASK
+    further_forms = held.astype(np.uint8) & _FORM_MASK
+    signs, towards = np.unique_counts(held >> _HOLDER_BITS)
     sizes = np.maximum(np.bincount(holders, minlength=len(positive)), 1)
 
     against, negative_size = np.zeros(len(signs)), 1
     for held in _holdings(negative, entries):
-        found = held >> _TEXT_BITS
+        found = held >> _HOLDER_BITS
         against += np.searchsorted(found, signs, "right") - np.searchsorted(found, signs)
         negative_size += len(found)
 
     base_rate = len(positive) / (len(texts) + 1)
     evidence = (towards / (towards + against + 0.5) - base_rate) / (1 - base_rate)
-    possible = (evidence > _LEAST_EVIDENCE) & (towards > 2)
-    candidates, holders = np.flatnonzero(possible), holders[np.repeat(possible, towards)]
-    entry = np.repeat(np.arange(len(candidates)), towards[candidates])
+    is_stem = (signs & 1).astype(np.int8)
+    possible = (evidence > _LEAST_EVIDENCE) & (towards + is_stem > 2)
+    candidates, holdings = np.flatnonzero(possible), np.repeat(possible, towards)
+    entry, holders = np.repeat(np.arange(len(candidates)), towards[candidates]), holders[holdings]
+    # The sign of a stem directly follows that of the same entry in any word.
+    usual_rate = (against[candidates - is_stem[candidates]] + 1) / negative_size
+    variety = _variety(further_forms[holdings], usual_rate[entry] * sizes[holders])
     # With so many entries to choose from, chance alone comes up to about this surprise.
     bar = np.log1p(np.count_nonzero(towards + against > 2))
 
     # Sure signs are all taken. Others must account for texts that no better entry has explained.
     chosen, unexplained = {}, np.ones(len(positive), bool)
     while len(entry) and len(chosen) < telling:
-        surprise = _surprise(
+        surprise = np.bincount(entry, variety, len(candidates)) + _surprise(
             entry, sizes[holders], sizes[unexplained], against[candidates], negative_size
         )
         if surprise.max() < bar:
             break
         if not chosen:
-            sure = np.flatnonzero((surprise >= bar) & (evidence[candidates] > _SURE_EVIDENCE))
+            sure = np.flatnonzero((surprise >= bar) & (against <= _SURE_ODDS * towards)[candidates])
             chosen = dict.fromkeys(candidates[sure[np.argsort(-surprise[sure])][: telling // 2]])
         chosen[candidates[surprise.argmax()]] = None
         unexplained[holders[entry == surprise.argmax()]] = False
-        entry, holders = entry[unexplained[holders]], holders[unexplained[holders]]
+        left = unexplained[holders]
+        entry, holders, variety = entry[left], holders[left], variety[left]
 
     is_telling = np.isin(np.arange(len(signs)), list(chosen))
     commonest = np.argsort(-towards - against, kind="stable")[:common]
@@ -214,6 +246,15 @@ def _surprise(
     )
 
 
+def _variety(further_forms: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The surprise that a text has an entry in `further_forms`, if so few uses were `expected`.
+
+    This lets two texts establish a stem, which is all that a small language may have.
+    """
+    repeat_chance = np.minimum(_BURSTINESS * expected + _LEAST_REPEAT_CHANCE, 1)
+    return -np.log(repeat_chance) * further_forms
+
+
 def _holdings(texts: pa.Array, entries: Entries) -> Iterator[np.ndarray]:
     """Sorted runs of the pairs of a sign and a text that has it, each as one number.
 
@@ -230,6 +271,7 @@ def _holdings(texts: pa.Array, entries: Entries) -> Iterator[np.ndarray]:
         per_word = np.bincount(owners, minlength=words.distinct)
         use, place = spread(per_word[word])
         held = codes[offsets_of(per_word)[word][use] + place] << _SPARE_BITS
-        held, times = np.unique_counts(held | (done + text[use]).astype(np.uint64))
-        yield np.sort(np.append(held, held[times > 1] | 1 << _TEXT_BITS))
+        held, times = np.unique_counts(held | (done + text[use]).astype(np.uint64) << _FORM_BITS)
+        held |= np.minimum(times - 1, _FORM_MASK).astype(np.uint64)
+        yield np.sort(np.append(held, held[times > 1] | 1 << _HOLDER_BITS))
         done += len(part)

@@ -2,9 +2,9 @@
 
 The network reads each word twice over: as a word embedding, and as the sum of the embeddings of its
 character n-grams, which also recognises inflected and misspelt forms. A text scores at least as
-its worst window, so one insult is not diluted by a long page. A second bad window elsewhere adds to
+its worst window, so one insult is not diluted by a long page. The two next worst elsewhere add to
 that, which tells a doubtful word from a habit. Training needs labels for whole texts only: each
-epoch finds those two windows of every example, and learns from them.
+epoch finds those three windows of every example, and learns from them.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from triplake.functions.values import ColumnOrName
 from triplake.llm.batches import apply_kernel, whole_text
 from triplake.llm.learning import Adam, Parameters, sigmoid
-from triplake.llm.lexicon import Vocabulary, Windows, Words, choose_vocabularies
+from triplake.llm.lexicon import Uses, Vocabulary, Windows, Words, choose_vocabularies
 from triplake.llm.recurrent import ForwardPass, initial_parameters
 from triplake.llm.samples import hash_sample
 from triplake.llm.tables import LabelTask, read_corpus
@@ -25,6 +25,7 @@ from triplake.workspace import materialize, materialize_measured, release
 
 TOXICITY = LabelTask("toxic", folds=4, held_out_fold=2, threshold=0.3)
 
+_PASSAGES = 3
 _WINDOWS_PER_PASS = 1024
 _EXAMPLES_PER_STEP = 128
 _ALONE_SHARE = 0.15
@@ -67,9 +68,9 @@ class ToxicityModel:
         """For each text, the probability that it is toxic."""
         reading = _Reading(self, texts)
         logits = reading.logits()
-        windows, has_second = reading.worst_two(logits)
-        worst, second = logits[windows].astype(np.float64)
-        return pa.array(sigmoid(worst + has_second * self.excess(second)))
+        windows, exists = reading.passages(logits)
+        worst = logits[windows].astype(np.float64)
+        return pa.array(sigmoid(worst[0] + (exists * self.excess(worst))[1:].sum(axis=0)))
 
     def excess(self, logits: np.ndarray) -> np.ndarray:
         """By how much windows are worse than one without words."""
@@ -90,8 +91,8 @@ class _Reading:
     def word_evidence(self) -> np.ndarray:
         """For each distinct word, the greatest evidence that one of its entries gives."""
         evidence = np.zeros(self.words.distinct + 1, np.float32)
-        for name, (owners, rows) in self.entries.items():
-            np.maximum.at(evidence, owners, self.model.vocabularies[name].evidence[rows])
+        for name, uses in self.entries.items():
+            np.maximum.at(evidence, uses.words, self.model.vocabularies[name].evidence[uses.rows])
         return evidence
 
     def words_in(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +101,20 @@ class _Reading:
         live = places < self.windows.ends[chosen]
         return self._sequence[np.where(live, places, -1)], live
 
-    def entries_of(self, words: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    def entries_of(self, words: np.ndarray) -> dict[str, Uses]:
         """The entries of some distinct `words`, which are numbered anew in the given order."""
         numbers = np.full(self.words.distinct + 1, -1)
         numbers[words] = np.arange(len(words))
-        renumbered = {name: (numbers[old], rows) for name, (old, rows) in self.entries.items()}
-        return {name: (new[new >= 0], rows[new >= 0]) for name, (new, rows) in renumbered.items()}
+        return {name: uses.renumbered(numbers) for name, uses in self.entries.items()}
 
-    def embed(self, entries: dict[str, tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+    def embed(self, entries: dict[str, Uses], count: int) -> np.ndarray:
         """A row for each of `count` words: the sums of its entries' embeddings, side by side."""
         tables = self.model.parameters
         return np.hstack(
-            [_sum_by(owners, tables[name][rows], count) for name, (owners, rows) in entries.items()]
+            [
+                _sum_by(uses.words, uses.shares * tables[name][uses.rows], count)
+                for name, uses in entries.items()
+            ]
         )
 
     def logits(self) -> np.ndarray:
@@ -128,12 +131,16 @@ class _Reading:
         bounds = np.column_stack([self.windows.starts, self.windows.ends]).reshape(-1)
         return np.maximum.reduceat(per_word[self._sequence], bounds)[::2]
 
-    def worst_two(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's worst window and its worst clear of that, and whether there is the latter."""
-        worst, starts = self._worst(scores), self.windows.starts
-        is_clear = np.abs(starts - starts[worst][self.windows.texts]) >= self.model.window
-        second = self._worst(np.where(is_clear, scores, -np.inf))
-        return np.stack([worst, second]), is_clear[second]
+    def passages(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By rank and text, the worst windows that do not overlap, and whether each exists."""
+        starts, chosen, exists = self.windows.starts, [], []
+        is_clear = np.ones(len(starts), bool)
+        for _ in range(_PASSAGES):
+            worst = self._worst(np.where(is_clear, scores, -np.inf))
+            chosen.append(worst)
+            exists.append(is_clear[worst])
+            is_clear &= np.abs(starts - starts[worst][self.windows.texts]) >= self.model.window
+        return np.stack(chosen), np.stack(exists)
 
     def _worst(self, scores: np.ndarray) -> np.ndarray:
         order = np.lexsort((-scores, self.windows.texts))
@@ -162,7 +169,7 @@ def train_network(
     for name, vocabulary in vocabularies.items():
         # Telling entries start out alike, so what is learnt about one holds for the rarer ones.
         noise = random.normal(0, 0.1, (len(vocabulary.codes), training.embedding))
-        parameters[name] = (vocabulary.evidence[:, None] ** 4 * (0.3 + noise)).astype(np.float32)
+        parameters[name] = (vocabulary.evidence[:, None] ** 2 * (0.3 + noise)).astype(np.float32)
     model = ToxicityModel(vocabularies, parameters, training.window, training.stride)
     if not len(texts):
         return model
@@ -171,14 +178,15 @@ def train_network(
     evidence = reading.word_evidence
     for epoch in range(training.epochs):
         scores = reading.logits() if epoch else reading.greatest(evidence)
-        windows, has_second = reading.worst_two(scores)
+        windows, exists = reading.passages(scores)
         descent.rate = training.learning_rate * (1 - epoch / training.epochs)
         for _ in range(training.steps_per_epoch):
             batch = random.integers(len(texts), size=_EXAMPLES_PER_STEP)
             share, noise = weights[batch] / weights[batch].sum(), training.label_noise
             words, live = reading.words_in(windows[:, batch].reshape(-1))
-            # Now and then the second window is left out, so that a sure sign suffices alone.
-            live[:, len(batch) :] &= has_second[batch] & (random.random(len(batch)) > _ALONE_SHARE)
+            # Now and then the further windows are left out, so that a sure sign suffices alone.
+            further = exists[1:, batch] & (random.random(len(batch)) > _ALONE_SHARE)
+            live[:, len(batch) :] &= further.reshape(-1)
             # Hiding none, some or all of the ordinary words keeps strange text from seeming toxic.
             hidden = random.random(words.shape) < random.uniform(-1, 1.5, words.shape[1])
             words[hidden & (evidence[words] == 0)] = reading.words.distinct
@@ -204,16 +212,17 @@ def _gradients(
     inputs = reading.embed(entries, len(used))[numbers].mT
     forward = ForwardPass(reading.model.parameters, inputs, live, training=True)
 
-    worst, second = np.split(forward.logits, 2)
-    excess = reading.model.excess(second)
-    right = sigmoid((2 * labels - 1) * (worst + excess))
+    logits = forward.logits.reshape(_PASSAGES, -1)
+    excess = reading.model.excess(logits[1:])
+    right = sigmoid((2 * labels - 1) * (logits[0] + excess.sum(axis=0)))
     slope = (1 - 2 * noise) * right * (1 - right) / (noise + (1 - 2 * noise) * right + 1e-12)
     d_worst = ((1 - 2 * labels) * share * slope).astype(inputs.dtype)
     gradients, d_inputs = forward.backward(np.append(d_worst, d_worst * (excess > 0)))
     gradients["output_bias"] = d_worst.sum(keepdims=True)
     d_words = _sum_by(numbers.reshape(-1), d_inputs.mT.reshape(numbers.size, -1), len(used))
-    for (name, (owners, rows)), part in zip(entries.items(), np.hsplit(d_words, len(entries))):
-        gradients[name] = _sum_by(rows, part[owners], len(reading.model.parameters[name]))
+    for (name, uses), part in zip(entries.items(), np.hsplit(d_words, len(entries))):
+        rows = len(reading.model.parameters[name])
+        gradients[name] = _sum_by(uses.rows, uses.shares * part[uses.words], rows)
     return gradients
 
 
