@@ -23,12 +23,13 @@ from triplake.plans.extracts import scan_lake
 from triplake.plans.rewrites import (
     compact_lake,
     convert_nanosecond_file,
+    deduplicate_lake,
     lake_compact,
     repair_mixed_types,
 )
-from triplake.quality.lake import lake_folder_audit
+from triplake.quality.lake import lake_folder_audit, split_by_quality
 from triplake.schema import LAKE_ROW, STORED_TRIP
-from triplake.sources.lake import append_to_lake, read_lake
+from triplake.sources.lake import append_to_lake, read_lake, read_whole_lake
 
 MARCH = DateRange(date(2014, 3, 1), date(2014, 4, 1))
 
@@ -216,6 +217,36 @@ def test_compaction_keeps_further_columns_of_every_layout(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def tipped_lake(tmp_path):
+    """Trip `a` twice, once with further columns, and a trip without a key or a fare."""
+    further = {"tip": pa.int64(), "meter.fields": pa.map_(pa.string(), pa.string())}
+    rows = [stored("a"), stored("a") | {"tip": 1, "meter.fields": {"id": "m"}}]
+    write_parquet(tmp_path / "old/2014/3/8/one.parquet", rows, stored_as(**further))
+    keyless = stored(None, fare_amount=None, tip=2.5)
+    write_parquet(tmp_path / "old/2014/3/8/two.parquet", [keyless], stored_as(tip=pa.float64()))
+    return str(tmp_path / "old")
+
+
+def tips(trips):
+    return values(trips, "key", "tip", "`meter.fields`.id")
+
+
+def test_deduplication_keeps_the_fullest_further_columns(spark, tipped_lake, tmp_path):
+    once = deduplicate_lake(spark, tipped_lake, f"{tmp_path}/once")
+    assert values(once, "key", "copies", "conflict") == [(None, 1, False), ("a", 2, False)]
+    twice = deduplicate_lake(spark, f"{tmp_path}/once", f"{tmp_path}/twice")
+    assert tips(once) == tips(twice) == [(None, 2.5, None), ("a", 1.0, "m")]
+
+
+def test_a_repair_and_a_quality_split_keep_further_columns(spark, tipped_lake, tmp_path):
+    repair_mixed_types(spark, tipped_lake, f"{tmp_path}/repaired")
+    repaired = read_whole_lake(spark, f"{tmp_path}/repaired")
+    clean, quarantine = split_by_quality(repaired, f"{tmp_path}/split")
+    assert tips(clean) == [("a", None, None), ("a", 1.0, "m")]
+    assert tips(quarantine) == [(None, 2.5, None)]
+
+
 def test_a_repair_reads_files_of_any_name_and_reports_the_rest(spark, tmp_path, caplog):
     write_parquet(tmp_path / "old/part-0", [stored("a")], STORED_TRIP)
     write_parquet(tmp_path / "old/totals.parquet", [{"total": 1}], pa.schema({"total": pa.int64()}))

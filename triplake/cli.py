@@ -24,7 +24,7 @@ from triplake.quality.deliveries import check_csv_files
 from triplake.quality.lake import split_by_quality
 from triplake.schema import INGEST_FILTER, SERVICE_ZONE, TRIP
 from triplake.sources.deliveries import read_delivered_trips, read_numbered_lines
-from triplake.sources.lake import read_lake, require_outside_lake
+from triplake.sources.lake import read_lake, read_whole_lake, require_outside_lake
 from triplake.sources.parquet import require_apart, write_new_table
 from triplake.sources.topics import topic_at
 from triplake.streaming import delivery_match, demand, fanout, ingest, monitors, scoring, trip_state
@@ -304,7 +304,7 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
 def _split_quality(spark: SparkSession, args: Namespace) -> None:
     """Copy the lake into plausible trips and a quarantine that names the broken rules."""
     require_outside_lake(spark, args.lake, args.output)
-    split_by_quality(read_lake(spark, args.lake), args.output)
+    split_by_quality(read_whole_lake(spark, args.lake), args.output)
 
 
 @_command("repair-types", "--lake", "--output")

@@ -1,15 +1,14 @@
 """Jobs that write a better copy of stored trips and leave the original as it is."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.geo import PICKUP, cell_number, grid_cell
 from triplake.functions.times import nanos_to_millis
-from triplake.functions.values import is_real_key, name_sql, total
-from triplake.operators.columns import conform
+from triplake.functions.values import is_real_key, total
+from triplake.operators.columns import conform, union_all_columns
 from triplake.operators.lookups import join_lookup
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup, to_lake_rows, with_pickup_date
@@ -17,9 +16,10 @@ from triplake.schema import DAY_PARTS, LAKE_COLUMNS, STORED_COLUMNS, STORED_TRIP
 from triplake.sources.footers import read_by_file_schema
 from triplake.sources.lake import (
     ORIGIN,
+    further_columns,
     partition_date,
-    read_lake,
     read_lake_with_origin,
+    read_whole_lake,
     require_outside_lake,
 )
 from triplake.sources.parquet import empty_table, write_new_table
@@ -61,7 +61,7 @@ def compact_lake(
         require_outside_lake(spark, source, output)
     stored = read_lake_with_origin(spark, source, whole=True)
     # In a struct, the names of further columns cannot clash with those used here.
-    further = F.struct(*map(name_sql, stored.drop(*LAKE_COLUMNS, *ORIGIN).columns))
+    further = F.struct(*further_columns(stored))
     rows = with_pickup_date(stored.select(*LAKE_COLUMNS, *ORIGIN, further.alias("further")))
     source_files = F.countDistinct("folder", "file_name").alias("source_files")
     before, lake = materialize_measured(
@@ -107,11 +107,14 @@ def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
     Copies have a real key and agree in all trip columns. Rows without a real key are never
     merged. `conflict` marks the rows of a key that is left with more than one version. A window
     would bring all versions of a key into one task, so such keys are counted and joined back.
+
+    Further columns are taken from the copy that has most in them, measured as JSON text. Stored
+    columns named `copies` or `conflict` are replaced.
     """
     require_outside_lake(spark, lake, target)
-    trips = read_lake(spark, lake).select(*STORED_COLUMNS)
+    trips = read_whole_lake(spark, lake).drop(*DAY_PARTS, "copies", "conflict")
     keyless = trips.where(~is_real_key()).withColumn("copies", F.lit(1))
-    counted = trips.where(is_real_key()).groupBy(*STORED_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = _merge_copies(trips.where(is_real_key()))
     with staged(counted) as path:
         versions = spark.read.schema(counted.schema).parquet(path)
         keys = versions.groupBy("key").agg((F.count("*") > 1).alias("conflict"))
@@ -120,6 +123,15 @@ def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
         return write_new_table(rows.na.fill({"conflict": False}), target)
 
 
+def _merge_copies(trips: DataFrame) -> DataFrame:
+    sets, copies = trips.groupBy(*STORED_COLUMNS), F.count("*").alias("copies")
+    if not (further := further_columns(trips)):
+        return sets.agg(copies)
+    text = F.to_json(F.struct(*further))
+    fullest = F.max_by(F.struct(*further), F.struct(F.length(text), text)).alias("further")
+    return sets.agg(copies, fullest).select(*STORED_COLUMNS, "further.*", "copies")
+
+
 def convert_nanosecond_file(
     spark: SparkSession, source: str, target: str, time_column: str = "pickup_nanos"
 ) -> DataFrame:
@@ -138,12 +150,13 @@ def repair_mixed_types(spark: SparkSession, source: str, target: str) -> DataFra
 
     Spark cannot read a column that is BIGINT in one file and DOUBLE in the next. So the files are
     grouped by the types in their footers, and each group is read as it is and then converted.
-    Files that hold no trips are left out with a warning.
+    Further columns are kept. Files that hold no trips are left out with a warning.
     """
     require_outside_lake(spark, source, target)
     groups = read_by_file_schema(spark, source, STORED_COLUMNS)
-    parts = (conform(table, STORED_TRIP).select(*STORED_COLUMNS) for table in groups.tables)
-    return write_new_table(reduce(DataFrame.union, parts, empty_table(spark, STORED_TRIP)), target)
+    parts = (conform(table, STORED_TRIP) for table in groups.tables)
+    trips = union_all_columns([empty_table(spark, STORED_TRIP), *parts])
+    return write_new_table(trips.select(*STORED_COLUMNS, *further_columns(trips)), target)
 
 
 def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +169,8 @@ def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake without copies, as written."""
     lake = table_path(data_dir, "lake_trips")
-    return deduplicate_lake(spark, lake, scratch_folder(spark, "deduplicated"))
+    written = deduplicate_lake(spark, lake, scratch_folder(spark, "deduplicated"))
+    return written.select(*STORED_COLUMNS, "copies", "conflict")
 
 
 def archive_to_millis(spark: SparkSession, data_dir: str) -> DataFrame:

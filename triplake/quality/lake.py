@@ -14,7 +14,7 @@ from triplake.operators.ordering import with_next_time
 from triplake.operators.summaries import trip_count
 from triplake.operators.trips import drop_null_pickup, with_pickup_date
 from triplake.schema import DAY_PARTS, STORED_COLUMNS, STORED_TRIP
-from triplake.sources.lake import read_lake_with_origin
+from triplake.sources.lake import further_columns, read_lake_with_origin
 from triplake.sources.tables import read_table, table_path
 from triplake.workspace import materialize, scratch_folder
 
@@ -81,14 +81,16 @@ def split_by_quality(trips: DataFrame, target: str) -> tuple[DataFrame, DataFram
     """Write and return the plausible `trips`, and the others with the rules they have `broken`.
 
     Both come out of one pass, as `verdict=clean` and `verdict=quarantine` in a new folder `target`.
+    Further columns are kept, but for any named `broken` or `verdict`.
     """
     verdict = F.when(F.col("broken") == "", "clean").otherwise("quarantine")
-    checked = trips.select(*STORED_COLUMNS, broken_rules().alias("broken"))
+    further = further_columns(trips.drop("broken", "verdict"))
+    checked = trips.select(*STORED_COLUMNS, *further, broken_rules().alias("broken"))
     checked = checked.withColumn("verdict", verdict)
     checked.write.partitionBy("verdict").parquet(target)
 
     stored = trips.sparkSession.read.schema(checked.schema).parquet(target)
-    clean = stored.where(F.col("verdict") == "clean").select(*STORED_COLUMNS)
+    clean = stored.where(F.col("verdict") == "clean").drop("broken", "verdict")
     return clean, stored.where(F.col("verdict") == "quarantine").drop("verdict")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake.functions.values import name_sql
 from triplake.operators.columns import conform, union_all_columns
 from triplake.operators.filters import DateRange
 from triplake.operators.trips import drop_null_pickup, to_lake_rows
@@ -22,7 +23,7 @@ from triplake.schema import DAY_PARTS, FILED_LAKE_ROW, LAKE_COLUMNS, LAKE_ROW, S
 from triplake.sources import files
 from triplake.sources.footers import read_by_file_schema, with_place
 from triplake.sources.parquet import require_apart
-from triplake.sources.partitioned import PartitionedTable
+from triplake.sources.partitioned import BATCH_COLUMN, PartitionedTable
 
 ORIGIN = ("folder", "file_name", "row_index")
 
@@ -87,6 +88,17 @@ def read_lake_with_origin(spark: SparkSession, root: str, whole: bool = False) -
     return union_all_columns([with_origin(scan) for scan in _layouts(spark, root, whole)])
 
 
+def read_whole_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The lake rows at `root` with all further columns that any file has."""
+    return read_lake_with_origin(spark, root, whole=True).drop(*ORIGIN)
+
+
+def further_columns(trips: DataFrame) -> list[str]:
+    """The quoted names of what `trips` carry besides the lake row and the marks of its storage."""
+    own = (*LAKE_COLUMNS, *ORIGIN, BATCH_COLUMN, "_file", "_row")
+    return [name_sql(name) for name in trips.drop(*own).columns]
+
+
 def _has_bare_number_days(spark: SparkSession, root: str) -> bool:
     return bool(files.glob(spark, f"{root}/[0-9]*/[0-9]*"))
 
