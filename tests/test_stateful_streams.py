@@ -13,6 +13,7 @@ from tests.support import (
     rows_in,
     run_sql,
     values,
+    write_data_folder,
     write_parquet,
 )
 from triplake.definitions import definition
@@ -20,7 +21,7 @@ from triplake.schema import MESSAGE, PARTITIONED_MESSAGE, TRIP
 from triplake.sources.tables import read_table
 from triplake.sources.topics import LogTopic, PartitionedLogTopic
 from triplake.streaming import demand, monitors, trip_state
-from triplake.streaming.delivery_match import match_deliveries
+from triplake.streaming.delivery_match import match_deliveries, stream_delivery_match
 from triplake.streaming.runner import LateRowsError, Sink
 
 IN_ORDER = timedelta(0)
@@ -182,3 +183,51 @@ def test_a_key_that_turns_hot_later_is_spread_over_tasks(spark, tmp_path, sink):
     matches = spark.read.parquet(sink.path).where("topic_offset IS NOT NULL")
     per_task = values(matches.groupBy("_metadata.file_name").count(), "count")
     assert sum(per_task) == 400 and max(per_task) < 200
+
+
+def test_the_join_holds_a_record_once_and_a_flood_in_few_rows(spark, tmp_path, sink):
+    topic, records = LogTopic(str(tmp_path / "topic")), str(tmp_path / "records")
+    write_parquet(f"{records}/0.parquet", [delivered(), delivered("lost")], TRIP)
+    send_on_time(topic, 0, *(f"2014-03-08 20:{n // 60:02d}:{n % 60:02d}" for n in range(400)))
+    status = match_deliveries(spark, records, topic, sink, salts=8).read()
+    assert values(status, "topic_offset") == [None, *range(400)]
+
+    state = spark.read.format("statestore")
+    held = [state.load(sink.checkpoint, joinSide=side).count() for side in ("left", "right")]
+    assert held == [2, 8]
+
+
+def test_each_message_of_a_day_is_matched_by_its_own_time(spark, tmp_path):
+    # A Wednesday, so that the day in which to send reaches into the next week of the join.
+    time, keys = "2014-03-05 12:00:00", ["k", "k", "K", None, "", "0"]
+    edges = ["05 11:59:59.999999", "05 12:00:00", "06 12:00:00", "06 12:00:00.000001"]
+    trips = [delivered(key, time) for key in keys] + [delivered("k", None)]
+    sent = product([*trips, None, ""] * 10, edges)
+    data = write_data_folder(
+        tmp_path,
+        trip_records=[*trips, *[delivered("lost", time)] * 2],
+        trip_messages=[message(n, trip, f"2014-03-{edge}") for n, (trip, edge) in enumerate(sent)],
+    )
+    status = stream_delivery_match(spark, data)
+    assert_same_rows(status, run_sql(data, definition("stream_delivery_match")))
+    assert set(values(status, "delay_seconds")) == {None, 0, 86_400}
+
+
+def test_a_join_of_ordered_streams_forgets_rows_but_misses_no_match(spark, tmp_path, sink):
+    topic, records = LogTopic(str(tmp_path / "topic"), disorder=IN_ORDER), str(tmp_path / "records")
+    batches = {
+        0: ("k", "2014-03-08 12:00:00", ["2014-03-08 12:00:00"]),
+        1: ("later", "2014-03-09 12:00:00", ["2014-03-09 12:00:00"]),
+        2: (None, None, ["2014-03-09 12:00:00", "2014-03-09 23:59:59"]),
+        4: ("last", "2014-03-20 12:00:00", ["2014-03-20 12:00:00"]),
+    }
+    for offset, (key, pickup, times) in batches.items():
+        write_parquet(f"{records}/{offset}.parquet", [delivered(key, pickup)], TRIP)
+        send_on_time(topic, offset, *times)
+        result = match_deliveries(spark, records, topic, sink, record_disorder=IN_ORDER, salts=1)
+    found = values(result.read(), "key", "topic_offset")
+    assert found == [("k", 0), ("k", 1), ("k", 2), ("last", None), ("later", None)]
+
+    state = spark.read.format("statestore")
+    held = [state.load(sink.checkpoint, joinSide=side) for side in ("left", "right")]
+    assert [values(side, "value.key") for side in held] == [["last"], ["k"]]

Keep records once in the stream_delivery_match join

Symptom: stream_delivery_match took 1764 CPU seconds a GB on 300,000 records and 600,000 messages.
Evidence: Every record was copied under eight salts in case its key turned hot, so 3,270,062 rows went into the join state; that stage took 61 of 74 JVM seconds.
Fix: Fold a key's messages before the join, as records already are, and use the salts after it to spread the matches. The state layout changes, so a running job needs a new checkpoint and output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 725 s, shuffle 1.21 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6234 -> 2033 s, shuffle 14.93 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.23 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 992 -> 724 s, shuffle 1.21 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from triplake.functions.times import day_number, floor_div, interval, seconds_between
 from triplake.functions.values import is_real_key
@@ -22,8 +22,9 @@ from triplake.streaming.ingest import trip_stream
 from triplake.streaming.runner import DRAIN, STATE_ON_DISK, Pace, Sink, StreamResult, append_stream
 
 _RECORD = ["key", "pickup_datetime"]
+_MESSAGE = ["topic_offset", "sent_at"]
 # The week of sending is part of the join key, which spreads a key that is reused without end.
-_JOIN_KEY = ["key", "week", "salt"]
+_JOIN_KEY = ["key", "week"]
 
 
 def _expected(records: DataFrame) -> DataFrame:
@@ -47,18 +48,52 @@ def _count_copies(expected: DataFrame) -> DataFrame:
     return expected.mapInArrow(fold, record(expected.schema, copies=LongType()))
 
 
-def _due(expected: DataFrame, salts: int) -> DataFrame:
-    """Each record under every salt of the weeks in which its message may be sent."""
+def _bundle(sent: DataFrame) -> DataFrame:
+    """Fold the messages that a task reads together and that differ only in offset and time.
+
+    These two become lists, of at most one Arrow batch. It needs no state and no shuffle.
+    """
+    shared = sent.drop(*_MESSAGE).schema
+    lists = {name: ArrayType(sent.schema[name].dataType) for name in _MESSAGE}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(shared.names, use_threads=False)
+            listed = groups.aggregate([(name, "list") for name in lists])
+            yield from listed.rename_columns({f"{name}_list": name for name in lists}).to_batches()
+
+    return sent.mapInArrow(fold, record(shared, **lists))
+
+
+def _due(expected: DataFrame) -> DataFrame:
+    """Each record under the weeks in which its message may be sent."""
     pickup = F.col("pickup_datetime")
     weeks = F.sequence(_week(pickup), _week(pickup + interval(ON_TIME)))
-    by_week = _count_copies(expected).withColumn("week", F.explode(weeks))
-    return by_week.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return _count_copies(expected).withColumn("week", F.explode(weeks))
 
 
 def _sent(trips: DataFrame, salts: int) -> DataFrame:
-    week, salt = _week(F.col("sent_at")), F.pmod(F.hash("topic_offset"), F.lit(salts))
-    keyed = trips.where(is_real_key()).select("key", "topic_offset", "sent_at")
-    return keyed.withColumns({"week": week, "salt": salt})
+    """The messages in bundles of one key, day and salt, each with the time it was `last_sent`."""
+    day, salt = F.to_date("sent_at"), F.pmod(F.hash("topic_offset"), F.lit(salts))
+    keyed = trips.where(is_real_key()).select("key", *_MESSAGE)
+    bundles = _bundle(keyed.withColumns({"day": day, "salt": salt}))
+    return bundles.withColumns({"week": _week(F.col("day")), "last_sent": F.array_max("sent_at")})
+
+
+def _matches(due: DataFrame, sent: DataFrame) -> DataFrame:
+    """Join records with the bundles that may hold a match, and take these apart in many tasks."""
+    pickup, picked_up = F.col("pickup_datetime"), F.col("picked_up")
+    deadline = pickup + interval(ON_TIME)
+    # These bounds tell the join what it may forget. A bundle ends less than a day after its match.
+    in_reach = F.col("sent").between(picked_up, picked_up + interval(ON_TIME + timedelta(days=1)))
+    near = due.join(sent, _JOIN_KEY).where(in_reach & (F.array_min("sent_at") <= deadline))
+
+    dealt = near.repartition(*_RECORD, "salt")
+    pairs = dealt.select(*_RECORD, "copies", F.inline(F.arrays_zip(*_MESSAGE)))
+    in_time = F.col("sent_at").between(pickup, deadline)
+    delay = seconds_between("pickup_datetime", "sent_at").alias("delay_seconds")
+    each_copy = pairs.where(in_time).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    return each_copy.select(*_RECORD, "topic_offset", delay)
 
 
 def match_deliveries(
@@ -76,8 +111,8 @@ def match_deliveries(
     far. An outer join would hold those back until the watermark passes, so the job stores every
     record beside the matches and `delivery_status` subtracts.
 
-    The messages of every key are dealt to `salts` tasks, whenever it turns hot, and each of these
-    keeps a copy of its records. The number is part of the state and cannot change on a restart.
+    Both streams are folded before the join, so a key brings it few rows whenever it turns hot. The
+    matches of each record are then dealt to `salts` tasks, which unfold and write them.
 
     The join forgets old rows only if both streams promise an order: the topic by its `disorder`,
     the records by a `record_disorder` of their pickup times.
@@ -87,13 +122,9 @@ def match_deliveries(
     record_delay, message_delay = (None, None) if None in delays else delays
 
     expected = _expected(stream_parquet(spark, records, TRIP, pace.batch_size))
-    due = with_event_time(_due(expected, salts), "pickup_datetime", record_delay, "picked_up")
+    due = with_event_time(_due(expected), "pickup_datetime", record_delay, "picked_up")
     sent = _sent(trip_stream(spark, topic, pace, trip_fields("key")), salts)
-    pairs = due.join(with_event_time(sent, "sent_at", message_delay, "sent"), _JOIN_KEY)
-    in_time = F.col("sent").between(F.col("picked_up"), F.col("picked_up") + interval(ON_TIME))
-    delay = seconds_between("pickup_datetime", "sent_at").alias("delay_seconds")
-    each_copy = pairs.where(in_time).withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    matches = each_copy.select(*_RECORD, "topic_offset", delay)
+    matches = _matches(due, with_event_time(sent, "last_sent", message_delay, "sent"))
 
     rows = matches.unionByName(expected, allowMissingColumns=True)
     stored = append_stream(rows, sink, pace, settings=STATE_ON_DISK)
