@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,30 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def rows_scanned(spark):
+    """A function that runs a job and adds up the rows of the files under each of its actions."""
+    frame_type = type(spark.range(0))
+
+    def run(job, *arguments):
+        sizes = []
+
+        def counted(action):
+            def act(frame):
+                sizes.extend(pq.read_metadata(path).num_rows for path in frame.inputFiles())
+                return action(frame)
+
+            return act
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_type, "collect", counted(frame_type.collect))
+            patch.setattr(frame_type, "write", property(counted(frame_type.write.fget)))
+            job(*arguments)
+        return sum(sizes)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_data():
     """About 1,500 stored trips."""

@@ -82,6 +82,29 @@ def test_an_interrupted_upsert_can_be_run_again(spark, lake, crash_in_next_write
     assert contents(spark, lake) == MERGED
 
 
+def test_an_upsert_takes_no_pass_just_to_list_days(spark, lake, rows_scanned):
+    changes = table(spark, [on_day("a", 4), *(on_day(f"new {n}", 2) for n in range(999))])
+    # Once for their keys, once into the staged copy and once from there into the lake.
+    assert 1_000 <= rows_scanned(upsert_trips, changes, str(lake)) < 3_100
+    assert {day for _, day in contents(spark, lake)} == {2, 3, 4}
+
+
+def test_an_upsert_takes_null_keys_repeats_and_rows_without_a_time(spark, lake):
+    day_lake(spark, str(lake)).append(to_lake_rows(table(spark, [stored("a", None)])))
+    untouched = data_files(lake)
+    assert upsert_trips(table(spark, []), str(lake)).count() == 0
+    assert data_files(lake) == untouched
+
+    changes = table(spark, [on_day("a", 4), on_day(None, 2)] * 2)
+    actions = upsert_trips(changes, str(lake))
+    assert values(actions, "key", "action") == [(None, "inserted"), ("a", "updated")]
+    others = [*[(None, 2)] * 3, *[("a", 4)] * 2, ("b", 2)]
+    assert contents(spark, lake) == [*others, ("c", 3)]
+
+    upsert_trips(table(spark, [stored("c", None)]), str(lake))
+    assert contents(spark, lake) == [*others, ("c", None)]
+
+
 def test_a_backfill_replaces_exactly_its_period(spark, lake):
     untouched = files_of_day(lake, 3)
     records = [

@@ -62,22 +62,25 @@ def upsert_trips(changes: DataFrame, root: str) -> DataFrame:
     lose a row are rewritten. Returns each `key` with its `action`, `updated` or `inserted`.
     """
     lake = changeable_lake(changes.sparkSession, root)
-    key_bytes = table_size(changes.select("key"))
-    changes, measured = materialize_measured(to_lake_rows(changes), key_bytes=key_bytes)
-    keys = changes.select("key").hint(join_hint(changes.sparkSession, measured["key_bytes"]))
+    changes, arriving = materialize_measured(
+        to_lake_rows(changes), size=table_size(changes.select("key")), days=lake.partition_names()
+    )
+    keys = changes.select("key").hint(join_hint(changes.sparkSession, arriving["size"]))
 
-    outdated = materialize(lake.read().select("key", *DAY_PARTS).join(keys, "key", "left_semi"))
-    arriving = changes.select("key", *DAY_PARTS, F.lit(False).alias("stored"))
-    places = arriving.union(outdated.withColumn("stored", F.lit(True)))
-    days = lake.partitions_of(places)
+    found = lake.read().select("key", *DAY_PARTS).join(keys, "key", "left_semi")
+    outdated, leaving = materialize_measured(found, days=lake.partition_names())
+    gaining, losing = set(arriving["days"]), set(leaving["days"])
 
     # Most changes are new trips, so the keys to take out are far fewer than those that arrive.
-    replaced = outdated.select("key").distinct()
-    kept = join_lookup(lake.read(days, whole=True), replaced, ["key"], "left_anti")
-    lake.replace(kept.unionByName(changes, allowMissingColumns=True), days)
+    replaced = Lookup(outdated.select("key").distinct())
+    kept = replaced.join_to(lake.read(gaining | losing, whole=True), ["key"], "left_anti")
+    lake.replace(kept.unionByName(changes, allowMissingColumns=True), losing - gaining)
+    release(outdated)
 
+    stored = replaced.table.withColumn("stored", F.lit(True))
+    seen = changes.select("key", F.lit(False).alias("stored")).union(stored)
     action = F.when(F.max("stored"), "updated").otherwise("inserted")
-    return places.groupBy("key").agg(action.alias("action"))
+    return seen.groupBy("key").agg(action.alias("action"))
 
 
 def backfill(records: DataFrame, root: str, period: DateRange) -> BackfillReport:

@@ -14,7 +14,7 @@ from triplake.operators.columns import conform
 from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.parquet import empty_table
-from triplake.workspace import materialize, release, session_defaults, staged
+from triplake.workspace import materialize, observe, release, session_defaults, staged
 
 # A few rows spread over many days cost files rather than bytes. Left alone, adaptive execution
 # would see only the bytes and have a single task write all those files.
@@ -75,9 +75,14 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
-        names = rows.select(*self.partition_by).distinct().select(self._partition_name)
+        places = rows.select(*self.partition_by).distinct()
+        names = places.select(self._partition_name(F.struct(*self.partition_by)))
         return {name for (name,) in names.collect()}
 
+    def partition_names(self) -> Column:
+        """`partitions_of` as an aggregate, to be observed on rows that are being written anyway."""
+        return F.transform(F.collect_set(F.struct(*self.partition_by)), self._partition_name)
+
     def read(self, partitions: Collection[str] | None = None, whole: bool = False) -> DataFrame:
         """The rows of all or the named `partitions`.
 
@@ -139,10 +144,12 @@ class PartitionedTable:
             files.write_note(self.spark, self._pending, {})
 
     def _replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        emptied = set(partitions)
+        if emptied:
+            rows, filled = observe(rows, partitions=self.partition_names())
         with staged(rows) as path:
-            emptied = set(partitions)
             if emptied:
-                emptied -= self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
+                emptied -= set(filled.get["partitions"])
             self._commit(path, self, emptied)
 
     def _commit(self, path: str, target: "PartitionedTable", emptied: Collection[str]) -> None:
@@ -185,10 +192,10 @@ class PartitionedTable:
     def _progress(self, stream: str) -> str:
         return f"{self.root}/_stream-{stream}.json"
 
-    @property
-    def _partition_name(self) -> Column:
+    def _partition_name(self, place: Column) -> Column:
+        null = F.lit(_NULL_PARTITION)
         levels = (
-            F.expr(f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))")
+            F.concat(F.lit(f"{name}="), F.coalesce(place[name].cast("string"), null))
             for name in self.partition_by
         )
         return F.concat_ws("/", *levels)
