@@ -2,22 +2,29 @@
 
 from datetime import timedelta
 from itertools import product
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    WITHOUT_BROADCAST,
     assert_same_rows,
     data_files,
     delivered,
     message,
     rows_in,
     run_sql,
+    stored,
+    table,
     values,
     write_data_folder,
     write_parquet,
 )
 from triplake.definitions import definition
 from triplake.schema import MESSAGE, PARTITIONED_MESSAGE, TRIP
+from triplake.sources.lake import append_to_lake
+from triplake.sources.partitioned import PartitionedTable
 from triplake.sources.tables import read_table
 from triplake.sources.topics import LogTopic, PartitionedLogTopic
 from triplake.streaming import demand, monitors, trip_state
@@ -148,6 +155,53 @@ def test_the_lake_follows_corrections_across_new_partitions(spark, tmp_path, sin
     assert found == [(None, 3), (None, 3), ("kept", 2), ("moved", 3)]
 
 
+def test_new_trips_reach_the_lake_of_latest_versions_in_few_passes(
+    spark, tmp_path, sink, rows_scanned
+):
+    topic = LogTopic(str(tmp_path / "topic"))
+    # An empty lake just takes them. Later they are also read to find rivals and to meet them.
+    for first, count, passes in ((0, 10, 1), (10, 1_000, 3)):
+        trips = [delivered(f"trip {first + n}") for n in range(1, count)] + [delivered("resent")]
+        sent = [message(*numbered) for numbered in enumerate(trips, first)]
+        write_parquet(f"{topic.path}/{first}.parquet", sent, MESSAGE)
+        scanned = rows_scanned(trip_state.ingest_latest_versions, spark, topic, sink)
+        assert scanned // count == passes
+    assert spark.read.parquet(sink.path).count() == 1_009
+
+
+@pytest.mark.parametrize("settings", [{}, WITHOUT_BROADCAST])
+def test_latest_versions_of_repeated_keyless_and_invalid_messages(
+    spark, configure, tmp_path, sink, settings
+):
+    configure(settings)
+    topic, day_before = LogTopic(str(tmp_path / "topic")), "2014-03-07 12:00:00"
+    append_to_lake(table(spark, [stored("a"), stored("a", day_before), stored(None)]), sink.path)
+
+    def ingest(name, *sent):
+        messages = [message(offset, content) for offset, content in sent]
+        write_parquet(f"{topic.path}/{name}.parquet", messages * 2, MESSAGE)
+        return trip_state.ingest_latest_versions(spark, topic, sink)
+
+    before = data_files(sink.path)
+    assert ingest("invalid", (0, None), (1, "")).counts["invalid"] == 4
+    assert data_files(sink.path) == before
+
+    first = list(enumerate(map(delivered, ["a", "b", "c", None, "", "0"]), 10))
+    failing = patch.object(PartitionedTable, "append", side_effect=OSError("made-up failure"))
+    with failing, pytest.raises(StreamingQueryException):
+        ingest("first", *first)
+    rivals = [(2, delivered("a", day_before)), (20, delivered("b", day_before))]
+    result = ingest("second", *first[2:], *rivals, (21, delivered(None)))
+    assert values(result.read(), "key", "topic_offset", "day") == [
+        *((None, offset, 8) for offset in (None, 13, 21)),
+        ("", 14, 8),
+        ("0", 15, 8),
+        ("a", 10, 8),
+        ("b", 20, 7),
+        ("c", 12, 8),
+    ]
+
+
 def test_either_side_of_a_match_may_come_first(spark, awkward_data, tmp_path, sink):
     topic, records = LogTopic(str(tmp_path / "topic")), str(tmp_path / "records")
     parts = (halves(rows_in(awkward_data, name)) for name in ("trip_records", "trip_messages"))

@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.values import is_real_key
-from triplake.operators.lookups import Lookup
+from triplake.operators.lookups import Lookup, join_hint, table_size
 from triplake.operators.messages import order_columns, sending_order, trip_fields
 from triplake.operators.trips import to_lake_rows
 from triplake.schema import DAY_PARTS, STORED_COLUMNS
@@ -23,7 +23,7 @@ from triplake.streaming.runner import (
     run_stream,
     upsert_stream,
 )
-from triplake.workspace import materialize, release
+from triplake.workspace import materialize, observe, release
 
 
 def ingest_without_copies(
@@ -87,27 +87,55 @@ def ingest_latest_versions(
     return run_stream(spark, writer, sink.checkpoint, lake.read, pace)
 
 
+def _identity(trips: DataFrame) -> Column:
+    """What the versions of a trip share. Without a real key a message is its own trip."""
+    message = F.when(~is_real_key(), sending_order(trips)).alias("message")
+    return F.struct("key", message).alias("_identity")
+
+
 def _keep_latest(batch: DataFrame, lake: PartitionedTable) -> None:
     """Store those rows of `batch` that are later than their rivals in it and in the `lake`."""
-    order = sending_order(batch)
-    identity = F.struct("key", F.when(~is_real_key(), order).alias("message")).alias("_identity")
-    best = batch.groupBy(identity).agg(F.max_by(F.struct(*batch.columns), order).alias("row"))
-    offers = materialize(best.select("_identity", "row.*"), lake.spark)
-    offered = Lookup(offers.select("_identity"))
+    latest = F.max_by(F.struct(*batch.columns), sending_order(batch)).alias("row")
+    best = batch.groupBy(_identity(batch)).agg(latest)
+    best, identities = observe(best, size=table_size(best.select("_identity")))
+    offers = materialize(best.select("row.*"), lake.spark)
 
     lake.recover()
+    if lake.has_partitions():
+        _merge_offers(offers, identities.get["size"], lake)
+    else:
+        lake.append(offers)
+    release(offers)
+
+
+def _merge_offers(offers: DataFrame, identity_bytes: int, lake: PartitionedTable) -> None:
+    """Put `offers`, one per trip, in the place of their rivals in the `lake` if they are later.
+
+    Most offers have no rival, so only the losers of either side are listed, never the winners.
+    """
+    identity, order = _identity(offers), sending_order(offers)
+    offered = offers.select(identity).hint(join_hint(lake.spark, identity_bytes))
     stored = lake.read().select(identity, order.alias("_order"), *DAY_PARTS)
-    rivals = materialize(offered.join_to(stored, ["_identity"], "left_semi"))
+    rivals = materialize(stored.join(offered, "_identity", "left_semi"))
+
     to_beat = rivals.groupBy("_identity").agg(F.max("_order").alias("_order"))
-    compared = offers.join(to_beat, "_identity", "left")
-    winners = Lookup(compared.where(F.isnull("_order") | (order > F.col("_order"))).drop("_order"))
+    contested = offers.select("*", identity).join(to_beat, "_identity")
+    wins = F.isnull("_order") | (order > F.col("_order")).eqNullSafe(True)
+    stale = Lookup(contested.where(~wins).select("_identity"))
+    outdated = stale.join_to(rivals, ["_identity"], "left_anti")
+    outdated, leaving = observe(outdated, days=lake.partition_names())
+    beaten = Lookup(outdated.select("_identity").distinct())
+
+    def without(losers: Lookup, rows: DataFrame) -> DataFrame:
+        others = losers.join_to(rows.select("*", identity), ["_identity"], "left_anti")
+        return others.drop("_identity")
 
     # Beaten rows go first. After a crash in between, the replayed batch finds no rival and adds.
-    if days := lake.partitions_of(winners.join_to(rivals, ["_identity"], "left_semi")):
-        held = lake.read(days, whole=True).select("*", identity)
-        lake.replace(winners.join_to(held, ["_identity"], "left_anti").drop("_identity"), days)
-    lake.append(winners.table.drop("_identity"))
-    release(offers, offered.table, rivals, winners.table)
+    if not beaten.is_empty:
+        days = leaving.get["days"]
+        lake.replace(without(beaten, lake.read(days, whole=True)), days)
+    lake.append(without(stale, offers))
+    release(rivals, stale.table, beaten.table)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
